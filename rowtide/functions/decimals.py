@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rowtide.functions.binary import to_base64
-from rowtide.functions.expressions import bind
+from rowtide.functions.expressions import bind, let
 
 MAX_PRECISION = 38
 _BIGINT_DIGITS = 18
@@ -72,14 +72,17 @@ def decimal_to_plain(value: Column) -> Column:
 
 def unscaled_to_plain(data: Column, scale: Column | int) -> Column:
     """Unscaled bytes of any width as plain text; null if there are no bytes."""
-    hex_digits = F.hex(data)
-    negative = hex_digits >= "8"
-    # The magnitude of a negative number is its inverted bits plus one.
-    inverted = F.translate(hex_digits, "0123456789ABCDEF", "FEDCBA9876543210")
-    magnitude = _hex_to_digits(
-        F.when(negative, inverted).otherwise(hex_digits), negative.cast("bigint")
-    )
-    return F.when(F.length(data) > 0, _place_point(negative, magnitude, F.lit(scale)))
+
+    def from_hex(hex_digits: Column) -> Column:
+        negative = hex_digits >= "8"
+        # The magnitude of a negative number is its inverted bits plus one.
+        inverted = F.translate(hex_digits, "0123456789ABCDEF", "FEDCBA9876543210")
+        magnitude = _hex_to_digits(
+            F.when(negative, inverted).otherwise(hex_digits), negative.cast("bigint")
+        )
+        return F.when(hex_digits != "", _place_point(negative, magnitude, F.lit(scale)))
+
+    return let(F.hex(data), from_hex)
 
 
 def text_to_plain(text: Column) -> Column:

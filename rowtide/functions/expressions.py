@@ -1,19 +1,27 @@
 """Small building blocks for larger column expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(body: str, **arguments: Column) -> Column:
-    """Evaluate the SQL expression ``body``, in which ``arg.<name>`` stands for each argument.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once per row however often the body reads it.
 
-    Spark copies a column expression to every place that uses it. Passing the arguments through
-    a lambda computes each of them once per row, however often the body reads it.
+    Spark copies a column expression to every place that uses it. The start value of a fold over
+    nothing is handed to the finishing lambda as it is, which makes a variable of it.
     """
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
+
+
+def bind(body: str, **arguments: Column) -> Column:
+    """Like ``let`` for a body in SQL, in which ``arg.<name>`` stands for each argument."""
     packed = F.struct(*(column.alias(name) for name, column in arguments.items()))
-    return F.call_function("transform", F.array(packed), F.expr(f"arg -> {body}"))[0]
+    return F.call_function(
+        "aggregate", F.array(), packed, F.expr("(kept, _) -> kept"), F.expr(f"arg -> {body}")
+    )
 
 
 def constant(value: dict | list, data_type: str) -> Column:

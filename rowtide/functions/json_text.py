@@ -24,16 +24,16 @@ NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 _SEAL = "\ufdd0\ufdd1"
 
 # Possessive loops keep Java's matcher from recursing, so texts of any length are safe.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _ROBUST_INTEGER = r"-?[0-9]{1,38}+(?![0-9.eE])"
-_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_ROBUST_INTEGER})*+)({NUMBER})'
+_NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]+|{STRING}|{_ROBUST_INTEGER})*+)({NUMBER})'
 _SEALED_NUMBER = rf'"{_SEAL}({NUMBER})"|\A{_SEAL}({NUMBER})\z'
 _END_OF_FRACTION = r"[.eE](?<=[0-9].)[-+0-9]++\s*+[,}\]]"
 
 # Skips whole strings, then takes either an object's leading null members or one later null member.
-_NULL_MEMBER = rf"{_STRING}:null"
+_NULL_MEMBER = rf"{STRING}:null"
 _NEXT_NULL_MEMBERS = (
-    rf'\G((?:[^",]++|,?+{_STRING}(?!:null)|,(?!"))*+)(?:,{_NULL_MEMBER}|(?:{_NULL_MEMBER},?+)++)'
+    rf'\G((?:[^",]+|,?+{STRING}(?!:null)|,(?!"))*+)(?:,{_NULL_MEMBER}|(?:{_NULL_MEMBER},?+)++)'
 )
 
 
@@ -44,11 +44,7 @@ def seal_numbers(json: Column) -> Column:
 
 def seal_fractions(json: Column) -> Column:
     """Like ``seal_numbers``, but passes over texts without a fraction at little cost."""
-    return F.when(may_hold_fraction(json), seal_numbers(json)).otherwise(json)
-
-
-def may_hold_fraction(json: Column) -> Column:
-    return json.rlike(_END_OF_FRACTION)
+    return F.when(json.rlike(_END_OF_FRACTION), seal_numbers(json)).otherwise(json)
 
 
 def unseal(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import WEEK_MS, epoch_ms
 from rowtide.operators.changes import source_order
-from rowtide.storage import cached
+from rowtide.storage import materialize
 
 WINNING_STAGE = "enrolled"
 
@@ -73,14 +73,14 @@ def train_lead_model(
         changes.where(F.col("commit_ms") < cutoff),
     )
     # Equal leads are counted first, so the optimiser's passes do not grow with the history.
-    with cached(_with_features(labelled).groupBy(*_FEATURES, "label").count()) as examples:
-        if examples.select("label").distinct().count() < 2:
-            return None
-        hasher = FeatureHasher(
-            inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
-        )
-        regression = LogisticRegression(weightCol="count", regParam=0.01)
-        Pipeline(stages=[hasher, regression]).fit(examples).save(path)
+    examples = materialize(_with_features(labelled).groupBy(*_FEATURES, "label").count())
+    if examples.select("label").distinct().count() < 2:
+        return None
+    hasher = FeatureHasher(
+        inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    regression = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
+    Pipeline(stages=[hasher, regression]).fit(examples).save(path)
     # A freshly fitted model carries its training data's session, which cannot be sent to tasks.
     return PipelineModel.load(path)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.json_text import NUMBER
+from rowtide.functions.json_text import NUMBER, STRING
 from rowtide.operators.envelopes import payload_size
 from rowtide.storage import materialize
 
@@ -37,7 +37,7 @@ def diagnose(opened: DataFrame) -> DataFrame:
         .withColumn("text", F.btrim("payload", F.lit(" \t\r\n")))
         .withColumns(
             {
-                "skeleton": F.regexp_replace("text", r'"(?:[^"\\]++|\\.)*+"', ""),
+                "skeleton": F.regexp_replace("text", STRING, ""),
                 "lead": F.substring_index("text", '{"', 1),
             }
         )

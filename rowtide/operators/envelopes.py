@@ -10,6 +10,7 @@ Everything here is a projection, so it runs unchanged on batch and streaming fra
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.expressions import bind, let
 from rowtide.functions.json_text import (
     STRICT_JSON,
     as_integer,
@@ -31,20 +32,35 @@ _TEXTS = "MAP<STRING, STRING>"
 _IMAGES = f"before {_TEXTS}, after {_TEXTS}"
 _ENVELOPE = f"op STRING, ts_ms STRING, source {SOURCE_TYPE}, {_IMAGES}, _misfit STRING"
 
-# True for every image in which Spark has read a number as a double, and for few others.
-_SHOWS_DOUBLE = r"""
-    (contains(_texts, '.') OR contains(_texts, 'Infinity'))
-    AND _texts RLIKE r'(?:\A|[,:\[])(?:-?[0-9]++\.[-0-9E]++|"-?Infinity")(?:\z|[,}\]])'
+# Matches the member texts of every image in which Spark has read a number as a double.
+_DOUBLE = r"""(?:\A|[,:\[])(?:-?[0-9]+\.[-0-9E]+|"-?Infinity")(?:\z|[,}\]])"""
+
+# ``members`` is set only for an envelope with a mistyped part. A payload that is cut short leaves
+# the parts that were read before the cut, and these must not show.
+_PARTS = """
+    if(arg.parsed IS NOT NULL AND arg.parsed._misfit IS NULL OR arg.members IS NOT NULL,
+       struct(
+         true AS is_envelope,
+         arg.parsed.source IS NOT NULL OR arg.members['source'] IS NOT NULL AS has_source,
+         arg.parsed.op AS op,
+         arg.parsed.ts_ms AS ts_ms,
+         arg.parsed.source AS source,
+         coalesce(arg.exact[0], arg.parsed.before) AS before,
+         coalesce(arg.exact[1], arg.parsed.after) AS after,
+         CASE
+           WHEN arg.parsed.after IS NOT NULL OR arg.members['after'] IS NOT NULL THEN 'after'
+           WHEN arg.parsed.before IS NOT NULL OR arg.members['before'] IS NOT NULL THEN 'before'
+         END AS image_side),
+       NULL)
 """
 
 
 def open_envelopes(log: DataFrame) -> DataFrame:
     """Parse the ``payload`` column and add what it holds. No payload fails the job.
 
-    Added columns, the first three never null:
+    Added columns, the first two never null:
 
     * ``is_envelope``
-    * ``well_formed``: an envelope whose source and images, where present, are objects
     * ``has_source``: ``source`` is present, whether or not it is an object
     * ``op``, ``ts_ms``: their texts
     * ``source``: a struct of texts, null unless it is an object
@@ -53,49 +69,48 @@ def open_envelopes(log: DataFrame) -> DataFrame:
 
     A usual payload is parsed once. Only damaged ones, and those with fractions, are read again.
     """
-    payload = F.col("payload")
-    parsed = log.withColumn(
-        "_parsed",
-        F.from_json(payload, _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}),
-    ).selectExpr(
-        "*",
-        "_parsed IS NOT NULL AND _parsed._misfit IS NULL AS _well_formed",
-        "concat_ws(',', map_values(_parsed.before), map_values(_parsed.after)) AS _texts",
-    )
-    members = F.from_json("_parsed._misfit", _TEXTS, STRICT_JSON)
-    sealed = F.from_json(seal_numbers(payload), _IMAGES, STRICT_JSON)
-    reread = parsed.withColumns(
-        {"_members": members, "_sealed": F.when(F.expr(_SHOWS_DOUBLE), sealed)}
+    parsed = F.from_json(
+        "payload", _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
     )
     # Spark cannot push filters through a generator, so later ones never repeat the parse.
-    opened = reread.select(*log.columns, F.inline(F.array(_envelope_parts())))
-    return opened.withColumn("image", F.expr("if(image_side = 'after', after, before)"))
-
-
-def _envelope_parts() -> Column:
-    def present(member: str) -> str:
-        return f"if(_well_formed, _parsed.{member} IS NOT NULL, _members['{member}'] IS NOT NULL)"
-
-    def texts(side: str) -> Column:
-        exact = F.transform_values(f"_sealed.{side}", lambda _, text: unseal(text))
-        return F.coalesce(exact, F.col(f"_parsed.{side}"))
-
-    # A cut payload leaves the members that were read before the cut; they must not show.
-    is_envelope = F.expr("_well_formed OR _members IS NOT NULL")
-    parts = {name: F.col(f"_parsed.{name}") for name in ("op", "ts_ms", "source")}
-    parts |= {side: texts(side) for side in SIDES}
-    return F.struct(
-        is_envelope.alias("is_envelope"),
-        F.expr("_well_formed AS well_formed"),
-        F.expr(f"{present('source')} AS has_source"),
-        *(F.when(is_envelope, part).alias(name) for name, part in parts.items()),
-        F.expr(
-            f"""CASE WHEN {present("after")} THEN 'after'
-                     WHEN {present("before")} THEN 'before' END AS image_side"""
-        ),
+    opened = log.select("*", F.inline(F.array(let(parsed, _envelope_parts))))
+    return opened.withColumns(
+        {
+            "is_envelope": F.expr("is_envelope IS TRUE"),
+            "has_source": F.expr("has_source IS TRUE"),
+            "image": F.expr("if(image_side = 'after', after, before)"),
+        }
+    )
+
+
+def _envelope_parts(parsed: Column) -> Column:
+    texts = (F.array_join(F.map_values(parsed[side]), ",") for side in SIDES)
+    shows_double = bind(
+        f"""(contains(arg.texts, '.') OR contains(arg.texts, 'Infinity'))
+            AND arg.texts RLIKE r'{_DOUBLE}'""",
+        texts=F.concat_ws(",", *texts),
+    )
+    sealed = bind(
+        "array(arg.images.before, arg.images.after)",
+        images=F.from_json(seal_numbers(F.col("payload")), _IMAGES, STRICT_JSON),
+    )
+    exact = F.transform(sealed, lambda image: F.transform_values(image, lambda _, v: unseal(v)))
+    return bind(
+        _PARTS,
+        parsed=parsed,
+        members=F.from_json(parsed["_misfit"], _TEXTS, STRICT_JSON),
+        exact=F.when(shows_double, exact),
     )
 
 
+def with_image_member(messages: DataFrame, name: str) -> DataFrame:
+    """Add the text of one member of the image in ``value``, parsing only values that may hold it."""
+    value = F.col("value")
+    may_hold = value.contains(f'"{name}"') | value.contains("\\")
+    opened = open_envelopes(messages.withColumn("payload", F.when(may_hold, value)))
+    return opened.select(*messages.columns, F.col("image")[name].alias(name))
+
+
 def with_position(records: DataFrame) -> DataFrame:
     """Add where and when the source committed each opened or typed record.
 

@@ -136,6 +136,7 @@ def keyed_envelopes(
         "payload": F.col("value"),
         "is_envelope": F.lit(True),
         "has_source": F.expr("source IS NOT NULL"),
+        "op": op_or_unknown(),
         "ts_ms": F.expr("string(ts_ms)"),
         "source": F.expr(f"struct({source_texts})"),
         "image_side": F.expr("nvl2(after, 'after', nvl2(before, 'before', NULL))"),

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.binary import is_base64
 from rowtide.functions.decimals import unscaled_to_plain
-from rowtide.functions.expressions import constant
+from rowtide.functions.expressions import bind, constant, let
 from rowtide.functions.json_text import (
     NUMBER,
     STRICT_JSON,
+    STRING,
     drop_null_members,
     json_object,
-    may_hold_fraction,
-    quote,
     seal_numbers,
     unseal,
 )
@@ -29,18 +28,22 @@ from rowtide.operators.envelopes import (
 )
 from rowtide.rules import Catalog
 
-_COMPACT_PARTS = "op VARIANT, ts_ms VARIANT, source STRING, before STRING, after STRING"
 _VARIANT_PARTS = "op VARIANT, ts_ms VARIANT, source VARIANT, before VARIANT, after VARIANT"
 
-# Names that start like this can only be the text of a JSON string.
-_PLAINLY_NAMED = r"""
-    source.db RLIKE r'\A(?!true\z|false\z)[^-0-9{\[]'
-    AND source.table RLIKE r'\A(?!true\z|false\z)[^-0-9{\[]'
-"""
-# In compact JSON a nested object with members shows as a second opening brace before a quote.
-_FLAT_IMAGES = " AND ".join(
-    f"""coalesce(locate('{{"', _compact.{side}, 2), 0) = 0""" for side in SIDES
+# The layout that connectors write: these members in this order, and no object inside another.
+_FLAT = rf'\{{([^{{}}]*|(?:[^{{}}"]+|{STRING})*+)\}}'
+_DROPPED = r'(?:,"(?:transaction|ts_us|ts_ns)":(?:null|[0-9]+|\{[^{}]*\}))*+'
+_STOCK_LAYOUT = (
+    rf'\A\{{"before":(?:null|{_FLAT}),"after":(?:null|{_FLAT}),"source":{_FLAT}{_DROPPED},'
+    rf'("op":"\w*","ts_ms":[0-9]+){_DROPPED}\}}\z'
 )
+# JSON cannot hold this control character, so it safely separates the pieces of a stock payload.
+# A comma leads each object's members, which makes the first one look like the others.
+_CUT = "\x01"
+_STOCK_PIECES = _CUT.join(("", ",$1", ",$2", ",$3", "$4"))
+_PLAIN_NULL_MEMBER = r',"\w+":null(?!\s)'
+# Any other null member, but not the escaped one of JSON that is held in a string.
+_ODD_NULL_MEMBER = r'"(?<![^\\]\\")\s*:\s*null'
 
 
 def unpack_member(text: Column, variant: Column, scale: Column | int) -> Column:
@@ -113,30 +116,17 @@ def rewrite_envelopes(opened: DataFrame, catalog: Catalog) -> DataFrame:
     ``table``, without null members. Whatever is no envelope passes as its text. The ``op`` and
     ``image`` columns are updated to match, so a key added afterwards is the key of ``value``.
 
-    Connectors write flat rows, which are edited as text. Anything else takes a slower way
+    A payload in the connector's stock layout is edited as text. Any other takes a slower way
     through variants that assumes nothing about its shape.
     """
-    payload = F.col("payload")
-    usual = F.expr(f"well_formed AND {_PLAINLY_NAMED}") & ~may_hold_fraction(payload)
-    general = F.expr(f"is_envelope AND NOT (_compact IS NOT NULL AND {_FLAT_IMAGES})")
-    parsed = (
-        with_decimals(opened, catalog)
-        .withColumns(
-            {
-                "decimals": F.expr("filter(decimals, member -> member.plain IS NOT NULL)"),
-                "_compact": F.when(usual, F.from_json(payload, _COMPACT_PARTS, STRICT_JSON)),
-            }
-        )
-        .withColumn(
-            "_variants",
-            F.when(general, F.from_json(seal_numbers(payload), _VARIANT_PARTS, STRICT_JSON)),
-        )
+    decoded = with_decimals(opened, catalog).withColumn(
+        "decimals", F.expr("filter(decimals, member -> member.plain IS NOT NULL)")
     )
-    envelope = F.when(F.expr("_variants IS NULL"), _from_compact()).otherwise(_from_variants())
     is_envelope = F.col("is_envelope")
-    return parsed.withColumns(
+    envelope = F.coalesce(_edited_stock_payload(), _rebuilt_payload())
+    valued = decoded.withColumn("value", F.when(is_envelope, envelope).otherwise(payload_text()))
+    return valued.withColumns(
         {
-            "value": F.when(is_envelope, drop_null_members(envelope)).otherwise(payload_text()),
             "decoded": F.size("decimals"),
             "op": F.when(is_envelope, op_or_unknown()),
             "image": F.expr(
@@ -147,60 +137,61 @@ def rewrite_envelopes(opened: DataFrame, catalog: Catalog) -> DataFrame:
                      texts))"""
             ),
         }
-    ).drop("decimals", "_compact", "_variants")
-
-
-def _op_json(parts: str) -> Column:
-    return F.expr(
-        f"""if({parts}.op IS NULL OR is_variant_null({parts}.op),
-               '"{UNKNOWN_OP}"', to_json({parts}.op))"""
+    ).drop("decimals")
+
+
+def _edited_stock_payload() -> Column:
+    """The business envelope; null unless every part to edit is spelled as connectors spell it."""
+
+    def image(side: str, piece: int) -> str:
+        start = """',"' || member.column_name || '":"'"""
+        packed = f"""{start} || member.packed || '"'"""
+        members = f"""aggregate(decimals, arg.pieces[{piece}], (text, member) -> CASE
+            WHEN member.side != '{side}' THEN text
+            WHEN contains(text, {packed}) THEN replace(text, {packed}, {start} || member.plain || '"')
+            END)"""
+        return f"""if({side} IS NULL, '', ',"{side}":{{' || substr({members}, 2) || '}}')"""
+
+    def lifted(name: str, member: str) -> str:
+        value = f"""'"' || source.{member} || '"'"""
+        return f"""if(contains(arg.pieces[3], ',"{member}":' || {value}),
+                      ',"{name}":' || {value}, NULL)"""
+
+    cut = F.regexp_replace("payload", _STOCK_LAYOUT, _STOCK_PIECES)
+    edited = bind(
+        f"""if(arg.pieces[0] != '', NULL, concat(
+              '{{', arg.pieces[4], ',"source":{{', substr(arg.pieces[3], 2), '}}',
+              {image("before", 1)}, {image("after", 2)},
+              {lifted("database", "db")}, {lifted("table", "table")}, '}}'))""",
+        pieces=F.split(F.regexp_replace(cut, _PLAIN_NULL_MEMBER, ""), _CUT),
     )
-
-
-def _from_compact() -> Column:
-    def image(side: str) -> Column:
-        def swap(text: Column, member: Column) -> Column:
-            start = F.concat(F.lit(","), quote(member["column_name"]), F.lit(':"'))
-            return F.replace(
-                text, F.concat(start, member["packed"]), F.concat(start, member["plain"])
+    missed_null = f"contains(arg.json, 'null') AND arg.json RLIKE r'{_ODD_NULL_MEMBER}'"
+    return bind(f"if({missed_null}, NULL, arg.json)", json=edited)
+
+
+def _rebuilt_payload() -> Column:
+    """The business envelope of any envelope."""
+
+    def render(parts: Column) -> Column:
+        def image(side: str) -> Column:
+            return bind(
+                f"""if({side} IS NULL, to_json(arg.image), to_json(transform_values(
+                      CAST(arg.image AS MAP<STRING, VARIANT>),
+                      (name, original) -> aggregate(decimals, original, (kept, member) -> if(
+                        member.side = '{side}' AND member.column_name = name,
+                        CAST(member.plain AS VARIANT), kept)))))""",
+                image=parts[side],
             )
 
-        # With a comma in place of the opening brace, every member starts alike.
-        return F.aggregate(
-            F.expr(f"filter(decimals, member -> member.side = '{side}')"),
-            F.expr(f"',' || substr(_compact.{side}, 2)"),
-            swap,
-            lambda text: F.overlay(text, F.lit("{"), 1),
+        return json_object(
+            op=F.when(F.col("op").isNull(), f'"{UNKNOWN_OP}"').otherwise(F.to_json(parts["op"])),
+            ts_ms=F.to_json(parts["ts_ms"]),
+            source=F.to_json(parts["source"]),
+            before=image("before"),
+            after=image("after"),
+            database=F.to_json(F.variant_get(parts["source"], "$.db", "variant")),
+            table=F.to_json(F.variant_get(parts["source"], "$.table", "variant")),
         )
 
-    return json_object(
-        op=_op_json("_compact"),
-        ts_ms=F.to_json("_compact.ts_ms"),
-        source=F.col("_compact.source"),
-        before=image("before"),
-        after=image("after"),
-        database=quote(F.col("source.db")),
-        table=quote(F.col("source.table")),
-    )
-
-
-def _from_variants() -> Column:
-    def image(side: str) -> Column:
-        return F.expr(
-            f"""if({side} IS NULL, to_json(_variants.{side}), to_json(transform_values(
-                  CAST(_variants.{side} AS MAP<STRING, VARIANT>),
-                  (name, original) -> aggregate(decimals, original, (kept, member) -> if(
-                    member.side = '{side}' AND member.column_name = name,
-                    CAST(member.plain AS VARIANT), kept)))))"""
-        )
-
-    sealed = json_object(
-        op=_op_json("_variants"),
-        ts_ms=F.to_json("_variants.ts_ms"),
-        source=F.to_json("_variants.source"),
-        before=image("before"),
-        after=image("after"),
-        database=F.expr("to_json(variant_get(_variants.source, '$.db'))"),
-        table=F.expr("to_json(variant_get(_variants.source, '$.table'))"),
-    )
-    return unseal(sealed)
+    variants = F.from_json(seal_numbers(F.col("payload")), _VARIANT_PARTS, STRICT_JSON)
+    return drop_null_members(unseal(let(variants, render)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import day_of
 from rowtide.operators.capture import route
-from rowtide.operators.envelopes import open_envelopes
+from rowtide.operators.envelopes import open_envelopes, with_image_member
 from rowtide.plans.inputs import (
     DATABASE,
     LEGACY_PROFILE,
@@ -38,15 +38,9 @@ def publish_business_feed(spark: SparkSession, data_dir: str, out: str | None =
     )
     sink = ExactlyOnceFiles(f"{out}/feed")
     feeds.publish(messages, sink, f"{out}/progress", CATCH_UP)
-    published = feeds.read_messages(spark, sink.path).withColumnRenamed("value", "payload")
-    return open_envelopes(published).selectExpr(
-        "log_offset",
-        "topic",
-        "bucket",
-        "msg_key",
-        "key_kind",
-        "image['amount'] AS amount",
-        "payload AS value",
+    published = with_image_member(feeds.read_messages(spark, sink.path), "amount")
+    return published.select(
+        "log_offset", "topic", "bucket", "msg_key", "key_kind", "amount", "value"
     )
 
 

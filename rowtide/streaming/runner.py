@@ -67,13 +67,18 @@ def run_stream(
             query.stop()
 
 
+def job_id(spark: SparkSession, progress: str) -> str:
+    """A name that lasts exactly as long as the saved progress, and so as its batch ids."""
+    return remember(spark, f"{progress}/_job", lambda: uuid.uuid4().hex)
+
+
 def claim_outputs(spark: SparkSession, progress: str, outputs: Iterable[str]) -> None:
     """Tie folders of numbered batches to the progress that numbers them.
 
     New progress counts from 0 again. Against old output its batches would pass for repeats and be
     dropped without a trace, so that pairing is refused.
     """
-    job = remember(spark, f"{progress}/_job", lambda: uuid.uuid4().hex)
+    job = job_id(spark, progress)
     for output in outputs:
         if remember(spark, f"{output}/_job", lambda: job) != job:
             raise ValueError(f"{output} was written by a job with other progress than {progress}")
