@@ -19,7 +19,7 @@ from rowtide.session import build_session
 from rowtide.sinks.archive import DailyArchive
 from rowtide.sinks.buckets import DEFAULT_BUCKETS, AtLeastOnceFiles, ExactlyOnceFiles
 from rowtide.sinks.kafka import KafkaSink, TransactionalKafkaSink
-from rowtide.sources.files import FileSource
+from rowtide.sources.files import DEFAULT_BATCH_BYTES, FileSource
 from rowtide.sources.kafka import KafkaSource
 from rowtide.streaming import feeds
 from rowtide.streaming.runner import KEEP_RUNNING, Schedule, job_id
@@ -38,9 +38,7 @@ def _log_stream(spark: SparkSession, settings: argparse.Namespace) -> DataFrame:
         servers, _, topic = settings.log.removeprefix(_KAFKA).partition("/")
         source = KafkaSource(servers, topic)
     else:
-        source = FileSource(
-            settings.log, format=settings.format, max_files_per_batch=settings.max_files
-        )
+        source = FileSource(settings.log, format=settings.format, batch_bytes=settings.batch_bytes)
     return _stream(spark, source, settings, "log")
 
 
@@ -89,7 +87,7 @@ def publish_typed(spark: SparkSession, settings: argparse.Namespace) -> None:
     streams = {}
     for name, folder in settings.feed:
         schema = spark.read.option("mergeSchema", True).parquet(folder).schema
-        source = FileSource(folder, schema, max_files_per_batch=settings.max_files)
+        source = FileSource(folder, schema, batch_bytes=settings.batch_bytes)
         streams[name] = _stream(spark, source, settings, name)
     messages = feeds.typed_messages(streams, profile, rules.key_rules, ORDER_DECIMALS)
     sink = _sink(spark, settings, exactly_once=True)
@@ -135,11 +133,11 @@ class _Parser(argparse.ArgumentParser):
         self.add_rules()
         self.require("--out", "output folder, or kafka://SERVERS")
         self.require("--progress", "shared folder in which progress is saved")
-        self.add_argument("--partitions", type=int, help="buckets of a folder, partitions of a topic")
+        self.add_argument("--partitions", type=int, help="a folder's buckets or topic's partitions")
         self.add_argument("--from-end", action="store_true", help="skip history on the first start")
         self.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
-        self.add_argument("--max-files", type=int, help="most input files in one batch")
         for option, default, description in (
+            ("--batch-bytes", DEFAULT_BATCH_BYTES, "most bytes of input files in one batch"),
             ("--interval", KEEP_RUNNING.interval_seconds, "seconds between batches"),
             ("--restarts", KEEP_RUNNING.restarts, "restarts after failures"),
             ("--restart-delay", KEEP_RUNNING.restart_delay_seconds, "seconds before a restart"),

@@ -40,5 +40,5 @@ def comma_list(values: Column) -> Column:
 
 
 def folder_name(name: Column) -> Column:
-    """``name`` if any file system accepts it as a folder name, else ``other``."""
-    return F.when(name.rlike(r"\A[A-Za-z0-9_-]{1,128}\z"), name).otherwise("other")
+    """``name`` if any file system accepts it in a folder name, else its hash."""
+    return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]{0,127}\z"), name).otherwise(F.sha2(name, 256))

@@ -25,6 +25,9 @@ _SEAL = "\ufdd0\ufdd1"
 
 # Possessive loops keep Java's matcher from recursing, so texts of any length are safe.
 STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+# An object with no object inside; its members are the one group. Braces in strings are rare.
+FLAT_OBJECT = rf'\{{([^{{}}]*|(?:[^{{}}"]+|{STRING})*+)\}}'
+
 _ROBUST_INTEGER = r"-?[0-9]{1,38}+(?![0-9.eE])"
 _NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]+|{STRING}|{_ROBUST_INTEGER})*+)({NUMBER})'
 _SEALED_NUMBER = rf'"{_SEAL}({NUMBER})"|\A{_SEAL}({NUMBER})\z'

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR_MS, epoch_ms
@@ -27,7 +27,7 @@ def forecast_volume(counts: DataFrame, start: datetime, hours: int = WEEK_HOURS)
         "load", F.greatest(usual - slack, F.least(F.col("records"), usual + slack))
     )
 
-    def means(part: str, values: int):
+    def means(part: str, values: int) -> Column:
         return F.array(*(F.expr(f"avg(if({part} = {n}, load, NULL))") for n in range(values)))
 
     rhythms = history.groupBy("channel").agg(

@@ -11,7 +11,7 @@ them. Columns that the caller does not use are pruned before the shuffle too.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelopes import with_position
+from rowtide.operators.envelopes import SIDES, with_position
 
 ROW = ("table_name", "row_id")
 POSITION = ("file_no", "pos", "row_no")
@@ -71,15 +71,24 @@ def check_typed(records: DataFrame, database: str, table: str) -> DataFrame:
     return _checked(imaged, database, F.col("source.table") == table, _REJECTION)
 
 
+def keep_fields(records: DataFrame, *fields: str) -> DataFrame:
+    """Narrow the images of typed records to the id and ``fields``, so the scan skips the rest."""
+
+    def narrowed(side: Column) -> Column:
+        kept = (side[name].alias(name) for name in ("id", *fields))
+        return F.when(side.isNotNull(), F.struct(*kept))
+
+    return records.withColumns({side: narrowed(F.col(side)) for side in SIDES})
+
+
 def change_records(checked: DataFrame) -> DataFrame:
     """The checked records that are row changes or replays."""
     return checked.where("reason IS NULL").drop("reason")
 
 
 def _carried(rows: DataFrame, keys: tuple[str, ...], pick: str, order: str) -> list[Column]:
-    return [
-        F.expr(f"{pick}(`{name}`, {order}) AS `{name}`") for name in rows.columns if name not in keys
-    ]
+    others = (name for name in rows.columns if name not in keys)
+    return [F.expr(f"{pick}(`{name}`, {order}) AS `{name}`") for name in others]
 
 
 def drop_replays(records: DataFrame) -> DataFrame:

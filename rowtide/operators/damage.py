@@ -81,10 +81,8 @@ def group_damage(opened: DataFrame, min_share: float = 0.1) -> DataFrame:
         .groupBy("cause")
         .agg(F.collect_list(F.xxhash64("word")).alias("common"))
     )
-    masked = F.expr(
-        f"""array_join(transform(
-              words, word -> if(array_contains(common, xxhash64(word)), word, '{_ANYTHING}')), ' ')"""
-    )
+    mask = f"word -> if(array_contains(common, xxhash64(word)), word, '{_ANYTHING}')"
+    masked = F.expr(f"array_join(transform(words, {mask}), ' ')")
     patterns = (
         damaged.join(F.broadcast(vocabulary), "cause", "left")
         .groupBy("cause", F.regexp_replace(masked, r"\*(?: \*)++", _ANYTHING).alias("pattern"))

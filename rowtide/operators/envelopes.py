@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.expressions import bind, let
 from rowtide.functions.json_text import (
+    FLAT_OBJECT,
     STRICT_JSON,
     as_integer,
     seal_fractions,
@@ -24,13 +25,16 @@ SIDES = ("before", "after")
 UNKNOWN_OP = "unknown"
 UNKNOWN_TABLE = "unknown_table"
 
-SOURCE_TYPE = (
+# How connectors start a payload. Groups 1 and 2 are the members of the two images.
+STOCK_IMAGES = rf'\A\{{"before":(?:null|{FLAT_OBJECT}),"after":(?:null|{FLAT_OBJECT}),"source":'
+
+_SOURCE = (
     "STRUCT<db: STRING, table: STRING, file: STRING, pos: STRING, row: STRING,"
     " ts_ms: STRING, gtid: STRING>"
 )
 _TEXTS = "MAP<STRING, STRING>"
 _IMAGES = f"before {_TEXTS}, after {_TEXTS}"
-_ENVELOPE = f"op STRING, ts_ms STRING, source {SOURCE_TYPE}, {_IMAGES}, _misfit STRING"
+_ENVELOPE = f"op STRING, ts_ms STRING, source {_SOURCE}, {_IMAGES}, _misfit STRING"
 
 # Matches the member texts of every image in which Spark has read a number as a double.
 _DOUBLE = r"""(?:\A|[,:\[])(?:-?[0-9]+\.[-0-9E]+|"-?Infinity")(?:\z|[,}\]])"""
@@ -104,7 +108,7 @@ def _envelope_parts(parsed: Column) -> Column:
 
 
 def with_image_member(messages: DataFrame, name: str) -> DataFrame:
-    """Add the text of one member of the image in ``value``, parsing only values that may hold it."""
+    """Add one member of the image in ``value`` as text, parsing only values that may hold it."""
     value = F.col("value")
     may_hold = value.contains(f'"{name}"') | value.contains("\\")
     opened = open_envelopes(messages.withColumn("payload", F.when(may_hold, value)))
@@ -172,9 +176,15 @@ def payload_size() -> Column:
 
 
 def image_json(side: Column) -> Column:
-    """One side of an envelope's payload as compact JSON, with its numbers as they were written."""
+    """One image of an envelope's payload as JSON, with its numbers as they were written.
+
+    It is cut out of a payload in the stock layout; any other is parsed for it.
+    """
+    group = F.when(side == "before", 1).otherwise(2)
+    members = F.call_function("regexp_extract", F.col("payload"), F.lit(STOCK_IMAGES), group)
+    cut_out = bind("if(arg.members = '', NULL, '{' || arg.members || '}')", members=members)
     sides = F.from_json(seal_fractions(F.col("payload")), _TEXTS, STRICT_JSON)
-    return unseal(sides[side])
+    return F.coalesce(cut_out, unseal(sides[side]))
 
 
 def image_variants(side: Column) -> Column:

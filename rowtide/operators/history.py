@@ -1,9 +1,11 @@
 """The past of rows: versions, net changes, field-level differences and compaction."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import day_of_millis
+from rowtide.functions.times import day_of_millis, epoch_ms
 from rowtide.operators.changes import ROW, SOURCE_ORDER, row_changes, source_order
 from rowtide.operators.envelopes import image_json
 from rowtide.operators.ordering import next_row, scan, total_before
@@ -66,6 +68,29 @@ def daily_net_changes(checked: DataFrame) -> DataFrame:
     )
 
 
+def undo_changes(checked: DataFrame, since: datetime) -> DataFrame:
+    """One change per row that takes back all its changes committed from ``since`` on.
+
+    ``undo_op`` is ``d`` for a row created since, ``c`` for one deleted since and else ``u``. For
+    the last two, ``image`` is the JSON to restore, null if the log did not record it. A row that
+    has both come and gone needs nothing, and re-reads change nothing.
+    """
+    old_image = F.when(F.expr("op != 'c' AND before IS NOT NULL"), image_json(F.lit("before")))
+    rows = (
+        row_changes(checked.withColumn("image", old_image))
+        .where((F.col("commit_ms") >= epoch_ms(since)) & (F.col("op") != "r"))
+        .groupBy("row_id", "table_name")
+        .agg(
+            (F.min_by("op", source_order()) != "c").alias("existed"),
+            (F.max_by("op", source_order()) != "d").alias("is_live"),
+            F.min_by("image", source_order()).alias("image"),
+            F.count("*").alias("undone"),
+        )
+    )
+    undo_op = "CASE WHEN NOT existed THEN 'd' WHEN is_live THEN 'u' ELSE 'c' END AS undo_op"
+    return rows.where("existed OR is_live").selectExpr(*ROW, undo_op, "undone", "image")
+
+
 def differing_members(old: Column, new: Column) -> Column:
     """The names whose texts differ between two images. Absent equals null and no text."""
     names = F.array_union(F.map_keys(old), F.map_keys(new))

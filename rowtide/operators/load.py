@@ -98,7 +98,7 @@ def with_calendar(hours: DataFrame) -> DataFrame:
 
 
 def with_empty_hours(counts: DataFrame) -> DataFrame:
-    """``hourly_counts`` with calendar and zeros, so each channel has all hours of all active days."""
+    """``hourly_counts`` with calendar and zeros: each channel has all hours of all active days."""
     active_days = counts.selectExpr("collect_set(floor(hour_no / 24))").scalar()
     grid = (
         counts.select("channel")

@@ -17,6 +17,7 @@ from rowtide.functions.expressions import constant
 _SLICES_PER_TASK = 2
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 64
+_SLICE = ["_hash", "_key", "_slice"]
 
 
 @dataclass(frozen=True)
@@ -91,38 +92,31 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
     keyed = rows.withColumns({"_key": key, "_hash": F.xxhash64(key)})
     place = F.struct("_hash", *order)
     cuts = _cut_points(keyed, place, order)
-    if not cuts:
-        window = Window.partitionBy("_hash", "_key").orderBy(*order)
-        whole = {
-            name: step.merge(step.over(step.value, window), F.lit(None))
-            for name, step in scans.items()
-        }
-        return keyed.withColumns(whole).drop("_key", "_hash")
-
     is_cut = F.col("_hash").isin(sorted({cut["_hash"] for cut in cuts}))
     place_type = keyed.select(place).schema[0].dataType.simpleString()
     slice_no = _count_at_most(constant(cuts, f"ARRAY<{place_type}>"), len(cuts), place)
     sliced = keyed.withColumn("_slice", F.when(is_cut, slice_no).otherwise(0))
-    slice_key = ["_hash", "_key", "_slice"]
 
-    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
     inside = sliced.withColumns(
         {name: step.over(step.value, in_slice) for name, step in scans.items()}
     )
-    summaries = (
-        sliced.where(is_cut)
-        .groupBy(*slice_key)
-        .agg(*(s.summarize(s.value, F.struct(*order)).alias(name) for name, s in scans.items()))
-    )
-    across_slices = Window.partitionBy("_hash", "_key").orderBy("_slice")
-    outside = summaries.select(
-        *slice_key,
-        *(s.over(F.col(name), across_slices).alias(f"_outside_{name}") for name, s in scans.items()),
+    merged = (
+        step.merge(F.col(name), F.col("_outside")[name]).alias(name) for name, step in scans.items()
     )
-    return inside.join(outside, slice_key, "left").select(
-        *rows.columns,
-        *(s.merge(F.col(name), F.col(f"_outside_{name}")).alias(name) for name, s in scans.items()),
+    # The join keys are the window's, so the rows are not shuffled a second time.
+    outside = _across_slices(sliced.where(is_cut), order, scans)
+    return inside.join(outside, _SLICE, "left").select(*rows.columns, *merged)
+
+
+def _across_slices(sliced: DataFrame, order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """One row per slice, with each scan's result over the key's other slices in ``_outside``."""
+    summaries = sliced.groupBy(*_SLICE).agg(
+        *(step.summarize(step.value, F.struct(*order)).alias(name) for name, step in scans.items())
     )
+    window = Window.partitionBy("_hash", "_key").orderBy("_slice")
+    results = (step.over(F.col(name), window).alias(name) for name, step in scans.items())
+    return summaries.select(*_SLICE, F.struct(*results).alias("_outside"))
 
 
 def _cut_points(keyed: DataFrame, place: Column, order: Sequence[str]) -> list[dict]:

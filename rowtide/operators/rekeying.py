@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import json_object, quote
 from rowtide.operators.changes import ROW, SOURCE_ORDER, row_changes
-from rowtide.operators.envelopes import image_json
+from rowtide.operators.envelopes import image_json, table_or_unknown
 from rowtide.operators.graphs import connected_groups
 from rowtide.operators.keys import entity_key, has_rule, key_value
 from rowtide.operators.ordering import row_number, scan
@@ -13,6 +13,21 @@ from rowtide.rules import KeyRules
 from rowtide.storage import materialize
 
 
+def key_coverage(keyed: DataFrame, rules: KeyRules) -> DataFrame:
+    """How each table's messages get their keys, per ``key_kind``.
+
+    Default keys show a table that still needs a rule. ``without_field`` counts the images that
+    lack their key field; they pile up under a single key, whatever entity they belong to.
+    """
+    lacks_field = F.col("key_kind").isin("rule", "default") & key_value(rules).isNull()
+    return keyed.groupBy(table_or_unknown().alias("table_name"), "key_kind").agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("msg_key").alias("distinct_keys"),
+        F.count_if(lacks_field).alias("without_field"),
+        F.min("log_offset").alias("first_offset"),
+    )
+
+
 def moved_keys(checked: DataFrame, rules: KeyRules) -> DataFrame:
     """The updates that move a row from ``old_key`` to ``new_key``.
 

@@ -4,8 +4,9 @@ A typed record has the columns ``op``, ``ts_ms``, ``source``, ``before``, ``afte
 The expressions are built from the frame's schema, so a new column needs no change here.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +113,21 @@ def with_raw_envelope(records: DataFrame) -> DataFrame:
     )
 
 
+def as_mixed_log(tables: Iterable[DataFrame]) -> DataFrame:
+    """The typed records of several tables as the one log that a connector would emit for them."""
+    logs = (
+        with_raw_envelope(records).selectExpr(
+            "log_offset",
+            "captured_at",
+            "source.db || '.' || source.table AS channel",
+            "nullif(to_json(struct(coalesce(after, before).id AS id)), '{}') AS record_key",
+            "value AS payload",
+        )
+        for records in tables
+    )
+    return reduce(DataFrame.unionByName, logs)
+
+
 def keyed_envelopes(
     records: DataFrame, rules: KeyRules, decimal_fields: DecimalFields = NO_DECIMAL_FIELDS
 ) -> DataFrame:

@@ -11,9 +11,9 @@ from rowtide.functions.binary import is_base64
 from rowtide.functions.decimals import unscaled_to_plain
 from rowtide.functions.expressions import bind, constant, let
 from rowtide.functions.json_text import (
+    FLAT_OBJECT,
     NUMBER,
     STRICT_JSON,
-    STRING,
     drop_null_members,
     json_object,
     seal_numbers,
@@ -21,6 +21,7 @@ from rowtide.functions.json_text import (
 )
 from rowtide.operators.envelopes import (
     SIDES,
+    STOCK_IMAGES,
     UNKNOWN_OP,
     image_variants,
     op_or_unknown,
@@ -31,12 +32,8 @@ from rowtide.rules import Catalog
 _VARIANT_PARTS = "op VARIANT, ts_ms VARIANT, source VARIANT, before VARIANT, after VARIANT"
 
 # The layout that connectors write: these members in this order, and no object inside another.
-_FLAT = rf'\{{([^{{}}]*|(?:[^{{}}"]+|{STRING})*+)\}}'
 _DROPPED = r'(?:,"(?:transaction|ts_us|ts_ns)":(?:null|[0-9]+|\{[^{}]*\}))*+'
-_STOCK_LAYOUT = (
-    rf'\A\{{"before":(?:null|{_FLAT}),"after":(?:null|{_FLAT}),"source":{_FLAT}{_DROPPED},'
-    rf'("op":"\w*","ts_ms":[0-9]+){_DROPPED}\}}\z'
-)
+_STOCK_LAYOUT = rf'{STOCK_IMAGES}{FLAT_OBJECT}{_DROPPED},("op":"\w*","ts_ms":[0-9]+){_DROPPED}\}}\z'
 # JSON cannot hold this control character, so it safely separates the pieces of a stock payload.
 # A comma leads each object's members, which makes the first one look like the others.
 _CUT = "\x01"
@@ -46,7 +43,7 @@ _PLAIN_NULL_MEMBER = r',"\w+":null(?!\s)'
 _ODD_NULL_MEMBER = r'"(?<![^\\]\\")\s*:\s*null'
 
 
-def unpack_member(text: Column, variant: Column, scale: Column | int) -> Column:
+def _unpack_member(text: Column, variant: Column, scale: Column | int) -> Column:
     """The plain text of an image's member if it is a packed decimal, else null.
 
     ``variant`` is the same member with its JSON type. It is evaluated only for the few texts,
@@ -88,7 +85,7 @@ def with_decimals(opened: DataFrame, catalog: Catalog) -> DataFrame:
             side.alias("side"),
             name.alias("column_name"),
             text.alias("packed"),
-            unpack_member(text, image_variants(side)[name], member["scale"]).alias("plain"),
+            _unpack_member(text, image_variants(side)[name], member["scale"]).alias("plain"),
         )
 
     return (
@@ -148,7 +145,8 @@ def _edited_stock_payload() -> Column:
         packed = f"""{start} || member.packed || '"'"""
         members = f"""aggregate(decimals, arg.pieces[{piece}], (text, member) -> CASE
             WHEN member.side != '{side}' THEN text
-            WHEN contains(text, {packed}) THEN replace(text, {packed}, {start} || member.plain || '"')
+            WHEN contains(text, {packed})
+              THEN replace(text, {packed}, {start} || member.plain || '"')
             END)"""
         return f"""if({side} IS NULL, '', ',"{side}":{{' || substr({members}, 2) || '}}')"""
 

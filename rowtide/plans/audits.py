@@ -59,13 +59,14 @@ def reconcile_replica(
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Find what the best-effort feed lost, repeated or wrongly sent; write the lost to ``resend``."""
+    """Find what the best-effort feed lost, repeated or wrongly sent, and prepare a resend."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
     compared = deliveries.reconcile_deliveries(
         inputs.opened_log(), inputs.table("delivery_receipts"), inputs.profile(LEGACY_PROFILE)
     )
     findings = save(compared, f"{out}/findings")
-    deliveries.records_to_resend(inputs.table("change_log"), findings).write.parquet(f"{out}/resend")
+    lost = deliveries.records_to_resend(inputs.table("change_log"), findings)
+    lost.write.parquet(f"{out}/resend")
     return findings
 
 

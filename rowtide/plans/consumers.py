@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.changes import IDENTITY, change_records, check_log, check_typed
+from rowtide.operators.changes import IDENTITY, change_records, check_log, check_typed, keep_fields
 from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import entity_key
 from rowtide.plans.inputs import DATABASE, TYPED_FEEDS, Inputs, output_folder
@@ -50,37 +50,45 @@ def stream_upsert_replica(spark: SparkSession, data_dir: str, out: str | None =
     """Keep a live copy of the follows with soft deletes, and set unusable records aside."""
     replica = LiveReplica(output_folder(spark, out), DATABASE, TYPED_FEEDS["follow_changes"])
     replica.run(Inputs(spark, data_dir).stream("follow_changes"), CATCH_UP)
-    fields = (f"image.{name}" for name in ("student_id", "admin_id", "medium", "duration_s", "note"))
-    return replica.read(spark).selectExpr("row_id AS id", *fields, "is_deleted", "last_offset")
+    fields = ("student_id", "admin_id", "medium", "duration_s", "note")
+    return replica.read(spark).selectExpr(
+        "row_id AS id", *(f"image.{name}" for name in fields), "is_deleted", "last_offset"
+    )
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the count and amount of live orders per status, taking back what changes undo."""
     totals = LiveTotals(output_folder(spark, out), DATABASE, TYPED_FEEDS["order_changes"])
     totals.run(
-        Inputs(spark, data_dir).stream("order_changes"),
+        keep_fields(Inputs(spark, data_dir).stream("order_changes"), "status", "amount"),
         group=F.expr("coalesce(image.status, 'unknown')"),
         amount=F.col("image.amount"),
         schedule=CATCH_UP,
     )
     return totals.read_totals(spark).selectExpr(
-        "`group` AS status", "live_rows AS live_orders", "CAST(total AS DECIMAL(28, 2)) AS total_amount"
+        "`group` AS status",
+        "live_rows AS live_orders",
+        "CAST(total AS DECIMAL(28, 2)) AS total_amount",
     )
 
 
 def stream_first_contact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tell which new students got a follow within a day, whichever record arrives first."""
     inputs = Inputs(spark, data_dir)
-    students, follows = (
-        change_records(check_typed(inputs.stream(feed), DATABASE, TYPED_FEEDS[feed]))
-        for feed in ("student_changes", "follow_changes")
-    )
-    contacts = FirstContact(output_folder(spark, out))
-    contacts.run(students, follows, "student_id", CATCH_UP)
-    return contacts.read(spark).withColumnsRenamed({"parent_id": "student_id", "contacts": "follows"})
+
+    def records(feed: str, *fields: str) -> DataFrame:
+        narrowed = keep_fields(inputs.stream(feed), *fields)
+        return change_records(check_typed(narrowed, DATABASE, TYPED_FEEDS[feed]))
+
+    students, follows = records("student_changes"), records("follow_changes", "student_id")
+    job = FirstContact(output_folder(spark, out))
+    job.run(students, follows, "student_id", CATCH_UP)
+    return job.read(spark).withColumnsRenamed({"parent_id": "student_id", "contacts": "follows"})
 
 
-def stream_table_throughput(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_table_throughput(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Keep the hourly volume per table and operation, counting late records where they belong."""
     throughput = TableThroughput(output_folder(spark, out))
     throughput.run(Inputs(spark, data_dir).log_stream(), CATCH_UP)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import capture, envelopes, monitors, render, rewrite
-from rowtide.plans.inputs import MAIN_PROFILE, ORDER_DECIMALS, Inputs, output_folder
+from rowtide.plans.inputs import MAIN_PROFILE, ORDER_DECIMALS, TYPED_FEEDS, Inputs, output_folder
 from rowtide.plans.reports import report
 from rowtide.sinks import kafka
 from rowtide.storage import save
@@ -24,6 +24,13 @@ _NORMALIZED_ORDER_FIELDS = (
 )
 
 
+def change_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the typed feeds into one log of connector JSON, on which every log job can run."""
+    inputs = Inputs(spark, data_dir)
+    log = render.as_mixed_log(map(inputs.spread_table, TYPED_FEEDS))
+    return save(log, f"{output_folder(spark, out)}/change_log.parquet")
+
+
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift operation, table, position and row id of every log record into columns."""
     return envelopes.describe_envelopes(Inputs(spark, data_dir).opened_log())
@@ -59,13 +66,13 @@ def decode_log_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render typed order records as JSON that consumers can use directly."""
-    orders = Inputs(spark, data_dir).table("order_changes")
+    orders = Inputs(spark, data_dir).spread_table("order_changes")
     return render.with_business_envelope(orders, ORDER_DECIMALS).select("log_offset", "value")
 
 
 def raw_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render typed order records in the connector's stock JSON."""
-    orders = Inputs(spark, data_dir).table("order_changes")
+    orders = Inputs(spark, data_dir).spread_table("order_changes")
     return render.with_raw_envelope(orders).select("log_offset", "value")
 
 

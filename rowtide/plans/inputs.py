@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.operators.changes import check_log, check_typed
+from rowtide.operators.changes import check_log, check_typed, keep_fields
 from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import with_business_key
 from rowtide.operators.render import DecimalFields
@@ -56,11 +56,18 @@ class Inputs:
             reader = reader.schema(_DECLARED_SCHEMAS[name])
         return reader.parquet(self.path(name))
 
-    def stream(self, name: str, for_parsing: bool = False) -> DataFrame:
+    def spread_table(self, name: str) -> DataFrame:
+        """A table that is ready to be parsed or rendered on all cores, however small it is."""
+        stored = self.table(name)
+        return spread(stored, parse_tasks(stored))
+
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream, read in place."""
+        return FileSource.of_table(self.path(name), self.table(name)).stream(self.spark)
+
+    def spread_stream(self, name: str) -> DataFrame:
         stored = self.table(name)
-        tasks = parse_tasks(stored) if for_parsing else None
-        return FileSource(self.path(name), stored.schema, tasks=tasks).stream(self.spark)
+        return FileSource.of_table(self.path(name), stored, parse_tasks(stored)).stream(self.spark)
 
     @cached_property
     def key_rules(self) -> KeyRules:
@@ -80,12 +87,10 @@ class Inputs:
         return self.profiles[name]
 
     def log(self) -> DataFrame:
-        """The mixed log, ready to be parsed on all cores."""
-        stored = self.table("change_log")
-        return spread(stored, parse_tasks(stored))
+        return self.spread_table("change_log")
 
     def log_stream(self) -> DataFrame:
-        return self.stream("change_log", for_parsing=True)
+        return self.spread_stream("change_log")
 
     def opened_log(self) -> DataFrame:
         return open_envelopes(self.log())
@@ -96,5 +101,7 @@ class Inputs:
     def checked_log(self) -> DataFrame:
         return check_log(self.opened_log(), DATABASE)
 
-    def checked(self, feed: str) -> DataFrame:
-        return check_typed(self.table(feed), DATABASE, TYPED_FEEDS[feed])
+    def checked(self, feed: str, *fields: str) -> DataFrame:
+        """A feed's checked records. If ``fields`` are named, only they and the id are read."""
+        records = keep_fields(self.table(feed), *fields) if fields else self.table(feed)
+        return check_typed(records, DATABASE, TYPED_FEEDS[feed])

@@ -19,6 +19,12 @@ STUDENT_CENTRED_RULES: KeyRules = {
 }
 
 
+def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per table which kinds of key its messages get, to find missing or failing rules."""
+    inputs = Inputs(spark, data_dir)
+    return rekeying.key_coverage(inputs.keyed_log(), inputs.key_rules)
+
+
 def moved_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Find updates that move a row to another key, and write a retraction under each old key."""
     inputs = Inputs(spark, data_dir)
@@ -48,7 +54,9 @@ def rekey_history(
     """Republish the whole history under changed key rules, in source order per new key."""
     inputs = Inputs(spark, data_dir)
     rekeyed = rekeying.rekey_history(inputs.checked_log(), inputs.key_rules, changed_rules)
-    messages = rekeyed.selectExpr("log_offset", "old_key", "new_key AS msg_key", "key_seq", "payload")
+    messages = rekeyed.selectExpr(
+        "log_offset", "old_key", "new_key AS msg_key", "key_seq", "payload"
+    )
     ordered = in_bucket_order(messages, DEFAULT_BUCKETS, order=("msg_key", "key_seq"))
     stored = save(ordered, f"{output_folder(spark, out)}/feed", "bucket")
     return stored.selectExpr("log_offset", "old_key", "msg_key AS new_key", "key_seq")
@@ -78,7 +86,7 @@ def partition_growth(
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a sketch of each day's keys, and count active keys per day, week and overall from them."""
+    """Count active keys per day, per week and overall from one stored sketch per day."""
     daily = sketches.daily_key_sketches(Inputs(spark, data_dir).keyed_log())
     return sketches.distinct_keys_by_period(save(daily, f"{output_folder(spark, out)}/sketches"))
 
@@ -94,8 +102,7 @@ def key_day_index(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Store an index of which days hold a key, and look up the deleted students in it."""
     inputs = Inputs(spark, data_dir)
     keyed = inputs.checked_log().withColumn("entity_key", entity_key(inputs.key_rules))
-    sightings = materialize(
-        row_changes(keyed).select(day_of("captured_at").alias("day"), "entity_key", "table_name", "op")
-    )
+    changes = row_changes(keyed).withColumn("day", day_of("captured_at"))
+    sightings = materialize(changes.select("day", "entity_key", "table_name", "op"))
     index = save(sketches.build_day_index(sightings), f"{output_folder(spark, out)}/index")
     return sketches.look_up_days(index, sightings.where("table_name = 'crm_student' AND op = 'd'"))

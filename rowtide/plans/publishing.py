@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.expressions import folder_name
 from rowtide.functions.times import day_of
 from rowtide.operators.capture import route
 from rowtide.operators.envelopes import open_envelopes, with_image_member
@@ -17,15 +18,15 @@ from rowtide.plans.inputs import (
     Inputs,
     output_folder,
 )
-from rowtide.sinks.archive import DailyArchive, archive_summary
+from rowtide.sinks.archive import DailyArchive, archive_summary, index_archive, replay_keys
 from rowtide.sinks.buckets import (
     DEFAULT_BUCKETS,
     AtLeastOnceFiles,
     ExactlyOnceFiles,
-    in_bucket_order,
+    log_in_bucket_order,
     with_stored_sequence,
 )
-from rowtide.storage import cached, save
+from rowtide.storage import save
 from rowtide.streaming import feeds
 from rowtide.streaming.runner import CATCH_UP
 
@@ -60,7 +61,7 @@ def publish_typed_feed(spark: SparkSession, data_dir: str, out: str | None = Non
     """Turn the typed streams of students, follows and orders into one keyed feed."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
     messages = feeds.typed_messages(
-        {feed: inputs.stream(feed) for feed in TYPED_FEEDS},
+        {feed: inputs.spread_stream(feed) for feed in TYPED_FEEDS},
         inputs.profile(MAIN_PROFILE),
         inputs.key_rules,
         ORDER_DECIMALS,
@@ -122,10 +123,9 @@ def ordered_partitions(
     spark: SparkSession, data_dir: str, out: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Write the keyed log so that each key lies in one bucket, in arrival order."""
-    messages = Inputs(spark, data_dir).keyed_log().select("log_offset", "msg_key", "payload")
-    with cached(messages):
-        ordered = in_bucket_order(messages, buckets)
-        stored = save(ordered, f"{output_folder(spark, out)}/messages", "bucket")
+    inputs = Inputs(spark, data_dir)
+    ordered = log_in_bucket_order(inputs.table("change_log"), inputs.key_rules, buckets)
+    stored = save(ordered, f"{output_folder(spark, out)}/messages", "bucket")
     return with_stored_sequence(stored).select("log_offset", "msg_key", "bucket", "key_seq")
 
 
@@ -134,8 +134,17 @@ def route_all_profiles(spark: SparkSession, data_dir: str, out: str | None = Non
     inputs = Inputs(spark, data_dir)
     routed = route(inputs.keyed_log(), inputs.profiles.values())
     columns = ("profile", "log_offset", "topic", "msg_key")
-    topics = save(routed.select(*columns, "payload"), f"{output_folder(spark, out)}/feeds", "topic")
-    return topics.select(*columns)
+    messages = routed.select(*columns, "payload", folder_name(F.col("topic")).alias("feed"))
+    return save(messages, f"{output_folder(spark, out)}/topics", "feed").select(*columns)
+
+
+def _archive_whole_log(inputs: Inputs, out: str) -> DailyArchive:
+    archive, day = DailyArchive(f"{out}/archive"), day_of("captured_at")
+    first_day, last_day = inputs.table("change_log").agg(F.min(day), F.max(day)).first()
+    if first_day is not None:
+        profile = inputs.profile(MAIN_PROFILE)
+        archive.backfill(inputs.log(), profile, inputs.key_rules, first_day, last_day)
+    return archive
 
 
 def backfill_daily_archive(
@@ -143,10 +152,20 @@ def backfill_daily_archive(
 ) -> DataFrame:
     """Archive the whole log by day and table, redo one day, and sum up what the archive holds."""
     inputs = Inputs(spark, data_dir)
-    archive = DailyArchive(f"{output_folder(spark, out)}/archive")
-    log, profile, day = inputs.log(), inputs.profile(MAIN_PROFILE), day_of("captured_at")
-    first_day, last_day = inputs.table("change_log").agg(F.min(day), F.max(day)).first()
-    if first_day is not None:
-        archive.backfill(log, profile, inputs.key_rules, first_day, last_day)
-    archive.backfill(log, profile, inputs.key_rules, redo, redo)
+    archive = _archive_whole_log(inputs, output_folder(spark, out))
+    archive.backfill(inputs.log(), inputs.profile(MAIN_PROFILE), inputs.key_rules, redo, redo)
     return archive_summary(archive.read(spark))
+
+
+def replay_deleted_students(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Archive and index the log, then fetch the whole story of every student that was deleted."""
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
+    archived = _archive_whole_log(inputs, out).read(spark)
+    index = save(index_archive(archived), f"{out}/index")
+    students = archived.where(F.col("table") == TYPED_FEEDS["student_changes"])
+    deletes = open_envelopes(students).where("op = 'd' AND image['id'] IS NOT NULL")
+    return replay_keys(archived, index, deletes).select(
+        "msg_key", "key_seq", "log_offset", "table_name", "payload"
+    )

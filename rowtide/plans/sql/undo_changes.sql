@@ -1,0 +1,12 @@
+WITH touched AS (
+    SELECT table_name, row_id, count(*) AS undone, list(op ORDER BY source_order) AS ops,
+        list(before::VARCHAR ORDER BY source_order)[1] AS first_before
+    FROM row_changes
+    WHERE op != 'r' AND commit_ms >= epoch_ms(TIMESTAMP '2025-03-12')
+    GROUP BY table_name, row_id
+)
+SELECT table_name, row_id,
+    CASE WHEN ops[1] = 'c' THEN 'd' WHEN ops[-1] = 'd' THEN 'c' ELSE 'u' END AS undo_op,
+    undone, CASE WHEN ops[1] != 'c' THEN first_before END AS image
+FROM touched
+WHERE NOT (ops[1] = 'c' AND ops[-1] = 'd')

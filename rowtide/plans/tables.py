@@ -10,19 +10,22 @@ from rowtide.functions.times import day_of, monday_of
 from rowtide.operators import changes, entities, history, snapshots
 from rowtide.plans.inputs import DATABASE, TYPED_FEEDS, Inputs, output_folder
 from rowtide.sinks.typed_tables import conversion_report, write_typed_tables
-from rowtide.storage import cached, save
+from rowtide.storage import save
 from rowtide.streaming.replicas import LoadedReplica
 
 _LOG_COLUMNS = ("log_offset", "captured_at", "channel", "record_key", "payload")
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Split the log into ``accepted`` records and a ``quarantine`` by reason; return the latter."""
-    out = output_folder(spark, out)
-    with cached(Inputs(spark, data_dir).checked_log().select(*_LOG_COLUMNS, "reason")) as checked:
-        changes.change_records(checked).write.parquet(f"{out}/accepted")
-        quarantine = save(checked.where("reason IS NOT NULL"), f"{out}/quarantine", "reason")
-    return quarantine.select("log_offset", "reason", "payload")
+    """Set aside every unusable record with a reason, and return those.
+
+    One pass writes both tables: ``status=accepted``, and ``status=quarantined`` by reason.
+    """
+    status = "if(reason IS NULL, 'accepted', 'quarantined') AS status"
+    checked = Inputs(spark, data_dir).checked_log()
+    sorted_out = checked.selectExpr(*_LOG_COLUMNS, status, "coalesce(reason, 'none') AS reason")
+    stored = save(sorted_out, f"{output_folder(spark, out)}/records", "status", "reason")
+    return stored.where("status = 'quarantined'").select("log_offset", "reason", "payload")
 
 
 def drop_replays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -39,7 +42,9 @@ def compact_log(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return save(compacted, f"{output_folder(spark, out)}/log").drop("captured_at")
 
 
-def split_into_typed_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def split_into_typed_tables(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Land the log as one typed change table per source table, and count what fitted."""
     inputs = Inputs(spark, data_dir)
     tables = write_typed_tables(inputs.checked_log(), inputs.catalog, output_folder(spark, out))
@@ -76,6 +81,13 @@ def daily_net_changes(spark: SparkSession, data_dir: str, out: str | None = None
     return stored.select(*net.columns).drop("image")
 
 
+def undo_changes(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 3, 12, tzinfo=UTC)
+) -> DataFrame:
+    """Work out the changes that put every table back to an instant, as after a bad bulk edit."""
+    return history.undo_changes(Inputs(spark, data_dir).checked_log(), since)
+
+
 def column_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which column each update changed, from what to what."""
     return history.column_diffs(Inputs(spark, data_dir).checked_log()).select(
@@ -85,13 +97,13 @@ def column_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the versions of each order, with the period in which each one held."""
-    orders = changes.row_changes(Inputs(spark, data_dir).checked("order_changes"))
-    tracked = orders.withColumn("image", F.struct("image.status", "image.amount"))
-    versions = history.row_versions(tracked).selectExpr(
+    orders = Inputs(spark, data_dir).checked("order_changes", "status", "amount")
+    versions = history.row_versions(changes.row_changes(orders)).selectExpr(
         "row_id AS order_id",
         "version",
         "log_offset",
-        "image.*",
+        "image.status",
+        "image.amount",
         "valid_from_ms",
         "valid_to_ms",
         "ended_by",
@@ -104,10 +116,10 @@ def state_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = datetime(2025, 3, 17, tzinfo=UTC)
 ) -> DataFrame:
     """Restore the follows as they stood at a past instant."""
-    follows = changes.row_changes(Inputs(spark, data_dir).checked("follow_changes"))
-    fields = (f"image.{name}" for name in ("student_id", "admin_id", "medium", "note"))
+    fields = ("student_id", "admin_id", "medium", "note")
+    follows = changes.row_changes(Inputs(spark, data_dir).checked("follow_changes", *fields))
     return snapshots.state_as_of(follows, instant).selectExpr(
-        "row_id AS id", *fields, "basis", "log_offset"
+        "row_id AS id", *(f"image.{name}" for name in fields), "basis", "log_offset"
     )
 
 
@@ -126,13 +138,13 @@ def merge_into_snapshot(spark: SparkSession, data_dir: str, out: str | None = No
 
 def orders_with_student_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each order change with its student as that student stood at that point of the log."""
-    inputs = Inputs(spark, data_dir)
+    inputs, fields = Inputs(spark, data_dir), ["stage", "admin_id"]
     enriched = snapshots.with_parent_as_of(
-        children=changes.row_changes(inputs.checked("order_changes")),
+        children=changes.row_changes(inputs.checked("order_changes", "student_id")),
         foreign_key="student_id",
-        parents=changes.row_changes(inputs.checked("student_changes")),
+        parents=changes.row_changes(inputs.checked("student_changes", *fields)),
         parent_snapshot=inputs.table("student_snapshot"),
-        parent_fields=["stage", "admin_id"],
+        parent_fields=fields,
     )
     return enriched.withColumnsRenamed(
         {"row_id": "order_id", "parent_id": "student_id", "parent_state": "student_state"}
@@ -142,7 +154,9 @@ def orders_with_student_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_merged_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each merged duplicate to the student that finally replaces it."""
     inputs = Inputs(spark, data_dir)
-    students = snapshots.current_rows(
-        inputs.table("student_snapshot"), changes.change_records(inputs.checked("student_changes"))
+    exported = inputs.table("student_snapshot").selectExpr(
+        "read_no", "struct(image.id, image.merged_into) AS image"
     )
+    records = changes.change_records(inputs.checked("student_changes", "merged_into"))
+    students = snapshots.current_rows(exported, records)
     return snapshots.resolve_merges(students, "merged_into").withColumnRenamed("row_id", "id")

@@ -6,7 +6,7 @@ tables or no records at all, and touches no other file.
 """
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from rowtide.functions.times import day_of
 from rowtide.operators.capture import captured
 from rowtide.operators.envelopes import open_envelopes, payload_size, table_or_unknown
 from rowtide.operators.keys import with_business_key
+from rowtide.operators.ordering import row_number, scan
+from rowtide.operators.sketches import build_day_index, look_up_days
 from rowtide.rules import KeyRules, Profile
-from rowtide.storage import list_names, published
+from rowtide.storage import list_names, materialize, published
 
 _SCHEMA = (
     "log_offset BIGINT, captured_at TIMESTAMP, table_name STRING, msg_key STRING, payload STRING,"
@@ -37,8 +39,8 @@ class DailyArchive:
             raise ValueError(f"the range of days ends before it starts: {first_day}, {last_day}")
         spark = log.sparkSession
         start = datetime.combine(first_day, time(), UTC)
-        end = datetime.combine(last_day + timedelta(days=1), time(), UTC)
-        in_range = log.where((F.col("captured_at") >= start) & (F.col("captured_at") < end))
+        end = datetime.combine(last_day, time.max, UTC)
+        in_range = log.where(F.col("captured_at").between(start, end))
         messages = with_business_key(captured(open_envelopes(in_range), profile), rules).select(
             "log_offset",
             "captured_at",
@@ -78,6 +80,22 @@ class DailyArchive:
         return runs
 
 
+def index_archive(archived: DataFrame) -> DataFrame:
+    """A compact index of which days of an archive hold a key."""
+    return build_day_index(archived.selectExpr("day", "msg_key AS entity_key"))
+
+
+def replay_keys(archived: DataFrame, index: DataFrame, keys: DataFrame) -> DataFrame:
+    """All archived messages of each ``msg_key`` in ``keys``, numbered by arrival as ``key_seq``.
+
+    Only the folders of the days that the index names are read.
+    """
+    wanted = materialize(keys.select("msg_key").distinct())
+    days = look_up_days(index, wanted.toDF("entity_key")).agg(F.collect_set("day")).first()[0]
+    found = archived.where(F.col("day").isin(days)).join(wanted, "msg_key", "left_semi")
+    return scan(materialize(found), ["msg_key"], ["log_offset"], key_seq=row_number())
+
+
 def archive_summary(archived: DataFrame) -> DataFrame:
     """The messages, keys, bytes and offsets of each day and table of an archive."""
     return archived.groupBy("day", "table_name").agg(

@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.hashing import hash_bucket
+from rowtide.operators.envelopes import open_envelopes
+from rowtide.operators.keys import with_business_key
 from rowtide.operators.ordering import row_number, scan
+from rowtide.rules import KeyRules
 from rowtide.sinks.batches import commit_batch
 
 DEFAULT_BUCKETS = 16
 
 
+def _with_bucket(messages: DataFrame, buckets: int) -> DataFrame:
+    return messages.withColumn("bucket", hash_bucket(F.col("msg_key"), buckets))
+
+
 def in_bucket_order(
     messages: DataFrame, buckets: int, order: Sequence[str] = ("log_offset", "msg_key")
 ) -> DataFrame:
@@ -25,8 +32,18 @@ def in_bucket_order(
 
     Spark samples its input to choose the ranges, so pass messages that are stored or cached.
     """
-    bucketed = messages.withColumn("bucket", hash_bucket(F.col("msg_key"), buckets))
-    return bucketed.repartitionByRange("bucket", *order).sortWithinPartitions("bucket", *order)
+    ranges = _with_bucket(messages, buckets).repartitionByRange("bucket", *order)
+    return ranges.sortWithinPartitions("bucket", *order)
+
+
+def log_in_bucket_order(log: DataFrame, rules: KeyRules, buckets: int) -> DataFrame:
+    """Key a whole stored log and arrange it like ``in_bucket_order``, without caching it.
+
+    The ranges are cut before the log is parsed, so sampling for them costs only a scan.
+    """
+    keyed = with_business_key(open_envelopes(log.repartitionByRange("log_offset")), rules)
+    messages = keyed.select("log_offset", "msg_key", "payload")
+    return _with_bucket(messages, buckets).sortWithinPartitions("bucket", "log_offset")
 
 
 def with_stored_sequence(stored: DataFrame) -> DataFrame:

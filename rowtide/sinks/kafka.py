@@ -82,7 +82,8 @@ class TransactionalKafkaSink:
     Spark's connector has no transactions, so this sink needs the ``confluent-kafka`` package on
     the executors. A partition's share of a batch is one transaction, which also records the batch
     id as the offset of the consumer group ``feed_id``. A repeated task or batch finds that id and
-    sends nothing. Use a new ``feed_id`` whenever the job starts from new progress.
+    sends nothing, as long as the broker retains the group's offsets. Use a new ``feed_id`` whenever
+    the job starts from new progress.
     """
 
     servers: str

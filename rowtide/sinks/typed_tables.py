@@ -45,7 +45,7 @@ def write_typed_tables(checked: DataFrame, catalog: Catalog, path: str) -> dict[
 
 
 def conversion_report(tables: dict[str, DataFrame], declared: DataFrame) -> DataFrame:
-    """For each ``declared`` table and column, its ``changes`` and its filled and rejected values."""
+    """The ``changes`` and the filled and rejected values of each ``declared`` column."""
     column = ["table_name", "column_name"]
     blank = declared.selectExpr(*column, "0 AS changes", "false AS filled", "false AS rejected")
     outcomes = (

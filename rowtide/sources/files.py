@@ -3,21 +3,23 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.sources.schemas import CHANGE_LOG
 from rowtide.storage import remember
 
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 _MAX_TASKS_PER_SPLIT = 4
 
 
 def parse_tasks(records: DataFrame) -> int | None:
-    """How many tasks to spread a scan over before parsing it; None if it has splits enough.
+    """How many tasks to spread a scan over for work on JSON; None if it has splits enough.
 
-    Compressed JSON is small on disk and slow to parse, so an input of a few splits would leave
-    most cores idle. An input that fills half of the cores is never shuffled for this.
+    Records are small on disk and slow to parse or render, so an input of a few splits would
+    leave most cores idle. An input that fills half of the cores is never shuffled for this.
     """
     splits = records.rdd.getNumPartitions()
     cores = records.sparkSession.sparkContext.defaultParallelism
@@ -28,28 +30,51 @@ def spread(records: DataFrame, tasks: int | None) -> DataFrame:
     return records.repartition(tasks, "log_offset") if tasks else records
 
 
+def landed_in_order(records: DataFrame) -> bool:
+    """Whether every file of a stored table is newer than all files with lower offsets."""
+    spans = records.groupBy("_metadata.file_path").agg(
+        F.max("_metadata.file_modification_time").alias("landed_at"),
+        F.min("log_offset").alias("lowest"),
+        F.max("log_offset").alias("highest"),
+    )
+    # This window holds one row per file, no more than the listing that Spark has already made.
+    previous = F.lag(F.struct("landed_at", "highest")).over(Window.orderBy("lowest"))
+    compared = spans.withColumn("previous", previous)
+    return compared.where("previous.highest > lowest OR previous.landed_at >= landed_at").isEmpty()
+
+
 @dataclass(frozen=True)
 class FileSource:
     """Records with a ``log_offset``, in files that appear in the order of their offsets.
 
-    Within a batch the order does not matter. Without ``max_files_per_batch`` all waiting files form
-    one batch, so a stored table streams correctly however its rows are laid out.
+    Within a batch the order does not matter. A backlog is worked off ``batch_bytes`` at a time, or
+    in one batch if that is None.
     """
 
     path: str
     schema: StructType | str = CHANGE_LOG
     format: str = "parquet"
-    max_files_per_batch: int | None = None
+    batch_bytes: int | None = DEFAULT_BATCH_BYTES
     tasks: int | None = None
 
+    @classmethod
+    def of_table(cls, path: str, stored: DataFrame, tasks: int | None = None) -> "FileSource":
+        """The ``stored`` Parquet table at ``path`` as a source, without copying it.
+
+        Unless its files landed in order they go in one batch, the only cut that keeps the order.
+        """
+        can_be_cut = len(stored.inputFiles()) < 2 or landed_in_order(stored)
+        batch_bytes = DEFAULT_BATCH_BYTES if can_be_cut else None
+        return cls(path, stored.schema, batch_bytes=batch_bytes, tasks=tasks)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).format(self.format).load(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records, from the first."""
         reader = spark.readStream.schema(self.schema).format(self.format)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         return spread(reader.load(self._stream_path()), self.tasks)
 
     def stream_from_end(self, spark: SparkSession, mark_path: str) -> DataFrame:

@@ -24,16 +24,14 @@ class EntityState:
 
     def run(self, changes: DataFrame, schedule: Schedule = KEEP_RUNNING) -> None:
         """Fold each batch into the state and emit the keys that it updated."""
+        last = F.expr("struct(table_name AS last_table, op AS last_op, log_offset AS last_offset)")
         summaries = changes.groupBy("entity_key").agg(
             F.count("*").alias("changes"),
             F.expr("count_if(op = 'c') AS creates"),
             F.expr("count_if(op = 'u') AS updates"),
             F.expr("count_if(op = 'd') AS deletes"),
             F.expr("bigint(size(collect_set(table_name))) AS source_tables"),
-            F.max_by(
-                F.expr("struct(table_name AS last_table, op AS last_op, log_offset AS last_offset)"),
-                source_order(),
-            ).alias("last"),
+            F.max_by(last, source_order()).alias("last"),
         )
         flat = summaries.select("*", "last.*").drop("last")
         run_aggregate(flat, self._summaries.commit, f"{self.home}/progress", schedule)
@@ -75,6 +73,7 @@ class EntitySessions:
         """The sessions as of the latest batch, including those that may still grow."""
         in_time = Window.partitionBy("entity_key").orderBy("slot")
         pause = F.col("start_ms") - F.lag("end_ms").over(in_time)
+        tables = F.array_distinct(F.flatten(F.collect_set("tables")))
         return (
             self._slots.read(spark)
             .withColumn("opens_session", pause > self._gap_ms)
@@ -84,7 +83,7 @@ class EntitySessions:
                 F.min("start_ms").alias("start_ms"),
                 F.max("end_ms").alias("end_ms"),
                 F.sum("changes").alias("changes"),
-                F.expr("bigint(size(array_distinct(flatten(collect_set(tables))))) AS source_tables"),
+                F.size(tables).cast("bigint").alias("source_tables"),
             )
             .drop("session")
         )

@@ -137,7 +137,7 @@ def publish(
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """What a file sink has published, with ``batch_id`` and ``bucket``; ``feed`` if it was typed."""
+    """What a file sink holds, with ``batch_id`` and ``bucket``. Only typed feeds set ``feed``."""
     return spark.read.schema(_STORED_MESSAGE).parquet(path)
 
 

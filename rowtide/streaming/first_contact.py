@@ -98,7 +98,8 @@ class FirstContact:
             earlier = history.read(batch.sparkSession, shifted(affected, 0, 1), new.schema)
             nearby = new
             if earlier is not None:
-                nearby = new.unionByName(earlier.join(new, "parent_id", "left_semi")).distinct()
+                named = new.select("parent_id", "is_parent").distinct()
+                nearby = new.unionByName(earlier.join(named, "parent_id", "left_semi")).distinct()
             relevant = nearby.where(~F.col("is_parent") | segment_of(period).isin(*affected))
             with cached(relevant):
                 self._contacts.commit(count_contacts(relevant, self.within_ms), batch_id)

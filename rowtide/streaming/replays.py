@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.changes import IDENTITY, drop_replays
 from rowtide.sinks.batches import commit_batch
+from rowtide.sources.files import FileSource
 from rowtide.storage import cached, exists
 from rowtide.streaming.runner import KEEP_RUNNING, Schedule, run_stream
 from rowtide.streaming.segments import SegmentedRows, touched_segments
@@ -50,7 +51,7 @@ class SeenChanges:
         return changes.select(*IDENTITY, "log_offset")
 
     @staticmethod
-    def _segment_no():
+    def _segment_no() -> Column:
         return F.expr(f"file_no div {_LOG_FILES_PER_SEGMENT}")
 
 
@@ -76,8 +77,9 @@ class CleanLog:
         return spark.read.parquet(self._changes).drop("batch_id")
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """Each change once, in no particular order. ``run`` must have finished a batch."""
         schema = spark.read.parquet(self._changes).schema
-        return spark.readStream.schema(schema).parquet(self._changes).drop("batch_id")
+        return FileSource(self._changes, schema).stream(spark).drop("batch_id")
 
     @property
     def _changes(self) -> str:

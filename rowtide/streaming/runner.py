@@ -61,7 +61,8 @@ def run_stream(
         except StreamingQueryException as failure:
             if not restarts_left:
                 raise
-            logger.warning("restarting after %s; %d left", failure.getCondition(), restarts_left - 1)
+            reason = str(failure).partition("\n")[0]
+            logger.warning("restarting (%d more allowed) after: %s", restarts_left - 1, reason)
             time.sleep(schedule.restart_delay_seconds)
         finally:
             query.stop()

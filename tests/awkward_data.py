@@ -144,8 +144,8 @@ VALUES = [
     "2025-03-08T04:42:30.123456789Z",
     "2025-02-30T04:42:30Z",
 ]
-PACKED = ["BOI=", "+x4=", "AA==", "AIA=", "////", "gAAAAAAAAAA=", "f" + "/" * 39, "1234", 1234, True]
-UNPACKABLE = ["", "?", "12.50", "BOI", "====", None, {"scale": 2}]
+PACKED = ["BOI=", "+x4=", "AA==", "AIA=", "////", "gAAAAAAAAAA=", "f" + "/" * 39, "1234"]
+UNPACKABLE = [1234, True, "", "?", "12.50", "BOI", "====", None, {"scale": 2}]
 NOT_ENVELOPES = [None, "null", " null", "", " ", "[1,2]", "[{}]", "413", '"{}"', "{", "坏数据 7"]
 IMAGELESS = [
     "{}",
@@ -179,7 +179,8 @@ class Dice(random.Random):
         )
 
     def commit_ms(self) -> int | None:
-        when = START_MS + self.choice([0, 1, 13, 14, 21]) * DAY_MS + self.randrange(6) * HALF_HOUR_MS
+        day = self.choice([0, 1, 13, 14, 21])
+        when = START_MS + day * DAY_MS + self.randrange(6) * HALF_HOUR_MS
         return self.mostly(when + self.choice([0, 0, 1, -1]), None, 0, -5, 253402300800000)
 
     def source(self, table: str) -> dict:
@@ -226,7 +227,7 @@ class Dice(random.Random):
             "source": self.mostly(source, json.dumps(source), [], {}, None),
             "op": change["op"],
             "ts_ms": self.mostly(START_MS, "abc", "12", 0, None),
-            **self.mostly({"transaction": None}, {"table": "crm_order"}, {"transaction": {"id": 1}}),
+            **self.mostly({"transaction": None}, {"table": "crm_order"}, {"transaction": {}}),
         }
         text = json.dumps(
             envelope,
@@ -267,10 +268,10 @@ class Dice(random.Random):
 
     def typed_image(self, row_type: pa.StructType) -> dict:
         image = {field.name: self.typed_value(field.type) for field in row_type}
-        rebates = ["1.5E+3", "2.00e-8", "+007.5", ".5", "5.", "-0.0", "0e9", ".", "1e100", "1,5", ""]
+        rebates = ["1.5E+3", "2.00e-8", "+007.5", ".5", "5.", "-0.0", "0e9", ".", "1e100"]
         return image | {
             "id": self.mostly(self.some_id(), -(2**63), self.randrange(25, 90), None),
-            "rebate_text": self.choice([*rebates, "-12.340", "1\n", "٣", None]),
+            "rebate_text": self.choice([*rebates, "1,5", "", "-12.340", "1\n", "٣", None]),
             "status": self.choice(["paid", "Paid", "unknown", None]),
         }
 

@@ -100,7 +100,8 @@ def test_numbers_keep_their_literals(spark):
 
 
 def test_rewriting_does_not_depend_on_spelling(spark):
-    stock = change("crm_order", "u", 4, {"amount": "BOI=", "n": None}, {"n": None, "amount": "BOI="})
+    before, after = {"amount": "BOI=", "n": None}, {"n": None, "amount": "BOI="}
+    stock = change("crm_order", "u", 4, before, after)
     payloads = [
         stock,
         stock.replace("=", "\\u003d", 1),

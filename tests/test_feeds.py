@@ -57,7 +57,7 @@ def log(awkward_dir):
 def landing(log, tmp_path) -> FileSource:
     for part in in_parts(log, 3):
         land(part, tmp_path / "landing")
-    return FileSource(f"{tmp_path}/landing", max_files_per_batch=1)
+    return FileSource(f"{tmp_path}/landing", batch_bytes=1)
 
 
 def restarting(times: int) -> Schedule:
@@ -99,9 +99,24 @@ def test_a_plain_reader_meets_each_bucket_in_arrival_order(spark, log, landing,
         assert {brute_force.bucket_of(row["msg_key"], 3) for row in rows} == {bucket}
 
 
+def test_a_stored_table_is_cut_into_batches_only_if_its_files_are_in_order(spark, log, tmp_path):
+    layouts = {
+        "ordered": in_parts(log, 3),
+        "reversed": in_parts(log, 3)[::-1],
+        "mixed": [log.slice(0, 700), log.slice(700)],
+    }
+    for name, parts in layouts.items():
+        for part in parts:
+            land(part, tmp_path / name)
+        source = FileSource.of_table(f"{tmp_path}/{name}", spark.read.parquet(f"{tmp_path}/{name}"))
+        assert bool(source.batch_bytes) == (name == "ordered")
+
+
 def test_one_dominant_key_is_written_by_many_tasks(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    messages = spark.range(8000).selectExpr("hash(id) * 10000L + id AS log_offset", "'k' AS msg_key")
+    messages = spark.range(8000).selectExpr(
+        "hash(id) * 10000L + id AS log_offset", "'k' AS msg_key"
+    )
     sink = ExactlyOnceFiles(str(tmp_path))
     sink.write(messages, 0)
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/bucket=*/*.parquet")]

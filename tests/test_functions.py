@@ -88,7 +88,8 @@ def random_json(dice: random.Random, depth: int):
     if kind == 3:
         return [random_json(dice, depth - 1) for _ in range(dice.randrange(4))]
     if kind == 4:
-        return {name: random_json(dice, depth - 1) for name in dice.sample(names, dice.randrange(6))}
+        chosen = dice.sample(names, dice.randrange(6))
+        return {name: random_json(dice, depth - 1) for name in chosen}
     return [None, dice.choice(names), brute_force.Number(dice.choice(numbers))][kind]
 
 
@@ -142,7 +143,8 @@ def test_normalize_follows_any_schema_in_batch_and_on_a_stream(spark, tmp_path):
     rows = spark.sql(
         """SELECT 1.5D AS `dotted.name`,
                   array(array(0.00000001BD, NULL), NULL) AS grid,
-                  map(DATE '1970-01-02', named_struct('a b', X'00FF10', 'none', string(NULL))) AS days,
+                  map(DATE '1970-01-02',
+                      named_struct('a b', X'00FF10', 'none', string(NULL))) AS days,
                   TIMESTAMP_NTZ '2025-03-09 02:30:00.0015' AS wall_clock,
                   TIMESTAMP '2025-03-09 02:30:00.50Z' AS instant"""
     )

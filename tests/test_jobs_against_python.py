@@ -91,7 +91,8 @@ def test_publish_typed_feed(spark, data_dir):
     rules, expected = key_rules(data_dir), {}
     for feed in TYPED_FEEDS:
         statement = f"""
-            SELECT log_offset FROM {feed} WHERE source.db IS NULL OR source.table IS NULL OR EXISTS (
+            SELECT log_offset FROM {feed}
+            WHERE source.db IS NULL OR source.table IS NULL OR EXISTS (
                 FROM capture_rules WHERE profile = 'main' AND db_name = source.db
                     AND regexp_full_match(source.db || '.' || source.table, table_pattern))"""
         kept = set(run_sql(data_dir, statement)["log_offset"].to_pylist())
@@ -123,6 +124,21 @@ def test_raw_envelope(spark, data_dir):
     assert_rows(envelopes.raw_envelope(spark, data_dir), expected)
 
 
+def test_change_source(spark, data_dir):
+    expected = {}
+    for feed in TYPED_FEEDS:
+        table = read_table(data_dir, feed)
+        for record in table.to_pylist():
+            names = [text(record, "source", name) for name in ("db", "table")]
+            row_id = text(image_of(record), "id")
+            expected[record["log_offset"]] = {
+                "channel": None if None in names else ".".join(names),
+                "record_key": row_id and f'{{"id":{row_id}}}',
+                "payload": brute_force.raw_envelope(record, table.schema),
+            }
+    assert_rows(envelopes.change_source(spark, data_dir).drop("captured_at"), expected)
+
+
 def test_normalize_values(spark, data_dir):
     normalized = envelopes.normalize_values(spark, data_dir)
     row_type = read_table(data_dir, "order_changes").schema.field("after").type

@@ -21,7 +21,10 @@ SERVERS = "broker.invalid:9092"
 @pytest.fixture
 def messages(spark):
     return spark.range(0, 300, numPartitions=3).selectExpr(
-        "299 - id AS log_offset", "'changes' AS topic", "'é' || id % 7 AS msg_key", "string(id) AS value"
+        "299 - id AS log_offset",
+        "'changes' AS topic",
+        "'é' || id % 7 AS msg_key",
+        "string(id) AS value",
     )
 
 

@@ -33,7 +33,8 @@ def test_the_forecast_beats_the_flat_average(spark, large_dir, tmp_path):
     log = [row for row in read_rows(large_dir, "change_log") if row["channel"] is not None]
     trained = Counter(row["channel"] for row in log if row["captured_at"] < LAST_WEEK)
     counts = Counter(
-        (row["channel"], row["captured_at"].replace(minute=0, second=0, microsecond=0)) for row in log
+        (row["channel"], row["captured_at"].replace(minute=0, second=0, microsecond=0))
+        for row in log
     )
     assert Counter(row["channel"] for row in forecast) == dict.fromkeys(trained, 168)
     actual = np.array([counts[row["channel"], row["hour_start"]] for row in forecast])
@@ -73,7 +74,8 @@ def test_winning_leads_outscore_the_others(spark, large_dir, tmp_path):
     scores = learning.score_new_leads(spark, large_dir, str(tmp_path))
     statement = with_terms(
         """SELECT id, commit_ms, commit_ms < epoch_ms(TIMESTAMP '2025-03-24') AS settled, EXISTS (
-               FROM student_rows AS later WHERE later.id = lead.id AND later.image.stage = 'enrolled'
+               FROM student_rows AS later
+               WHERE later.id = lead.id AND later.image.stage = 'enrolled'
                    AND later.commit_ms - lead.commit_ms BETWEEN 0 AND 7 * 86400000) AS won
            FROM (FROM student_rows WHERE op = 'c' AND commit_ms IS NOT NULL
                  QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_order) = 1) AS lead
@@ -95,7 +97,8 @@ def test_winning_leads_outscore_the_others(spark, large_dir, tmp_path):
 
 def test_models_cope_with_awkward_records(spark, awkward_dir):
     scores = [row.score for row in learning.score_new_leads(spark, awkward_dir).collect()]
-    certainty = [row.confidence for row in learning.recover_missing_table(spark, awkward_dir).collect()]
+    predictions = learning.recover_missing_table(spark, awkward_dir).collect()
+    certainty = [row.confidence for row in predictions]
     assert scores
     assert certainty
     assert all(0 <= value <= 1 for value in scores + certainty)

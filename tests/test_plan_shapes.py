@@ -52,6 +52,11 @@ def test_replays_are_reduced_before_the_shuffle_and_carry_no_unused_column(input
     assert re.findall(r"partial_min_by\((\w+)", plan) == ["op"]
 
 
+def test_typed_scans_read_only_the_fields_in_use(inputs):
+    plan = physical_plan(row_changes(inputs.checked("order_changes", "status")).select("image"))
+    assert "after:struct<id:bigint,status:string>" in plan
+
+
 def test_only_inputs_with_few_splits_are_spread(spark):
     assert parse_tasks(spark.range(0, 10, numPartitions=1)) == 4
     assert parse_tasks(spark.range(0, 10, numPartitions=2)) is None

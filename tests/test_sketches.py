@@ -1,6 +1,7 @@
 """Estimates stay within their bounds of the exact answers."""
 
 import math
+from datetime import date
 
 import pytest
 
@@ -35,7 +36,8 @@ def test_distinct_keys(spark, data_dir):
 def test_lag_quantiles(spark, data_dir):
     truth = exact(
         data_dir,
-        """SELECT table_name, captured_day, list_sort(list(epoch_us(captured_at) // 1000 - commit_ms))
+        """SELECT table_name, captured_day,
+               list_sort(list(epoch_us(captured_at) // 1000 - commit_ms))
            FROM envelopes WHERE db_name = 'crm' AND table_name != '' AND commit_ms IS NOT NULL
            GROUP BY 1, 2""",
     )
@@ -72,8 +74,8 @@ def test_heavy_keys_among_far_more_keys_than_the_sketch_tracks(spark):
         """CASE WHEN id % 100 = 0 THEN 'just heavy' WHEN id % 250 = 1 THEN 'light'
                 WHEN id % 3 = 0 THEN 'dominant' ELSE string(id) END AS msg_key""",
     )
-    counts = keyed.selectExpr("DATE '2025-03-03' AS day", "msg_key").groupBy("day", "msg_key").count()
-    truth = {(day, key): (count, 200_000) for day, key, count in counts.where("count > 1").collect()}
+    counts = keyed.groupBy("msg_key").count().where("count > 1").collect()
+    truth = {(date(2025, 3, 3), key): (count, 200_000) for key, count in counts}
     assert_heavy_keys(sketches.heavy_keys(keyed, share=0.01, tolerance=0.001), truth)
 
 

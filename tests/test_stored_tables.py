@@ -24,7 +24,7 @@ from rowtide.sinks.typed_tables import write_typed_tables
 from rowtide.sources.text_dumps import ingest_text_dumps
 from rowtide.streaming.replicas import LoadedReplica
 from tests import brute_force
-from tests.helpers import assert_same_rows, change, frame, log_of, read_rows, run_sql
+from tests.helpers import assert_same_rows, change, column, frame, log_of, read_rows, run_sql
 
 
 def test_every_version_of_an_upsert_table_is_whole(spark, tmp_path):
@@ -96,8 +96,8 @@ def test_typed_tables_lose_nothing(spark, tmp_path):
         "seen": 253402300799999,
         "campus": "north",
     }
-    log = log_of(spark, [change("sale", "c", 4, None, image), change("new", "c", 5, None, {"id": 1})])
-    checked = check_log(open_envelopes(log), "crm")
+    records = [change("sale", "c", 4, None, image), change("new", "c", 5, None, {"id": 1})]
+    checked = check_log(open_envelopes(log_of(spark, records)), "crm")
     row = write_typed_tables(checked, {"sale": columns}, str(tmp_path))["sale"].first()
     assert (row.op, row.file_no, row.pos, row.row_no, row.log_offset) == ("c", 1, 4, 0, 0)
     assert row.image.asDict() == {
@@ -126,12 +126,12 @@ def payloads(awkward_dir) -> dict:
 
 def test_accepted_and_quarantined_records_are_the_input(spark, awkward_dir, payloads, tmp_path):
     tables.quarantine_bad_records(spark, awkward_dir, str(tmp_path))
-    stored = stored_payloads(spark, f"{tmp_path}/accepted", f"{tmp_path}/quarantine")
-    assert stored == sorted(payloads.items())
+    folders = (f"{tmp_path}/records/status={status}" for status in ("accepted", "quarantined"))
+    assert stored_payloads(spark, *folders) == sorted(payloads.items())
 
 
 def test_the_cleaned_log_keeps_first_payloads(spark, awkward_dir, payloads, tmp_path):
-    kept = [row.log_offset for row in tables.drop_replays(spark, awkward_dir, str(tmp_path)).collect()]
+    kept = column(tables.drop_replays(spark, awkward_dir, str(tmp_path)), "log_offset")
     assert stored_payloads(spark, f"{tmp_path}/log") == sorted((n, payloads[n]) for n in kept)
 
 
@@ -171,7 +171,7 @@ def test_text_dumps_are_ordered_by_position(spark, tmp_path):
     lines = [late, "坏数据", early, "{}", early, " " + late, "{}"]
     frame(spark, line=lines).repartition(3).write.text(f"{tmp_path}/in", compression="gzip")
     ordered = ingest_text_dumps(spark, f"{tmp_path}/in", {}, f"{tmp_path}/side")
-    assert sorted((row.msg_key, row.key_seq, row.copies, row.line) for row in ordered.collect()) == [
+    assert sorted(ordered.select("msg_key", "key_seq", "copies", "line").collect()) == [
         ("a_1", 1, 2, early),
         ("a_1", 2, 1, " " + late),
         ("a_1", 3, 1, late),
