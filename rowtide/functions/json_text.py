@@ -40,6 +40,12 @@ _NEXT_NULL_MEMBERS = (
 )
 
 
+def parse_fields(json: Column, fields: str) -> Column:
+    """A JSON object's ``fields`` as a struct, plus ``_misfit``: the text, unless all of it fits."""
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
+    return F.from_json(json, f"{fields}, _misfit STRING", options)
+
+
 def seal_numbers(json: Column) -> Column:
     """Valid JSON with every fraction, and every integer over 38 digits, sealed."""
     return F.regexp_replace(json, _NEXT_FRAGILE_NUMBER, f'$1"{_SEAL}$2"')

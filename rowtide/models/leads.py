@@ -60,18 +60,14 @@ def with_outcome(leads: DataFrame, changes: DataFrame) -> DataFrame:
     return leads.join(winners, "student_id", "left").fillna(0, ["label"])
 
 
-def train_lead_model(
-    leads: DataFrame, changes: DataFrame, as_of: datetime, path: str
-) -> PipelineModel | None:
+def train_lead_model(changes: DataFrame, as_of: datetime, path: str) -> PipelineModel | None:
     """Fit a logistic regression on what was committed before ``as_of``, and save it to ``path``.
 
     Only leads whose week was over by then count. None if they hold no winner or no loser.
     """
-    cutoff = epoch_ms(as_of)
-    labelled = with_outcome(
-        leads.where(F.col("created_ms") < cutoff - WEEK_MS),
-        changes.where(F.col("commit_ms") < cutoff),
-    )
+    known = changes.where(F.col("commit_ms") < epoch_ms(as_of))
+    settled = find_leads(known).where(F.col("created_ms") < epoch_ms(as_of) - WEEK_MS)
+    labelled = with_outcome(materialize(settled), known)
     # Equal leads are counted first, so the optimiser's passes do not grow with the history.
     examples = materialize(_with_features(labelled).groupBy(*_FEATURES, "label").count())
     if examples.select("label").distinct().count() < 2:

@@ -15,6 +15,7 @@ from rowtide.functions.json_text import (
     FLAT_OBJECT,
     STRICT_JSON,
     as_integer,
+    parse_fields,
     seal_fractions,
     seal_numbers,
     unseal,
@@ -34,7 +35,7 @@ _SOURCE = (
 )
 _TEXTS = "MAP<STRING, STRING>"
 _IMAGES = f"before {_TEXTS}, after {_TEXTS}"
-_ENVELOPE = f"op STRING, ts_ms STRING, source {_SOURCE}, {_IMAGES}, _misfit STRING"
+_ENVELOPE = f"op STRING, ts_ms STRING, source {_SOURCE}, {_IMAGES}"
 
 # Matches the member texts of every image in which Spark has read a number as a double.
 _DOUBLE = r"""(?:\A|[,:\[])(?:-?[0-9]+\.[-0-9E]+|"-?Infinity")(?:\z|[,}\]])"""
@@ -73,9 +74,7 @@ def open_envelopes(log: DataFrame) -> DataFrame:
 
     A usual payload is parsed once. Only damaged ones, and those with fractions, are read again.
     """
-    parsed = F.from_json(
-        "payload", _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
-    )
+    parsed = parse_fields(F.col("payload"), _ENVELOPE)
     # Spark cannot push filters through a generator, so later ones never repeat the parse.
     opened = log.select("*", F.inline(F.array(let(parsed, _envelope_parts))))
     return opened.withColumns(

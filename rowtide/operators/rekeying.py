@@ -8,7 +8,6 @@ from rowtide.operators.changes import ROW, SOURCE_ORDER, row_changes
 from rowtide.operators.envelopes import image_json, table_or_unknown
 from rowtide.operators.graphs import connected_groups
 from rowtide.operators.keys import entity_key, has_rule, key_value
-from rowtide.operators.ordering import row_number, scan
 from rowtide.rules import KeyRules
 from rowtide.storage import materialize
 
@@ -116,13 +115,12 @@ def key_collisions(
 def rekey_history(checked: DataFrame, rules: KeyRules, changed_rules: KeyRules) -> DataFrame:
     """Key all row changes anew, with ``changed_rules`` replacing or adding to ``rules``.
 
-    ``key_seq`` numbers the changes of each ``new_key`` in source order, across tables.
+    Returns each change's position, ``log_offset``, ``old_key``, new ``msg_key`` and ``payload``.
     """
     keyed = checked.withColumns(
-        {"old_key": entity_key(rules), "new_key": entity_key({**rules, **changed_rules})}
+        {"old_key": entity_key(rules), "msg_key": entity_key({**rules, **changed_rules})}
     )
-    changes = row_changes(keyed).select(*SOURCE_ORDER, "old_key", "new_key", "payload")
-    return scan(materialize(changes), ["new_key"], SOURCE_ORDER, key_seq=row_number())
+    return row_changes(keyed).select(*SOURCE_ORDER, "old_key", "msg_key", "payload")
 
 
 def suggest_parents(changes: DataFrame, min_matched: int, min_containment: float) -> DataFrame:

@@ -11,37 +11,25 @@ from rowtide.functions.binary import is_base64
 from rowtide.functions.decimals import unscaled_to_plain
 from rowtide.functions.expressions import bind, constant, let
 from rowtide.functions.json_text import (
-    FLAT_OBJECT,
     NUMBER,
-    STRICT_JSON,
     drop_null_members,
     json_object,
+    parse_fields,
     seal_numbers,
     unseal,
 )
 from rowtide.operators.envelopes import (
     SIDES,
-    STOCK_IMAGES,
     UNKNOWN_OP,
     image_variants,
     op_or_unknown,
     payload_text,
 )
+from rowtide.operators.stock_layout import edited_stock_payload
 from rowtide.rules import Catalog
 
 _VARIANT_PARTS = "op VARIANT, ts_ms VARIANT, source VARIANT, before VARIANT, after VARIANT"
 
-# The layout that connectors write: these members in this order, and no object inside another.
-_DROPPED = r'(?:,"(?:transaction|ts_us|ts_ns)":(?:null|[0-9]+|\{[^{}]*\}))*+'
-_STOCK_LAYOUT = rf'{STOCK_IMAGES}{FLAT_OBJECT}{_DROPPED},("op":"\w*","ts_ms":[0-9]+){_DROPPED}\}}\z'
-# JSON cannot hold this control character, so it safely separates the pieces of a stock payload.
-# A comma leads each object's members, which makes the first one look like the others.
-_CUT = "\x01"
-_STOCK_PIECES = _CUT.join(("", ",$1", ",$2", ",$3", "$4"))
-_PLAIN_NULL_MEMBER = r',"\w+":null(?!\s)'
-# Any other null member, but not the escaped one of JSON that is held in a string.
-_ODD_NULL_MEMBER = r'"(?<![^\\]\\")\s*:\s*null'
-
 
 def _unpack_member(text: Column, variant: Column, scale: Column | int) -> Column:
     """The plain text of an image's member if it is a packed decimal, else null.
@@ -120,8 +108,8 @@ def rewrite_envelopes(opened: DataFrame, catalog: Catalog) -> DataFrame:
         "decimals", F.expr("filter(decimals, member -> member.plain IS NOT NULL)")
     )
     is_envelope = F.col("is_envelope")
-    envelope = F.coalesce(_edited_stock_payload(), _rebuilt_payload())
-    valued = decoded.withColumn("value", F.when(is_envelope, envelope).otherwise(payload_text()))
+    envelope = F.coalesce(edited_stock_payload(F.col("decimals")), _rebuilt_payload())
+    valued = decoded.withColumn("value", F.coalesce(F.when(is_envelope, envelope), payload_text()))
     return valued.withColumns(
         {
             "decoded": F.size("decimals"),
@@ -137,59 +125,35 @@ def rewrite_envelopes(opened: DataFrame, catalog: Catalog) -> DataFrame:
     ).drop("decimals")
 
 
-def _edited_stock_payload() -> Column:
-    """The business envelope; null unless every part to edit is spelled as connectors spell it."""
-
-    def image(side: str, piece: int) -> str:
-        start = """',"' || member.column_name || '":"'"""
-        packed = f"""{start} || member.packed || '"'"""
-        members = f"""aggregate(decimals, arg.pieces[{piece}], (text, member) -> CASE
-            WHEN member.side != '{side}' THEN text
-            WHEN contains(text, {packed})
-              THEN replace(text, {packed}, {start} || member.plain || '"')
-            END)"""
-        return f"""if({side} IS NULL, '', ',"{side}":{{' || substr({members}, 2) || '}}')"""
-
-    def lifted(name: str, member: str) -> str:
-        value = f"""'"' || source.{member} || '"'"""
-        return f"""if(contains(arg.pieces[3], ',"{member}":' || {value}),
-                      ',"{name}":' || {value}, NULL)"""
-
-    cut = F.regexp_replace("payload", _STOCK_LAYOUT, _STOCK_PIECES)
-    edited = bind(
-        f"""if(arg.pieces[0] != '', NULL, concat(
-              '{{', arg.pieces[4], ',"source":{{', substr(arg.pieces[3], 2), '}}',
-              {image("before", 1)}, {image("after", 2)},
-              {lifted("database", "db")}, {lifted("table", "table")}, '}}'))""",
-        pieces=F.split(F.regexp_replace(cut, _PLAIN_NULL_MEMBER, ""), _CUT),
+def _readable_image(side: str, image: Column) -> Column:
+    """One side, given as a variant, as JSON with its decoded decimals put in."""
+    return bind(
+        f"""if({side} IS NULL, to_json(arg.image), to_json(transform_values(
+              CAST(arg.image AS MAP<STRING, VARIANT>),
+              (name, original) -> aggregate(decimals, original, (kept, member) -> if(
+                member.side = '{side}' AND member.column_name = name,
+                CAST(member.plain AS VARIANT), kept)))))""",
+        image=image,
     )
-    missed_null = f"contains(arg.json, 'null') AND arg.json RLIKE r'{_ODD_NULL_MEMBER}'"
-    return bind(f"if({missed_null}, NULL, arg.json)", json=edited)
 
 
 def _rebuilt_payload() -> Column:
-    """The business envelope of any envelope."""
+    """The business envelope of an envelope of any shape.
+
+    Variants refuse an object that repeats a name. That gives null here, so the payload is
+    published as it stands rather than without that part.
+    """
 
     def render(parts: Column) -> Column:
-        def image(side: str) -> Column:
-            return bind(
-                f"""if({side} IS NULL, to_json(arg.image), to_json(transform_values(
-                      CAST(arg.image AS MAP<STRING, VARIANT>),
-                      (name, original) -> aggregate(decimals, original, (kept, member) -> if(
-                        member.side = '{side}' AND member.column_name = name,
-                        CAST(member.plain AS VARIANT), kept)))))""",
-                image=parts[side],
-            )
-
-        return json_object(
+        envelope = json_object(
             op=F.when(F.col("op").isNull(), f'"{UNKNOWN_OP}"').otherwise(F.to_json(parts["op"])),
             ts_ms=F.to_json(parts["ts_ms"]),
             source=F.to_json(parts["source"]),
-            before=image("before"),
-            after=image("after"),
+            **{side: _readable_image(side, parts[side]) for side in SIDES},
             database=F.to_json(F.variant_get(parts["source"], "$.db", "variant")),
             table=F.to_json(F.variant_get(parts["source"], "$.table", "variant")),
         )
+        return F.when(parts["_misfit"].isNull(), envelope)
 
-    variants = F.from_json(seal_numbers(F.col("payload")), _VARIANT_PARTS, STRICT_JSON)
+    variants = parse_fields(seal_numbers(F.col("payload")), _VARIANT_PARTS)
     return drop_null_members(unseal(let(variants, render)))

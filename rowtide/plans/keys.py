@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.times import day_of
 from rowtide.operators import load, rekeying, sketches
 from rowtide.operators.capture import captured
-from rowtide.operators.changes import row_changes
+from rowtide.operators.changes import SOURCE_ORDER, row_changes
 from rowtide.operators.keys import entity_key
 from rowtide.plans.inputs import MAIN_PROFILE, Inputs, output_folder
 from rowtide.rules import KeyRule, KeyRules
-from rowtide.sinks.buckets import DEFAULT_BUCKETS, in_bucket_order
+from rowtide.sinks.buckets import DEFAULT_BUCKETS, in_bucket_order, with_stored_sequence
 from rowtide.storage import materialize, save
 
 # Moves orders and chat contacts under the key of their student.
@@ -54,11 +54,8 @@ def rekey_history(
     """Republish the whole history under changed key rules, in source order per new key."""
     inputs = Inputs(spark, data_dir)
     rekeyed = rekeying.rekey_history(inputs.checked_log(), inputs.key_rules, changed_rules)
-    messages = rekeyed.selectExpr(
-        "log_offset", "old_key", "new_key AS msg_key", "key_seq", "payload"
-    )
-    ordered = in_bucket_order(messages, DEFAULT_BUCKETS, order=("msg_key", "key_seq"))
-    stored = save(ordered, f"{output_folder(spark, out)}/feed", "bucket")
+    ordered = in_bucket_order(rekeyed, DEFAULT_BUCKETS, order=SOURCE_ORDER)
+    stored = with_stored_sequence(save(ordered, f"{output_folder(spark, out)}/feed", "bucket"))
     return stored.selectExpr("log_offset", "old_key", "msg_key AS new_key", "key_seq")
 
 

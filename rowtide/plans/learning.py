@@ -66,10 +66,9 @@ def score_new_leads(
     out = output_folder(spark, out)
     students = row_changes(Inputs(spark, data_dir).checked("student_changes"))
     changes = materialize(students.select("row_id", *SOURCE_ORDER, "op", "commit_ms", "image"))
-    all_leads = materialize(leads.find_leads(changes))
-    model = leads.train_lead_model(all_leads, changes, cutoff, f"{out}/model")
+    model = leads.train_lead_model(changes, cutoff, f"{out}/model")
     age_ms = F.col("created_ms") - epoch_ms(cutoff)
-    scored = leads.score_leads(model, all_leads.where(age_ms >= 0))
+    scored = leads.score_leads(model, materialize(leads.find_leads(changes).where(age_ms >= 0)))
     area = leads.ranking_quality(scored.where(age_ms < WEEK_MS), changes)
     report(spark, f"{out}/quality.json", {"area_under_roc": area})
     return scored.select("student_id", "created_ms", "score")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -26,7 +26,10 @@ DEFAULTS = {
 
 def build_session(name: str = "rowtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over the cluster's own, and those over ``DEFAULTS``."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    given = list((settings or {}).items())
+    # What spark-submit and spark-defaults.conf set can be seen only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()

@@ -30,7 +30,8 @@ def in_bucket_order(
 ) -> DataFrame:
     """Add each ``msg_key``'s ``bucket`` and arrange the messages to be written in folders by it.
 
-    Spark samples its input to choose the ranges, so pass messages that are stored or cached.
+    To choose the ranges Spark computes everything since the last shuffle twice, so messages that
+    come straight from parsing should be cached.
     """
     ranges = _with_bucket(messages, buckets).repartitionByRange("bucket", *order)
     return ranges.sortWithinPartitions("bucket", *order)

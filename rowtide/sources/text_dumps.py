@@ -17,18 +17,19 @@ def ingest_text_dumps(
     """Key the distinct lines of plain or compressed files and restore each key's order.
 
     Returns ``msg_key``, ``key_seq`` (by position, ties by text), the position, the number of
-    ``copies`` and the ``line``. Lines without a position cannot be ordered; every one of them is
-    written unchanged to ``unplaced_folder``.
+    ``copies`` and the ``line``. Lines without a position cannot be ordered; they are written
+    unchanged to ``unplaced_folder``, each with its copies.
+
+    Copies are counted first. That parses each text once, and spreads the parsing over all tasks
+    although a compressed file can only be read by one.
     """
-    opened = open_envelopes(spark.read.text(folder).toDF("payload"))
+    distinct = spark.read.text(folder).groupBy(F.col("value").alias("payload")).count()
+    placed = with_position(with_business_key(open_envelopes(distinct), rules))
     lines = materialize(
-        with_position(with_business_key(opened, rules)).select(
-            "msg_key", *POSITION, F.col("payload").alias("line")
-        )
+        placed.selectExpr("msg_key", *POSITION, "count AS copies", "payload AS line")
     )
-    lines.where("pos IS NULL").select("line").write.text(unplaced_folder, compression="gzip")
-    distinct = (
-        lines.where("pos IS NOT NULL").groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    lines.where("pos IS NULL").select("line", "copies").write.parquet(unplaced_folder)
+    ordered = scan(
+        lines.where("pos IS NOT NULL"), ["msg_key"], [*POSITION, "line"], key_seq=row_number()
     )
-    ordered = scan(materialize(distinct), ["msg_key"], [*POSITION, "line"], key_seq=row_number())
     return ordered.select("msg_key", "key_seq", *POSITION, "copies", "line")

@@ -7,7 +7,7 @@ common.
 
 import json
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -144,6 +144,12 @@ VALUES = [
     "2025-03-08T04:42:30.123456789Z",
     "2025-02-30T04:42:30Z",
 ]
+MOMENTS = [
+    datetime(2025, 3, 9, 2, 30),
+    datetime(1969, 12, 31, 23, 59, 59),
+    datetime.min,
+    datetime.max,
+]
 PACKED = ["BOI=", "+x4=", "AA==", "AIA=", "////", "gAAAAAAAAAA=", "f" + "/" * 39, "1234"]
 UNPACKABLE = [1234, True, "", "?", "12.50", "BOI", "====", None, {"scale": 2}]
 NOT_ENVELOPES = [None, "null", " null", "", " ", "[1,2]", "[{}]", "413", '"{}"', "{", "坏数据 7"]
@@ -252,7 +258,7 @@ class Dice(random.Random):
             unscaled = self.choice([0, 1, 127, 128, 129, 1250, 10**data_type.precision - 1])
             return Decimal(unscaled * self.choice([1, -1])).scaleb(-data_type.scale)
         if pa.types.is_timestamp(data_type):
-            moment = self.choice([datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59)])
+            moment = self.choice(MOMENTS)
             zone = UTC if data_type.tz else None
             return moment.replace(microsecond=self.choice([0, 500_000, 999_999, 10]), tzinfo=zone)
         return self.choice(
@@ -261,7 +267,7 @@ class Dice(random.Random):
                 INT: [0, 3, -(2**31)],
                 LONG: [self.some_id(), self.some_id(), 2**63 - 1],
                 pa.bool_(): [True, False],
-                pa.date32(): [date(1969, 12, 31), date(2025, 3, 9)],
+                pa.date32(): [moment.date() for moment in MOMENTS],
                 pa.binary(): [b"", b"\0", b"\xff", *(self.randbytes(n) for n in (8, 9, 27, 100))],
             }[data_type]
         )

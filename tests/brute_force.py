@@ -161,7 +161,8 @@ def json_safe(value, data_type: pa.DataType, decimal=plain):
         case datetime(tzinfo=None):
             return (value - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
         case datetime():
-            return f"{value.astimezone(UTC):%Y-%m-%dT%H:%M:%S.%f}".rstrip("0").rstrip(".") + "Z"
+            written = value.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
+            return written.rstrip("0").rstrip(".") + "Z"
         case date():
             return (value - date(1970, 1, 1)).days
     return value

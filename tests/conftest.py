@@ -14,10 +14,6 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Tests are many short jobs, which gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # A zone with a half-hour offset that changes to summer time during the test month.

@@ -1,6 +1,7 @@
 """Opening, keying and rewriting single payloads. The damaged texts are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,53 @@ def test_rewriting_does_not_depend_on_spelling(spark):
         assert brute_force.parse(value) == expected, payload
 
 
+def mutate(dice: random.Random, payload: str) -> str:
+    for _ in range(dice.randint(1, 2)):
+        at = dice.randrange(len(payload))
+        insert = dice.choice([*'{}[]",:\\ .e1x', "", "", "null", '"z":null,', ".50"])
+        payload = payload[:at] + insert + payload[at + dice.choice([0, 0, 1, 9]) :]
+    return payload
+
+
+def is_ambiguous(payload: str) -> bool:
+    """Whether readers disagree on it, because text follows the object or a name is repeated."""
+    objects = []
+    try:
+        _, end = json.JSONDecoder(object_pairs_hook=objects.append).raw_decode(payload.strip())
+    except ValueError:
+        return False
+    return end < len(payload.strip()) or any(len(dict(pairs)) < len(pairs) for pairs in objects)
+
+
+def test_randomly_damaged_payloads_are_keyed_and_rewritten_like_plain_python(spark):
+    dice = random.Random(0)
+    image = {"id": 17, "trade_no": "T-1", "amount": "BOI=", "n": None, "tags": [1, "{a}"]}
+    whole = change("crm_order", "u", 4, image, image)
+    payloads = [mutate(dice, whole) for _ in range(5000)]
+    messages = with_business_key(rewrite_envelopes(opened(spark, payloads), CATALOG), RULES)
+    rules = {table: (rule.prefix, rule.field) for table, rule in RULES.items()}
+    rows = messages.select("payload", "value", "msg_key", "key_kind").collect()
+    assert len(rows) == len(payloads)
+    for payload, value, *key in (row for row in rows if not is_ambiguous(row.payload)):
+        if (expected := brute_force.parse(payload)) is None:
+            assert value == payload
+        else:
+            expected, _ = brute_force.rewrite(expected, {("crm_order", "amount"): 2})
+            assert brute_force.parse(value) == expected, payload
+        assert tuple(key) == brute_force.key_of(expected, payload, rules), payload
+
+
+def test_an_image_with_a_repeated_name_is_not_lost(spark):
+    payload = '{"after":{"id":1,"id":2},"op":"c"}'
+    assert column(rewrite_envelopes(opened(spark, [payload]), CATALOG), "value") == [payload]
+
+
+def test_deep_nesting_does_not_fail_the_job(spark):
+    payloads = ['{"after":{"id":' + "[" * depth + "]" * depth + "}}" for depth in (900, 100_000)]
+    values = column(rewrite_envelopes(opened(spark, payloads), CATALOG), "value")
+    assert values == ['{"op":"unknown",' + payloads[0][1:], payloads[1]]
+
+
 def test_debug_lines_stay_valid_when_text_follows_the_object(spark):
     records = opened(spark, ['{"a":1} and more', '{"a":1}}', '{"a":\r\n1}'])
     line = debug_line(F.lit("k"), F.col("payload"), F.col("is_envelope"))

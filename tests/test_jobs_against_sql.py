@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rowtide.plans.registry import JOBS
@@ -10,7 +12,12 @@ STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, job):
-    expected = run_sql(data_dir, STATEMENTS[job])
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+def test_job_matches_its_statement(spark, sample_dir, awkward_dir, job):
+    def compare(data_dir: str) -> None:
+        expected = run_sql(data_dir, STATEMENTS[job])
+        assert expected.num_rows > 0
+        assert_same_rows(JOBS[job](spark, data_dir), expected)
+
+    # Side by side they take half the time, and show that two runs of a job share no state.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, (sample_dir, awkward_dir)))

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import ordering
-from tests.helpers import frame
 
 
 def all_scans():
@@ -58,7 +57,7 @@ def test_one_dominant_key_is_spread_over_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", "16")
     size = 30_000
-    table = frame(spark, key=[1] * size, place=list(range(size)))
+    table = spark.range(size).selectExpr("1 AS key", "id AS place")
     numbered = ordering.scan(table, ["key"], ["place"], number=ordering.row_number())
     tasks = numbered.groupBy(F.spark_partition_id()).agg(
         F.count("*").alias("rows"), F.bool_and(F.expr("number = place + 1")).alias("right")

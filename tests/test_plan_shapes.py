@@ -22,7 +22,7 @@ def inputs(spark, sample_dir, setting) -> Inputs:
 
 
 def main_parses(plan: str) -> int:
-    return plan.count("(columnNameOfCorruptRecord,_misfit)")
+    return plan.count("from_json(StructField(op,StringType")
 
 
 def test_the_main_feed_parses_once_without_python_or_shuffle(inputs):

@@ -151,11 +151,12 @@ def test_retractions_carry_the_before_image(spark, awkward_dir, payloads, tmp_pa
 
 def test_the_rekeyed_feed_is_stored_in_order(spark, awkward_dir, payloads, tmp_path):
     keys.rekey_history(spark, awkward_dir, str(tmp_path))
-    places = {}
+    expected = run_sql(awkward_dir, statements()["rekey_history"]).to_pylist()
+    key_seq, places = {row["log_offset"]: row["key_seq"] for row in expected}, {}
     for file in sorted(tmp_path.glob("feed/bucket=*/*.parquet")):
         for row in pq.ParquetFile(file).read().to_pylist():
             places[row["msg_key"]] = places.get(row["msg_key"], 0) + 1
-            assert row["key_seq"] == places[row["msg_key"]]
+            assert key_seq[row["log_offset"]] == places[row["msg_key"]]
             assert row["payload"] == payloads[row["log_offset"]]
     assert places["student_1"] > 50
 
@@ -168,6 +169,7 @@ def test_compacting_again_removes_nothing(spark, awkward_dir):
 def test_text_dumps_are_ordered_by_position(spark, tmp_path):
     early = change("a", "c", 9, None, {"id": 1}).replace("bin.000001", "bin.999999")
     late = change("a", "u", 1, None, {"id": 1}).replace("bin.000001", "bin.1000000")
+    # The line that is no JSON is made up for the test.
     lines = [late, "坏数据", early, "{}", early, " " + late, "{}"]
     frame(spark, line=lines).repartition(3).write.text(f"{tmp_path}/in", compression="gzip")
     ordered = ingest_text_dumps(spark, f"{tmp_path}/in", {}, f"{tmp_path}/side")
@@ -176,5 +178,4 @@ def test_text_dumps_are_ordered_by_position(spark, tmp_path):
         ("a_1", 2, 1, " " + late),
         ("a_1", 3, 1, late),
     ]
-    unplaced = spark.read.text(f"{tmp_path}/side").collect()
-    assert sorted(row.value for row in unplaced) == ["{}", "{}", "坏数据"]
+    assert sorted(spark.read.parquet(f"{tmp_path}/side").collect()) == [("{}", 2), ("坏数据", 1)]
