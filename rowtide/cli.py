@@ -10,15 +10,18 @@ import logging
 import shlex
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans.inputs import ORDER_DECIMALS, Inputs
+from rowtide.operators.render import DecimalFields
+from rowtide.plans.inputs import Inputs
 from rowtide.plans.registry import JOBS
 from rowtide.session import build_session
 from rowtide.sinks.archive import DailyArchive
 from rowtide.sinks.buckets import DEFAULT_BUCKETS, AtLeastOnceFiles, ExactlyOnceFiles
 from rowtide.sinks.kafka import KafkaSink, TransactionalKafkaSink
+from rowtide.sinks.tables import SnapshotTable
 from rowtide.sources.files import DEFAULT_BATCH_BYTES, FileSource
 from rowtide.sources.kafka import KafkaSource
 from rowtide.streaming import feeds
@@ -89,7 +92,10 @@ def publish_typed(spark: SparkSession, settings: argparse.Namespace) -> None:
         schema = spark.read.option("mergeSchema", True).parquet(folder).schema
         source = FileSource(folder, schema, batch_bytes=settings.batch_bytes)
         streams[name] = _stream(spark, source, settings, name)
-    messages = feeds.typed_messages(streams, profile, rules.key_rules, ORDER_DECIMALS)
+    decimal_fields = DecimalFields(
+        {name: int(scale) for name, scale in settings.bytes_decimal}, tuple(settings.text_decimal)
+    )
+    messages = feeds.typed_messages(streams, profile, rules.key_rules, decimal_fields)
     sink = _sink(spark, settings, exactly_once=True)
     feeds.publish(messages, sink, settings.progress, _schedule(settings))
 
@@ -107,10 +113,10 @@ def backfill(spark: SparkSession, settings: argparse.Namespace) -> None:
 
 
 def run(spark: SparkSession, settings: argparse.Namespace) -> None:
-    """Run a ready-made job on a data folder and write what it returns to OUT/result."""
-    job = JOBS[settings.job]
+    """Run a ready-made job on a data folder and add what it returns to OUT/result."""
+    job, results = JOBS[settings.job], SnapshotTable(f"{settings.out}/result")
     folder = {"out": settings.out} if "out" in inspect.signature(job).parameters else {}
-    job(spark, settings.data, **folder).write.parquet(f"{settings.out}/result")
+    results.commit(job(spark, settings.data, **folder), results.latest_version(spark) + 1)
 
 
 class _Parser(argparse.ArgumentParser):
@@ -151,6 +157,13 @@ class _Parser(argparse.ArgumentParser):
         self.add_argument("--raw-out", help="folder for a copy of the payloads as they arrived")
         self.add_argument("--debug-out", help="folder for one JSON line per message")
 
+    def add_typed_feed(self) -> None:
+        self.add_feed()
+        add = partial(self.add_argument, action="append", default=[])
+        add("--feed", nargs=2, required=True, metavar=("NAME", "FOLDER"), help="a table's records")
+        add("--bytes-decimal", nargs=2, metavar=("FIELD", "SCALE"), help="a decimal held as bytes")
+        add("--text-decimal", metavar="FIELD", help="a decimal held as text")
+
 
 def parse_settings(arguments: Sequence[str] | None) -> argparse.Namespace:
     """Read a command line. Missing or blank settings end the program before Spark starts."""
@@ -165,12 +178,7 @@ def parse_settings(arguments: Sequence[str] | None) -> argparse.Namespace:
 
     command(publish_business).add_log_feed()
     command(publish_raw).add_log_feed()
-
-    typed = command(publish_typed)
-    typed.add_feed()
-    typed.add_argument(
-        "--feed", nargs=2, action="append", required=True, metavar=("NAME", "FOLDER")
-    )
+    command(publish_typed).add_typed_feed()
 
     archive = command(backfill)
     archive.add_rules()
@@ -182,7 +190,7 @@ def parse_settings(arguments: Sequence[str] | None) -> argparse.Namespace:
     job = command(run)
     job.add_argument("job", choices=JOBS, metavar="JOB", help="one of: %(choices)s")
     job.require("--data", "folder with the input tables")
-    job.require("--out", "new folder for the job's tables and result")
+    job.require("--out", "folder for the job's tables and result")
 
     settings = parser.parse_args(arguments)
     if settings.out.startswith(_KAFKA) and not getattr(settings, "partitions", None):

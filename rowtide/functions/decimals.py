@@ -42,12 +42,16 @@ _WIDE_DIGITS = f"""
 _NUMBER_TEXT = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]{1,2}))?\z"
 
 
+def _without_leading_zeros(digits: Column) -> Column:
+    return bind("trim(LEADING '0' FROM arg.digits)", digits=digits)
+
+
 def _hex_to_digits(hex_digits: Column, plus: Column) -> Column:
     """The decimal digits of an unsigned hex number of any width, plus 0 or 1."""
     narrow = "string(bigint(conv('0' || arg.hex, 16, 10)) + arg.plus)"
     return bind(
         f"if(length(arg.hex) < 16, {narrow}, {_WIDE_DIGITS})",
-        hex=F.ltrim(hex_digits, F.lit("0")),
+        hex=_without_leading_zeros(hex_digits),
         plus=plus,
     )
 
@@ -60,7 +64,7 @@ def _place_point(negative: Column, digits: Column, scale: Column) -> Column:
                 left(arg.digits, length(arg.digits) - arg.scale)),
              if(arg.scale = 0, '', '.' || lpad(right(arg.digits, arg.scale), arg.scale, '0')))""",
         negative=negative,
-        digits=F.ltrim(digits, F.lit("0")),
+        digits=_without_leading_zeros(digits),
         scale=scale,
     )
 

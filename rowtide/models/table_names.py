@@ -7,7 +7,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.storage import cached
+from rowtide.operators.keys import entity_key, with_business_key
+from rowtide.rules import KeyRules
+from rowtide.storage import materialize
 
 _HASHED_NAMES = 2**12
 
@@ -24,18 +26,18 @@ def train_table_model(examples: DataFrame) -> PipelineModel | None:
     A table shows few different sets of members, so equal examples are counted first and the model
     learns from the counts. Sums of counts are exact, which makes every run give the same model.
     """
-    with cached(examples.groupBy("table_name", "members").count()) as shapes:
-        if shapes.isEmpty():
-            return None
-        labels = StringIndexer(
-            inputCol="table_name", outputCol="label", stringOrderType="alphabetAsc"
-        ).fit(shapes)
-        stages = [
-            HashingTF(inputCol="members", outputCol="features", numFeatures=_HASHED_NAMES),
-            NaiveBayes(weightCol="count", smoothing=0.001),
-            IndexToString(inputCol="prediction", outputCol="predicted_table", labels=labels.labels),
-        ]
-        return Pipeline(stages=stages).fit(labels.transform(shapes))
+    shapes = materialize(examples.groupBy("table_name", "members").count())
+    if shapes.isEmpty():
+        return None
+    labels = StringIndexer(
+        inputCol="table_name", outputCol="label", stringOrderType="alphabetAsc"
+    ).fit(shapes)
+    stages = [
+        HashingTF(inputCol="members", outputCol="features", numFeatures=_HASHED_NAMES),
+        NaiveBayes(weightCol="count", smoothing=0.001),
+        IndexToString(inputCol="prediction", outputCol="predicted_table", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(labels.transform(shapes))
 
 
 def predict_tables(model: PipelineModel | None, records: DataFrame) -> DataFrame:
@@ -50,6 +52,22 @@ def predict_tables(model: PipelineModel | None, records: DataFrame) -> DataFrame
     )
 
 
+def repair_keys(model: PipelineModel | None, opened: DataFrame, rules: KeyRules) -> DataFrame:
+    """The records that lack a table name, with their ``msg_key`` and the ``repaired_key``.
+
+    That is the key which the rule of the ``predicted_table`` gives; null without a model.
+    """
+    nameless = with_member_names(opened.where("coalesce(source.table, '') = ''"))
+    predicted = predict_tables(model, with_business_key(nameless, rules))
+    return predicted.withColumn("source", F.expr("struct(predicted_table AS table)")).select(
+        "log_offset",
+        "msg_key",
+        "predicted_table",
+        "confidence",
+        F.when(F.col("predicted_table").isNotNull(), entity_key(rules)).alias("repaired_key"),
+    )
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: how many ``records`` there are, and the share given their own ``table_name``."""
     return predictions.selectExpr(

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.storage import materialize
 
+# Up to this many 8-byte hashes are broadcast.
+_FEW_WALKS = 1_000_000
+
 
 def _materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Store ``rows`` and count, during the same write, how many meet each condition."""
@@ -26,35 +29,40 @@ def follow_pointers(nodes: DataFrame) -> DataFrame:
     Every pass doubles the distance covered. A longer walk that ends contains walks of every
     shorter length, so once a pass ends none, all that remain are loops.
     """
-    walks = materialize(
-        nodes.selectExpr(
-            "node",
-            "coalesce(target, node) AS end",
-            "if(target IS NULL, true, NULL) AS end_is_node",
-            "bigint(target IS NOT NULL) AS hops",
-        )
+    first_steps = nodes.selectExpr(
+        "node",
+        "coalesce(target, node) AS end",
+        "if(target IS NULL, true, NULL) AS end_is_node",
+        "bigint(target IS NOT NULL) AS hops",
     )
-    ended = walks.where("end_is_node IS NOT NULL")
-    going = walks.where("end_is_node IS NULL")
-    while True:
-        onward = ended.unionByName(going).alias("onward")
-        longer = (
-            going.alias("walk")
-            .join(onward, F.expr("walk.end = onward.node"), "left")
-            .selectExpr(
-                "walk.node",
-                "coalesce(onward.end, walk.end) AS end",
-                "if(onward.node IS NULL, false, onward.end_is_node) AS end_is_node",
-                "walk.hops + coalesce(onward.hops, 0) AS hops",
-            )
+    has_ended, goes_on = "end_is_node IS NOT NULL", "end_is_node IS NULL"
+    walks, counts = _materialize_counting(first_steps, going=goes_on)
+    ended, going = walks.where(has_ended), walks.where(goes_on)
+    while counts["going"]:
+        longer = _continue_walks(going, ended.unionByName(going), counts["going"])
+        walks, counts = _materialize_counting(longer, ended=has_ended, going=goes_on)
+        ended, going = ended.unionByName(walks.where(has_ended)), walks.where(goes_on)
+        if not counts["ended"]:
+            break
+    return ended.unionByName(going.select("node"), allowMissingColumns=True)
+
+
+def _continue_walks(going: DataFrame, all_walks: DataFrame, going_count: int) -> DataFrame:
+    """Append to each walk in ``going`` the walk of the node that it has reached."""
+    if going_count <= _FEW_WALKS:
+        # A few long chains should not cost a shuffle of all nodes in every pass.
+        reached = F.broadcast(going.selectExpr("xxhash64(end) AS reached"))
+        all_walks = all_walks.join(reached, F.expr("xxhash64(node) = reached"), "left_semi")
+    return (
+        going.alias("walk")
+        .join(all_walks.alias("onward"), F.expr("walk.end = onward.node"), "left")
+        .selectExpr(
+            "walk.node",
+            "coalesce(onward.end, walk.end) AS end",
+            "if(onward.node IS NULL, false, onward.end_is_node) AS end_is_node",
+            "walk.hops + coalesce(onward.hops, 0) AS hops",
         )
-        walks, counts = _materialize_counting(
-            longer, ended="end_is_node IS NOT NULL", going="end_is_node IS NULL"
-        )
-        ended = ended.unionByName(walks.where("end_is_node IS NOT NULL"))
-        going = walks.where("end_is_node IS NULL")
-        if not (counts["ended"] and counts["going"]):
-            return ended.unionByName(going.select("node"), allowMissingColumns=True)
+    )
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

@@ -73,14 +73,12 @@ def readable_decimals(records: DataFrame, decimal_fields: DecimalFields) -> Data
     return images(records).select("log_offset", *(text.alias(name) for name, text in plain.items()))
 
 
-def _decode_fields(records: DataFrame, decimal_fields: DecimalFields) -> DataFrame:
-    def decoded(side: str) -> Column:
-        row = F.col(side)
-        for name, text in decimal_fields.decode(row, records.schema[side].dataType).items():
-            row = row.withField(f"`{name}`", text)
-        return row
-
-    return records.withColumns({side: decoded(side) for side in SIDES})
+def _readable_image(row: Column, row_type: T.StructType, decimal_fields: DecimalFields) -> Column:
+    values = {
+        field.name: json_safe(row[field.name], field.dataType, _BUSINESS_STYLE)
+        for field in row_type
+    } | decimal_fields.decode(row, row_type)
+    return F.when(row.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items())))
 
 
 def with_business_envelope(
@@ -99,10 +97,13 @@ def with_business_envelope(
         F.col("source.db").alias("database"),
         F.col("source.table").alias("table"),
     )
-    decoded = _decode_fields(records, decimal_fields)
-    return normalize(decoded, "source", *SIDES, style=_BUSINESS_STYLE).withColumn(
-        "value", F.to_json(envelope, {"ignoreNullFields": "true"})
+    readable = normalize(records, "source", style=_BUSINESS_STYLE).withColumns(
+        {
+            side: _readable_image(F.col(side), records.schema[side].dataType, decimal_fields)
+            for side in SIDES
+        }
     )
+    return readable.withColumn("value", F.to_json(envelope, {"ignoreNullFields": "true"}))
 
 
 def with_raw_envelope(records: DataFrame) -> DataFrame:

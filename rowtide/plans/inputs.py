@@ -65,10 +65,6 @@ class Inputs:
         """A table as a stream, read in place."""
         return FileSource.of_table(self.path(name), self.table(name)).stream(self.spark)
 
-    def spread_stream(self, name: str) -> DataFrame:
-        stored = self.table(name)
-        return FileSource.of_table(self.path(name), stored, parse_tasks(stored)).stream(self.spark)
-
     @cached_property
     def key_rules(self) -> KeyRules:
         return load_key_rules(self.table("key_rules"))
@@ -90,7 +86,9 @@ class Inputs:
         return self.spread_table("change_log")
 
     def log_stream(self) -> DataFrame:
-        return self.spread_stream("change_log")
+        stored = self.table("change_log")
+        source = FileSource.of_table(self.path("change_log"), stored, parse_tasks(stored))
+        return source.stream(self.spark)
 
     def opened_log(self) -> DataFrame:
         return open_envelopes(self.log())

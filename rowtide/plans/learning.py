@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,22 @@ def recover_missing_table(
     return predictions.select("log_offset", "role", "predicted_table", "confidence")
 
 
+def repair_missing_keys(
+    spark: SparkSession, data_dir: str, saved_model: str | None = None
+) -> DataFrame:
+    """Give records without a table name their proper key, by a saved or a newly learned model."""
+    inputs = Inputs(spark, data_dir)
+    opened = inputs.opened_log()
+    if saved_model:
+        model = PipelineModel.load(saved_model)
+    else:
+        examples = table_names.with_member_names(opened.where(has_rule(inputs.key_rules)))
+        model = table_names.train_table_model(
+            examples.withColumn("table_name", F.col("source.table"))
+        )
+    return table_names.repair_keys(model, opened, inputs.key_rules)
+
+
 def score_new_leads(
     spark: SparkSession,
     data_dir: str,

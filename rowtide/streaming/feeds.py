@@ -123,6 +123,7 @@ def publish(
     """Publish a stream of messages to the sink and the monitors.
 
     Each batch is read and rendered once for all outputs, and one saved progress covers them all.
+    Streaming listeners get each batch's ``messages`` and ``error_keys`` as the metrics ``feed``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +134,10 @@ def publish(
 
     claim_outputs(messages.sparkSession, progress, (*sink.batch_folders, *monitors.batch_folders))
     needed = messages if monitors.batch_folders else messages.drop(*_FOR_MONITORS)
-    run_stream(needed, write_batch, progress, schedule)
+    counted = needed.observe(
+        "feed", F.expr("count(*) AS messages"), F.expr("count_if(key_kind = 'error') AS error_keys")
+    )
+    run_stream(counted, write_batch, progress, schedule)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

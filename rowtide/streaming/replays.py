@@ -13,6 +13,7 @@ from rowtide.streaming.runner import KEEP_RUNNING, Schedule, run_stream
 from rowtide.streaming.segments import SegmentedRows, touched_segments
 
 _LOG_FILES_PER_SEGMENT = 256
+_FEW_LOG_FILES = 200
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,10 @@ class SeenChanges:
         )
         if seen is None:
             return changes
+        # A usual batch names a few log files; as a filter they skip most of their segment.
+        log_files = changes.select("file_no").distinct().take(_FEW_LOG_FILES + 1)
+        if len(log_files) <= _FEW_LOG_FILES:
+            seen = seen.where(F.col("file_no").isin([row.file_no for row in log_files]))
         same_change = " AND ".join(f"new.{name} = seen.{name}" for name in IDENTITY)
         replayed = F.expr(f"{same_change} AND new.log_offset != seen.log_offset")
         return changes.alias("new").join(seen.alias("seen"), replayed, "left_anti")

@@ -3,6 +3,7 @@ import pytest
 from rowtide import cli
 from rowtide.plans.sql import statements
 from rowtide.sinks.archive import DailyArchive, archive_summary
+from rowtide.sinks.tables import SnapshotTable
 from tests.helpers import assert_same_rows, in_parts, land, read_table, run_sql
 
 FEED = {"--rules": "r", "--profile": "main", "--log": "l", "--out": "o", "--progress": "p"}
@@ -69,9 +70,13 @@ def test_publish_business_from_the_end_with_a_debug_output(spark, awkward_dir, f
 
 def test_publish_typed(spark, awkward_dir, feed):
     del feed["--log"]
-    follows = ["--feed", "follows", f"{awkward_dir}/follow_changes.parquet"]
-    cli.main([*command("publish-typed", feed), *follows, "--catch-up"])
-    assert {row.feed for row in spark.read.parquet(str(feed["--out"])).collect()} == {"follows"}
+    orders = ["--feed", "orders", f"{awkward_dir}/order_changes.parquet"]
+    decimals = ["--bytes-decimal", "credit_bytes", "2", "--text-decimal", "rebate_text"]
+    cli.main([*command("publish-typed", feed), *orders, *decimals, "--catch-up"])
+    rows = spark.read.parquet(str(feed["--out"])).collect()
+    assert {row.feed for row in rows} == {"orders"}
+    for member in ('"credit_bytes":"-0.01"', '"rebate_text":"1500"'):
+        assert any(member in row.value for row in rows)
 
 
 def test_backfill(spark, awkward_dir, feed):
@@ -82,8 +87,10 @@ def test_backfill(spark, awkward_dir, feed):
     assert_same_rows(archive_summary(DailyArchive(str(feed["--out"])).read(spark)), expected)
 
 
-@pytest.mark.parametrize("job", ["hot_keys", "compact_log"])
-def test_run(spark, awkward_dir, tmp_path, job):
-    cli.main(["run", job, "--data", awkward_dir, "--out", str(tmp_path)])
-    result = spark.read.parquet(f"{tmp_path}/result")
-    assert_same_rows(result, run_sql(awkward_dir, statements()[job]))
+@pytest.mark.parametrize("job", ["hot_keys", "stream_table_throughput"])
+def test_running_a_job_again_gives_a_new_result(spark, awkward_dir, tmp_path, job):
+    results = SnapshotTable(f"{tmp_path}/result")
+    for version in range(2):
+        cli.main(["run", job, "--data", awkward_dir, "--out", str(tmp_path)])
+        assert results.latest_version(spark) == version
+        assert_same_rows(results.read(spark), run_sql(awkward_dir, statements()[job]))

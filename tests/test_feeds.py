@@ -188,11 +188,14 @@ def test_a_running_feed_takes_new_files_until_it_is_stopped(spark, log, tmp_path
         land(part, tmp_path / "landing")
         while not Path(sink.path, f"batch_id={batch_id}").exists() and time.monotonic() < deadline:
             time.sleep(0.1)
-    for query in spark.streams.active:
-        query.processAllAvailable()
-        query.stop()
+    (query,) = spark.streams.active
+    query.processAllAvailable()
+    query.stop()
     job.join(60)
     assert not job.is_alive()
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    assert sum(batch.numInputRows for batch in batches) == log.num_rows
+    assert sum(batch.observedMetrics["feed"].messages for batch in batches) == log.num_rows
     assert published_offsets(spark, sink) == offsets(log)
 
 

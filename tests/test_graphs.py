@@ -15,7 +15,9 @@ def walk(targets: dict, node: int) -> tuple:
     return node, node in targets, hops
 
 
-def test_pointers_are_followed_to_any_depth(spark):
+def test_pointers_are_followed_to_any_depth(spark, monkeypatch):
+    # The first passes then take the way for many walks, and the last ones that for few.
+    monkeypatch.setattr(graphs, "_FEW_WALKS", 450)
     dice = random.Random(0)
     targets = {node: dice.choice([None, *dice.sample(range(220), 9)]) for node in range(200)}
     targets |= dict(pairwise(range(1000, 1300))) | {1299: None}

@@ -67,7 +67,31 @@ def test_tables_are_told_from_their_images(spark, sample_dir, tmp_path):
     assert quality(tmp_path) == pytest.approx({"records": len(hits), "accuracy": np.mean(hits)})
     assert {named[row.log_offset] for row in rows if row.role == "repair"} == {None, ""}
     assert all(0 <= row.confidence <= 1 for row in rows)
-    assert (tmp_path / "model" / "metadata").is_dir()
+
+    reused = learning.repair_missing_keys(spark, sample_dir, f"{tmp_path}/model").collect()
+    assert {(row.log_offset, row.predicted_table) for row in reused} == {
+        (row.log_offset, row.predicted_table) for row in rows if row.role == "repair"
+    }
+
+
+def test_records_whose_table_name_is_erased_get_their_key_back(spark, sample_dir, tmp_path):
+    statement = with_terms(
+        """SELECT log_offset, msg_key FROM keyed
+           WHERE key_kind = 'rule' AND row_id IS NOT NULL AND captured_day >= '2025-03-24'"""
+    )
+    true_keys = dict(map(dict.values, run_sql(sample_dir, statement).to_pylist()))
+    log = read_table(sample_dir, "change_log")
+    erased = [
+        row | {"payload": row["payload"].replace('"table"', '"erased"')}
+        if row["log_offset"] in true_keys
+        else row
+        for row in log.to_pylist()
+    ]
+    land(log.from_pylist(erased, log.schema), tmp_path / "change_log.parquet")
+    land(read_table(sample_dir, "key_rules"), tmp_path / "key_rules.parquet")
+    repaired = learning.repair_missing_keys(spark, str(tmp_path))
+    keys = dict(repaired.select("log_offset", "repaired_key").collect())
+    assert np.mean([keys[offset] == key for offset, key in true_keys.items()]) >= 0.99
 
 
 def test_winning_leads_outscore_the_others(spark, large_dir, tmp_path):
