@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.keys import entity_key, with_business_key
@@ -14,6 +14,10 @@ from rowtide.storage import materialize
 _HASHED_NAMES = 2**12
 
 
+def lacks_table() -> Column:
+    return F.expr("coalesce(source.table, '') = ''")
+
+
 def with_member_names(opened: DataFrame) -> DataFrame:
     """The records whose image has members, with their sorted names as ``members``."""
     names = F.expr("sort_array(map_keys(map_filter(image, (name, text) -> text IS NOT NULL)))")
@@ -57,7 +61,7 @@ def repair_keys(model: PipelineModel | None, opened: DataFrame, rules: KeyRules)
 
     That is the key which the rule of the ``predicted_table`` gives; null without a model.
     """
-    nameless = with_member_names(opened.where("coalesce(source.table, '') = ''"))
+    nameless = with_member_names(opened.where(lacks_table()))
     predicted = predict_tables(model, with_business_key(nameless, rules))
     return predicted.withColumn("source", F.expr("struct(predicted_table AS table)")).select(
         "log_offset",

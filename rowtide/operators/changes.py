@@ -19,6 +19,7 @@ SOURCE_ORDER = (*POSITION, "log_offset")
 # Spark sorts by a prefix of the first grouping column, so the most varied one leads.
 IDENTITY = ("pos", "file_no", "row_no", *ROW)
 
+_SOURCE_ORDER = f"struct({', '.join(SOURCE_ORDER)})"
 _REJECTION = """
     CASE
       WHEN source IS NULL THEN 'no_source'
@@ -35,7 +36,7 @@ _REJECTION = """
 
 def source_order() -> Column:
     """The true order of changes: by position, then by arrival."""
-    return F.expr(f"struct({', '.join(SOURCE_ORDER)})")
+    return F.expr(_SOURCE_ORDER)
 
 
 def _checked(records: DataFrame, database: str, in_table: Column, rejection: str) -> DataFrame:
@@ -87,6 +88,7 @@ def change_records(checked: DataFrame) -> DataFrame:
 
 
 def _carried(rows: DataFrame, keys: tuple[str, ...], pick: str, order: str) -> list[Column]:
+    """Aggregates that take all columns but ``keys`` from the one row that ``pick`` chooses."""
     others = (name for name in rows.columns if name not in keys)
     return [F.expr(f"{pick}(`{name}`, {order}) AS `{name}`") for name in others]
 
@@ -110,9 +112,8 @@ def row_changes(checked: DataFrame) -> DataFrame:
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each row's last row change by position, with ``changes``, the number it has had."""
-    order = f"struct({', '.join(SOURCE_ORDER)})"
     return changes.groupBy("row_id", "table_name").agg(
-        *_carried(changes, ROW, "max_by", order), F.count("*").alias("changes")
+        *_carried(changes, ROW, "max_by", _SOURCE_ORDER), F.count("*").alias("changes")
     )
 
 

@@ -52,13 +52,12 @@ def late_arrivals(changes: DataFrame) -> DataFrame:
     A late change is ``stale`` if that happened within its own row, where a consumer that applies
     changes as they arrive ends up wrong. ``behind_ms`` is how far commit times had moved on.
     """
-    arrivals = materialize(
-        changes.select("log_offset", *ROW, F.struct(*POSITION).alias("position"), "commit_ms")
+    position, whole_log = F.struct(*POSITION).alias("position"), F.lit(0).alias("whole_log")
+    arrivals = materialize(changes.select("log_offset", *ROW, position, "commit_ms", whole_log))
+    reached, clock = highest_before(F.col("position")), highest_before(F.col("commit_ms"))
+    late = scan(arrivals, ["whole_log"], ["log_offset"], reached=reached, clock=clock).where(
+        "reached > position"
     )
-    reached = highest_before(F.col("position"))
-    late = scan(
-        arrivals, [], ["log_offset"], reached=reached, clock=highest_before(F.col("commit_ms"))
-    ).where("reached > position")
     stale = (
         scan(arrivals, ROW, ["log_offset"], reached=reached)
         .where("reached > position")

@@ -79,8 +79,9 @@ def with_business_key(opened: DataFrame, rules: KeyRules) -> DataFrame:
         .when(kind == "content", F.concat(F.lit("unknown-"), content))
         .otherwise(F.concat(F.lit("error-"), content))
     )
+    time = F.when(F.col("image").isNull(), as_integer(F.expr(_TIME_TEXT)))
     return (
-        opened.withColumns({"_time": as_integer(F.expr(_TIME_TEXT)), "_has_rule": has_rule(rules)})
+        opened.withColumns({"_time": time, "_has_rule": has_rule(rules)})
         .withColumn("key_kind", F.expr(_KEY_KIND))
         .withColumn("msg_key", key)
         .drop("_time", "_has_rule")

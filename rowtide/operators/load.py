@@ -104,7 +104,7 @@ def with_empty_hours(counts: DataFrame) -> DataFrame:
         counts.select("channel")
         .distinct()
         .withColumn("days", active_days)
-        .selectExpr("channel", "explode(days) AS day_no")
+        .selectExpr("channel", "explode_outer(days) AS day_no")
         .selectExpr("channel", "explode(sequence(24 * day_no, 24 * day_no + 23)) AS hour_no")
     )
     return with_calendar(grid.join(counts, ["channel", "hour_no"], "left").fillna(0, ["records"]))

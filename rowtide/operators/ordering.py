@@ -85,10 +85,10 @@ def next_row(*columns: str) -> Scan:
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed along ``order`` within each value of ``keys``.
 
-    ``order`` names integer or text columns that tell a key's rows apart. Without keys, all rows
-    form one sequence. ``rows`` is read several times, so pass a stored or cached table.
+    ``order`` names integer or text columns that tell a key's rows apart. ``rows`` is read several
+    times, so pass a stored or cached table.
     """
-    key = F.struct(*keys) if keys else F.lit(0)
+    key = F.struct(*keys)
     keyed = rows.withColumns({"_key": key, "_hash": F.xxhash64(key)})
     place = F.struct("_hash", *order)
     cuts = _cut_points(keyed, place, order)

@@ -110,7 +110,7 @@ def look_up_days(index: DataFrame, keys: DataFrame) -> DataFrame:
         keys.select("entity_key")
         .distinct()
         .withColumn("sizes", sizes)
-        .select("entity_key", F.explode("sizes").alias("word_count"))
+        .select("entity_key", F.explode_outer("sizes").alias("word_count"))
         .withColumns({"word_no": _word_no(), "wanted": _key_bits()})
     )
     words = index.select("day", "word_count", F.inline("words"))

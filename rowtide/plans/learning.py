@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import WEEK_MS, epoch_ms
 from rowtide.models import leads, table_names, volume
 from rowtide.operators.changes import SOURCE_ORDER, row_changes
+from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import has_rule
 from rowtide.operators.load import hourly_counts
 from rowtide.plans.inputs import Inputs, output_folder
@@ -40,9 +41,7 @@ def recover_missing_table(
     """Predict the table of records that lack one, and of later records that have one as a test."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
     labelled = F.when(F.col("captured_at") < cutoff, "train").otherwise("test")
-    role = F.when(F.expr("coalesce(source.table, '') = ''"), "repair").when(
-        has_rule(inputs.key_rules), labelled
-    )
+    role = F.when(table_names.lacks_table(), "repair").when(has_rule(inputs.key_rules), labelled)
     records = materialize(
         table_names.with_member_names(inputs.opened_log()).select(
             "log_offset", role.alias("role"), F.col("source.table").alias("table_name"), "members"
@@ -62,15 +61,21 @@ def repair_missing_keys(
 ) -> DataFrame:
     """Give records without a table name their proper key, by a saved or a newly learned model."""
     inputs = Inputs(spark, data_dir)
-    opened = inputs.opened_log()
+    opened, rules = inputs.opened_log(), inputs.key_rules
     if saved_model:
-        model = PipelineModel.load(saved_model)
-    else:
-        examples = table_names.with_member_names(opened.where(has_rule(inputs.key_rules)))
-        model = table_names.train_table_model(
-            examples.withColumn("table_name", F.col("source.table"))
+        return table_names.repair_keys(PipelineModel.load(saved_model), opened, rules)
+    # One pass over the log keeps both the examples and the few payloads to repair.
+    records = materialize(
+        table_names.with_member_names(opened).select(
+            "log_offset",
+            "members",
+            F.when(has_rule(rules), F.col("source.table")).alias("table_name"),
+            F.when(table_names.lacks_table(), F.col("payload")).alias("payload"),
         )
-    return table_names.repair_keys(model, opened, inputs.key_rules)
+    )
+    model = table_names.train_table_model(records.where("table_name IS NOT NULL"))
+    nameless = open_envelopes(records.where("payload IS NOT NULL"))
+    return table_names.repair_keys(model, nameless, rules)
 
 
 def score_new_leads(

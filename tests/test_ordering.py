@@ -29,13 +29,13 @@ def brute_force_scans(values: list) -> list[tuple]:
 
 
 @pytest.mark.parametrize("size", [0, 20, 2000])
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scans_match_brute_force(spark, size, keys):
+@pytest.mark.parametrize("one_key", [False, True])
+def test_scans_match_brute_force(spark, size, one_key):
     dice = random.Random(size)
     # Values are rare, so that whole slices hold none.
     rows = [
         (
-            dice.choice(["hot", "hot", None, f"k{dice.randrange(200)}"]),
+            "hot" if one_key else dice.choice(["hot", "hot", None, f"k{dice.randrange(200)}"]),
             dice.choice([None, -(2**63), 0, 5, 2**63 - 1]),
             f'é"{number}',
             dice.randrange(-50, 50) if dice.random() < 0.01 or size < 100 else None,
@@ -43,11 +43,11 @@ def test_scans_match_brute_force(spark, size, keys):
         for number in range(size)
     ]
     table = spark.createDataFrame(rows, "key STRING, major BIGINT, minor STRING, value INT")
-    scanned = ordering.scan(table, keys, ["major", "minor"], **all_scans())
+    scanned = ordering.scan(table, ["key"], ["major", "minor"], **all_scans())
 
     groups, expected = {}, {}
     for row in sorted(rows, key=lambda row: (row[1] is not None, row[1] or 0, row[2])):
-        groups.setdefault(row[0] if keys else None, []).append(row)
+        groups.setdefault(row[0], []).append(row)
     for group in groups.values():
         expected.update(zip(group, brute_force_scans([row[3] for row in group]), strict=True))
     assert {row[:4]: row[4:] for row in scanned.collect()} == expected
