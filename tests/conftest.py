@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -60,3 +61,20 @@ def setting(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Starts a check for every selected case of a module's one parametrized test, a few at a time.
+
+    A small job spends its time in planning, on one core, so running several side by side is much
+    faster. The futures are keyed by test name; each test waits for its own.
+    """
+    pool = ThreadPoolExecutor(5)
+    cases = [item for item in request.session.items if item.module is request.module]
+
+    def start(check) -> dict[str, Future]:
+        return {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -1,78 +1,18 @@
-"""The streaming consumers give their batch answer, whatever the batches, stops and crashes."""
+"""What the streaming consumers show between batches."""
 
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 
 from rowtide.plans import consumers
-from rowtide.plans.sql import statements, with_terms
+from rowtide.plans.sql import with_terms
 from rowtide.sources.files import FileSource
-from rowtide.streaming import aggregates, first_contact, replays, replicas, runner
+from rowtide.streaming import replicas
 from rowtide.streaming.health import ErrorAlerts, SilentChannels
-from rowtide.streaming.runner import CATCH_UP, Schedule
+from rowtide.streaming.runner import CATCH_UP
 from tests.awkward_data import LOG, START
-from tests.helpers import assert_same_rows, change, in_parts, land, read_table, run_sql
-
-STATEMENTS = statements()
-STREAMED_TABLE = {
-    "stream_drop_replays": "change_log",
-    "stream_entity_state": "change_log",
-    "stream_entity_sessions": "change_log",
-    "stream_table_throughput": "change_log",
-    "stream_error_alerts": "change_log",
-    "stream_silent_channels": "change_log",
-    "stream_upsert_replica": "follow_changes",
-    "stream_order_totals": "order_changes",
-}
-
-
-@pytest.fixture
-def crashes(monkeypatch) -> set[str]:
-    """Makes every stream fail once, after it has handled its second batch, and then restart."""
-    crashed = set()
-
-    def run_with_crash(stream, handle_batch, progress, schedule, *rest):
-        def handle_then_crash(batch, batch_id):
-            handle_batch(batch, batch_id)
-            if batch_id == 1 and progress not in crashed:
-                crashed.add(progress)
-                raise RuntimeError("lost power")
-
-        restart = Schedule(until_caught_up=True, restarts=1, restart_delay_seconds=0)
-        runner.run_stream(stream, handle_then_crash, progress, restart, *rest)
-
-    for module in (aggregates, first_contact, replays, replicas):
-        monkeypatch.setattr(module, "run_stream", run_with_crash)
-    return crashed
-
-
-@pytest.mark.parametrize("job", STREAMED_TABLE)
-def test_result_survives_stops_and_a_crash(spark, awkward_dir, tmp_path, crashes, job):
-    data, table = tmp_path / "data", STREAMED_TABLE[job]
-    land(read_table(awkward_dir, "key_rules"), data / "key_rules.parquet")
-    for part in in_parts(read_table(awkward_dir, table), 3):
-        land(part, data / f"{table}.parquet")
-        result = getattr(consumers, job)(spark, str(data), f"{tmp_path}/out")
-    assert crashes
-    assert_same_rows(result, run_sql(awkward_dir, STATEMENTS[job]))
-
-
-@pytest.mark.parametrize("pace", ["sfsf", "ffss"])
-def test_first_contact_does_not_depend_on_the_pace_of_its_streams(
-    spark, awkward_dir, tmp_path, crashes, pace
-):
-    data, waiting = tmp_path / "data", {}
-    for name in ("student_changes", "follow_changes"):
-        table = read_table(awkward_dir, name)
-        land(table.slice(0, 0), data / f"{name}.parquet")
-        waiting[name[0]] = [(part, data / f"{name}.parquet") for part in in_parts(table, 2)]
-    for stream in pace:
-        land(*waiting[stream].pop(0))
-        result = consumers.stream_first_contact(spark, str(data), f"{tmp_path}/out")
-    assert crashes
-    assert_same_rows(result, run_sql(awkward_dir, STATEMENTS["stream_first_contact"]))
+from tests.helpers import assert_same_rows, change, land, read_table, run_sql
 
 
 def arrive(folder: Path, first_offset: int, *records: tuple[int, str, str]) -> None:

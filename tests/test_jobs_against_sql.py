@@ -1,7 +1,5 @@
 """Every job that SQL can state gives the rows of its statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from rowtide.plans.registry import JOBS
@@ -11,13 +9,18 @@ from tests.helpers import assert_same_rows, run_sql
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, sample_dir, awkward_dir, job):
-    def compare(data_dir: str) -> None:
+@pytest.fixture(scope="module")
+def comparisons(spark, sample_dir, awkward_dir, start_cases):
+    def compare(job: str, data: str) -> None:
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
         expected = run_sql(data_dir, STATEMENTS[job])
         assert expected.num_rows > 0
         assert_same_rows(JOBS[job](spark, data_dir), expected)
 
-    # Side by side they take half the time, and show that two runs of a job share no state.
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, (sample_dir, awkward_dir)))
+    return start_cases(compare)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(request, comparisons, job, data):
+    comparisons[request.node.name].result()

@@ -36,7 +36,7 @@ def test_an_iterative_job_survives_losses_between_its_passes(spark, awkward_dir,
 
 
 def test_a_task_that_fails_halfway_leaves_no_rows_behind(spark, tmp_path):
-    def fail_on_first_attempt(number: int) -> int:
+    def fail_on_first_attempt(number):
         attempt = TaskContext.get().attemptNumber()
         if number == 25_000 and attempt == 0:
             raise OSError("lost a machine")
