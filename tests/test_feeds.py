@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rowtide.plans import publishing
-from rowtide.plans.inputs import Inputs
+from rowtide.plans.inputs import TYPED_FEEDS, Inputs
 from rowtide.plans.sql import statements
 from rowtide.rules import KeyRule, Profile
 from rowtide.sinks.buckets import AtLeastOnceFiles, ExactlyOnceFiles, with_stored_sequence
@@ -209,6 +209,17 @@ def test_a_restart_does_not_publish_the_snapshot_again(spark, awkward_dir, tmp_p
     assert_same_rows(result, run_sql(awkward_dir, statements()["snapshot_then_follow"]))
 
 
+def test_the_typed_feed_resumes_after_a_stop(spark, awkward_dir, tmp_path):
+    data = tmp_path / "data"
+    for name in ("capture_rules", "key_rules"):
+        land(read_table(awkward_dir, name), data / f"{name}.parquet")
+    for half in range(2):
+        for name in TYPED_FEEDS:
+            land(in_parts(read_table(awkward_dir, name), 2)[half], data / f"{name}.parquet")
+        result = publishing.publish_typed_feed(spark, str(data), f"{tmp_path}/out")
+    assert_same_rows(result, publishing.publish_typed_feed(spark, awkward_dir).toArrow())
+
+
 def test_a_new_column_flows_through_the_typed_feed(spark, sample_dir):
     students = Inputs(spark, sample_dir).table("student_changes").where("after IS NOT NULL")
     widened = students.withColumns(

@@ -5,12 +5,16 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 
+from rowtide.operators.envelopes import open_envelopes
+from rowtide.operators.render import as_mixed_log, with_business_envelope
+from rowtide.operators.rewrite import rewrite_envelopes
 from rowtide.plans import envelopes, keys, publishing
-from rowtide.plans.inputs import TYPED_FEEDS
+from rowtide.plans.inputs import TYPED_FEEDS, Inputs
 from rowtide.plans.sql import statements, with_terms
+from rowtide.rules import DeclaredColumn
 from tests import brute_force
 from tests.brute_force import image_of, key_of, parse, text
-from tests.helpers import read_rows, read_table, run_sql
+from tests.helpers import column, read_rows, read_table, run_sql
 
 
 def by_offset(rows: DataFrame) -> dict[int, dict]:
@@ -139,6 +143,18 @@ def test_change_source(spark, data_dir):
     assert_rows(envelopes.change_source(spark, data_dir).drop("captured_at"), expected)
 
 
+def test_rewriting_the_stock_json_gives_the_business_envelope(spark, data_dir):
+    records = Inputs(spark, data_dir).table("student_changes")
+    students = records.where("source.table = 'crm_student'")
+    catalog = {"crm_student": [DeclaredColumn("budget", "decimal", 12, 2)]}
+    rewritten = rewrite_envelopes(open_envelopes(as_mixed_log([students])), catalog)
+    by_detour, directly = (
+        list(map(parse, column(rows.select("log_offset", "value"), "value")))
+        for rows in (rewritten, with_business_envelope(students))
+    )
+    assert by_detour == directly
+
+
 def test_normalize_values(spark, data_dir):
     normalized = envelopes.normalize_values(spark, data_dir)
     row_type = read_table(data_dir, "order_changes").schema.field("after").type
