@@ -4,10 +4,10 @@ Each pass is written to the shared folder. That keeps plans short, survives lost
 leaves joins between plain tables, in which adaptive execution splits a node with many links.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.storage import materialize
+from rowtide.storage import materialize, materialize_measuring
 
 # Up to this many 8-byte hashes are broadcast.
 _FEW_WALKS = 1_000_000
@@ -15,9 +15,8 @@ _FEW_WALKS = 1_000_000
 
 def _materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Store ``rows`` and count, during the same write, how many meet each condition."""
-    observation = Observation()
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    return materialize(rows.observe(observation, *counts)), observation.get
+    counts = {name: F.expr(f"count_if({condition})") for name, condition in conditions.items()}
+    return materialize_measuring(rows, **counts)
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:

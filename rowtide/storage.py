@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,14 +45,33 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small marker file; fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its URI."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    return uri_of(spark, path)
+
+
 @contextmanager
 def published(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``path`` once the block succeeds.
@@ -85,9 +104,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-        shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        shared = f"file://{tempfile.gettempdir()}"
+    folder = f"{shared.rstrip('/')}/rowtide-{label}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -109,6 +127,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
+def materialize_measuring(table: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and work out the named aggregates during the same write."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(table.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block that runs several actions on them."""
