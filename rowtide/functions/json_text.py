@@ -1,8 +1,8 @@
 """Reading and editing JSON of unknown schema without changing its values.
 
 Spark's JSON readers pass fractions through a double: ``1.50`` comes back as ``1.5`` and long
-ones lose digits. Such numbers are therefore *sealed* before parsing, which wraps each in a marked
-string, and unsealed afterwards.
+ones lose digits, and ``-0`` loses its sign. Such numbers are therefore *sealed* before parsing,
+which wraps each in a marked string, and unsealed afterwards.
 """
 
 from pyspark.sql import Column
@@ -20,18 +20,22 @@ STRICT_JSON = {
 
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 
-# Two code points that Unicode reserves for use inside programs.
-_SEAL = "\ufdd0\ufdd1"
+# Code points that Unicode reserves for use inside programs. Where a text holds the first itself,
+# the last is put after it, so that no string can pass for a sealed number.
+_MARK, _SEAL, _ESCAPE = "﷐", "﷐﷑", "﷒"
+_SPELLED_MARK = "u[fF][dD][dD]0"
+_NEXT_MARK = rf"\G((?:[^\\{_MARK}]+|\\(?!{_SPELLED_MARK}).)*+(?:{_MARK}|\\{_SPELLED_MARK}))"
 
 # Possessive loops keep Java's matcher from recursing, so texts of any length are safe.
 STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 # An object with no object inside; its members are the one group. Braces in strings are rare.
 FLAT_OBJECT = rf'\{{([^{{}}]*|(?:[^{{}}"]+|{STRING})*+)\}}'
 
-_ROBUST_INTEGER = r"-?[0-9]{1,38}+(?![0-9.eE])"
+_ROBUST_INTEGER = r"(?!-0)-?[0-9]{1,38}+(?![0-9.eE])"
 _NEXT_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]+|{STRING}|{_ROBUST_INTEGER})*+)({NUMBER})'
 _SEALED_NUMBER = rf'"{_SEAL}({NUMBER})"|\A{_SEAL}({NUMBER})\z'
 _END_OF_FRACTION = r"[.eE](?<=[0-9].)[-+0-9]++\s*+[,}\]]"
+_NEGATIVE_ZERO = r"-0\s*+[,}\]]"
 
 # Skips whole strings, then takes either an object's leading null members or one later null member.
 _NULL_MEMBER = rf"{STRING}:null"
@@ -46,20 +50,31 @@ def parse_fields(json: Column, fields: str) -> Column:
     return F.from_json(json, f"{fields}, _misfit STRING", options)
 
 
+def may_hold_negative_zero(json: Column) -> Column:
+    return json.contains("-0") & json.rlike(_NEGATIVE_ZERO)
+
+
+def _may_hold_mark(json: Column) -> Column:
+    return json.contains(_MARK) | (json.contains("\\u") & json.rlike(_SPELLED_MARK))
+
+
 def seal_numbers(json: Column) -> Column:
-    """Valid JSON with every fraction, and every integer over 38 digits, sealed."""
-    return F.regexp_replace(json, _NEXT_FRAGILE_NUMBER, f'$1"{_SEAL}$2"')
+    """Valid JSON with every fraction, ``-0`` and every integer over 38 digits sealed."""
+    escaped = F.when(_may_hold_mark(json), F.regexp_replace(json, _NEXT_MARK, f"$1{_ESCAPE}"))
+    return F.regexp_replace(escaped.otherwise(json), _NEXT_FRAGILE_NUMBER, f'$1"{_SEAL}$2"')
 
 
 def seal_fractions(json: Column) -> Column:
-    """Like ``seal_numbers``, but passes over texts without a fraction at little cost."""
-    return F.when(json.rlike(_END_OF_FRACTION), seal_numbers(json)).otherwise(json)
+    """Like ``seal_numbers``, but passes over texts with nothing to seal at little cost."""
+    is_fragile = json.rlike(_END_OF_FRACTION) | may_hold_negative_zero(json) | _may_hold_mark(json)
+    return F.when(is_fragile, seal_numbers(json)).otherwise(json)
 
 
 def unseal(text: Column) -> Column:
-    """Restore the sealed numbers in a JSON text, or in the text of one member."""
-    restored = f"regexp_replace(arg.text, r'{_SEALED_NUMBER}', '$1$2')"
-    return bind(f"if(contains(arg.text, '{_SEAL}'), {restored}, arg.text)", text=text)
+    """Restore the sealed numbers in a JSON text that was written anew, or in one member's text."""
+    numbers = f"regexp_replace(arg.text, r'{_SEALED_NUMBER}', '$1$2')"
+    restored = f"replace({numbers}, '{_MARK}{_ESCAPE}', '{_MARK}')"
+    return bind(f"if(contains(arg.text, '{_MARK}'), {restored}, arg.text)", text=text)
 
 
 def drop_null_members(compact_json: Column) -> Column:

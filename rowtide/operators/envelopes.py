@@ -7,6 +7,8 @@ is ``after`` if present, else ``before``.
 Everything here is a projection, so it runs unchanged on batch and streaming frames.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rowtide.functions.json_text import (
     FLAT_OBJECT,
     STRICT_JSON,
     as_integer,
+    may_hold_negative_zero,
     parse_fields,
     seal_fractions,
     seal_numbers,
@@ -29,36 +32,13 @@ UNKNOWN_TABLE = "unknown_table"
 # How connectors start a payload. Groups 1 and 2 are the members of the two images.
 STOCK_IMAGES = rf'\A\{{"before":(?:null|{FLAT_OBJECT}),"after":(?:null|{FLAT_OBJECT}),"source":'
 
-_SOURCE = (
-    "STRUCT<db: STRING, table: STRING, file: STRING, pos: STRING, row: STRING,"
-    " ts_ms: STRING, gtid: STRING>"
-)
+_SOURCE_FIELDS = ("db", "table", "file", "pos", "row", "ts_ms", "gtid")
 _TEXTS = "MAP<STRING, STRING>"
-_IMAGES = f"before {_TEXTS}, after {_TEXTS}"
-_ENVELOPE = f"op STRING, ts_ms STRING, source {_SOURCE}, {_IMAGES}"
+_HEAD = f"op STRING, ts_ms STRING, source STRUCT<{': STRING, '.join(_SOURCE_FIELDS)}: STRING>"
 
-# Matches the member texts of every image in which Spark has read a number as a double.
+# Matches the member texts of every envelope in which Spark has read a number as a double.
 _DOUBLE = r"""(?:\A|[,:\[])(?:-?[0-9]+\.[-0-9E]+|"-?Infinity")(?:\z|[,}\]])"""
 
-# ``members`` is set only for an envelope with a mistyped part. A payload that is cut short leaves
-# the parts that were read before the cut, and these must not show.
-_PARTS = """
-    if(arg.parsed IS NOT NULL AND arg.parsed._misfit IS NULL OR arg.members IS NOT NULL,
-       struct(
-         true AS is_envelope,
-         arg.parsed.source IS NOT NULL OR arg.members['source'] IS NOT NULL AS has_source,
-         arg.parsed.op AS op,
-         arg.parsed.ts_ms AS ts_ms,
-         arg.parsed.source AS source,
-         coalesce(arg.exact[0], arg.parsed.before) AS before,
-         coalesce(arg.exact[1], arg.parsed.after) AS after,
-         CASE
-           WHEN arg.parsed.after IS NOT NULL OR arg.members['after'] IS NOT NULL THEN 'after'
-           WHEN arg.parsed.before IS NOT NULL OR arg.members['before'] IS NOT NULL THEN 'before'
-         END AS image_side),
-       NULL)
-"""
-
 
 def open_envelopes(log: DataFrame) -> DataFrame:
     """Parse the ``payload`` column and add what it holds. No payload fails the job.
@@ -74,44 +54,88 @@ def open_envelopes(log: DataFrame) -> DataFrame:
 
     A usual payload is parsed once. Only damaged ones, and those with fractions, are read again.
     """
-    parsed = parse_fields(F.col("payload"), _ENVELOPE)
-    # Spark cannot push filters through a generator, so later ones never repeat the parse.
-    opened = log.select("*", F.inline(F.array(let(parsed, _envelope_parts))))
-    return opened.withColumns(
-        {
-            "is_envelope": F.expr("is_envelope IS TRUE"),
-            "has_source": F.expr("has_source IS TRUE"),
-            "image": F.expr("if(image_side = 'after', after, before)"),
-        }
-    )
+    return _open(log, SIDES).withColumn("image", F.expr("if(image_side = 'after', after, before)"))
+
 
+def open_sources(log: DataFrame) -> DataFrame:
+    """Like ``open_envelopes`` without the images, which are only checked to be valid JSON."""
+    return _open(log, sides=())
 
-def _envelope_parts(parsed: Column) -> Column:
-    texts = (F.array_join(F.map_values(parsed[side]), ",") for side in SIDES)
-    shows_double = bind(
+
+def _open(log: DataFrame, sides: Sequence[str]) -> DataFrame:
+    # Spark cannot push filters through a generator, so later ones never repeat the parse.
+    opened = log.select("*", F.inline(F.array(_envelope_parts(F.col("payload"), sides))))
+    flags = ("is_envelope", "has_source")
+    return opened.withColumns({flag: F.expr(f"{flag} IS TRUE") for flag in flags})
+
+
+def _envelope_parts(payload: Column, sides: Sequence[str]) -> Column:
+    """What a payload holds, as a struct; null if it is no envelope."""
+    fields = ", ".join([_HEAD, *(f"{side} {_TEXTS}" for side in sides)])
+
+    def is_present(part: str) -> str:
+        return f"(arg.texts.{part} IS NOT NULL OR arg.members['{part}'] IS NOT NULL)"
+
+    parts = [f"arg.texts.{name} AS {name}" for name in ("op", "ts_ms", "source", *sides)]
+    if sides:
+        choices = (f"WHEN {is_present(side)} THEN '{side}'" for side in reversed(sides))
+        parts.append(f"CASE {' '.join(choices)} END AS image_side")
+    # ``members`` is set only for an envelope with a mistyped part. A payload that is cut short
+    # leaves the parts that were read before the cut, and these must not show.
+    body = f"""
+        if(arg.fits OR arg.members IS NOT NULL,
+           struct(true AS is_envelope, {is_present("source")} AS has_source, {", ".join(parts)}),
+           NULL)"""
+
+    def describe(parsed: Column) -> Column:
+        is_fragile = _shows_double(parsed, sides) | may_hold_negative_zero(payload)
+        sealed = F.from_json(seal_numbers(payload), f"_sealed STRING, {fields}", STRICT_JSON)
+        exact = let(sealed, lambda texts: _unsealed(texts, sides))
+        return bind(
+            body,
+            fits=parsed.isNotNull() & parsed["_misfit"].isNull(),
+            members=F.from_json(parsed["_misfit"], _TEXTS, STRICT_JSON),
+            texts=F.when(is_fragile, exact).otherwise(parsed),
+        )
+
+    return let(parse_fields(payload, fields), describe)
+
+
+def _shows_double(parsed: Column, sides: Sequence[str]) -> Column:
+    # A file name always holds a dot, so it is left out unless it starts like a number.
+    texts = [
+        "arg.parsed.op",
+        "arg.parsed.ts_ms",
+        *(f"arg.parsed.source.{name}" for name in _SOURCE_FIELDS if name != "file"),
+        "if(arg.parsed.source.file < 'A', arg.parsed.source.file, NULL)",
+        *(f"map_values(arg.parsed.{side})" for side in sides),
+    ]
+    return bind(
         f"""(contains(arg.texts, '.') OR contains(arg.texts, 'Infinity'))
             AND arg.texts RLIKE r'{_DOUBLE}'""",
-        texts=F.concat_ws(",", *texts),
-    )
-    sealed = bind(
-        "array(arg.images.before, arg.images.after)",
-        images=F.from_json(seal_numbers(F.col("payload")), _IMAGES, STRICT_JSON),
-    )
-    exact = F.transform(sealed, lambda image: F.transform_values(image, lambda _, v: unseal(v)))
-    return bind(
-        _PARTS,
-        parsed=parsed,
-        members=F.from_json(parsed["_misfit"], _TEXTS, STRICT_JSON),
-        exact=F.when(shows_double, exact),
+        texts=bind(f"concat_ws(',', {', '.join(texts)})", parsed=parsed),
     )
 
 
-def with_image_member(messages: DataFrame, name: str) -> DataFrame:
-    """Add one member of the image in ``value`` as text, parsing only values that may hold it."""
-    value = F.col("value")
-    may_hold = value.contains(f'"{name}"') | value.contains("\\")
-    opened = open_envelopes(messages.withColumn("payload", F.when(may_hold, value)))
-    return opened.select(*messages.columns, F.col("image")[name].alias(name))
+def _unsealed(sealed: Column, sides: Sequence[str]) -> Column:
+    """A parsed envelope with its numbers restored, in the shape that ``parse_fields`` gives."""
+    names = ["op", "ts_ms", *(f"source.{name}" for name in _SOURCE_FIELDS)]
+    scalars = bind(f"array({', '.join(f'arg.sealed.{name}' for name in names)})", sealed=sealed)
+    images = F.array(*(sealed[side] for side in sides)).cast(f"ARRAY<{_TEXTS}>")
+    source = ", ".join(f"arg.texts[{n}] AS {name}" for n, name in enumerate(_SOURCE_FIELDS, 2))
+    parts = [
+        "arg.texts[0] AS op",
+        "arg.texts[1] AS ts_ms",
+        f"if(arg.has_source, struct({source}), NULL) AS source",
+        *(f"arg.images[{n}] AS {side}" for n, side in enumerate(sides)),
+        "string(NULL) AS _misfit",
+    ]
+    return bind(
+        f"struct({', '.join(parts)})",
+        has_source=sealed["source"].isNotNull(),
+        texts=F.transform(scalars, lambda text: unseal(text)),
+        images=F.transform(images, lambda image: F.transform_values(image, lambda _, v: unseal(v))),
+    )
 
 
 def with_position(records: DataFrame) -> DataFrame:

@@ -38,10 +38,15 @@ def has_rule(rules: KeyRules) -> Column:
     return F.array_contains(constant(list(rules), "ARRAY<STRING>"), F.col("source.table"))
 
 
+def key_field(rules: KeyRules) -> Column:
+    """The name of the member by which a record's table is keyed."""
+    field = _by_table({table: rule.field for table, rule in rules.items()})
+    return F.coalesce(field, F.lit(DEFAULT_KEY_FIELD))
+
+
 def key_value(rules: KeyRules, image: str = "image") -> Column:
     """The text of the key field in the named image column; null if it is absent."""
-    field = _by_table({table: rule.field for table, rule in rules.items()})
-    return F.col(image)[F.coalesce(field, F.lit(DEFAULT_KEY_FIELD))]
+    return F.col(image)[key_field(rules)]
 
 
 def entity_key(rules: KeyRules, image: str = "image") -> Column:

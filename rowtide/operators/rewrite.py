@@ -110,21 +110,33 @@ def rewrite_envelopes(opened: DataFrame, catalog: Catalog) -> DataFrame:
     is_envelope = F.col("is_envelope")
     envelope = F.coalesce(edited_stock_payload(F.col("decimals")), _rebuilt_payload())
     valued = decoded.withColumn("value", F.coalesce(F.when(is_envelope, envelope), payload_text()))
+    image = F.expr(
+        """aggregate(decimals, image, (texts, member) -> if(
+             member.side = image_side,
+             transform_values(
+               texts, (name, text) -> if(name = member.column_name, member.plain, text)),
+             texts))"""
+    )
     return valued.withColumns(
         {
             "decoded": F.size("decimals"),
             "op": F.when(is_envelope, op_or_unknown()),
-            "image": F.expr(
-                """aggregate(decimals, image, (texts, member) -> if(
-                     member.side = image_side,
-                     transform_values(
-                       texts, (name, text) -> if(name = member.column_name, member.plain, text)),
-                     texts))"""
-            ),
+            "image": _without_nested_nulls(image),
         }
     ).drop("decimals")
 
 
+def _without_nested_nulls(image: Column) -> Column:
+    """Drop null members from the texts of an image's objects and arrays, but not of its strings."""
+
+    def cleaned(name: Column, text: Column) -> Column:
+        variant = image_variants(F.col("image_side"))[name]
+        is_nested = text.contains('":null') & (F.schema_of_variant(variant) != "STRING")
+        return F.when(is_nested, drop_null_members(text)).otherwise(text)
+
+    return F.transform_values(image, cleaned)
+
+
 def _readable_image(side: str, image: Column) -> Column:
     """One side, given as a variant, as JSON with its decoded decimals put in."""
     return bind(

@@ -39,7 +39,7 @@ def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_filter(spark: SparkSession, data_dir: str, profile: str = MAIN_PROFILE) -> DataFrame:
     """Keep the changes of a profile's tables, and every record too broken to name its table."""
     inputs = Inputs(spark, data_dir)
-    return capture.captured(inputs.opened_log(), inputs.profile(profile)).selectExpr(
+    return capture.captured(inputs.sources_of_log(), inputs.profile(profile)).selectExpr(
         "log_offset", "source.db AS db_name", "source.table AS table_name", "payload"
     )
 

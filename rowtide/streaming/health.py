@@ -12,6 +12,7 @@ from rowtide.functions.times import MINUTE_MS, hour_of_millis, period_no
 from rowtide.operators.envelopes import (
     op_or_unknown,
     open_envelopes,
+    open_sources,
     payload_size,
     table_or_unknown,
     with_position,
@@ -31,7 +32,7 @@ class TableThroughput:
     def run(self, log: DataFrame, schedule: Schedule = KEEP_RUNNING) -> None:
         time_ms = F.expr("coalesce(commit_ms, unix_millis(captured_at))")
         counts = (
-            with_position(open_envelopes(log))
+            with_position(open_sources(log))
             .groupBy(
                 hour_of_millis(time_ms).alias("hour_start"),
                 table_or_unknown().alias("table_name"),

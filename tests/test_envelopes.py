@@ -33,12 +33,14 @@ KEYS = {
         f'{{{STUDENT},"after":{{"id":18446744073709551615}}}}': "student_18446744073709551615",
         f'{{{STUDENT},"after":{{"id":1.50}}}}': "student_1.50",
         f'{{{STUDENT},"after":{{"id":1e400}}}}': "student_1e400",
+        f'{{{STUDENT},"after":{{"id":-0}}}}': "student_-0",
         f'{{{STUDENT},"after":{{"id":7}},"before":5}}': "student_7",
         '{"source":{"table":"crm_order"},"after":{"id":1,"trade_no":"T-001"}}': "order_T-001",
     },
     "default": {
         '{"source":{"table":"audit_log"},"after":{"id":3}}': "audit_log_3",
         '{"source":{"table":"CRM_STUDENT"},"after":{"id":7}}': "CRM_STUDENT_7",
+        '{"source":{"table":1.10},"after":{"id":3}}': "1.10_3",
         '{"table":"crm_student","after":{"id":7}}': "unknown_table_7",
         '{"source":{"table":""},"after":{"ID":7}}': "unknown_table_null",
     },
@@ -46,6 +48,7 @@ KEYS = {
         '{"op":"u","ts_ms":100,"source":{"file":"b.000001","pos":4,"row":0,"ts_ms":99}}': (
             "unknown-100-b.000001-4-0-u"
         ),
+        '{"op":2.0,"source":{"file":7.10,"pos":1.50,"row":1e3}}': "unknown-0-7.10-1.50-1e3-2.0",
         '{"ts_ms":0,"source":{"ts_ms":99}}': "unknown-99-null-null-null-null",
         '{"source":{"file":"","pos":0}}': "unknown-0--0-null-null",
     },
@@ -125,6 +128,19 @@ def test_rewriting_does_not_depend_on_spelling(spark):
         assert brute_force.parse(value) == expected, payload
 
 
+def test_rare_literals_keep_their_values_and_the_key_is_that_of_the_value(spark):
+    ids = ['"\ufdd0\ufdd17"', r'"\uFDD0\ufdd17"', r'"\\ufdd0\ufdd0\ufdd2"', "-0", "[-0,1.0]"]
+    ids += ['{"a":null}', r'"{\"a\":null}"', '[{"a":null,"b":1.50},null]']
+    payloads = [f'{{"after":{{"id":{text}{more}}}}}' for text in ids for more in ("", ',"n":1.0')]
+    messages = with_business_key(rewrite_envelopes(opened(spark, payloads), {}), {})
+    line = debug_line(F.lit("k"), F.col("payload"), F.col("is_envelope"))
+    for payload, value, key, shown in messages.select("payload", "value", "msg_key", line).collect():
+        expected, _ = brute_force.rewrite(brute_force.parse(payload), {})
+        assert brute_force.parse(value) == expected
+        assert key == brute_force.key_of(expected, payload, {})[0]
+        assert brute_force.parse(shown)["value"] == brute_force.parse(payload)
+
+
 def mutate(dice: random.Random, payload: str) -> str:
     for _ in range(dice.randint(1, 2)):
         at = dice.randrange(len(payload))
