@@ -1,13 +1,12 @@
 """Sorting unreadable payloads into a few kinds of damage."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import NUMBER, STRING
 from rowtide.operators.envelopes import payload_size
 from rowtide.storage import materialize
 
-_WORDS_PER_CAUSE = 50
 _ANYTHING = "*"
 
 _CAUSE = rf"""
@@ -64,47 +63,54 @@ def group_damage(opened: DataFrame, min_share: float = 0.1) -> DataFrame:
     ``min_share`` of a cause's payloads stay and the others become ``*``. Patterns rarer than that
     are counted under ``*``, so the report stays short and still covers every payload.
     """
-    damaged = materialize(diagnose(opened))
-    totals = damaged.groupBy("cause").agg(
-        F.greatest(F.count("*") * min_share, F.lit(2)).alias("enough")
+    single = diagnose(opened).withColumns(
+        {
+            "wording": F.sha2(F.concat_ws(" ", "cause", "words"), 256),
+            "records": F.lit(1),
+            "payload_bytes": payload_size(),
+            "first_offset": F.col("log_offset"),
+            "last_offset": F.col("log_offset"),
+            "example": F.col("payload"),
+        }
     )
-    commonest = Window.partitionBy("cause").orderBy(F.desc("count"), "word")
-    # Both broadcasts have one row per cause; the second holds _WORDS_PER_CAUSE hashes at most.
-    vocabulary = (
-        damaged.selectExpr("cause", "explode(array_distinct(words)) AS word")
+    wordings = materialize(single.groupBy("wording", "cause", "words").agg(*_tallies()))
+    # This broadcast has one row per cause.
+    totals = F.broadcast(
+        wordings.groupBy("cause").agg(
+            F.greatest(F.sum("records") * min_share, F.lit(2)).alias("enough")
+        )
+    )
+    vocabulary = materialize(
+        wordings.selectExpr("cause", "records", "explode(array_distinct(words)) AS word")
         .groupBy("cause", "word")
-        .count()
-        .join(F.broadcast(totals), "cause")
-        .where("count >= enough")
-        .withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= _WORDS_PER_CAUSE)
-        .groupBy("cause")
-        .agg(F.collect_list(F.xxhash64("word")).alias("common"))
+        .agg(F.sum("records").alias("uses"))
+        .join(totals, "cause")
+        .where("uses >= enough")
     )
-    mask = f"word -> if(array_contains(common, xxhash64(word)), word, '{_ANYTHING}')"
-    masked = F.expr(f"array_join(transform(words, {mask}), ' ')")
+    shown = f"struct(place, nvl2(uses, word, '{_ANYTHING}') AS word)"
+    masked = F.expr(f"array_join(sort_array(collect_list({shown})).word, ' ')")
     patterns = (
-        damaged.join(F.broadcast(vocabulary), "cause", "left")
-        .groupBy("cause", F.regexp_replace(masked, r"\*(?: \*)++", _ANYTHING).alias("pattern"))
-        .agg(
-            F.count("*").alias("records"),
-            F.sum(payload_size()).alias("payload_bytes"),
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-            F.min_by("payload", "log_offset").alias("example"),
-        )
+        wordings.selectExpr("wording", "cause", "posexplode(words) AS (place, word)")
+        .join(vocabulary, ["cause", "word"], "left")
+        .groupBy("wording")
+        .agg(F.regexp_replace(masked, r"\*(?: \*)++", _ANYTHING).alias("pattern"))
     )
+    if_common = F.expr(f"if(records >= enough AND pattern != '', pattern, '{_ANYTHING}') pattern")
     return (
-        patterns.join(F.broadcast(totals), "cause")
-        .groupBy(
-            "cause",
-            F.expr(f"if(records >= enough AND pattern != '', pattern, '{_ANYTHING}') AS pattern"),
-        )
-        .agg(
-            F.sum("records").alias("records"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-            F.min_by("example", "first_offset").alias("example"),
-        )
+        wordings.join(patterns, "wording", "left")
+        .groupBy("cause", "pattern")
+        .agg(*_tallies())
+        .join(totals, "cause")
+        .groupBy("cause", if_common)
+        .agg(*_tallies())
     )
+
+
+def _tallies() -> list[Column]:
+    return [
+        F.sum("records").alias("records"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.min_by("example", "first_offset").alias("example"),
+    ]
