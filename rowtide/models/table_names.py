@@ -56,10 +56,13 @@ def predict_tables(model: PipelineModel | None, records: DataFrame) -> DataFrame
     )
 
 
-def repair_keys(model: PipelineModel | None, opened: DataFrame, rules: KeyRules) -> DataFrame:
+def repair_keys(
+    model: PipelineModel | None, opened: DataFrame, rules: KeyRules, min_confidence: float
+) -> DataFrame:
     """The records that lack a table name, with their ``msg_key`` and the ``repaired_key``.
 
-    That is the key which the rule of the ``predicted_table`` gives; null without a model.
+    That is the key that a record of the ``predicted_table`` gets. It is null without a model, and
+    where the model's confidence is below ``min_confidence``.
     """
     nameless = with_member_names(opened.where(lacks_table()))
     predicted = predict_tables(model, with_business_key(nameless, rules))
@@ -68,7 +71,7 @@ def repair_keys(model: PipelineModel | None, opened: DataFrame, rules: KeyRules)
         "msg_key",
         "predicted_table",
         "confidence",
-        F.when(F.col("predicted_table").isNotNull(), entity_key(rules)).alias("repaired_key"),
+        F.when(F.col("confidence") >= min_confidence, entity_key(rules)).alias("repaired_key"),
     )
 
 

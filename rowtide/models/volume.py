@@ -44,10 +44,15 @@ def forecast_volume(counts: DataFrame, start: datetime, hours: int = WEEK_HOURS)
     )
 
 
-def forecast_errors(forecast: DataFrame, counts: DataFrame, start: datetime) -> DataFrame:
-    """One row: the forecast's summed squared error, beside that of each channel's flat average."""
-    past = with_empty_hours(counts.where(F.col("hour_no") < epoch_ms(start) // HOUR_MS))
-    baseline = past.groupBy("channel").agg(F.avg("records").alias("baseline"))
+def forecast_errors(
+    forecast: DataFrame, counts: DataFrame, start: datetime, training_hours: int
+) -> DataFrame:
+    """One row: the forecast's summed squared error, beside that of a flat baseline.
+
+    The baseline spreads each channel's records before ``start`` evenly over ``training_hours``.
+    """
+    past = counts.where(F.col("hour_no") < epoch_ms(start) // HOUR_MS)
+    baseline = past.groupBy("channel").agg((F.sum("records") / training_hours).alias("baseline"))
     return (
         forecast.join(baseline, "channel")
         .join(with_calendar(counts), ["channel", "hour_start"], "left")

@@ -22,12 +22,13 @@ def forecast_volume(
     data_dir: str,
     out: str | None = None,
     cutoff: datetime = datetime(2025, 3, 24, tzinfo=UTC),
+    training_hours: int = 3 * volume.WEEK_HOURS,
 ) -> DataFrame:
     """Forecast each channel's hourly load for the week from the cutoff."""
     out = output_folder(spark, out)
     counts = materialize(hourly_counts(Inputs(spark, data_dir).table("change_log")))
     forecast = save(volume.forecast_volume(counts, cutoff), f"{out}/forecast")
-    errors = volume.forecast_errors(forecast, counts, cutoff)
+    errors = volume.forecast_errors(forecast, counts, cutoff, training_hours)
     report(spark, f"{out}/quality.json", errors.first().asDict())
     return forecast
 
@@ -57,25 +58,29 @@ def recover_missing_table(
 
 
 def repair_missing_keys(
-    spark: SparkSession, data_dir: str, saved_model: str | None = None
+    spark: SparkSession, data_dir: str, saved_model: str | None = None, min_confidence: float = 0.9
 ) -> DataFrame:
-    """Give records without a table name their proper key, by a saved or a newly learned model."""
+    """Give records without a table name their proper key, by a saved or a newly learned model.
+
+    A new model learns every named table, also those without a key rule.
+    """
     inputs = Inputs(spark, data_dir)
     opened, rules = inputs.opened_log(), inputs.key_rules
     if saved_model:
-        return table_names.repair_keys(PipelineModel.load(saved_model), opened, rules)
+        model = PipelineModel.load(saved_model)
+        return table_names.repair_keys(model, opened, rules, min_confidence)
     # One pass over the log keeps both the examples and the few payloads to repair.
     records = materialize(
         table_names.with_member_names(opened).select(
             "log_offset",
             "members",
-            F.when(has_rule(rules), F.col("source.table")).alias("table_name"),
+            F.when(~table_names.lacks_table(), F.col("source.table")).alias("table_name"),
             F.when(table_names.lacks_table(), F.col("payload")).alias("payload"),
         )
     )
     model = table_names.train_table_model(records.where("table_name IS NOT NULL"))
     nameless = open_envelopes(records.where("payload IS NOT NULL"))
-    return table_names.repair_keys(model, nameless, rules)
+    return table_names.repair_keys(model, nameless, rules, min_confidence)
 
 
 def score_new_leads(

@@ -14,7 +14,16 @@ from rowtide.operators.envelopes import open_envelopes
 from rowtide.plans import audits, learning
 from rowtide.plans.sql import with_terms
 from tests.brute_force import parse, text
-from tests.helpers import assert_same_rows, change, land, log_of, read_rows, read_table, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    change,
+    column,
+    land,
+    log_of,
+    read_rows,
+    read_table,
+    run_sql,
+)
 
 LAST_WEEK = datetime(2025, 3, 24, tzinfo=UTC)
 
@@ -56,6 +65,12 @@ def test_later_records_do_not_affect_the_forecast(spark, awkward_dir, tmp_path):
     assert_same_rows(learning.forecast_volume(spark, awkward_dir), blind)
 
 
+def test_the_baseline_counts_days_without_records(spark, tmp_path):
+    log_of(spark, ["{}"] * 252).write.parquet(f"{tmp_path}/change_log.parquet")
+    learning.forecast_volume(spark, str(tmp_path), str(tmp_path))
+    assert quality(tmp_path)["baseline_squared_error"] == 168 * (252 / 504) ** 2
+
+
 def test_tables_are_told_from_their_images(spark, sample_dir, tmp_path):
     rows = learning.recover_missing_table(spark, sample_dir, str(tmp_path)).collect()
     named = {
@@ -94,6 +109,16 @@ def test_records_whose_table_name_is_erased_get_their_key_back(spark, sample_dir
     assert np.mean([keys[offset] == key for offset, key in true_keys.items()]) >= 0.99
 
 
+def test_a_table_without_a_rule_gets_its_default_key_and_a_stranger_none(spark, sample_dir, tmp_path):
+    images = {"audit_log": {"id": 3, "action": "x"}, "crm_student": {"id": 4, "stage": "lead"}}
+    payloads = [change("", "c", 1, None, image) for image in (*images.values(), {"id": 5, "z": 1})]
+    payloads += [change(table, "c", 1, None, image) for table, image in images.items()] * 5
+    log_of(spark, payloads).write.parquet(f"{tmp_path}/change_log.parquet")
+    land(read_table(sample_dir, "key_rules"), tmp_path / "key_rules.parquet")
+    repaired = learning.repair_missing_keys(spark, str(tmp_path))
+    assert column(repaired, "repaired_key") == ["audit_log_3", "student_4", None]
+
+
 def test_winning_leads_outscore_the_others(spark, large_dir, tmp_path):
     scores = learning.score_new_leads(spark, large_dir, str(tmp_path))
     statement = with_terms(
@@ -153,6 +178,14 @@ def test_damage_is_grouped_by_how_it_was_done(spark):
     }
 
 
+def test_long_messages_that_differ_in_one_frequent_word_stay_apart(spark):
+    # The error messages are made up for the test.
+    common = " ".join(first + second for first in "abcdefghij" for second in "klmnopqr")
+    payloads = [f"{common} refused", f"{common} expired"] * 20
+    groups = group_damage(open_envelopes(log_of(spark, payloads))).collect()
+    assert {row.pattern: row.records for row in groups} == dict.fromkeys(payloads, 20)
+
+
 def test_a_few_groups_cover_every_unreadable_payload(spark, data_dir):
     payloads = [row["payload"] for row in read_rows(data_dir, "change_log")]
     groups = audits.group_unreadable_payloads(spark, data_dir).collect()
