@@ -17,7 +17,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 # Six bits per key in a 64-bit word shared by at most three keys on average: about 0.2% false hits.
 _BITS_PER_KEY = 6
 _KEYS_PER_WORD = 3
-WORDS_PER_PAGE = 2**16
+WORDS_PER_PAGE = 2**12
 
 
 def daily_key_sketches(keyed: DataFrame) -> DataFrame:
@@ -64,10 +64,6 @@ def heavy_keys(keyed: DataFrame, share: float, tolerance: float) -> DataFrame:
     )
 
 
-def _word_no() -> Column:
-    return F.expr("pmod(xxhash64(entity_key), word_count)")
-
-
 def _key_bits() -> Column:
     # A shift of a bigint uses only the lowest six bits of its distance.
     distances = (
@@ -77,33 +73,34 @@ def _key_bits() -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, {distance})" for distance in distances))
 
 
-def build_day_index(sightings: DataFrame, words_per_page: int = WORDS_PER_PAGE) -> DataFrame:
-    """One Bloom filter per ``day`` over its ``entity_key`` values, sized for that day.
+def build_key_index(sightings: DataFrame, place: str) -> DataFrame:
+    """One Bloom filter for each value of ``place``, such as a day, over its ``entity_key`` values.
 
-    A filter is one row, unless it has more than ``words_per_page`` words. It then continues in
-    further rows, so that no task ever holds the whole filter of a very large day.
+    A filter is sized for its keys and stored as a dense array of ``words``. Beyond
+    ``WORDS_PER_PAGE`` it continues in further rows, so that no task holds a whole large filter.
     """
-    pairs = materialize(sightings.select("day", "entity_key").distinct())
+    pairs = materialize(sightings.select(place, "entity_key").distinct())
     words_needed = f"greatest(count(*) / {_KEYS_PER_WORD}, 1)"
-    sizes = pairs.groupBy("day").agg(
+    sizes = pairs.groupBy(place).agg(
         F.expr(f"shiftleft(1L, int(ceil(log2({words_needed})))) AS word_count")
     )
-    # The broadcast side has one row per calendar day.
-    words = (
-        pairs.join(F.broadcast(sizes), "day")
-        .groupBy("day", "word_count", _word_no().alias("word_no"))
-        .agg(F.bit_or(_key_bits()).alias("bits"))
-    )
-    return words.groupBy("day", "word_count", F.expr(f"word_no div {words_per_page} AS page")).agg(
-        F.expr("sort_array(collect_list(struct(word_no, bits))) AS words")
+    filled = (
+        _with_word(pairs.join(materialize(sizes), place))
+        .groupBy(place, "word_count", "page", "slot")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(place, "word_count", "page")
+        .agg(F.expr("sort_array(collect_list(struct(slot, bits))) AS filled"))
     )
+    gap = "word.slot - coalesce(get(filled, i - 1).slot, -1) - 1"
+    words = f"flatten(transform(filled, (word, i) -> array_repeat(0L, {gap}) || array(word.bits)))"
+    return filled.selectExpr(place, "word_count", "page", f"{words} AS words")
 
 
-def look_up_days(index: DataFrame, keys: DataFrame) -> DataFrame:
-    """The days that may hold each ``entity_key``: all that do, and a few that don't.
+def look_up_keys(index: DataFrame, keys: DataFrame, place: str) -> DataFrame:
+    """The places that may hold each ``entity_key``: all that do, and a few that don't.
 
-    Filter sizes are powers of two, so a key has at most 63 words to ask for, whatever the number
-    of days, and an equality join fetches them.
+    Filter sizes are powers of two, so a key has at most 63 pages to ask for, whatever the number
+    of places. An equality join fetches them, and one word of each is probed by its position.
     """
     sizes = index.agg(F.collect_set("word_count")).scalar()
     probes = (
@@ -111,11 +108,22 @@ def look_up_days(index: DataFrame, keys: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("sizes", sizes)
         .select("entity_key", F.explode_outer("sizes").alias("word_count"))
-        .withColumns({"word_no": _word_no(), "wanted": _key_bits()})
     )
-    words = index.select("day", "word_count", F.inline("words"))
     return (
-        probes.join(words, ["word_count", "word_no"])
-        .where("bits & wanted = wanted")
-        .select("entity_key", "day")
+        _with_word(probes)
+        .join(index, ["word_count", "page"])
+        .where("get(words, slot) & bits = bits")
+        .select("entity_key", place)
+    )
+
+
+def _with_word(keys: DataFrame) -> DataFrame:
+    """Add the ``page``, the ``slot`` there and the ``bits`` of a key in a filter of some size."""
+    word_no = "pmod(xxhash64(entity_key), word_count)"
+    return keys.withColumns(
+        {
+            "page": F.expr(f"{word_no} DIV {WORDS_PER_PAGE}"),
+            "slot": F.expr(f"int({word_no} % {WORDS_PER_PAGE})"),
+            "bits": _key_bits(),
+        }
     )

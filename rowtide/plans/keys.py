@@ -101,5 +101,6 @@ def key_day_index(spark: SparkSession, data_dir: str, out: str | None = None) ->
     keyed = inputs.checked_log().withColumn("entity_key", entity_key(inputs.key_rules))
     changes = row_changes(keyed).withColumn("day", day_of("captured_at"))
     sightings = materialize(changes.select("day", "entity_key", "table_name", "op"))
-    index = save(sketches.build_day_index(sightings), f"{output_folder(spark, out)}/index")
-    return sketches.look_up_days(index, sightings.where("table_name = 'crm_student' AND op = 'd'"))
+    index = save(sketches.build_key_index(sightings, "day"), f"{output_folder(spark, out)}/index")
+    deleted = sightings.where("table_name = 'crm_student' AND op = 'd'")
+    return sketches.look_up_keys(index, deleted, "day")

@@ -1,8 +1,8 @@
 """An archive of keyed changes by day and table, in which any range of days can be redone.
 
-Each run publishes ``run=<n>_<first day>_<last day>/day=<day>/table=<name>``, and a day is read from
-the newest run that covers it. Redoing days thus replaces them at one stroke, even with fewer
-tables or no records at all, and touches no other file.
+The layout is ``day=<day>/table=<name>``, with one visible copy of each day for any Parquet reader.
+A run swaps whole day folders, so a redone day may have fewer tables or no records at all, and no
+other file is touched. A row's changes of one day lie together, and each file is sorted by key.
 """
 
 from dataclasses import dataclass
@@ -17,14 +17,17 @@ from rowtide.operators.capture import captured
 from rowtide.operators.envelopes import open_envelopes, payload_size, table_or_unknown
 from rowtide.operators.keys import with_business_key
 from rowtide.operators.ordering import row_number, scan
-from rowtide.operators.sketches import build_day_index, look_up_days
+from rowtide.operators.sketches import build_key_index, look_up_keys
 from rowtide.rules import KeyRules, Profile
-from rowtide.storage import list_names, materialize, published
+from rowtide.sinks.swaps import read_current, swapping
+from rowtide.storage import as_pattern, exists, list_names, materialize, path_of
 
-_SCHEMA = (
-    "log_offset BIGINT, captured_at TIMESTAMP, table_name STRING, msg_key STRING, payload STRING,"
-    " day DATE, table STRING"
+_STORED = (
+    "log_offset BIGINT, captured_at TIMESTAMP, table_name STRING, msg_key STRING, payload STRING"
 )
+_SCHEMA = f"{_STORED}, day DATE, table STRING"
+# A file is known by its day, table and name, wherever the archive is mounted.
+_FILE_PARTS = 3
 
 
 @dataclass(frozen=True)
@@ -37,63 +40,67 @@ class DailyArchive:
         """Archive what the profile keeps of the records captured on these UTC days, inclusive."""
         if first_day > last_day:
             raise ValueError(f"the range of days ends before it starts: {first_day}, {last_day}")
-        spark = log.sparkSession
+        spark, day = log.sparkSession, day_of("captured_at")
         start = datetime.combine(first_day, time(), UTC)
         end = datetime.combine(last_day, time.max, UTC)
-        in_range = log.where(F.col("captured_at").between(start, end))
-        messages = with_business_key(captured(open_envelopes(in_range), profile), rules).select(
+        # The connector's hints cluster the records before any is parsed. The offset comes last, so
+        # that a very busy row is still spread over many tasks.
+        clustered = log.where(F.col("captured_at").between(start, end)).repartitionByRange(
+            day, "channel", "record_key", "log_offset"
+        )
+        messages = with_business_key(captured(open_envelopes(clustered), profile), rules).select(
             "log_offset",
             "captured_at",
             table_or_unknown().alias("table_name"),
             "msg_key",
             "payload",
-            day_of("captured_at").alias("day"),
+            day.alias("day"),
             folder_name(table_or_unknown()).alias("table"),
         )
-        number = 1 + max((number for number, _, _ in self._runs(spark).values()), default=0)
-        with published(spark, f"{self.path}/run={number:06d}_{first_day}_{last_day}") as attempt:
-            # Rebalancing gathers small folders into one file each and splits large ones.
-            balanced = messages.hint("rebalance", "day", "table")
-            balanced.write.partitionBy("day", "table").parquet(attempt)
+        with swapping(spark, self.path) as swap:
+            by_key = messages.sortWithinPartitions("day", "table", "msg_key", "log_offset")
+            by_key.write.partitionBy("day", "table").parquet(swap.new)
+            old, new = (set(list_names(spark, folder)) for folder in (self.path, swap.new))
+            for name in sorted(old | new):
+                if f"day={first_day}" <= name <= f"day={last_day}":
+                    swap.replace([name] if name in old else [], name if name in new else None)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current archive. Filters on ``day`` and ``table`` skip the other folders."""
-        folders, redone = [], []
-        for name, (_, first, last) in reversed(self._runs(spark).items()):
-            for day_folder in list_names(spark, f"{self.path}/{name}"):
-                kind, _, day = day_folder.partition("=")
-                if kind == "day" and not any(since <= day <= until for since, until in redone):
-                    folders.append(f"{self.path}/{name}/{day_folder}")
-            redone.append((first, last))
-        if not folders:
-            return spark.createDataFrame([], _SCHEMA)
-        reader = spark.read.schema(_SCHEMA).option("basePath", self.path)
-        return reader.parquet(*folders).drop("run")
-
-    def _runs(self, spark: SparkSession) -> dict[str, tuple[int, str, str]]:
-        """Each run's number and its first and last day in ISO form, oldest run first."""
-        runs = {}
-        for name in list_names(spark, self.path):
-            if name.startswith("run="):
-                number, first, last = name.removeprefix("run=").split("_")
-                runs[name] = (int(number), first, last)
-        return runs
-
-
-def index_archive(archived: DataFrame) -> DataFrame:
-    """A compact index of which days of an archive hold a key."""
-    return build_day_index(archived.selectExpr("day", "msg_key AS entity_key"))
-
-
-def replay_keys(archived: DataFrame, index: DataFrame, keys: DataFrame) -> DataFrame:
-    """All archived messages of each ``msg_key`` in ``keys``, numbered by arrival as ``key_seq``.
-
-    Only the folders of the days that the index names are read.
-    """
-    wanted = materialize(keys.select("msg_key").distinct())
-    days = look_up_days(index, wanted.toDF("entity_key")).agg(F.collect_set("day")).first()[0]
-    found = archived.where(F.col("day").isin(days)).join(wanted, "msg_key", "left_semi")
-    return scan(materialize(found), ["msg_key"], ["log_offset"], key_seq=row_number())
+        return self._read_with_files(spark).drop("file")
+
+    def index(self, spark: SparkSession) -> DataFrame:
+        """A compact index of which files hold a key, to be stored and passed to ``replay``."""
+        sightings = self._read_with_files(spark).selectExpr("file", "msg_key AS entity_key")
+        return build_key_index(sightings, "file")
+
+    def files_holding(self, index: DataFrame, keys: DataFrame) -> list[str]:
+        """The files that may hold a ``msg_key``: those that the index names or does not know."""
+
+        def names(rows: DataFrame) -> set[str]:
+            return {row.file for row in rows.select("file").distinct().collect()}
+
+        hits = look_up_keys(index, keys.selectExpr("msg_key AS entity_key"), "file")
+        ruled_out = names(index) - names(hits)
+        return [
+            path_of(uri)
+            for uri in self.read(keys.sparkSession).inputFiles()
+            if "/".join(uri.split("/")[-_FILE_PARTS:]) not in ruled_out
+        ]
+
+    def replay(self, index: DataFrame, keys: DataFrame) -> DataFrame:
+        """All archived messages of each ``msg_key`` in ``keys``, with ``key_seq`` by arrival."""
+        wanted = materialize(keys.select("msg_key").distinct())
+        files = map(as_pattern, self.files_holding(index, wanted))
+        archived = keys.sparkSession.read.schema(_STORED).parquet(*files, recursiveFileLookup=True)
+        found = materialize(archived.join(wanted, "msg_key", "left_semi"))
+        return scan(found, ["msg_key"], ["log_offset"], key_seq=row_number())
+
+    def _read_with_files(self, spark: SparkSession) -> DataFrame:
+        if not exists(spark, self.path):
+            return spark.createDataFrame([], f"{_SCHEMA}, file STRING")
+        file = F.substring_index("_metadata.file_path", "/", -_FILE_PARTS)
+        return read_current(spark, self.path, _SCHEMA, lambda rows: rows.withColumn("file", file))
 
 
 def archive_summary(archived: DataFrame) -> DataFrame:

@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 from rowtide.storage import exists, published
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """A batch's folder. Ids are padded, so that the order of names is the order of batches."""
+    return f"{path}/batch_id={batch_id:010d}"
+
+
 def commit_batch(rows: DataFrame, path: str, batch_id: int, *folders: str) -> None:
     """Publish ``rows`` as ``path/batch_id=<n>``, in folders by the named columns.
 
@@ -12,7 +17,7 @@ def commit_batch(rows: DataFrame, path: str, batch_id: int, *folders: str) -> No
     if it was published already it is left alone, so nobody sees its rows under new file names.
     Any Parquet reader of ``path``, batch or streaming, thus gets every row once.
     """
-    spark, target = rows.sparkSession, f"{path}/batch_id={batch_id}"
+    spark, target = rows.sparkSession, batch_folder(path, batch_id)
     if not exists(spark, target):
         with published(spark, target) as attempt:
             rows.write.partitionBy(*folders).parquet(attempt)

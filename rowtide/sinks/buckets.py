@@ -16,18 +16,21 @@ from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import with_business_key
 from rowtide.operators.ordering import row_number, scan
 from rowtide.rules import KeyRules
-from rowtide.sinks.batches import commit_batch
+from rowtide.sinks.batches import batch_folder, commit_batch
 
 DEFAULT_BUCKETS = 16
 
+# How Spark names a file. The groups are the number of its task and its number within that task.
+FILE_NAME = r"part-(\d+)-[^/]*[.-]c(\d+)\.[^/]*"
+
+_PLACE = ("batch_id", "_task", "_file", "_row")
+
 
 def _with_bucket(messages: DataFrame, buckets: int) -> DataFrame:
     return messages.withColumn("bucket", hash_bucket(F.col("msg_key"), buckets))
 
 
-def in_bucket_order(
-    messages: DataFrame, buckets: int, order: Sequence[str] = ("log_offset", "msg_key")
-) -> DataFrame:
+def in_bucket_order(messages: DataFrame, buckets: int, order: Sequence[str]) -> DataFrame:
     """Add each ``msg_key``'s ``bucket`` and arrange the messages to be written in folders by it.
 
     To choose the ranges Spark computes everything since the last shuffle twice, so messages that
@@ -43,19 +46,30 @@ def log_in_bucket_order(log: DataFrame, rules: KeyRules, buckets: int) -> DataFr
     The ranges are cut before the log is parsed, so sampling for them costs only a scan.
     """
     keyed = with_business_key(open_envelopes(log.repartitionByRange("log_offset")), rules)
-    messages = keyed.select("log_offset", "msg_key", "payload")
-    return _with_bucket(messages, buckets).sortWithinPartitions("bucket", "log_offset")
+    return _in_arrival_order(keyed.select("log_offset", "msg_key", "payload"), buckets, True)
 
 
-def with_stored_sequence(stored: DataFrame) -> DataFrame:
-    """Add ``key_seq``: where a reader going through the files meets a message among its key's."""
-    placed = stored.selectExpr(
-        "*",
-        "int(split_part(_metadata.file_name, '-', 2)) AS _file",
-        "_metadata.row_index AS _row",
+def _in_arrival_order(messages: DataFrame, buckets: int, in_ranges: bool) -> DataFrame:
+    """Like ``in_bucket_order``, but with no shuffle if the partitions are ranges of offsets."""
+    order = [name for name in ("log_offset", "feed", "msg_key") if name in messages.columns]
+    if in_ranges:
+        return _with_bucket(messages, buckets).sortWithinPartitions("bucket", *order)
+    return in_bucket_order(messages, buckets, order)
+
+
+def with_stored_place(stored: DataFrame) -> DataFrame:
+    """Add where each row of a file scan lies in its folder: ``_task``, ``_file`` and ``_row``."""
+    task, file = (F.regexp_extract("_metadata.file_name", FILE_NAME, group) for group in (1, 2))
+    return stored.withColumns(
+        {"_task": task.cast("int"), "_file": file.cast("int"), "_row": F.col("_metadata.row_index")}
     )
-    order = [name for name in ("batch_id", "_file", "_row") if name in placed.columns]
-    return scan(placed, ["msg_key"], order, key_seq=row_number()).drop("_file", "_row")
+
+
+def with_stored_sequence(stored: DataFrame, keys: Sequence[str] = ("msg_key",)) -> DataFrame:
+    """Add ``key_seq``: where a reader going through the files meets a message among its key's."""
+    placed = stored if "_row" in stored.columns else with_stored_place(stored)
+    order = [name for name in _PLACE if name in placed.columns]
+    return scan(placed, keys, order, key_seq=row_number()).drop(*_PLACE[1:])
 
 
 @dataclass(frozen=True)
@@ -69,8 +83,9 @@ class ExactlyOnceFiles:
     def batch_folders(self) -> tuple[str, ...]:
         return (self.path,)
 
-    def write(self, messages: DataFrame, batch_id: int) -> None:
-        commit_batch(in_bucket_order(messages, self.buckets), self.path, batch_id, "bucket")
+    def write(self, messages: DataFrame, batch_id: int, in_ranges: bool = False) -> None:
+        ordered = _in_arrival_order(messages, self.buckets, in_ranges)
+        commit_batch(ordered, self.path, batch_id, "bucket")
 
 
 @dataclass(frozen=True)
@@ -85,8 +100,6 @@ class AtLeastOnceFiles:
     buckets: int = DEFAULT_BUCKETS
     batch_folders = ()
 
-    def write(self, messages: DataFrame, batch_id: int) -> None:
-        ordered = in_bucket_order(messages, self.buckets)
-        ordered.write.mode("append").partitionBy("bucket").parquet(
-            f"{self.path}/batch_id={batch_id}"
-        )
+    def write(self, messages: DataFrame, batch_id: int, in_ranges: bool = False) -> None:
+        ordered = _in_arrival_order(messages, self.buckets, in_ranges)
+        ordered.write.parquet(batch_folder(self.path, batch_id), "append", "bucket")

@@ -4,10 +4,12 @@ Nothing here overwrites. Output becomes visible by a rename, so the file system
 folders atomically, as HDFS, hierarchical cloud stores and local disks do.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -63,6 +65,32 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def path_of(uri: str) -> str:
+    """The path behind a URI, such as Spark reports for the files that it reads."""
+    return unquote(uri)
+
+
+def as_pattern(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that must not exist yet."""
+    file_system, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(f"{target} was published by another writer")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, path)[1], destination):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that must not exist yet, and return its URI."""
     file_system, location = _locate(spark, path)
@@ -82,11 +110,7 @@ def published(spark: SparkSession, path: str) -> Iterator[str]:
     parent = path.rstrip("/").rpartition("/")[0]
     attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
     yield attempt
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(f"{path} was published by another writer")
-    if not file_system.rename(_locate(spark, attempt)[1], target):
-        raise OSError(f"could not rename {attempt} to {path}")
+    move(spark, attempt, path)
 
 
 def remember(spark: SparkSession, path: str, decide: Callable[[], str]) -> str:

@@ -1,16 +1,20 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import json
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide import storage
 from tests import brute_force
 from tests.awkward_data import LOG, START
 
@@ -76,13 +80,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def land(table: pa.Table, folder: Path) -> None:
-    """Add one file to a landing folder, dated after the files already there."""
+def land(table: pa.Table, folder: Path, days_back: int = 0) -> None:
+    """Add one file to a landing folder, by default dated after the files already there."""
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     arriving = folder / "_arriving"
     pq.write_table(table, arriving)
-    os.utime(arriving, (START.timestamp() + number,) * 2)
+    os.utime(arriving, ((START - timedelta(days_back)).timestamp() + number,) * 2)
     arriving.rename(folder / f"part-{number:05d}.parquet")
 
 
@@ -90,3 +94,18 @@ def in_parts(table: pa.Table, parts: int) -> list[pa.Table]:
     """A table cut into successive ranges of ``log_offset``."""
     ordered, size = table.sort_by("log_offset"), -(-table.num_rows // parts)
     return [ordered.slice(part * size, size) for part in range(parts)]
+
+
+@contextmanager
+def failing_move(after: int):
+    """Expect the block to fail, because the storage gives out after so many renames."""
+    move, moves = storage.move, itertools.count()
+
+    def move_or_fail(*arguments):
+        if next(moves) == after:
+            raise OSError("lost the storage")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost the storage"):
+        patch.setattr(storage, "move", move_or_fail)
+        yield

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rowtide import storage
 from rowtide.plans import tables
 from rowtide.plans.sql import statements
-from rowtide.sinks.batches import commit_batch
+from rowtide.sinks.batches import batch_folder, commit_batch
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -44,6 +44,6 @@ def test_a_task_that_fails_halfway_leaves_no_rows_behind(spark, tmp_path):
 
     attempt = F.udf(fail_on_first_attempt, "int")("id").alias("attempt")
     commit_batch(spark.range(0, 30_000, numPartitions=2).select("id", attempt), str(tmp_path), 0)
-    stored = pq.read_table(tmp_path / "batch_id=0")
+    stored = pq.read_table(batch_folder(str(tmp_path), 0))
     assert sorted(stored["id"].to_pylist()) == list(range(30_000))
     assert set(stored["attempt"].to_pylist()) == {0, 1}

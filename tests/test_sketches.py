@@ -8,6 +8,7 @@ import pytest
 from rowtide.operators import sketches
 from rowtide.plans import audits, keys
 from rowtide.plans.sql import with_terms
+from rowtide.storage import materialize
 from tests.helpers import run_sql
 
 
@@ -95,9 +96,10 @@ def test_large_days_are_paged_and_seldom_claim_a_foreign_key(spark):
     sightings = spark.range(50_000).selectExpr(
         "date_from_unix_date(int(id % 100 = 0)) AS day", "string(id) AS entity_key"
     )
-    index = sketches.build_day_index(sightings, words_per_page=1024)
-    assert index.selectExpr("max(size(words))").first()[0] <= 1024
-    found = sketches.look_up_days(index, sightings).select(sightings.columns)
+    index = materialize(sketches.build_key_index(sightings, "day"))
+    assert index.selectExpr("max(size(words))").first()[0] <= sketches.WORDS_PER_PAGE
+    assert index.count() > 2
+    found = sketches.look_up_keys(index, sightings, "day").select(sightings.columns)
     assert sightings.exceptAll(found).isEmpty()
     strangers = spark.range(20_000).selectExpr("'other_' || id AS entity_key")
-    assert sketches.look_up_days(index, strangers).count() < 0.005 * 2 * 20_000
+    assert sketches.look_up_keys(index, strangers, "day").count() < 0.005 * 2 * 20_000
