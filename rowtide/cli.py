@@ -6,13 +6,14 @@ Settings may be kept in a file per environment and passed as @file, for example
 
 import argparse
 import inspect
+import json
 import logging
 import shlex
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from rowtide.operators.render import DecimalFields
 from rowtide.plans.inputs import Inputs
@@ -20,84 +21,94 @@ from rowtide.plans.registry import JOBS
 from rowtide.session import build_session
 from rowtide.sinks.archive import DailyArchive
 from rowtide.sinks.buckets import DEFAULT_BUCKETS, AtLeastOnceFiles, ExactlyOnceFiles
-from rowtide.sinks.kafka import KafkaSink, TransactionalKafkaSink
+from rowtide.sinks.consolidation import DEFAULT_TARGET_BYTES, consolidate_feed
+from rowtide.sinks.kafka import KafkaSink
 from rowtide.sinks.tables import SnapshotTable
 from rowtide.sources.files import DEFAULT_BATCH_BYTES, FileSource
 from rowtide.sources.kafka import KafkaSource
 from rowtide.streaming import feeds
-from rowtide.streaming.runner import KEEP_RUNNING, Schedule, job_id
+from rowtide.streaming.ordered import OrderedStream
+from rowtide.streaming.runner import KEEP_RUNNING, Schedule, Stream
 
 _KAFKA = "kafka://"
 
 
-def _stream(spark: SparkSession, source, settings: argparse.Namespace, name: str) -> DataFrame:
+def _in_order(
+    spark: SparkSession, settings: argparse.Namespace, sources: dict[str, FileSource], **options
+) -> OrderedStream:
     if settings.from_end:
-        return source.stream_from_end(spark, f"{settings.progress}/_start_of_{name}")
-    return source.stream(spark)
+        sources = {
+            name: source.from_end(spark, f"{settings.progress}/_start_of_{name}")
+            for name, source in sources.items()
+        }
+    options |= {"batch_bytes": settings.batch_bytes, "accept_late": settings.accept_late}
+    return OrderedStream(spark, sources, **options)
 
 
-def _log_stream(spark: SparkSession, settings: argparse.Namespace) -> DataFrame:
-    if settings.log.startswith(_KAFKA):
-        servers, _, topic = settings.log.removeprefix(_KAFKA).partition("/")
-        source = KafkaSource(servers, topic)
-    else:
-        source = FileSource(settings.log, format=settings.format, batch_bytes=settings.batch_bytes)
-    return _stream(spark, source, settings, "log")
+def _log_files(settings: argparse.Namespace) -> dict[str, FileSource]:
+    return {"log": FileSource(settings.log, format=settings.format)}
 
 
-def _sink(spark: SparkSession, settings: argparse.Namespace, exactly_once: bool) -> feeds.Sink:
-    if not settings.out.startswith(_KAFKA):
-        files = ExactlyOnceFiles if exactly_once else AtLeastOnceFiles
-        return files(settings.out, settings.partitions or DEFAULT_BUCKETS)
-    servers = settings.out.removeprefix(_KAFKA)
-    if exactly_once:
-        feed_id = f"rowtide-{job_id(spark, settings.progress)}"
-        return TransactionalKafkaSink(servers, settings.partitions, feed_id)
-    return KafkaSink(servers, settings.partitions, idempotent=False)
+def _log_stream(spark: SparkSession, settings: argparse.Namespace) -> Stream:
+    if not settings.log.startswith(_KAFKA):
+        return _in_order(spark, settings, _log_files(settings), in_ranges=True)
+    servers, _, topics = settings.log.removeprefix(_KAFKA).partition("/")
+    return KafkaSource(servers, topics, "latest" if settings.from_end else "earliest").stream(spark)
 
 
-def _schedule(settings: argparse.Namespace) -> Schedule:
-    return Schedule(settings.interval, settings.catch_up, settings.restarts, settings.restart_delay)
+def _publish(messages: Stream, settings: argparse.Namespace, best_effort: bool = False) -> None:
+    if settings.out.startswith(_KAFKA):
+        servers = settings.out.removeprefix(_KAFKA)
+        sink = KafkaSink(servers, settings.partitions, idempotent=not best_effort)
+    else:
+        files = AtLeastOnceFiles if best_effort else ExactlyOnceFiles
+        sink = files(settings.out, settings.partitions or DEFAULT_BUCKETS)
+    pace = Schedule(settings.interval, settings.catch_up, settings.restarts, settings.restart_delay)
+    monitors = feeds.Monitors(settings.raw_out, settings.debug_out, settings.audit_out)
+    feeds.publish(messages, sink, settings.progress, pace, monitors)
 
 
-def _publish_log(messages: DataFrame, settings: argparse.Namespace, exactly_once: bool) -> None:
-    sink = _sink(messages.sparkSession, settings, exactly_once)
-    monitors = feeds.Monitors(settings.raw_out, settings.debug_out)
-    feeds.publish(messages, sink, settings.progress, _schedule(settings), monitors)
+def publish_business(spark: SparkSession, settings: argparse.Namespace) -> None:
+    """Publish a log as readable, keyed envelopes; to files exactly once."""
+    rules = Inputs(spark, settings.rules)
+    step = feeds.business_messages, rules.profile(settings.profile), rules.catalog, rules.key_rules
+    _publish(_log_stream(spark, settings).transform(*step), settings)
 
 
-def publish_business(spark: SparkSession, settings: argparse.Namespace) -> None:
-    """Publish a log as readable, keyed envelopes, exactly once."""
+def publish_self_described(spark: SparkSession, settings: argparse.Namespace) -> None:
+    """Like publish-business, for files whose records carry their schemas. Needs no catalog."""
     rules = Inputs(spark, settings.rules)
-    profile = rules.profile(settings.profile)
-    log = _log_stream(spark, settings)
-    messages = feeds.business_messages(log, profile, rules.catalog, rules.key_rules)
-    _publish_log(messages, settings, exactly_once=True)
+    step = feeds.self_described_messages, rules.key_rules, rules.profile(settings.profile)
+    _publish(_in_order(spark, settings, _log_files(settings)).transform(*step), settings)
 
 
 def publish_raw(spark: SparkSession, settings: argparse.Namespace) -> None:
     """Publish a log keyed but untouched, at least once."""
     rules = Inputs(spark, settings.rules)
-    profile = rules.profile(settings.profile)
-    messages = feeds.raw_messages(_log_stream(spark, settings), profile, rules.key_rules)
-    _publish_log(messages, settings, exactly_once=False)
+    step = feeds.raw_messages, rules.profile(settings.profile), rules.key_rules
+    _publish(_log_stream(spark, settings).transform(*step), settings, best_effort=True)
 
 
 def publish_typed(spark: SparkSession, settings: argparse.Namespace) -> None:
-    """Publish folders of typed records as one feed of keyed envelopes, exactly once."""
+    """Publish folders of typed records as one feed of keyed envelopes; to files exactly once."""
     rules = Inputs(spark, settings.rules)
-    profile = rules.profile(settings.profile)
-    streams = {}
-    for name, folder in settings.feed:
-        schema = spark.read.option("mergeSchema", True).parquet(folder).schema
-        source = FileSource(folder, schema, batch_bytes=settings.batch_bytes)
-        streams[name] = _stream(spark, source, settings, name)
     decimal_fields = DecimalFields(
         {name: int(scale) for name, scale in settings.bytes_decimal}, tuple(settings.text_decimal)
     )
-    messages = feeds.typed_messages(streams, profile, rules.key_rules, decimal_fields)
-    sink = _sink(spark, settings, exactly_once=True)
-    feeds.publish(messages, sink, settings.progress, _schedule(settings))
+    messages = _in_order(
+        spark,
+        settings,
+        {name: FileSource(folder, schema=None) for name, folder in settings.feed},
+        unify=feeds.typed_feed(rules.profile(settings.profile), rules.key_rules, decimal_fields),
+        wait_for_all=settings.wait_for_all,
+        complete=settings.complete,
+    )
+    _publish(messages, settings)
+
+
+def consolidate(spark: SparkSession, settings: argparse.Namespace) -> None:
+    """Merge a feed's small files into large ones; print its files and bytes before and after."""
+    print(json.dumps(consolidate_feed(spark, settings.out, settings.target_bytes)))
 
 
 def backfill(spark: SparkSession, settings: argparse.Namespace) -> None:
@@ -142,6 +153,12 @@ class _Parser(argparse.ArgumentParser):
         self.add_argument("--partitions", type=int, help="a folder's buckets or topic's partitions")
         self.add_argument("--from-end", action="store_true", help="skip history on the first start")
         self.add_argument("--catch-up", action="store_true", help="stop when nothing is waiting")
+        self.add_argument(
+            "--accept-late", action="store_true", help="publish overtaken files instead of failing"
+        )
+        self.add_argument("--raw-out", help="folder for a copy of the payloads as they arrived")
+        self.add_argument("--debug-out", help="folder for one JSON line per message")
+        self.add_argument("--audit-out", help="folder for an audit row per message, and totals")
         for option, default, description in (
             ("--batch-bytes", DEFAULT_BATCH_BYTES, "most bytes of input files in one batch"),
             ("--interval", KEEP_RUNNING.interval_seconds, "seconds between batches"),
@@ -150,12 +167,10 @@ class _Parser(argparse.ArgumentParser):
         ):
             self.add_argument(option, type=int, default=default, help=f"{description} ({default})")
 
-    def add_log_feed(self) -> None:
+    def add_log_feed(self, log: str = "landing folder, or kafka://SERVERS/TOPIC_PATTERN") -> None:
         self.add_feed()
-        self.require("--log", "landing folder of the log, or kafka://SERVERS/TOPIC")
+        self.require("--log", log)
         self.add_argument("--format", default="parquet", choices=("parquet", "orc", "json"))
-        self.add_argument("--raw-out", help="folder for a copy of the payloads as they arrived")
-        self.add_argument("--debug-out", help="folder for one JSON line per message")
 
     def add_typed_feed(self) -> None:
         self.add_feed()
@@ -163,6 +178,9 @@ class _Parser(argparse.ArgumentParser):
         add("--feed", nargs=2, required=True, metavar=("NAME", "FOLDER"), help="a table's records")
         add("--bytes-decimal", nargs=2, metavar=("FIELD", "SCALE"), help="a decimal held as bytes")
         add("--text-decimal", metavar="FIELD", help="a decimal held as text")
+        flag = partial(self.add_argument, action="store_true")
+        flag("--wait-for-all", help="hold records back until every table has reached their offset")
+        flag("--complete", help="with --catch-up: no more files will come, so hold nothing back")
 
 
 def parse_settings(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -178,8 +196,13 @@ def parse_settings(arguments: Sequence[str] | None) -> argparse.Namespace:
 
     command(publish_business).add_log_feed()
     command(publish_raw).add_log_feed()
+    command(publish_self_described).add_log_feed("landing folder")
     command(publish_typed).add_typed_feed()
 
+    merging = command(consolidate)
+    merging.require("--out", "folder of the feed")
+    merging.add_argument("--target-bytes", type=int, default=DEFAULT_TARGET_BYTES, help="file size")
+
     archive = command(backfill)
     archive.add_rules()
     archive.require("--log", "the stored log")

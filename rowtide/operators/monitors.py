@@ -28,18 +28,19 @@ def sample_by_key(keyed: DataFrame, percent: int, salt: str = "tap:") -> DataFra
     return keyed.where(hash_bucket(F.concat(F.lit(salt), "msg_key"), 100) < percent)
 
 
-def audit_rows(keyed: DataFrame) -> DataFrame:
-    """Each keyed record's key, table, size and warnings."""
-    return keyed.select(
-        "log_offset",
-        "msg_key",
-        "key_kind",
+def audit_findings() -> list[Column]:
+    """The table, size and warnings of a keyed record."""
+    return [
         F.col("source.table").alias("table_name"),
         payload_size().alias("size_bytes"),
         F.expr("is_envelope AND NOT has_source AS missing_source"),
         F.expr("is_envelope AND image_side IS NULL AS missing_image"),
         F.expr("key_kind = 'error' AS failed"),
-    )
+    ]
+
+
+def audit_rows(keyed: DataFrame) -> DataFrame:
+    return keyed.select("log_offset", "msg_key", "key_kind", *audit_findings())
 
 
 def audit_totals() -> list[Column]:

@@ -16,7 +16,7 @@ from rowtide.functions.decimals import decimal_to_plain, text_to_plain, unscaled
 from rowtide.functions.expressions import named
 from rowtide.functions.values import READABLE, ValueStyle, as_text, json_safe
 from rowtide.operators.envelopes import SIDES, op_or_unknown
-from rowtide.operators.keys import DEFAULT_KEY_FIELD, with_business_key
+from rowtide.operators.keys import DEFAULT_KEY_FIELD
 from rowtide.rules import KeyRules
 
 _BUSINESS_STYLE = ValueStyle(keep_null_entries=False)
@@ -129,16 +129,19 @@ def as_mixed_log(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, logs)
 
 
-def keyed_envelopes(
-    records: DataFrame, rules: KeyRules, decimal_fields: DecimalFields = NO_DECIMAL_FIELDS
+def as_opened_envelopes(
+    records: DataFrame,
+    rules: KeyRules,
+    decimal_fields: DecimalFields = NO_DECIMAL_FIELDS,
+    members: Iterable[str] = (),
 ) -> DataFrame:
-    """Replace the parts of typed records by ``msg_key``, ``key_kind`` and the business ``value``.
+    """Render the business ``value``, and replace a typed record's parts by what parsing it gives.
 
-    The key is the one that parsing ``value`` would give, but is taken from the typed columns.
-    Frames of different tables come out with one schema, so they can share a feed.
+    They are taken from the typed columns instead, and the ``image`` holds only the key fields and
+    the named ``members``.
     """
     rendered = with_business_envelope(records, decimal_fields)
-    key_fields = {DEFAULT_KEY_FIELD} | {rule.field for rule in rules.values()}
+    key_fields = {DEFAULT_KEY_FIELD, *members} | {rule.field for rule in rules.values()}
     row = F.coalesce("after", "before")
     entries = [
         part
@@ -159,4 +162,4 @@ def keyed_envelopes(
         "image_side": F.expr("nvl2(after, 'after', nvl2(before, 'before', NULL))"),
         "image": F.when(row.isNotNull(), F.create_map(*entries).cast("MAP<STRING, STRING>")),
     }
-    return with_business_key(rendered.withColumns(as_opened), rules).drop(*as_opened, *SIDES, "txn")
+    return rendered.withColumns(as_opened).drop(*SIDES, "txn")

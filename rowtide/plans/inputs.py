@@ -6,13 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.changes import check_log, check_typed, keep_fields
-from rowtide.operators.envelopes import open_envelopes
+from rowtide.operators.envelopes import open_envelopes, open_sources
 from rowtide.operators.keys import with_business_key
 from rowtide.operators.render import DecimalFields
 from rowtide.rules import Catalog, KeyRules, Profile, load_catalog, load_key_rules, load_profiles
 from rowtide.sources import schemas
 from rowtide.sources.files import FileSource, parse_tasks, spread
 from rowtide.storage import scratch_folder
+from rowtide.streaming.ordered import OrderedStream
 
 DATABASE = "crm"
 MAIN_PROFILE = "main"
@@ -61,9 +62,17 @@ class Inputs:
         stored = self.table(name)
         return spread(stored, parse_tasks(stored))
 
+    def source(self, name: str) -> FileSource:
+        """A table's files. Those of a typed table are each read by their own schema."""
+        return FileSource(self.path(name), _DECLARED_SCHEMAS.get(name))
+
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream, read in place."""
-        return FileSource.of_table(self.path(name), self.table(name)).stream(self.spark)
+        """A table as a stream in no particular order, read in place."""
+        return FileSource(self.path(name), self.table(name).schema).stream(self.spark)
+
+    def in_order(self, *names: str, **options) -> OrderedStream:
+        """Tables as one stream in the order of their offsets, read in place."""
+        return OrderedStream(self.spark, {name: self.source(name) for name in names}, **options)
 
     @cached_property
     def key_rules(self) -> KeyRules:
@@ -86,13 +95,15 @@ class Inputs:
         return self.spread_table("change_log")
 
     def log_stream(self) -> DataFrame:
-        stored = self.table("change_log")
-        source = FileSource.of_table(self.path("change_log"), stored, parse_tasks(stored))
-        return source.stream(self.spark)
+        return spread(self.stream("change_log"), parse_tasks(self.table("change_log")))
 
     def opened_log(self) -> DataFrame:
         return open_envelopes(self.log())
 
+    def sources_of_log(self) -> DataFrame:
+        """The log with everything opened but the images, for jobs that do not need them."""
+        return open_sources(self.log())
+
     def keyed_log(self) -> DataFrame:
         return with_business_key(self.opened_log(), self.key_rules)
 

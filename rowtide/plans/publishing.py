@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.expressions import folder_name
 from rowtide.functions.times import day_of
 from rowtide.operators.capture import route
-from rowtide.operators.envelopes import open_envelopes, with_image_member
+from rowtide.operators.envelopes import open_envelopes
 from rowtide.plans.inputs import (
     DATABASE,
     LEGACY_PROFILE,
@@ -18,7 +18,7 @@ from rowtide.plans.inputs import (
     Inputs,
     output_folder,
 )
-from rowtide.sinks.archive import DailyArchive, archive_summary, index_archive, replay_keys
+from rowtide.sinks.archive import DailyArchive, archive_summary
 from rowtide.sinks.buckets import (
     DEFAULT_BUCKETS,
     AtLeastOnceFiles,
@@ -26,21 +26,45 @@ from rowtide.sinks.buckets import (
     log_in_bucket_order,
     with_stored_sequence,
 )
+from rowtide.sources.files import DEFAULT_BATCH_BYTES, FileSource
+from rowtide.sources.kafka import BROKER_RECORD, as_change_log
 from rowtide.storage import save
 from rowtide.streaming import feeds
-from rowtide.streaming.runner import CATCH_UP
+from rowtide.streaming.ordered import OrderedStream, in_offset_order
+from rowtide.streaming.runner import CATCH_UP, Schedule
 
 
-def publish_business_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def _publish_once(
+    messages: OrderedStream,
+    out: str | None,
+    schedule: Schedule = CATCH_UP,
+    monitors: feeds.Monitors = feeds.NO_MONITORS,
+    lifted: tuple[str, ...] = (),
+) -> DataFrame:
+    """Publish exactly once to ``out/feed``, and read that back."""
+    spark = messages.sparkSession
+    out = output_folder(spark, out)
+    feeds.publish(messages, ExactlyOnceFiles(f"{out}/feed"), f"{out}/progress", schedule, monitors)
+    return feeds.read_messages(spark, f"{out}/feed", lifted)
+
+
+def _typed_messages(inputs: Inputs, **options) -> OrderedStream:
+    render = feeds.typed_feed(inputs.profile(MAIN_PROFILE), inputs.key_rules, ORDER_DECIMALS)
+    return inputs.in_order(*TYPED_FEEDS, unify=render, **options)
+
+
+def publish_business_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+) -> DataFrame:
     """Stream the log, make it readable, key it and publish it exactly once, in order per key."""
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
-    messages = feeds.business_messages(
-        inputs.log_stream(), inputs.profile(MAIN_PROFILE), inputs.catalog, inputs.key_rules
-    )
-    sink = ExactlyOnceFiles(f"{out}/feed")
-    feeds.publish(messages, sink, f"{out}/progress", CATCH_UP)
-    published = with_image_member(feeds.read_messages(spark, sink.path), "amount")
-    return published.select(
+    inputs, lifted = Inputs(spark, data_dir), ("amount",)
+    rules = inputs.profile(MAIN_PROFILE), inputs.catalog, inputs.key_rules
+    log = inputs.in_order("change_log", in_ranges=True, batch_bytes=batch_bytes)
+    messages = log.transform(feeds.business_messages, *rules, lifted)
+    return _publish_once(messages, out, lifted=lifted).select(
         "log_offset", "topic", "bucket", "msg_key", "key_kind", "amount", "value"
     )
 
@@ -48,9 +72,8 @@ def publish_business_feed(spark: SparkSession, data_dir: str, out: str | None =
 def publish_raw_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream the legacy profile's changes untouched, key them and publish them at least once."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
-    messages = feeds.raw_messages(
-        inputs.log_stream(), inputs.profile(LEGACY_PROFILE), inputs.key_rules
-    )
+    log = inputs.in_order("change_log", in_ranges=True)
+    messages = log.transform(feeds.raw_messages, inputs.profile(LEGACY_PROFILE), inputs.key_rules)
     sink = AtLeastOnceFiles(f"{out}/feed")
     feeds.publish(messages, sink, f"{out}/progress", CATCH_UP)
     published = feeds.read_messages(spark, sink.path)
@@ -59,26 +82,86 @@ def publish_raw_feed(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def publish_typed_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn the typed streams of students, follows and orders into one keyed feed."""
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
-    messages = feeds.typed_messages(
-        {feed: inputs.stream(feed) for feed in TYPED_FEEDS},
-        inputs.profile(MAIN_PROFILE),
-        inputs.key_rules,
-        ORDER_DECIMALS,
-    )
-    sink = ExactlyOnceFiles(f"{out}/feed")
-    feeds.publish(messages, sink, f"{out}/progress", CATCH_UP)
-    published = feeds.read_messages(spark, sink.path)
+    published = _publish_once(_typed_messages(Inputs(spark, data_dir)), out)
     return published.select("feed", "log_offset", "msg_key", "key_kind", "value")
 
 
+def merge_streams_in_order(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    schedule: Schedule = CATCH_UP,
+    complete: bool = True,
+) -> DataFrame:
+    """Publish the typed streams in one order, however far one of them runs ahead of the others.
+
+    Pass ``complete=False`` while more files may come: records then keep waiting for slower streams.
+    """
+    messages = _typed_messages(Inputs(spark, data_dir), wait_for_all=True, complete=complete)
+    published = with_stored_sequence(_publish_once(messages, out, schedule))
+    return published.select("feed", "log_offset", "msg_key", "bucket", "key_seq")
+
+
+def monitor_live_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the typed feed with an audit table, a raw tap and a debug output, and join these."""
+    out, message = output_folder(spark, out), ["feed", "log_offset"]
+    monitors = feeds.Monitors(f"{out}/raw", f"{out}/debug", f"{out}/audit")
+    _publish_once(_typed_messages(Inputs(spark, data_dir)), out, monitors=monitors)
+    tapped = spark.read.parquet(monitors.raw).selectExpr(*message, "payload AS tapped")
+    lines = spark.read.parquet(monitors.debug).select(*message, "line")
+    events = spark.read.parquet(f"{monitors.audit}/events").drop("captured_at", "batch_id")
+    return events.drop("failed").join(tapped, message).join(lines, message)
+
+
+def publish_across_schema_changes(
+    spark: SparkSession, data_dir: str, out: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
+    """Publish every student record under the schema of its own file, as columns come and go."""
+    inputs, lifted = Inputs(spark, data_dir), ("budget", "mobile")
+    # Schemas change by the clock, so files of two schemas may overlap in their offsets.
+    records = inputs.in_order("student_changes", accept_late=True)
+    messages = records.transform(
+        lambda rows: feeds.typed_messages(rows, inputs.key_rules, "students", lifted=lifted)
+    )
+    published = _publish_once(messages, out, schedule, lifted=lifted)
+    return published.select("log_offset", "msg_key", *lifted, "value")
+
+
+def publish_self_described_feed(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Publish a log whose records carry their schemas, with decimals decoded by these alone."""
+    inputs, lifted = Inputs(spark, data_dir), ("amount",)
+    messages = inputs.in_order("change_log").transform(
+        lambda log: feeds.self_described_messages(log, inputs.key_rules, lifted=lifted)
+    )
+    published = _publish_once(messages, out, lifted=lifted)
+    return published.select("log_offset", "msg_key", *lifted, "value")
+
+
+def ingest_topic_partitions(
+    spark: SparkSession, data_dir: str, out: str | None = None, schedule: Schedule = CATCH_UP
+) -> DataFrame:
+    """Publish the table ``broker_records``, which mirrors many topic partitions, as one feed."""
+    inputs, origin = Inputs(spark, data_dir), ("source_topic", "source_partition")
+    source = FileSource(inputs.path("broker_records"), BROKER_RECORD, offset="offset")
+    # Each partition counts its own offsets, so a lower one from a slower partition is not late.
+    log = in_offset_order(spark, source, in_ranges=True, accept_late=True).transform(as_change_log)
+    messages = log.transform(feeds.raw_messages, inputs.profile(MAIN_PROFILE), inputs.key_rules)
+    published = with_stored_sequence(_publish_once(messages, out, schedule), ("msg_key", *origin))
+    return published.selectExpr(
+        *origin, "log_offset AS source_offset", "msg_key", "key_seq", "value"
+    )
+
+
 def snapshot_then_follow(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the exported students first and then their changes, under the same keys."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
     sink = ExactlyOnceFiles(f"{out}/feed")
     feeds.publish_snapshot_then_changes(
         inputs.table("student_snapshot"),
-        inputs.stream("student_changes"),
+        inputs.in_order("student_changes"),
+        record_type=inputs.table("student_changes").schema,
         database=DATABASE,
         table=TYPED_FEEDS["student_changes"],
         topic="students",
@@ -86,11 +169,10 @@ def snapshot_then_follow(spark: SparkSession, data_dir: str, out: str | None = N
         sink=sink,
         progress=f"{out}/progress",
         schedule=CATCH_UP,
+        lifted=["stage"],
     )
-    published = with_stored_sequence(feeds.read_messages(spark, sink.path))
-    return open_envelopes(published.withColumnRenamed("value", "payload")).selectExpr(
-        "msg_key", "key_seq", "op", "log_offset", "image['stage'] AS stage"
-    )
+    published = with_stored_sequence(feeds.read_messages(spark, sink.path, ["stage"]))
+    return published.select("msg_key", "key_seq", "op", "log_offset", "stage")
 
 
 def fan_out_monitors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -98,7 +180,8 @@ def fan_out_monitors(spark: SparkSession, data_dir: str, out: str | None = None)
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
     sink = ExactlyOnceFiles(f"{out}/main")
     monitors = feeds.Monitors(raw=f"{out}/raw", debug=f"{out}/debug")
-    messages = feeds.unfiltered_messages(inputs.log_stream(), inputs.key_rules)
+    log = inputs.in_order("change_log", in_ranges=True)
+    messages = log.transform(feeds.unfiltered_messages, inputs.key_rules)
     feeds.publish(messages, sink, f"{out}/progress", CATCH_UP, monitors)
 
     def held(name: str, rows: DataFrame, key: str) -> DataFrame:
@@ -143,7 +226,7 @@ def _archive_whole_log(inputs: Inputs, out: str) -> DailyArchive:
     first_day, last_day = inputs.table("change_log").agg(F.min(day), F.max(day)).first()
     if first_day is not None:
         profile = inputs.profile(MAIN_PROFILE)
-        archive.backfill(inputs.log(), profile, inputs.key_rules, first_day, last_day)
+        archive.backfill(inputs.table("change_log"), profile, inputs.key_rules, first_day, last_day)
     return archive
 
 
@@ -153,7 +236,8 @@ def backfill_daily_archive(
     """Archive the whole log by day and table, redo one day, and sum up what the archive holds."""
     inputs = Inputs(spark, data_dir)
     archive = _archive_whole_log(inputs, output_folder(spark, out))
-    archive.backfill(inputs.log(), inputs.profile(MAIN_PROFILE), inputs.key_rules, redo, redo)
+    log, profile = inputs.table("change_log"), inputs.profile(MAIN_PROFILE)
+    archive.backfill(log, profile, inputs.key_rules, redo, redo)
     return archive_summary(archive.read(spark))
 
 
@@ -162,10 +246,10 @@ def replay_deleted_students(
 ) -> DataFrame:
     """Archive and index the log, then fetch the whole story of every student that was deleted."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
-    archived = _archive_whole_log(inputs, out).read(spark)
-    index = save(index_archive(archived), f"{out}/index")
-    students = archived.where(F.col("table") == TYPED_FEEDS["student_changes"])
+    archive = _archive_whole_log(inputs, out)
+    index = save(archive.index(spark), f"{out}/index")
+    students = archive.read(spark).where(F.col("table") == TYPED_FEEDS["student_changes"])
     deletes = open_envelopes(students).where("op = 'd' AND image['id'] IS NOT NULL")
-    return replay_keys(archived, index, deletes).select(
+    return archive.replay(index, deletes).select(
         "msg_key", "key_seq", "log_offset", "table_name", "payload"
     )

@@ -5,23 +5,22 @@ topic is therefore written by one task, which streams its sorted share of a batc
 broker's; ``operators.load`` shows beforehand what each partition will carry.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.hashing import broker_partition
 
-OFFSET_HEADER = "log_offset"
-TRANSACTION_TIMEOUT_MS = 900_000
+# The headers that together name a record's origin. All sources have the first.
+ORIGIN_HEADERS = ("log_offset", "feed", "source_topic", "source_partition")
 
 # All replicas acknowledge, and with one request in flight no retry can overtake another message.
 PRODUCER_SETTINGS = {"acks": "all", "retries": "5", "max.in.flight.requests.per.connection": "1"}
 
 
-def topic_records(messages: DataFrame, partitions: int) -> DataFrame:
+def topic_records(messages: DataFrame, partitions: int, *kept: str) -> DataFrame:
     """Messages as broker records: UTF-8 bytes and the partition that any producer would pick."""
     return messages.select(
         "log_offset",
@@ -29,20 +28,17 @@ def topic_records(messages: DataFrame, partitions: int) -> DataFrame:
         broker_partition(F.col("msg_key"), partitions).alias("partition_no"),
         F.col("msg_key").cast("binary").alias("key_bytes"),
         F.col("value").cast("binary").alias("value_bytes"),
+        *kept,
     )
 
 
-def in_partition_order(messages: DataFrame, partitions: int) -> DataFrame:
-    """``topic_records`` with each topic partition in a task of its own, by arrival."""
-    records = topic_records(messages, partitions).repartitionById(partitions, "partition_no")
-    return records.sortWithinPartitions("topic", "log_offset")
-
-
 @dataclass(frozen=True)
 class KafkaSink:
     """Publishes at least once through Spark's Kafka connector, which must be on the class path.
 
-    A repeated task or batch sends its records again; the ``log_offset`` header tells the copies.
+    That connector has no transactions, so a repeated task or batch sends its records again.
+    Consumers tell the copies by ``ORIGIN_HEADERS``.
+
     Turn ``idempotent`` off for brokers too old for it. ``settings`` go to the producer.
     """
 
@@ -62,83 +58,23 @@ class KafkaSink:
         return {f"kafka.{name}": value for name, value in settings.items()}
 
     def connector_rows(self, messages: DataFrame) -> DataFrame:
-        return in_partition_order(messages, self.partitions).selectExpr(
-            "topic",
-            "partition_no AS partition",
-            "key_bytes AS key",
-            "value_bytes AS value",
-            f"""array(named_struct(
-                  'key', '{OFFSET_HEADER}', 'value', binary(string(log_offset)))) AS headers""",
+        """The records with each topic partition in a task of its own, by arrival."""
+        origin = [name for name in ORIGIN_HEADERS if name in messages.columns]
+        headers = (
+            f"named_struct('key', '{name}', 'value', binary(string({name})))" for name in origin
+        )
+        return (
+            topic_records(messages, self.partitions, *origin[1:])
+            .repartitionById(self.partitions, "partition_no")
+            .sortWithinPartitions("topic", *origin)
+            .selectExpr(
+                "topic",
+                "partition_no AS partition",
+                "key_bytes AS key",
+                "value_bytes AS value",
+                f"array({', '.join(headers)}) AS headers",
+            )
         )
 
-    def write(self, messages: DataFrame, batch_id: int) -> None:
+    def write(self, messages: DataFrame, batch_id: int, in_ranges: bool = False) -> None:
         self.connector_rows(messages).write.format("kafka").options(**self.writer_options()).save()
-
-
-@dataclass(frozen=True)
-class TransactionalKafkaSink:
-    """Publishes exactly once to consumers that read committed records.
-
-    Spark's connector has no transactions, so this sink needs the ``confluent-kafka`` package on
-    the executors. A partition's share of a batch is one transaction, which also records the batch
-    id as the offset of the consumer group ``feed_id``. A repeated task or batch finds that id and
-    sends nothing, as long as the broker retains the group's offsets. Use a new ``feed_id`` whenever
-    the job starts from new progress.
-    """
-
-    servers: str
-    partitions: int
-    feed_id: str
-    settings: Mapping[str, str] = field(default_factory=dict)
-    batch_folders = ()
-
-    def write(self, messages: DataFrame, batch_id: int) -> None:
-        def send_task(records: Iterable[Row]) -> None:
-            for (topic, partition), share in groupby(records, lambda r: (r.topic, r.partition_no)):
-                self._send(share, topic, partition, batch_id)
-
-        in_partition_order(messages, self.partitions).foreachPartition(send_task)
-
-    def _send(self, records: Iterable[Row], topic: str, partition: int, batch_id: int) -> None:
-        from confluent_kafka import Consumer, Producer, TopicPartition
-
-        connection = {"bootstrap.servers": self.servers, **self.settings}
-        producer = Producer(
-            {
-                **PRODUCER_SETTINGS,
-                "transactional.id": f"{self.feed_id}-{topic}-{partition}",
-                "transaction.timeout.ms": TRANSACTION_TIMEOUT_MS,
-                **connection,
-            }
-        )
-        # This fences off an earlier attempt at the task and aborts its open transaction.
-        producer.init_transactions()
-        progress = Consumer({**connection, "group.id": self.feed_id, "enable.auto.commit": False})
-        try:
-            (sent,) = progress.committed([TopicPartition(topic, partition)])
-            if sent.offset > batch_id:
-                return
-            producer.begin_transaction()
-            for record in records:
-                _produce(producer, record)
-            producer.send_offsets_to_transaction(
-                [TopicPartition(topic, partition, batch_id + 1)], progress.consumer_group_metadata()
-            )
-            producer.commit_transaction()
-        finally:
-            progress.close()
-
-
-def _produce(producer, record: Row) -> None:
-    """Queue one record, first draining the producer's queue if it is full."""
-    message = {
-        "partition": record.partition_no,
-        "key": bytes(record.key_bytes),
-        "value": bytes(record.value_bytes),
-        "headers": {} if record.log_offset is None else {OFFSET_HEADER: str(record.log_offset)},
-    }
-    try:
-        producer.produce(record.topic, **message)
-    except BufferError:
-        producer.flush()
-        producer.produce(record.topic, **message)

@@ -1,18 +1,28 @@
 """Captured changes in files: a stored table, or a folder in which a connector lands new ones."""
 
 import re
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rowtide.sources.schemas import CHANGE_LOG
-from rowtide.storage import remember
+from rowtide.sources.spans import Span, above
+from rowtide.storage import as_pattern, path_of, remember
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 _MAX_TASKS_PER_SPLIT = 4
+_SCHEMAS_AT_ONCE = 8
+_LISTED_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# By default Spark silently skips files that are dated a week before the newest one.
+_ANY_AGE = "100000d"
 
 
 def parse_tasks(records: DataFrame) -> int | None:
@@ -30,67 +40,87 @@ def spread(records: DataFrame, tasks: int | None) -> DataFrame:
     return records.repartition(tasks, "log_offset") if tasks else records
 
 
-def landed_in_order(records: DataFrame) -> bool:
-    """Whether every file of a stored table is newer than all files with lower offsets."""
-    spans = records.groupBy("_metadata.file_path").agg(
-        F.max("_metadata.file_modification_time").alias("landed_at"),
-        F.min("log_offset").alias("lowest"),
-        F.max("log_offset").alias("highest"),
-    )
-    # This window holds one row per file, no more than the listing that Spark has already made.
-    previous = F.lag(F.struct("landed_at", "highest")).over(Window.orderBy("lowest"))
-    compared = spans.withColumn("previous", previous)
-    return compared.where("previous.highest > lowest OR previous.landed_at >= landed_at").isEmpty()
-
-
 @dataclass(frozen=True)
 class FileSource:
-    """Records with a ``log_offset``, in files that appear in the order of their offsets.
+    """Records with an ``offset`` column, in one file or anywhere under a folder.
 
-    Within a batch the order does not matter. A backlog is worked off ``batch_bytes`` at a time, or
-    in one batch if that is None.
+    Without a ``schema`` each file is read by its own. Records up to ``start_after`` are skipped.
+    ``streaming.ordered`` reads sources in the order of their offsets; ``stream`` does not.
     """
 
     path: str
-    schema: StructType | str = CHANGE_LOG
+    schema: StructType | str | None = CHANGE_LOG
     format: str = "parquet"
-    batch_bytes: int | None = DEFAULT_BATCH_BYTES
-    tasks: int | None = None
-
-    @classmethod
-    def of_table(cls, path: str, stored: DataFrame, tasks: int | None = None) -> "FileSource":
-        """The ``stored`` Parquet table at ``path`` as a source, without copying it.
-
-        Unless its files landed in order they go in one batch, the only cut that keeps the order.
-        """
-        can_be_cut = len(stored.inputFiles()) < 2 or landed_in_order(stored)
-        batch_bytes = DEFAULT_BATCH_BYTES if can_be_cut else None
-        return cls(path, stored.schema, batch_bytes=batch_bytes, tasks=tasks)
+    offset: str = "log_offset"
+    start_after: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).format(self.format).load(self.path)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All records, from the first."""
-        reader = spark.readStream.schema(self.schema).format(self.format)
-        if self.batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        return spread(reader.load(self._stream_path()), self.tasks)
+        return self._from_start(spark.read.load(self.path, self.format, self.schema))
 
-    def stream_from_end(self, spark: SparkSession, mark_path: str) -> DataFrame:
-        """The records that arrive after the first call with this ``mark_path``.
+    def from_end(self, spark: SparkSession, mark_path: str) -> "FileSource":
+        """This source without the records that it held at the first call with this ``mark_path``.
 
         That call stores the highest offset so far. No restart moves it, so records that arrive
         while the job is down are not skipped.
         """
 
         def find_end() -> str:
-            end = self.read(spark).agg(F.max("log_offset")).first()[0]
+            end = self._offsets(spark, [self.path]).agg(F.max(self.offset)).first()[0]
             return "" if end is None else str(end)
 
         mark = remember(spark, mark_path, find_end)
-        records = self.stream(spark)
-        return records.where(F.col("log_offset") > int(mark)) if mark else records
+        return replace(self, start_after=int(mark) if mark else None)
+
+    def stream(self, spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+        """All records, ``batch_bytes`` at a time by file time, for jobs that need no order."""
+        reader = self._stream_reader(spark).option("maxBytesPerTrigger", batch_bytes)
+        return self._from_start(reader.load(self._stream_path(), self.format, self.schema))
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """A stream with the ``path`` of each file. No file is opened for it."""
+        listed = self._stream_reader(spark).load(self._stream_path(), "binaryFile", _LISTED_FILE)
+        return listed.select("path")
+
+    def spans(self, spark: SparkSession, feed: str, paths: Sequence[str]) -> list[Span]:
+        """The offsets of those of these files that hold records. Only that column is read."""
+        offsets = self._offsets(spark, [*map(as_pattern, paths)])
+        found = offsets.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+            F.min(self.offset), F.max(self.offset), F.count_if(F.isnull(self.offset))
+        )
+        spans = []
+        for uri, size, lowest, highest, unplaced in found.collect():
+            if unplaced:
+                raise ValueError(f"{uri} holds {unplaced} records without {self.offset}")
+            spans.append(Span(feed, path_of(uri), size, lowest, highest))
+        return above(spans, self.start_after)
+
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+        """The records of these files, as one frame for each schema among them."""
+        patterns = [*map(as_pattern, paths)]
+        if self.schema is not None or len(patterns) == 1:
+            return [spark.read.load(patterns, self.format, self.schema)]
+
+        @inheritable_thread_target(spark)
+        def schema_of(pattern: str) -> StructType:
+            return spark.read.load(pattern, self.format).schema
+
+        by_schema = defaultdict(list)
+        with ThreadPoolExecutor(_SCHEMAS_AT_ONCE) as pool:
+            for pattern, schema in zip(patterns, pool.map(schema_of, patterns)):
+                by_schema[schema].append(pattern)
+        return [spark.read.load(alike, self.format, schema) for schema, alike in by_schema.items()]
+
+    def _offsets(self, spark: SparkSession, patterns: list[str]) -> DataFrame:
+        reader = spark.read.option("recursiveFileLookup", True)
+        return reader.load(patterns, self.format, f"`{self.offset}` BIGINT")
+
+    def _from_start(self, records: DataFrame) -> DataFrame:
+        if self.start_after is None:
+            return records
+        return records.where(F.col(self.offset) > self.start_after)
+
+    def _stream_reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
 
     def _stream_path(self) -> str:
         # Spark streams folders and patterns only, so a single file is named by a pattern.

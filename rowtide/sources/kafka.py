@@ -1,4 +1,4 @@
-"""Captured changes in a Kafka topic. Needs Spark's Kafka connector on the class path."""
+"""Captured changes in Kafka topics. Needs Spark's Kafka connector on the class path."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,50 +6,55 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A record as Spark's Kafka source gives it, and as it lies in files that mirror topics.
+BROKER_RECORD = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+)
+
 
 def as_change_log(records: DataFrame) -> DataFrame:
-    """Kafka's records in the shape of a change log.
+    """Broker records in the shape of a change log, with ``source_topic`` and ``source_partition``.
 
-    A log is one sequence, and offsets order only one partition, so a second one fails the job.
+    ``log_offset`` orders only the records of one partition, so a key keeps its order within each
+    partition. Jobs that need one order over all records need a topic with a single partition.
     """
-    log_offset = F.when(F.col("partition") == 0, F.col("offset")).otherwise(
-        F.raise_error("a change log topic must have exactly one partition")
-    )
     return records.select(
-        log_offset.alias("log_offset"),
+        F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("captured_at"),
         F.col("topic").alias("channel"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("payload"),
+        F.col("topic").alias("source_topic"),
+        F.col("partition").alias("source_partition"),
     )
 
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """The topic to which a connector sends one database's log. ``options`` go to Spark's reader."""
+    """All partitions of the topics whose names match the regular expression ``topics``.
+
+    New topics and partitions are picked up while the job runs. ``start`` counts only for the first
+    run, because Spark keeps it with the job's progress. ``options`` go to Spark's reader.
+    """
 
     servers: str
-    topic: str
+    topics: str
+    start: str = "earliest"
+    batch_records: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self, start: str, tasks: int) -> dict[str, str]:
+    def reader_options(self, tasks: int) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
-            "subscribe": self.topic,
-            "startingOffsets": start,
-            # Spark reads ranges of the one partition in parallel.
+            "subscribePattern": self.topics,
+            "startingOffsets": self.start,
+            "maxOffsetsPerTrigger": str(self.batch_records),
+            # Spark reads ranges of a large partition in parallel.
             "minPartitions": str(tasks),
             **self.options,
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._stream(spark, "earliest")
-
-    def stream_from_end(self, spark: SparkSession, mark_path: str) -> DataFrame:
-        """Spark keeps the first start with the job's progress, so ``mark_path`` stays unused."""
-        return self._stream(spark, "latest")
-
-    def _stream(self, spark: SparkSession, start: str) -> DataFrame:
-        options = self.reader_options(start, spark.sparkContext.defaultParallelism)
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
         return as_change_log(spark.readStream.format("kafka").options(**options).load())

@@ -22,8 +22,12 @@ def ingest_text_dumps(
 
     Copies are counted first. That parses each text once, and spreads the parsing over all tasks
     although a compressed file can only be read by one.
+
+    Spark drops a byte-order mark from a file's first line only. Such marks are therefore dropped
+    from the start of every line, so that it does not matter where in a dump a line stands.
     """
-    distinct = spark.read.text(folder).groupBy(F.col("value").alias("payload")).count()
+    line = F.ltrim("value", F.lit("﻿")).alias("payload")
+    distinct = spark.read.text(folder).groupBy(line).count()
     placed = with_position(with_business_key(open_envelopes(distinct), rules))
     lines = materialize(
         placed.selectExpr("msg_key", *POSITION, "count AS copies", "payload AS line")

@@ -1,89 +1,135 @@
 """The feeds: stream captured changes, key them by business entity and publish them in order.
 
-A feed is a frame of *messages* (``log_offset``, ``topic``, ``msg_key``, ``key_kind``, ``value``)
+A feed is a stream of *messages* (``log_offset``, ``topic``, ``msg_key``, ``key_kind``, ``value``)
 handed to ``publish``. The functions that make messages work on batch frames too. There is no
 watermark: no record is too late or too broken to be published.
+
+They take ``lifted``: members of the image that are stored as columns of their own beside ``op``, so
+that readers need not parse the values for them.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.operators.capture import captured
 from rowtide.operators.changes import change_records, check_typed
 from rowtide.operators.envelopes import open_envelopes, payload_text
 from rowtide.operators.keys import with_business_key
-from rowtide.operators.monitors import debug_line
-from rowtide.operators.render import NO_DECIMAL_FIELDS, DecimalFields, keyed_envelopes
+from rowtide.operators.monitors import audit_findings, audit_totals, debug_line
+from rowtide.operators.render import NO_DECIMAL_FIELDS, DecimalFields, as_opened_envelopes
 from rowtide.operators.rewrite import rewrite_envelopes
+from rowtide.operators.self_described import rewrite_self_described
 from rowtide.operators.snapshots import latest_images
 from rowtide.rules import Catalog, KeyRules, Profile
 from rowtide.sinks.batches import commit_batch
+from rowtide.sinks.buckets import with_stored_place
+from rowtide.sinks.swaps import read_current
 from rowtide.storage import cached, remember
-from rowtide.streaming.runner import KEEP_RUNNING, Schedule, claim_outputs, run_stream
+from rowtide.streaming.ordered import OrderedStream
+from rowtide.streaming.runner import KEEP_RUNNING, Schedule, Stream, claim_outputs, run_stream
 
 logger = logging.getLogger(__name__)
 
 SNAPSHOT_BATCH = -1
 
-_MESSAGE = ("log_offset", "captured_at", "topic", "msg_key", "key_kind", "value")
-_FOR_MONITORS = ("payload", "is_envelope")
+# Where a record came from. Besides the first two, a source has only those that apply to it.
+_ORIGIN = ("log_offset", "captured_at", "feed", "source_topic", "source_partition")
+_FOR_MONITORS = ("payload", "is_envelope", "findings")
 _STORED_MESSAGE = (
-    "feed STRING, log_offset BIGINT, captured_at TIMESTAMP, topic STRING, msg_key STRING,"
-    " key_kind STRING, value STRING, batch_id BIGINT, bucket INT"
+    "log_offset BIGINT, captured_at TIMESTAMP, feed STRING, source_topic STRING,"
+    " source_partition INT, topic STRING, msg_key STRING, key_kind STRING, op STRING, value STRING,"
+    " batch_id BIGINT, bucket INT"
 )
 
 
 class Sink(Protocol):
-    """Where a feed goes. ``batch_folders`` are the folders in which it skips known batch ids."""
+    """Where a feed goes. ``batch_folders`` are the folders in which it skips known batch ids.
+
+    ``in_ranges`` promises that the partitions of ``messages`` are successive ranges of offsets.
+    """
 
     batch_folders: tuple[str, ...]
 
-    def write(self, messages: DataFrame, batch_id: int) -> None: ...
+    def write(self, messages: DataFrame, batch_id: int, in_ranges: bool = False) -> None: ...
+
+
+def _origin(rows: DataFrame) -> list[str]:
+    return [name for name in _ORIGIN if name in rows.columns]
 
 
 @dataclass(frozen=True)
 class Monitors:
-    """Side outputs of a feed from the mixed log. Each is off unless it is given a folder.
+    """Side outputs of any feed. Each is off unless it is given a folder.
 
-    ``raw`` gets the payloads as they arrived, ``debug`` one JSON line per published message.
+    ``raw`` gets the payloads as they arrived, and ``debug`` one JSON line per message. ``audit``
+    gets the table ``events``, with each message's key, table, size and warnings, and the table
+    ``totals``, with their sums per batch.
     """
 
     raw: str | None = None
     debug: str | None = None
+    audit: str | None = None
 
     @property
     def batch_folders(self) -> tuple[str, ...]:
-        return tuple(folder for folder in (self.raw, self.debug) if folder)
+        return tuple(folder for folder in (self.raw, self.debug, self.audit) if folder)
 
     def write(self, messages: DataFrame, batch_id: int) -> None:
-        arrival = ("log_offset", "captured_at")
+        origin = _origin(messages)
         if self.raw:
-            commit_batch(messages.select(*arrival, "payload"), self.raw, batch_id)
+            commit_batch(messages.select(*origin, "payload"), self.raw, batch_id)
         if self.debug:
             line = debug_line(F.col("msg_key"), F.col("value"), F.col("is_envelope"))
-            commit_batch(messages.select(*arrival, line.alias("line")), self.debug, batch_id)
+            commit_batch(messages.select(*origin, line.alias("line")), self.debug, batch_id)
+        if self.audit:
+            events = messages.select(*origin, "msg_key", "key_kind", "findings.*")
+            commit_batch(events, f"{self.audit}/events", batch_id)
+            commit_batch(events.agg(*audit_totals()), f"{self.audit}/totals", batch_id)
 
 
 NO_MONITORS = Monitors()
 
 
-def _keyed_messages(valued: DataFrame, rules: KeyRules, topic: str) -> DataFrame:
-    keyed = with_business_key(valued, rules).withColumn("topic", F.lit(topic))
-    return keyed.select(*_MESSAGE, *_FOR_MONITORS)
+def _keyed_messages(
+    valued: DataFrame, rules: KeyRules, topic: str, lifted: Sequence[str] = ()
+) -> DataFrame:
+    return with_business_key(valued, rules).select(
+        *_origin(valued),
+        F.lit(topic).alias("topic"),
+        "msg_key",
+        "key_kind",
+        "op",
+        *(F.col("image")[name].alias(name) for name in lifted),
+        "value",
+        "payload",
+        "is_envelope",
+        F.struct(*audit_findings()).alias("findings"),
+    )
 
 
 def business_messages(
-    log: DataFrame, profile: Profile, catalog: Catalog, rules: KeyRules
+    log: DataFrame, profile: Profile, catalog: Catalog, rules: KeyRules, lifted: Sequence[str] = ()
 ) -> DataFrame:
     """What the profile keeps of a log, as business envelopes with readable decimals."""
     rewritten = rewrite_envelopes(captured(open_envelopes(log), profile), catalog)
-    return _keyed_messages(rewritten, rules, profile.topic)
+    return _keyed_messages(rewritten, rules, profile.topic, lifted)
+
+
+def self_described_messages(
+    log: DataFrame, rules: KeyRules, profile: Profile | None = None, lifted: Sequence[str] = ()
+) -> DataFrame:
+    """One batch of records that carry their schemas, as business envelopes. Needs no catalog."""
+    rewritten = rewrite_self_described(log)
+    if profile is None:
+        return _keyed_messages(rewritten, rules, "changes", lifted)
+    return _keyed_messages(captured(rewritten, profile), rules, profile.topic, lifted)
 
 
 def raw_messages(log: DataFrame, profile: Profile, rules: KeyRules) -> DataFrame:
@@ -98,23 +144,31 @@ def unfiltered_messages(log: DataFrame, rules: KeyRules, topic: str = "changes")
 
 
 def typed_messages(
-    feeds: Mapping[str, DataFrame],
-    profile: Profile,
+    records: DataFrame,
     rules: KeyRules,
+    topic: str,
     decimal_fields: DecimalFields = NO_DECIMAL_FIELDS,
+    lifted: Sequence[str] = (),
 ) -> DataFrame:
-    """Typed records of any schemas as one frame of business envelopes, each naming its ``feed``."""
-    rendered = (
-        keyed_envelopes(captured(records, profile), rules, decimal_fields)
-        .withColumn("topic", F.lit(profile.topic))
-        .select(F.lit(name).alias("feed"), *_MESSAGE)
-        for name, records in feeds.items()
-    )
-    return reduce(DataFrame.unionByName, rendered)
+    """Typed records as business envelopes. Any schema gives the same columns."""
+    opened = as_opened_envelopes(records, rules, decimal_fields, lifted)
+    return _keyed_messages(opened, rules, topic, lifted)
+
+
+def typed_feed(
+    profile: Profile, rules: KeyRules, decimal_fields: DecimalFields = NO_DECIMAL_FIELDS
+) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that turns what the profile keeps of a named ``feed`` into messages."""
+
+    def messages(records: DataFrame, feed: str) -> DataFrame:
+        kept = captured(records, profile).withColumn("feed", F.lit(feed))
+        return typed_messages(kept, rules, profile.topic, decimal_fields)
+
+    return messages
 
 
 def publish(
-    messages: DataFrame,
+    messages: Stream,
     sink: Sink,
     progress: str,
     schedule: Schedule = KEEP_RUNNING,
@@ -123,32 +177,39 @@ def publish(
     """Publish a stream of messages to the sink and the monitors.
 
     Each batch is read and rendered once for all outputs, and one saved progress covers them all.
-    Streaming listeners get each batch's ``messages`` and ``error_keys`` as the metrics ``feed``.
+    A batch is cached only if monitors read it too, or if the sink has to sample it for its order.
+    Listeners get each batch's ``messages`` and ``error_keys`` as the metrics ``feed``.
     """
+    is_ordered = isinstance(messages, OrderedStream)
+    in_ranges = is_ordered and messages.in_ranges
+    hold = nullcontext if in_ranges and not monitors.batch_folders else cached
+
+    def counted(rows: DataFrame) -> DataFrame:
+        needed = rows if monitors.batch_folders else rows.drop(*_FOR_MONITORS)
+        error_keys = F.expr("count_if(key_kind = 'error') AS error_keys")
+        return needed.observe("feed", F.expr("count(*) AS messages"), error_keys)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sink.write(batch.drop(*_FOR_MONITORS), batch_id)
-            monitors.write(batch, batch_id)
+        with hold(counted(batch) if is_ordered else batch) as held:
+            sink.write(held.drop(*_FOR_MONITORS), batch_id, in_ranges)
+            monitors.write(held, batch_id)
         logger.info("published batch %d", batch_id)
 
     claim_outputs(messages.sparkSession, progress, (*sink.batch_folders, *monitors.batch_folders))
-    needed = messages if monitors.batch_folders else messages.drop(*_FOR_MONITORS)
-    counted = needed.observe(
-        "feed", F.expr("count(*) AS messages"), F.expr("count_if(key_kind = 'error') AS error_keys")
-    )
-    run_stream(counted, write_batch, progress, schedule)
+    run_stream(messages if is_ordered else counted(messages), write_batch, progress, schedule)
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """What a file sink holds, with ``batch_id`` and ``bucket``. Only typed feeds set ``feed``."""
-    return spark.read.schema(_STORED_MESSAGE).parquet(path)
+def read_messages(spark: SparkSession, path: str, lifted: Sequence[str] = ()) -> DataFrame:
+    """What a file sink holds, with ``batch_id``, ``bucket`` and each message's stored place."""
+    schema = ", ".join([_STORED_MESSAGE, *(f"`{name}` STRING" for name in lifted)])
+    return read_current(spark, path, schema, with_stored_place)
 
 
 def publish_snapshot_then_changes(
     snapshot: DataFrame,
-    changes: DataFrame,
+    changes: Stream,
     *,
+    record_type: StructType,
     database: str,
     table: str,
     topic: str,
@@ -157,34 +218,34 @@ def publish_snapshot_then_changes(
     progress: str,
     schedule: Schedule = KEEP_RUNNING,
     decimal_fields: DecimalFields = NO_DECIMAL_FIELDS,
+    lifted: Sequence[str] = (),
 ) -> None:
-    """Publish a table's exported rows as reads, then its stream of typed change records.
+    """Publish a table's exported rows as reads, then its stream of records of ``record_type``.
 
     The export goes out as batch -1, before the stream starts. A restart does not repeat it.
     """
 
     def as_messages(records: DataFrame) -> DataFrame:
-        keyed = keyed_envelopes(records, rules, decimal_fields)
-        return keyed.withColumn("topic", F.lit(topic)).select(*_MESSAGE)
+        return typed_messages(records, rules, topic, decimal_fields, lifted)
 
     def publish_snapshot() -> str:
-        blank = {field.name: F.lit(None).cast(field.dataType) for field in changes.schema}
+        blank = {field.name: F.lit(None).cast(field.dataType) for field in record_type}
         origin = {"db": database, "table": table}
         source = F.struct(
             *(
                 F.lit(origin.get(field.name)).cast(field.dataType).alias(field.name)
-                for field in changes.schema["source"].dataType
+                for field in record_type["source"].dataType
             )
         )
         reads = latest_images(snapshot, "read_no").withColumns(
             blank | {"op": F.lit("r"), "source": source, "after": F.col("image")}
         )
-        with cached(as_messages(reads)) as messages:
-            sink.write(messages, SNAPSHOT_BATCH)
+        # Reads have no offsets, so any partitioning keeps their order.
+        sink.write(as_messages(reads).drop(*_FOR_MONITORS), SNAPSHOT_BATCH, in_ranges=True)
         return table
 
     spark = snapshot.sparkSession
     claim_outputs(spark, progress, sink.batch_folders)
     remember(spark, f"{progress}/_snapshot_published", publish_snapshot)
-    usable = change_records(check_typed(changes, database, table))
-    publish(as_messages(usable), sink, progress, schedule)
+    usable = changes.transform(check_typed, database, table).transform(change_records)
+    publish(usable.transform(as_messages), sink, progress, schedule)

@@ -4,27 +4,41 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.storage import remember
+from rowtide.streaming.ordered import BatchHandler, OrderedBatches, OrderedStream
 
 logger = logging.getLogger(__name__)
 
+Stream = DataFrame | OrderedStream
+# Produces a job's input, and is given a function that waits until the job has caught up with it.
+Leader = Callable[[Callable[[], None]], None]
+
+_FOLLOWING_SECONDS = 2
+
 
 @dataclass(frozen=True)
 class Schedule:
     """How often a job takes a batch and saves its progress, and how it meets failures.
 
-    With ``until_caught_up`` it stops once it has processed what was waiting at its start.
+    With ``until_caught_up`` it stops once it has processed what was waiting at its start. With a
+    ``leader`` it runs for as long as the leader does, and then catches up.
     """
 
     interval_seconds: int = 60
     until_caught_up: bool = False
     restarts: int = 10
     restart_delay_seconds: float = 10
+    leader: Leader | None = None
+
+    def following(self, leader: Leader) -> "Schedule":
+        interval = 0 if self.until_caught_up else min(self.interval_seconds, _FOLLOWING_SECONDS)
+        return replace(self, interval_seconds=interval, leader=leader)
 
 
 KEEP_RUNNING = Schedule()
@@ -32,8 +46,8 @@ CATCH_UP = Schedule(until_caught_up=True, restarts=0)
 
 
 def run_stream(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
+    stream: Stream,
+    handle_batch: BatchHandler,
     progress: str,
     schedule: Schedule,
     output_mode: str = "append",
@@ -43,29 +57,52 @@ def run_stream(
     Progress is saved after every batch and kept, so running again resumes. A batch that was handled
     but not yet saved is handed over again, with the same id and rows.
     """
+    if isinstance(stream, OrderedStream):
+        batches = OrderedBatches(stream, handle_batch, progress)
+        run_stream(stream.arrivals(), batches.take, progress, schedule)
+        if stream.complete and schedule.until_caught_up:
+            batches.release()
+        return
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress)
         .foreachBatch(handle_batch)
     )
-    if schedule.until_caught_up:
+    if schedule.until_caught_up and not schedule.leader:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
-
-    for restarts_left in range(schedule.restarts, -1, -1):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-            return
-        except StreamingQueryException as failure:
-            if not restarts_left:
-                raise
-            reason = str(failure).partition("\n")[0]
-            logger.warning("restarting (%d more allowed) after: %s", restarts_left - 1, reason)
-            time.sleep(schedule.restart_delay_seconds)
-        finally:
-            query.stop()
+    job = _RestartingQuery(writer, schedule)
+    try:
+        if schedule.leader:
+            schedule.leader(lambda: job.wait(StreamingQuery.processAllAvailable))
+            job.wait(StreamingQuery.processAllAvailable)
+        else:
+            job.wait(StreamingQuery.awaitTermination)
+    finally:
+        job.query.stop()
+
+
+class _RestartingQuery:
+    def __init__(self, writer: DataStreamWriter, schedule: Schedule):
+        self._writer, self._schedule, self._restarts = writer, schedule, schedule.restarts
+        self.query = writer.start()
+
+    def wait(self, for_query: Callable[[StreamingQuery], object]) -> None:
+        while True:
+            try:
+                for_query(self.query)
+                return
+            except StreamingQueryException as failure:
+                if not self._restarts:
+                    raise
+                self._restarts -= 1
+                reason = str(failure).partition("\n")[0]
+                logger.warning("restarting (%d more allowed) after: %s", self._restarts, reason)
+                self.query.stop()
+                time.sleep(self._schedule.restart_delay_seconds)
+                self.query = self._writer.start()
 
 
 def job_id(spark: SparkSession, progress: str) -> str:

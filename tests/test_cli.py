@@ -1,3 +1,6 @@
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide import cli
@@ -56,6 +59,20 @@ def test_publish_raw(spark, awkward_dir, feed):
     assert_same_rows(spark.read.parquet(str(feed["--out"])).select(expected.column_names), expected)
 
 
+def test_files_dated_in_reverse_come_out_in_order_and_can_be_consolidated(
+    spark, awkward_dir, feed, tmp_path, capsys
+):
+    for number, part in enumerate(in_parts(read_table(awkward_dir, "change_log"), 3)):
+        land(part, tmp_path / "landing", days_back=10 * number)
+    settings = feed | {"--log": tmp_path / "landing", "--batch-bytes": 1, "--partitions": 1}
+    cli.main([*command("publish-raw", settings), "--catch-up"])
+    cli.main(["consolidate", "--out", str(feed["--out"])])
+    figures = json.loads(capsys.readouterr().out)
+    assert (figures["files_before"], figures["files_after"]) == (3, 1)
+    stored = pq.read_table(feed["--out"])["log_offset"].to_pylist()
+    assert stored == sorted(run_sql(awkward_dir, statements()["capture_filter"])[0].to_pylist())
+
+
 def test_publish_business_from_the_end_with_a_debug_output(spark, awkward_dir, feed, tmp_path):
     settings = feed | {"--log": tmp_path / "landing", "--debug-out": tmp_path / "debug"}
     for part in in_parts(read_table(awkward_dir, "change_log"), 2):

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from rowtide.plans import publishing
 from rowtide.plans.inputs import TYPED_FEEDS, Inputs
+from rowtide.plans.registry import JOBS
 from rowtide.plans.sql import statements
-from rowtide.rules import KeyRule, Profile
+from rowtide.rules import KeyRule
+from rowtide.sinks.batches import batch_folder
 from rowtide.sinks.buckets import AtLeastOnceFiles, ExactlyOnceFiles, with_stored_sequence
 from rowtide.sources.files import FileSource
 from rowtide.streaming import feeds
+from rowtide.streaming.ordered import OrderedStream, in_offset_order
 from rowtide.streaming.runner import CATCH_UP, Schedule
 from tests import brute_force
 from tests.helpers import assert_same_rows, change, in_parts, land, log_of, read_table, run_sql
 
+ODD_FOLDER = "landing é+1"
+
 
 @dataclass
 class Faulty:
@@ -37,12 +42,12 @@ class Faulty:
     def batch_folders(self):
         return self.sink.batch_folders
 
-    def write(self, messages, batch_id):
+    def write(self, messages, batch_id, in_ranges=False):
         self.attempts.append(batch_id)
         if batch_id in self.during:
             self.during.remove(batch_id)
             messages = messages.withColumn("value", F.raise_error("lost a disk").cast("string"))
-        self.sink.write(messages, batch_id)
+        self.sink.write(messages, batch_id, in_ranges)
         if batch_id in self.after:
             self.after.remove(batch_id)
             raise RuntimeError("lost power")
@@ -54,10 +59,10 @@ def log(awkward_dir):
 
 
 @pytest.fixture
-def landing(log, tmp_path) -> FileSource:
+def landing(spark, log, tmp_path) -> OrderedStream:
     for part in in_parts(log, 3):
         land(part, tmp_path / "landing")
-    return FileSource(f"{tmp_path}/landing", batch_bytes=1)
+    return in_offset_order(spark, FileSource(f"{tmp_path}/landing"), batch_bytes=1, in_ranges=True)
 
 
 def restarting(times: int) -> Schedule:
@@ -78,7 +83,7 @@ def test_batches_and_failures_leave_the_result_of_one_batch_run(
     inputs = Inputs(spark, awkward_dir)
     rules = (inputs.profile("main"), inputs.catalog, inputs.key_rules)
     sink = Faulty(ExactlyOnceFiles(f"{tmp_path}/feed"), during={1}, after={2})
-    messages = feeds.business_messages(landing.stream(spark), *rules)
+    messages = landing.transform(feeds.business_messages, *rules)
     feeds.publish(messages, sink, f"{tmp_path}/progress", restarting(2))
 
     assert sink.attempts == [0, 1, 1, 2, 2]
@@ -87,29 +92,68 @@ def test_batches_and_failures_leave_the_result_of_one_batch_run(
     assert_same_rows(feeds.read_messages(spark, sink.sink.path).select(columns), expected)
 
 
-def test_a_plain_reader_meets_each_bucket_in_arrival_order(spark, log, landing, tmp_path):
-    sink = ExactlyOnceFiles(f"{tmp_path}/feed", buckets=3)
-    messages = feeds.unfiltered_messages(landing.stream(spark), {})
-    feeds.publish(messages, sink, f"{tmp_path}/progress", CATCH_UP)
-    assert published_offsets(spark, sink) == offsets(log)
-    for bucket in range(3):
+def assert_buckets_in_order(sink) -> None:
+    """A reader that knows nothing but the order of names meets each bucket in arrival order."""
+    for bucket in range(sink.buckets):
         files = sorted(Path(sink.path).glob(f"batch_id=*/bucket={bucket}/*.parquet"))
         rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
         assert rows == sorted(rows, key=lambda row: row["log_offset"])
-        assert {brute_force.bucket_of(row["msg_key"], 3) for row in rows} == {bucket}
+        assert {brute_force.bucket_of(row["msg_key"], sink.buckets) for row in rows} == {bucket}
+
+
+def publish_folder(spark, tmp_path, **options) -> ExactlyOnceFiles:
+    sink = ExactlyOnceFiles(f"{tmp_path}/feed", buckets=3)
+    log = in_offset_order(spark, FileSource(f"{tmp_path}/{ODD_FOLDER}"), **options)
+    feeds.publish(log.transform(feeds.unfiltered_messages, {}), sink, f"{tmp_path}/p", CATCH_UP)
+    return sink
+
+
+def test_twelve_files_dated_in_reverse_are_published_in_order(spark, log, tmp_path):
+    for number, part in enumerate(in_parts(log, 12)):
+        land(part, tmp_path / ODD_FOLDER, days_back=10 * number)
+    sink = publish_folder(spark, tmp_path, batch_bytes=1, in_ranges=True)
+    assert len(list(Path(sink.path).glob("batch_id=*"))) == 12
+    assert published_offsets(spark, sink) == offsets(log)
+    assert_buckets_in_order(sink)
+
+
+def test_a_table_of_overlapping_files_is_sorted_once_and_cut_into_batches(spark, log, tmp_path):
+    spark.createDataFrame(log).repartition(8).write.parquet(f"{tmp_path}/{ODD_FOLDER}")
+    size = sum(file.stat().st_size for file in (tmp_path / ODD_FOLDER).glob("*.parquet"))
+    sink = publish_folder(spark, tmp_path, batch_bytes=size // 2)
+    batches = Counter(row.batch_id for row in feeds.read_messages(spark, sink.path).collect())
+    assert len(batches) > 1 and max(batches.values()) < 0.6 * log.num_rows
+    assert published_offsets(spark, sink) == offsets(log)
+    assert_buckets_in_order(sink)
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_a_file_dated_a_month_back_is_published(spark, log, tmp_path, ordered):
+    source, sink = FileSource(f"{tmp_path}/landing"), ExactlyOnceFiles(f"{tmp_path}/feed")
+    for part, days_back in zip(in_parts(log, 2), (0, 30)):
+        land(part, tmp_path / "landing", days_back)
+        stream = in_offset_order(spark, source) if ordered else source.stream(spark)
+        messages = stream.transform(feeds.unfiltered_messages, {})
+        feeds.publish(messages, sink, f"{tmp_path}/progress", CATCH_UP)
+    assert published_offsets(spark, sink) == offsets(log)
+
+
+def test_a_file_that_was_overtaken_stops_the_feed_until_it_is_accepted(spark, log, tmp_path):
+    early, late = in_parts(log, 2)
+    land(late, tmp_path / ODD_FOLDER)
+    sink = publish_folder(spark, tmp_path)
+    land(early, tmp_path / ODD_FOLDER)
+    with pytest.raises(StreamingQueryException, match="has been passed"):
+        publish_folder(spark, tmp_path)
+    assert published_offsets(spark, sink) == offsets(late)
+    publish_folder(spark, tmp_path, accept_late=True)
+    assert published_offsets(spark, sink) == offsets(log)
 
 
-def test_a_stored_table_is_cut_into_batches_only_if_its_files_are_in_order(spark, log, tmp_path):
-    layouts = {
-        "ordered": in_parts(log, 3),
-        "reversed": in_parts(log, 3)[::-1],
-        "mixed": [log.slice(0, 700), log.slice(700)],
-    }
-    for name, parts in layouts.items():
-        for part in parts:
-            land(part, tmp_path / name)
-        source = FileSource.of_table(f"{tmp_path}/{name}", spark.read.parquet(f"{tmp_path}/{name}"))
-        assert bool(source.batch_bytes) == (name == "ordered")
+@pytest.mark.parametrize("job", ["ordered_partitions", "rekey_history", "snapshot_then_follow"])
+def test_stored_order_holds_when_tasks_roll_over_to_further_files(spark, awkward_dir, setting, job):
+    setting("spark.sql.files.maxRecordsPerFile", "20")
+    assert_same_rows(JOBS[job](spark, awkward_dir), run_sql(awkward_dir, statements()[job]))
 
 
 def test_one_dominant_key_is_written_by_many_tasks(spark, tmp_path, setting):
@@ -128,7 +172,7 @@ def test_one_dominant_key_is_written_by_many_tasks(spark, tmp_path, setting):
 
 def test_a_failed_batch_is_invisible_and_a_repeated_one_untouched(spark, log, landing, tmp_path):
     sink = Faulty(ExactlyOnceFiles(f"{tmp_path}/feed"), after={0}, during={1})
-    messages = feeds.unfiltered_messages(landing.stream(spark), {})
+    messages = landing.transform(feeds.unfiltered_messages, {})
     files_seen = []
     for _ in range(2):
         with pytest.raises(StreamingQueryException):
@@ -140,7 +184,7 @@ def test_a_failed_batch_is_invisible_and_a_repeated_one_untouched(spark, log, la
 
 def test_the_raw_sink_may_repeat_but_never_loses(spark, log, landing, tmp_path):
     sink = Faulty(AtLeastOnceFiles(f"{tmp_path}/feed"), after={1})
-    messages = feeds.unfiltered_messages(landing.stream(spark), {})
+    messages = landing.transform(feeds.unfiltered_messages, {})
     feeds.publish(messages, sink, f"{tmp_path}/progress", restarting(1))
     assert published_offsets(spark, sink.sink) == offsets(log) + offsets(in_parts(log, 3)[1])
 
@@ -148,7 +192,7 @@ def test_the_raw_sink_may_repeat_but_never_loses(spark, log, landing, tmp_path):
 def test_monitors_agree_with_the_sink_across_a_crash(spark, log, landing, tmp_path):
     sink = Faulty(ExactlyOnceFiles(f"{tmp_path}/feed"), after={1})
     monitors = feeds.Monitors(raw=f"{tmp_path}/raw", debug=f"{tmp_path}/debug")
-    messages = feeds.unfiltered_messages(landing.stream(spark), {})
+    messages = landing.transform(feeds.unfiltered_messages, {})
     feeds.publish(messages, sink, f"{tmp_path}/progress", restarting(1), monitors)
     for folder in (sink.sink.path, monitors.raw, monitors.debug):
         assert offsets(spark.read.parquet(folder).toArrow()) == offsets(log)
@@ -171,8 +215,9 @@ def test_the_start_at_the_end_is_fixed_once(spark, log, tmp_path, history):
     for arrivals in (parts[:history], parts[history:2], parts[2:]):
         for part in arrivals:
             land(part, tmp_path / "landing")
-        stream = source.stream_from_end(spark, f"{tmp_path}/progress/_start")
-        feeds.publish(feeds.unfiltered_messages(stream, {}), sink, f"{tmp_path}/progress", CATCH_UP)
+        stream = in_offset_order(spark, source.from_end(spark, f"{tmp_path}/progress/_start"))
+        messages = stream.transform(feeds.unfiltered_messages, {})
+        feeds.publish(messages, sink, f"{tmp_path}/progress", CATCH_UP)
     assert published_offsets(spark, sink) == sum(map(offsets, parts[history:]), Counter())
 
 
@@ -186,7 +231,7 @@ def test_a_running_feed_takes_new_files_until_it_is_stopped(spark, log, tmp_path
     deadline = time.monotonic() + 120
     for batch_id, part in enumerate(in_parts(log, 2)):
         land(part, tmp_path / "landing")
-        while not Path(sink.path, f"batch_id={batch_id}").exists() and time.monotonic() < deadline:
+        while not Path(batch_folder(sink.path, batch_id)).exists() and time.monotonic() < deadline:
             time.sleep(0.1)
     (query,) = spark.streams.active
     query.processAllAvailable()
@@ -225,7 +270,7 @@ def test_a_new_column_flows_through_the_typed_feed(spark, sample_dir):
     widened = students.withColumns(
         {side: F.col(side).withField("fee", F.expr("1.50BD")) for side in ("before", "after")}
     )
-    messages = feeds.typed_messages({"students": widened}, Profile("p", "topic", ()), {})
+    messages = feeds.typed_messages(widened, {}, "topic")
     images = [brute_force.image_of(json.loads(row.value)) for row in messages.collect()]
     assert {image["fee"] for image in images} == {"1.50"}
 

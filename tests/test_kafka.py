@@ -1,16 +1,13 @@
 """What the Kafka source and sinks hand to their clients. No broker takes part."""
 
-import sys
-from collections import namedtuple
 from datetime import UTC, datetime
-from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from rowtide.sinks.kafka import KafkaSink, TransactionalKafkaSink
+from rowtide.sinks.kafka import KafkaSink
 from rowtide.sources.kafka import KafkaSource, as_change_log
+from rowtide.streaming.feeds import unfiltered_messages
 from tests import brute_force
 from tests.helpers import frame
 
@@ -49,85 +46,27 @@ def test_retries_cannot_reorder():
     }
 
 
-class RecordingClient:
-    """Stands in for both producer and consumer; only committed transactions reach ``log``."""
-
-    def __init__(self, failing_commit: int):
-        self.log, self.progress = [], {}
-        self.commits, self.failing_commit = 0, failing_commit
-
-    def init_transactions(self):
-        self.open, self.queued = None, 0
-
-    def begin_transaction(self):
-        self.open = []
-
-    def produce(self, topic, partition, key, value, headers):
-        if self.queued == 10:
-            raise BufferError
-        self.queued += 1
-        self.open.append((partition, int(headers["log_offset"])))
-
-    def flush(self):
-        self.queued = 0
-
-    def send_offsets_to_transaction(self, positions, group):
-        self.positions = {position.partition: position for position in positions}
-
-    def commit_transaction(self):
-        self.commits += 1
-        if self.commits == self.failing_commit:
-            raise ConnectionError
-        self.log += self.open
-        self.progress |= self.positions
-
-    def committed(self, positions):
-        return [self.progress.get(position.partition, position) for position in positions]
-
-    def consumer_group_metadata(self):
-        return None
-
-    def close(self):
-        self.open = None
-
-
-def test_repeated_batches_send_only_what_was_not_committed(messages, monkeypatch):
-    client = RecordingClient(failing_commit=2)
-    package = SimpleNamespace(
-        Producer=lambda settings: client,
-        Consumer=lambda settings: client,
-        TopicPartition=namedtuple("TopicPartition", "topic partition offset", defaults=[-1001]),
-    )
-    monkeypatch.setitem(sys.modules, "confluent_kafka", package)
-    # The client lives in this process, so the tasks have to run here too.
-    monkeypatch.setattr(type(messages), "foreachPartition", lambda rows, task: task(rows.collect()))
-
-    sink = TransactionalKafkaSink(SERVERS, 5, "feed")
-    with pytest.raises(ConnectionError):
-        sink.write(messages, 0)
-    assert 0 < len(client.log) < 300
-    sink.write(messages, 0)
-    sink.write(messages, 0)
-    assert client.log == sorted(client.log)
-    assert sorted(offset for _, offset in client.log) == list(range(300))
-    sink.write(messages, 1)
-    assert len(client.log) == 600
-
-
-def test_a_topic_with_one_partition_reads_as_a_log(spark):
+def test_records_of_many_partitions_keep_their_origin_up_to_the_headers(spark):
     records = frame(
         spark,
         key=[b'{"id":7}', None],
         value=[None, "坏".encode()],
-        topic=["log", "log"],
-        partition=[0, 0],
-        offset=[4, 5],
+        topic=["a", "b"],
+        partition=[0, 3],
+        offset=[4, 4],
         timestamp=[datetime(2025, 3, 3, tzinfo=UTC)] * 2,
     )
     assert as_change_log(records).drop("captured_at").collect() == [
-        (4, "log", '{"id":7}', None),
-        (5, "log", None, "坏"),
+        (4, "a", '{"id":7}', None, "a", 0),
+        (4, "b", None, "坏", "b", 3),
+    ]
+    sent = KafkaSink(SERVERS, 1).connector_rows(unfiltered_messages(as_change_log(records), {}))
+    assert [dict(row.headers) for row in sent.collect()] == [
+        {"log_offset": b"4", "source_topic": b"a", "source_partition": b"0"},
+        {"log_offset": b"4", "source_topic": b"b", "source_partition": b"3"},
     ]
-    with pytest.raises(SparkRuntimeException, match="exactly one partition"):
-        as_change_log(records.withColumn("partition", F.lit(1))).collect()
-    assert KafkaSource(SERVERS, "log").reader_options("latest", 8)["startingOffsets"] == "latest"
+
+
+def test_the_source_bounds_its_batches():
+    options = KafkaSource(SERVERS, r"crm\..*", "latest", batch_records=10).reader_options(8)
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("latest", "10")
