@@ -1,5 +1,7 @@
 """Streaming consumers, run until they have caught up. Given the same ``out`` again, they resume."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,42 +9,67 @@ from rowtide.operators.changes import IDENTITY, change_records, check_log, check
 from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import entity_key
 from rowtide.plans.inputs import DATABASE, TYPED_FEEDS, Inputs, output_folder
+from rowtide.rules import KeyRules
+from rowtide.sources.files import DEFAULT_BATCH_BYTES
 from rowtide.streaming.entities import EntitySessions, EntityState
-from rowtide.streaming.first_contact import FirstContact
+from rowtide.streaming.first_contact import FirstContact, as_children, as_parents
 from rowtide.streaming.health import ErrorAlerts, SilentChannels, TableThroughput
 from rowtide.streaming.replays import CleanLog
-from rowtide.streaming.replicas import LiveReplica, LiveTotals
-from rowtide.streaming.runner import CATCH_UP
+from rowtide.streaming.replicas import LiveReplica
+from rowtide.streaming.runner import CATCH_UP, Schedule
+from rowtide.streaming.totals import LiveTotals
+from rowtide.streaming.wide import WideTable
+
+
+def _keyed_records(log: DataFrame, rules: KeyRules, *columns: str) -> DataFrame:
+    records = change_records(check_log(open_envelopes(log), DATABASE))
+    key = entity_key(rules).alias("entity_key")
+    return records.select("log_offset", *IDENTITY, "op", key, *columns)
 
 
-def _clean_log(inputs: Inputs, out: str, *columns: str) -> CleanLog:
-    """Bring a log of keyed row changes up to date, keeping the further ``columns``."""
-    records = change_records(check_log(open_envelopes(inputs.log_stream()), DATABASE))
-    key = entity_key(inputs.key_rules).alias("entity_key")
-    clean = CleanLog(f"{out}/clean_log")
-    clean.run(records.select("log_offset", *IDENTITY, "op", key, *columns), CATCH_UP)
-    return clean
+def _typed_records(records: DataFrame, feed: str, *fields: str) -> DataFrame:
+    return change_records(check_typed(keep_fields(records, *fields), DATABASE, TYPED_FEEDS[feed]))
+
+
+def _follow_row_changes(
+    consumer: Callable[[DataFrame, Schedule], None], inputs: Inputs, out: str, batch_bytes: int
+) -> None:
+    """Run a consumer of keyed row changes in step with the job that drops the log's replays."""
+    step = _keyed_records, inputs.key_rules, "commit_ms"
+    records = inputs.in_order("change_log", batch_bytes=batch_bytes).transform(*step)
+    schema = inputs.table("change_log").transform(*step).schema
+    CleanLog(f"{out}/clean_log").run_with(consumer, records, schema, CATCH_UP)
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pass on each source change once, however late its repeats come."""
-    clean = _clean_log(Inputs(spark, data_dir), output_folder(spark, out), "payload")
+    inputs, clean = Inputs(spark, data_dir), CleanLog(f"{output_folder(spark, out)}/clean_log")
+    log = inputs.in_order("change_log")
+    clean.run(log.transform(_keyed_records, inputs.key_rules, "payload"), CATCH_UP)
     return clean.read(spark).select("log_offset", "table_name", "row_id", "op", "entity_key")
 
 
-def stream_entity_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_entity_state(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+) -> DataFrame:
     """Keep a running summary per business key over all of its tables."""
-    out = output_folder(spark, out)
-    state = EntityState(out)
-    state.run(_clean_log(Inputs(spark, data_dir), out).stream(spark), CATCH_UP)
+    state = EntityState(output_folder(spark, out))
+    _follow_row_changes(state.run, Inputs(spark, data_dir), state.home, batch_bytes)
     return state.read(spark)
 
 
-def stream_entity_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_entity_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+) -> DataFrame:
     """Group each entity's changes into bursts, so that consumers can refresh it once per burst."""
-    out = output_folder(spark, out)
-    sessions = EntitySessions(out)
-    sessions.run(_clean_log(Inputs(spark, data_dir), out, "commit_ms").stream(spark), CATCH_UP)
+    sessions = EntitySessions(output_folder(spark, out))
+    _follow_row_changes(sessions.run, Inputs(spark, data_dir), sessions.home, batch_bytes)
     return sessions.read(spark)
 
 
@@ -72,17 +99,37 @@ def stream_order_totals(spark: SparkSession, data_dir: str, out: str | None = No
     )
 
 
+def stream_wide_orders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep a wide table of orders with their students current while both tables change."""
+    inputs, wide = Inputs(spark, data_dir), WideTable(output_folder(spark, out), "student_id")
+    of_order, of_student = ("student_id", "status", "amount"), ("name", "stage", "admin_id")
+    exported = F.struct("image.id", *(f"image.{name}" for name in of_student)).alias("image")
+    wide.run(
+        _typed_records(inputs.stream("order_changes"), "order_changes", *of_order),
+        _typed_records(inputs.stream("student_changes"), "student_changes", *of_student),
+        inputs.table("student_snapshot").select("read_no", exported),
+        CATCH_UP,
+    )
+    return wide.read(spark).selectExpr(
+        "row_id AS order_id",
+        *(f"child.{name}" for name in of_order),
+        "parent IS NOT NULL AS student_found",
+        "parent.name AS student_name",
+        "parent.stage",
+        "parent.admin_id",
+    )
+
+
 def stream_first_contact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tell which new students got a follow within a day, whichever record arrives first."""
-    inputs = Inputs(spark, data_dir)
 
-    def records(feed: str, *fields: str) -> DataFrame:
-        narrowed = keep_fields(inputs.stream(feed), *fields)
-        return change_records(check_typed(narrowed, DATABASE, TYPED_FEEDS[feed]))
+    def as_side(records: DataFrame, feed: str) -> DataFrame:
+        if feed == "student_changes":
+            return as_parents(_typed_records(records, feed))
+        return as_children(_typed_records(records, feed, "student_id"), "student_id")
 
-    students, follows = records("student_changes"), records("follow_changes", "student_id")
-    job = FirstContact(output_folder(spark, out))
-    job.run(students, follows, "student_id", CATCH_UP)
+    inputs, job = Inputs(spark, data_dir), FirstContact(output_folder(spark, out))
+    job.run(inputs.in_order("student_changes", "follow_changes", unify=as_side), CATCH_UP)
     return job.read(spark).withColumnsRenamed({"parent_id": "student_id", "contacts": "follows"})
 
 

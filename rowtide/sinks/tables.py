@@ -1,14 +1,21 @@
 """Parquet tables that change by whole versions, so readers never see half a load."""
 
+import json
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from rowtide.storage import exists, list_names, published
+from rowtide.storage import exists, list_names, published, read_text, size_of, write_text
 
 _VERSION = "table_version"
+_MERGED = "_merged/rows"
+# A lookup tells the scan about this many ranges of keys at most.
+_KEY_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -22,22 +29,34 @@ class SnapshotTable:
 
     def latest_version(self, spark: SparkSession) -> int:
         """The highest committed version; -1 before the first."""
-        names = (name.partition("=") for name in list_names(spark, self.path))
-        return max((int(number) for kind, _, number in names if kind == _VERSION), default=-1)
+        return max(self._versions(spark), default=-1)
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Publish a version, unless it exists. If this fails, the table stays as it was."""
         spark = rows.sparkSession
         if not exists(spark, self._folder(version)):
             with published(spark, self._folder(version)) as attempt:
-                self._rows_to_store(rows, version).write.parquet(attempt)
+                self._write(rows, version, attempt)
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
         return spark.read.parquet(self._folder(self._resolve(spark, version)))
 
-    def _rows_to_store(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that may be expired: neither of the two latest versions needs them."""
+        versions = sorted(self._versions(spark))
+        needed = {used for version in versions[-2:] for used in self._made_of(spark, version)}
+        return [self._folder(version) for version in versions if version not in needed]
+
+    def _write(self, rows: DataFrame, version: int, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _made_of(self, spark: SparkSession, version: int) -> list[int]:
+        return [version]
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        names = (name.partition("=") for name in list_names(spark, self.path))
+        return [int(number) for kind, _, number in names if kind == _VERSION]
 
     def _resolve(self, spark: SparkSession, version: int | None) -> int:
         version = self.latest_version(spark) if version is None else version
@@ -54,36 +73,80 @@ class UpsertTable(SnapshotTable):
     """A table in which a version adds or replaces rows by ``keys``, at most one row per key.
 
     Of a key's rows, the one with the highest ``precedence`` column holds, by default the one
-    committed last. A version stores only its own rows, so its cost follows the load and not the
-    table. Every ``compact_every`` versions the whole table is stored, which bounds what a reader
-    merges and makes all earlier folders dispensable.
+    committed last. A version's folder shows only its own rows, and its ``_layers`` lists the stack
+    that makes up the table. Beyond ``max_layers``, the newest layers are merged, and an older one
+    joins them only if it is no larger than they are together. So the bulk of a table is rewritten
+    only once as much again has been loaded, and the cost of a run of loads follows those loads.
     """
 
     keys: Sequence[str]
     precedence: str = _VERSION
-    compact_every: int = 16
+    max_layers: int = 12
 
     def read(
         self, spark: SparkSession, version: int | None = None, only: DataFrame | None = None
     ) -> DataFrame:
-        """The table as of a version. With ``only``, just the rows with one of its keys."""
+        """The table as of a version.
+
+        With ``only``, just the rows that agree with one of its rows in the first of the ``keys``.
+        Files are sorted by that key, so for a few integer keys Parquet skips most pages.
+        """
         version = self._resolve(spark, version)
-        rows = self._unmerged(spark, version)
+        schema, layers = self._layers(spark, version)
+        rows = self._stacked(spark, schema, [self._layer_folder(layer) for layer in layers])
         if only is not None:
-            rows = rows.join(only, list(self.keys), "left_semi")
-        return self._merged(rows) if version % self.compact_every else rows.drop(_VERSION)
-
-    def _rows_to_store(self, rows: DataFrame, version: int) -> DataFrame:
-        if version == 0 or version % self.compact_every:
-            return rows
-        earlier = self._unmerged(rows.sparkSession, version - 1)
-        return self._merged(earlier.unionByName(rows.withColumn(_VERSION, F.lit(version))))
+            wanted = only.select(self.keys[0])
+            rows = rows.where(_near(wanted)).join(wanted, self.keys[0], "left_semi")
+        return self._merged(rows) if len(layers) > 1 else rows.drop(_VERSION)
 
-    def _unmerged(self, spark: SparkSession, version: int) -> DataFrame:
-        versions = range(version - version % self.compact_every, version + 1)
-        return spark.read.option("basePath", self.path).parquet(*map(self._folder, versions))
+    def _write(self, rows: DataFrame, version: int, folder: str) -> None:
+        spark = rows.sparkSession
+        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
+        layers = self._layers(spark, version - 1)[1] if version else []
+        newest = {"version": version, "part": "", "bytes": size_of(spark, folder)}
+        if len(layers) >= self.max_layers:
+            joining, size = [f"{folder}/part-*"], newest["bytes"]
+            while layers and (len(joining) == 1 or layers[-1]["bytes"] <= size):
+                size += layers[-1]["bytes"]
+                joining.insert(0, self._layer_folder(layers.pop()))
+            merged = self._merged(self._stacked(spark, rows.schema, joining))
+            merged.orderBy(*self.keys).write.parquet(f"{folder}/{_MERGED}")
+            newest |= {"part": _MERGED, "bytes": size_of(spark, f"{folder}/{_MERGED}")}
+        stack = {"schema": rows.schema.jsonValue(), "layers": [*layers, newest]}
+        write_text(spark, f"{folder}/_layers", json.dumps(stack))
+
+    def _made_of(self, spark: SparkSession, version: int) -> list[int]:
+        return [layer["version"] for layer in self._layers(spark, version)[1]]
+
+    def _layers(self, spark: SparkSession, version: int) -> tuple[StructType, list[dict]]:
+        stack = json.loads(read_text(spark, f"{self._folder(version)}/_layers"))
+        return StructType.fromJson(stack["schema"]), stack["layers"]
+
+    def _layer_folder(self, layer: dict) -> str:
+        return f"{self._folder(layer['version'])}/{layer['part']}"
+
+    def _stacked(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+        scans = (
+            spark.read.schema(schema).parquet(folder).withColumn(_VERSION, F.lit(height))
+            for height, folder in enumerate(folders)
+        )
+        return reduce(DataFrame.union, scans)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != _VERSION]
         holding = F.max_by(F.struct(*columns), self.precedence)
         return rows.groupBy(*self.keys).agg(holding.alias("holding")).select("holding.*")
+
+
+def _near(keys: DataFrame) -> Column:
+    """A filter that Parquet can use and that every value of a table's one column passes."""
+    (name,) = keys.columns
+    if not isinstance(keys.schema[name].dataType, IntegralType):
+        return F.lit(True)
+    key, bounds = F.col(name), (F.min(name), F.max(name))
+    lowest, highest = keys.agg(*bounds).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.expr(f"`{name}` DIV {(highest - lowest) // _KEY_RANGES + 1}")
+    ranges = keys.dropna().groupBy(stretch).agg(*bounds).collect()
+    return reduce(operator.or_, (key.between(first, last) for _, first, last in ranges))

@@ -11,10 +11,30 @@ from rowtide.operators.ordering import lowest_before, scan, total_before
 from rowtide.sinks.tables import UpsertTable
 from rowtide.storage import cached
 from rowtide.streaming.replays import SeenChanges
-from rowtide.streaming.runner import KEEP_RUNNING, Schedule, run_stream
+from rowtide.streaming.runner import KEEP_RUNNING, Schedule, Stream, run_stream
 from rowtide.streaming.segments import SegmentedRows, segment_of, shifted, touched_segments
 
 
+def as_parents(records: DataFrame) -> DataFrame:
+    return _side(records, "id", is_parent=True)
+
+
+def as_children(records: DataFrame, foreign_key: str) -> DataFrame:
+    return _side(records, foreign_key, is_parent=False)
+
+
+def _side(records: DataFrame, parent_field: str, is_parent: bool) -> DataFrame:
+    """Change records with the id of the parent that they are or name."""
+    return records.select(
+        *IDENTITY,
+        "log_offset",
+        "op",
+        "commit_ms",
+        F.col("image")[parent_field].alias("parent_id"),
+        F.lit(is_parent).alias("is_parent"),
+    )
+
+
 def count_contacts(creations: DataFrame, within_ms: int) -> DataFrame:
     """For each parent creation, count the child creations of its ``parent_id`` soon after.
 
@@ -61,27 +81,9 @@ class FirstContact:
     home: str
     within_ms: int = DAY_MS
 
-    def run(
-        self,
-        parents: DataFrame,
-        children: DataFrame,
-        foreign_key: str,
-        schedule: Schedule = KEEP_RUNNING,
-    ) -> None:
-        """Follow two streams of change records; a child names its parent in ``foreign_key``."""
-
-        def side(records: DataFrame, field: str, is_parent: bool) -> DataFrame:
-            return records.select(
-                *IDENTITY,
-                "log_offset",
-                "op",
-                "commit_ms",
-                F.col("image")[field].alias("parent_id"),
-                F.lit(is_parent).alias("is_parent"),
-            )
-
-        both = side(parents, "id", True).unionByName(side(children, foreign_key, False))
-        run_stream(both, self._apply_batch, f"{self.home}/progress", schedule)
+    def run(self, records: Stream, schedule: Schedule = KEEP_RUNNING) -> None:
+        """Follow a stream that mixes the records of ``as_parents`` and ``as_children``."""
+        run_stream(records, self._apply_batch, f"{self.home}/progress", schedule)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._contacts.read(spark)

@@ -1,15 +1,17 @@
 """Turning an at-least-once stream into one that carries each source change once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.operators.changes import IDENTITY, drop_replays
 from rowtide.sinks.batches import commit_batch
 from rowtide.sources.files import FileSource
 from rowtide.storage import cached, exists
-from rowtide.streaming.runner import KEEP_RUNNING, Schedule, run_stream
+from rowtide.streaming.runner import KEEP_RUNNING, Schedule, Stream, claim_outputs, run_stream
 from rowtide.streaming.segments import SegmentedRows, touched_segments
 
 _LOG_FILES_PER_SEGMENT = 256
@@ -66,8 +68,13 @@ class CleanLog:
 
     home: str
 
-    def run(self, records: DataFrame, schedule: Schedule = KEEP_RUNNING) -> None:
-        """Append the first arrival of each change in a stream of change records."""
+    def run(
+        self,
+        records: Stream,
+        schedule: Schedule = KEEP_RUNNING,
+        after_batch: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Append the first arrival of each change in an ordered stream of change records."""
         seen = SeenChanges(f"{self.home}/seen")
 
         def append_new(batch: DataFrame, batch_id: int) -> None:
@@ -75,16 +82,33 @@ class CleanLog:
                 new = seen.unseen(changes)
                 commit_batch(new, self._changes, batch_id)
                 seen.add(new)
+            after_batch()
 
-        run_stream(records, append_new, f"{self.home}/progress", schedule)
+        run_stream(records, append_new, self._claim(records.sparkSession), schedule)
+
+    def run_with(
+        self,
+        consumer: Callable[[DataFrame, Schedule], None],
+        records: Stream,
+        schema: StructType,
+        schedule: Schedule = KEEP_RUNNING,
+    ) -> None:
+        """Like ``run``, with a ``consumer`` of the clean stream that follows after each batch.
+
+        ``schema`` is that of the records. The consumer gets each change once, in no special order.
+        """
+        spark = records.sparkSession
+        self._claim(spark)
+        in_step = schedule.following(lambda catch_up: self.run(records, schedule, catch_up))
+        consumer(FileSource(self._changes, schema).stream(spark), in_step)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self._changes).drop("batch_id")
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Each change once, in no particular order. ``run`` must have finished a batch."""
-        schema = spark.read.parquet(self._changes).schema
-        return FileSource(self._changes, schema).stream(spark).drop("batch_id")
+    def _claim(self, spark: SparkSession) -> str:
+        progress = f"{self.home}/progress"
+        claim_outputs(spark, progress, [self._changes])
+        return progress
 
     @property
     def _changes(self) -> str:

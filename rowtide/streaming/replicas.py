@@ -1,15 +1,13 @@
-"""Stored copies of a typed table, and totals over them, kept current from its changes."""
+"""Stored copies of a typed table, kept current from its changes."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.changes import change_records, check_typed
 from rowtide.operators.snapshots import change_states, newest_states, opening_states
 from rowtide.sinks.batches import commit_batch
-from rowtide.sinks.tables import SnapshotTable, UpsertTable
-from rowtide.storage import cached
+from rowtide.sinks.tables import UpsertTable
 from rowtide.streaming.runner import KEEP_RUNNING, Schedule, run_stream
 
 
@@ -70,58 +68,3 @@ class LiveReplica(_TableCopy):
     @property
     def _unusable(self) -> str:
         return f"{self.home}/unusable"
-
-
-class LiveTotals(_TableCopy):
-    """The count and sum of a table's live rows per group, published after each batch."""
-
-    def run(
-        self, records: DataFrame, group: Column, amount: Column, schedule: Schedule = KEEP_RUNNING
-    ) -> None:
-        """Follow typed records. ``group`` and the decimal ``amount`` are computed from ``image``.
-
-        A batch takes back what its rows were last counted as, rather than their before images,
-        which a lost change can make wrong. Only those rows' states are merged and written.
-        """
-
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            counted_as = F.struct(group.alias("group"), amount.alias("amount"))
-            with cached(self._newest_states(batch).withColumn("image", counted_as)) as arrived:
-                self._rows.commit(arrived, batch_id)
-                self._totals.commit(self._next_totals(arrived, batch_id), batch_id)
-
-        run_stream(records, apply_batch, f"{self.home}/progress", schedule)
-
-    def read_totals(self, spark: SparkSession) -> DataFrame:
-        """``group``, ``live_rows`` and ``total`` for each group that has live rows."""
-        return self._totals.read(spark)
-
-    def _next_totals(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        total_type = f"DECIMAL(38, {arrived.schema['image'].dataType['amount'].dataType.scale})"
-
-        def share(states: DataFrame, sign: str) -> DataFrame:
-            return states.where("NOT is_deleted").selectExpr(
-                "image.group",
-                f"{sign}1L AS live_rows",
-                f"CAST({sign}coalesce(image.amount, 0) AS {total_type}) AS total",
-            )
-
-        if batch_id == 0:
-            terms = share(arrived, "+")
-        else:
-            spark = arrived.sparkSession
-            counted = self._rows.read(spark, batch_id - 1, only=arrived)
-            terms = (
-                self._totals.read(spark, batch_id - 1)
-                .unionByName(share(counted, "-"))
-                .unionByName(share(newest_states(counted.unionByName(arrived)), "+"))
-            )
-        return (
-            terms.groupBy("group")
-            .agg(F.sum("live_rows").alias("live_rows"), F.sum("total").alias("total"))
-            .where("live_rows > 0")
-        )
-
-    @property
-    def _totals(self) -> SnapshotTable:
-        return SnapshotTable(f"{self.home}/totals")

@@ -49,13 +49,13 @@ def test_an_alert_is_withdrawn_when_its_window_recovers(spark, tmp_path):
     assert job.read(spark).isEmpty()
 
 
-def test_a_batch_emits_only_the_keys_that_it_updated(spark, awkward_dir, tmp_path):
+def test_each_batch_of_a_backlog_emits_the_keys_that_it_updated(spark, awkward_dir, tmp_path):
     data = tmp_path / "data"
     land(read_table(awkward_dir, "key_rules"), data / "key_rules.parquet")
     for offset, ids in ((0, [1, 2]), (2, [2])):
         payloads = (change("crm_student", "u", offset, None, {"id": n}) for n in ids)
         arrive(data / "change_log.parquet", offset, *((0, "a", payload) for payload in payloads))
-        state = consumers.stream_entity_state(spark, str(data), f"{tmp_path}/out")
+    state = consumers.stream_entity_state(spark, str(data), f"{tmp_path}/out", batch_bytes=1)
     emitted = spark.read.parquet(f"{tmp_path}/out/summaries/table_version=1")
     assert [(row.entity_key, row.changes) for row in emitted.collect()] == [("student_2", 2)]
     assert state.count() == 2

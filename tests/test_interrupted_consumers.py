@@ -1,11 +1,12 @@
 """The streaming consumers give their batch answer, whatever the batches, stops and crashes."""
 
+from dataclasses import replace
+
 import pytest
 
 from rowtide.plans import consumers
 from rowtide.plans.sql import statements
-from rowtide.streaming import aggregates, first_contact, replays, replicas, runner
-from rowtide.streaming.runner import Schedule
+from rowtide.streaming import aggregates, first_contact, replays, replicas, runner, wide
 from tests.helpers import assert_same_rows, in_parts, land, read_table, run_sql
 
 # Each letter of an arrival order stands for the next part of a table; the job runs after each.
@@ -13,6 +14,7 @@ TABLES = {"l": "change_log", "s": "student_changes", "f": "follow_changes", "o":
 CASES = [
     ("stream_first_contact", "sfsf"),
     ("stream_first_contact", "ffss"),
+    ("stream_wide_orders", "osos"),
     ("stream_entity_state", "lll"),
     ("stream_entity_sessions", "lll"),
     ("stream_drop_replays", "lll"),
@@ -36,11 +38,11 @@ def crashes():
                 crashed.add(progress)
                 raise RuntimeError("lost power")
 
-        restart = Schedule(until_caught_up=True, restarts=1, restart_delay_seconds=0)
+        restart = replace(schedule, restarts=1, restart_delay_seconds=0)
         runner.run_stream(stream, handle_then_crash, progress, restart, *rest)
 
     with pytest.MonkeyPatch.context() as patch:
-        for module in (aggregates, first_contact, replays, replicas):
+        for module in (aggregates, first_contact, replays, replicas, wide):
             patch.setattr(module, "run_stream", run_with_crash)
         yield crashed
 
@@ -51,7 +53,8 @@ def runs(spark, awkward_dir, tmp_path_factory, crashes, start_cases):
 
     def run_interrupted(job: str, arrivals: str) -> None:
         data, out, waiting = root / job / arrivals / "data", root / job / arrivals / "out", {}
-        land(read_table(awkward_dir, "key_rules"), data / "key_rules.parquet")
+        for name in ("key_rules", "student_snapshot"):
+            land(read_table(awkward_dir, name), data / f"{name}.parquet")
         for letter in set(arrivals):
             table = read_table(awkward_dir, TABLES[letter])
             land(table.slice(0, 0), data / f"{TABLES[letter]}.parquet")

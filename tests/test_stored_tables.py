@@ -22,13 +22,24 @@ from rowtide.sinks.archive import DailyArchive
 from rowtide.sinks.tables import UpsertTable
 from rowtide.sinks.typed_tables import write_typed_tables
 from rowtide.sources.text_dumps import ingest_text_dumps
+from rowtide.storage import materialize
 from rowtide.streaming.replicas import LoadedReplica
 from tests import brute_force
-from tests.helpers import assert_same_rows, change, column, frame, log_of, read_rows, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    change,
+    column,
+    failing_move,
+    frame,
+    log_of,
+    physical_plan,
+    read_rows,
+    run_sql,
+)
 
 
 def test_every_version_of_an_upsert_table_is_whole(spark, tmp_path):
-    dice, table = random.Random(0), UpsertTable(str(tmp_path), ("key",), compact_every=3)
+    dice, table = random.Random(0), UpsertTable(str(tmp_path), ("key",), max_layers=3)
     states = [{}]
     for version in range(8):
         load = {key: dice.choice([version, None]) for key in dice.sample([None, *range(8)], 3)}
@@ -38,8 +49,24 @@ def test_every_version_of_an_upsert_table_is_whole(spark, tmp_path):
         assert sorted(table.read(spark, version).collect(), key=lambda row: str(row[0])) == sorted(
             state.items(), key=lambda row: str(row[0])
         )
-    folders = {Path(file).parent.name for file in table.read(spark).inputFiles()}
-    assert folders == {"table_version=6", "table_version=7"}
+    read = {file for version in (6, 7) for file in table.read(spark, version).inputFiles()}
+    assert len({Path(file).parent for file in table.read(spark).inputFiles()}) <= 3
+    assert table.superseded(spark)
+    assert not any(f"{folder}/" in file for folder in table.superseded(spark) for file in read)
+
+
+def test_forty_small_loads_never_rewrite_a_large_table(spark, tmp_path, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    table = UpsertTable(str(tmp_path), ("id",))
+    table.commit(spark.range(200_000).withColumn("value", F.xxhash64("id")), 0)
+    for version in range(1, 41):
+        load = spark.range(version, version + 2, numPartitions=1)
+        table.commit(load.withColumn("value", F.lit(2**40)), version)
+    files = set(tmp_path.rglob("*.parquet")) - set(tmp_path.glob("table_version=0/*"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 400
+    found = table.read(spark, only=frame(spark, id=[41, 150_000, None]))
+    assert {row.id: row.value == 2**40 for row in found.collect()} == {41: True, 150_000: False}
+    assert "GreaterThanOrEqual(id,150000)" in physical_plan(found)
 
 
 def test_loads_may_repeat_fail_and_come_in_any_order(spark, awkward_dir, tmp_path):
@@ -66,15 +93,34 @@ def test_a_rerun_replaces_its_days_and_touches_no_other(spark, tmp_path):
     log, archive = log_of(spark, payloads, timedelta(hours=12)), DailyArchive(str(tmp_path))
     assert held() == []
     archive.backfill(log, capturing(".*"), {}, date(2025, 3, 3), date(2025, 3, 5))
-    files = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/day=*/table=*/*.parquet")}
-    assert len(files) == 6
+    files = {file: file.stat().st_mtime_ns for file in tmp_path.glob("day=*-03/table=*/*.parquet")}
+    assert len(files) == 2
 
-    archive.backfill(log, capturing(r"crm\.a"), {}, date(2025, 3, 4), date(2025, 3, 4))
+    # The first rerun fails between taking the old day away and putting the new one in place.
+    with failing_move(after=2):
+        archive.backfill(log, capturing(r"crm\.a"), {}, date(2025, 3, 4), date(2025, 3, 4))
+    assert held() == [(3, "a"), (3, "b"), (4, "a"), (5, "a"), (5, "b")]
     archive.backfill(log, capturing("nothing"), {}, date(2025, 3, 5), date(2025, 3, 9))
     assert held() == [(3, "a"), (3, "b"), (4, "a")]
+    assert spark.read.parquet(str(tmp_path)).count() == pq.read_table(tmp_path).num_rows == 3
     assert files == {file: file.stat().st_mtime_ns for file in files}
 
 
+def test_replaying_one_key_opens_only_its_files_and_those_newer_than_the_index(spark, tmp_path):
+    payloads = [change("ab"[n % 2], "u", n, None, {"id": n % 140}) for n in range(280)]
+    log, archive = log_of(spark, payloads, timedelta(hours=1)), DailyArchive(str(tmp_path))
+    everything = Profile("p", "topic", (CaptureRule("crm", ".*"),))
+    archive.backfill(log, everything, {}, date(2025, 3, 3), date(2025, 3, 30))
+    index, key = materialize(archive.index(spark)), frame(spark, msg_key=["b_7"])
+    assert len(archive.files_holding(index, key)) == 2 < 20 < len(archive.read(spark).inputFiles())
+
+    archive.backfill(log, everything, {}, date(2025, 3, 3), date(2025, 3, 3))
+    assert len(archive.files_holding(index, key)) == 3
+    replayed = archive.replay(index, key).select("key_seq", "log_offset")
+    assert sorted(replayed.collect()) == [(1, 7), (2, 147)]
+    assert archive.replay(index, key.limit(0)).isEmpty()
+
+
 def test_typed_tables_lose_nothing(spark, tmp_path):
     huge = Decimal("1" * 60 + ".25")
     columns = [
@@ -179,3 +225,10 @@ def test_text_dumps_are_ordered_by_position(spark, tmp_path):
         ("a_1", 3, 1, late),
     ]
     assert sorted(spark.read.parquet(f"{tmp_path}/side").collect()) == [("{}", 2), ("坏数据", 1)]
+
+
+def test_a_byte_order_mark_counts_alike_on_every_line(spark, tmp_path):
+    line = change("a", "c", 9, None, {"id": 1})
+    (tmp_path / "dump.txt").write_text(f"\ufeff{line}\n{line}\n\ufeff{line}\n", encoding="utf-8")
+    ordered = ingest_text_dumps(spark, f"{tmp_path}/dump.txt", {}, f"{tmp_path}/side")
+    assert ordered.select("copies", "line").collect() == [(3, line)]
