@@ -39,6 +39,11 @@ def source_order() -> Column:
     return F.expr(_SOURCE_ORDER)
 
 
+def precedence() -> Column:
+    """An order of change records whose highest is the last row change: originals beat replays."""
+    return F.expr("struct(file_no, pos, row_no, ~log_offset AS earliness)")
+
+
 def _checked(records: DataFrame, database: str, in_table: Column, rejection: str) -> DataFrame:
     named = with_position(records).withColumns(
         {
@@ -120,3 +125,28 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def live_rows(changes: DataFrame) -> DataFrame:
     """The last row change of each row that it does not delete."""
     return last_changes(changes).where("op != 'd'")
+
+
+def newest_records(records: DataFrame, *columns: str) -> DataFrame:
+    """Like ``last_changes`` with the named ``columns``, straight from change records.
+
+    Wide columns cross a single shuffle, and only for each task's winners. A record enters that
+    shuffle twice: under its row to compete, and under its row and position, bare, to be counted.
+    """
+    keys = ["row_id", "table_name", "place"]
+    entries = F.array(
+        F.struct(F.lit("").alias("place"), F.struct(precedence(), *columns).alias("entry")),
+        F.struct(F.concat_ws(":", *POSITION).alias("place"), F.lit(None).alias("entry")),
+    )
+    # Both uses of ``reduced`` share its shuffle only if Spark can push no filter into either. So
+    # the keys cannot be null, and the counts compute the winners' empty place, not state it.
+    rows = (F.coalesce(name, F.lit("")).alias(name) for name in ROW)
+    entered = records.select(*rows, F.inline(entries)).fillna({"place": ""})
+    reduced = entered.groupBy(*keys).agg(F.max("entry").alias("won"))
+    counts = (
+        reduced.where("won IS NULL")
+        .groupBy(*keys[:2])
+        .agg(F.expr("space(-int(count(*) > 0)) AS place"), F.count("*").alias("changes"))
+    )
+    winners = reduced.where("won IS NOT NULL").join(counts, keys)
+    return winners.select(*ROW, *(f"won.{name}" for name in columns), "changes")

@@ -1,8 +1,9 @@
 """Checks of a best-effort publisher against the broker's receipts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import MINUTE_MS, period_no
 from rowtide.operators.capture import is_captured
 from rowtide.operators.ordering import highest_before, scan
 from rowtide.rules import Profile
@@ -73,3 +74,40 @@ def order_violations(keyed: DataFrame, receipts: DataFrame) -> DataFrame:
         )
         .where("overtaken > 0 OR partitions_used > 1")
     )
+
+
+def delivery_backlog(sent: DataFrame, receipts: DataFrame) -> DataFrame:
+    """How many of the ``sent`` records await their acknowledgement, by minute with any activity.
+
+    A record is delivered at its earliest ``acked_at``, but not before it was captured; without one
+    it is ``unconfirmed``. ``waiting`` counts those that are delivered in a later minute, and
+    ``waiting_since`` is the oldest of their captures.
+
+    Records are summed up by minute first, so the calendar bounds the running totals. The oldest
+    waiting record is the oldest of all that are delivered later, so none is paired with minutes.
+    """
+    acked = receipts.dropna(subset=["log_offset", "acked_at"]).groupBy("log_offset")
+    records = sent.select("log_offset", "captured_at").join(
+        acked.agg(F.min("acked_at").alias("acked_at")), "log_offset", "left"
+    )
+    events = records.selectExpr(
+        "*", "stack(2, false, captured_at, true, greatest(captured_at, acked_at)) AS (leaves, at)"
+    ).where("NOT leaves OR acked_at IS NOT NULL")
+    minute = F.timestamp_millis(period_no(F.unix_millis("at"), MINUTE_MS) * MINUTE_MS)
+    minutes = events.groupBy(minute.alias("minute_start")).agg(
+        F.expr("count_if(NOT leaves) AS captured"),
+        F.expr("count_if(leaves) AS delivered"),
+        F.expr("count_if(acked_at IS NULL) AS lost"),
+        F.expr("min(if(leaves, captured_at, NULL)) AS oldest"),
+    )
+    so_far = Window.orderBy("minute_start")
+    later = Window.orderBy(F.desc("minute_start")).rowsBetween(Window.unboundedPreceding, -1)
+    waiting = F.sum(F.expr("captured - delivered - lost")).over(so_far)
+    return minutes.select(
+        "minute_start",
+        "captured",
+        "delivered",
+        waiting.alias("waiting"),
+        F.when(waiting > 0, F.min("oldest").over(later)).alias("waiting_since"),
+        F.sum("lost").over(so_far).alias("unconfirmed"),
+    )

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.expressions import constant
 from rowtide.functions.json_text import quote
-from rowtide.operators.changes import ROW, last_changes, live_rows, row_changes, source_order
+from rowtide.operators.changes import (
+    ROW,
+    SOURCE_ORDER,
+    change_records,
+    last_changes,
+    live_rows,
+    newest_records,
+    row_changes,
+    source_order,
+)
 from rowtide.operators.envelopes import image_json
 from rowtide.operators.graphs import follow_pointers
 from rowtide.operators.keys import entity_key
@@ -18,7 +27,8 @@ def latest_rows(checked: DataFrame, rules: KeyRules) -> DataFrame:
     described = checked.withColumns(
         {"entity_key": entity_key(rules), "image": image_json(F.col("image_side"))}
     )
-    return live_rows(row_changes(described))
+    columns = (*SOURCE_ORDER, "op", "entity_key", "image")
+    return newest_records(change_records(described), *columns).where("op != 'd'")
 
 
 def entity_documents(rows: DataFrame, rows_per_table: int) -> DataFrame:

@@ -69,26 +69,49 @@ def daily_net_changes(checked: DataFrame) -> DataFrame:
 
 
 def undo_changes(checked: DataFrame, since: datetime) -> DataFrame:
-    """One change per row that takes back all its changes committed from ``since`` on.
+    """One change per row that turns its current state into its state at ``since``.
 
-    ``undo_op`` is ``d`` for a row created since, ``c`` for one deleted since and else ``u``. For
-    the last two, ``image`` is the JSON to restore, null if the log did not record it. A row that
-    has both come and gone needs nothing, and re-reads change nothing.
+    ``undo_op`` is ``d`` for a row that did not exist then, ``c`` for one that no longer exists and
+    else ``u``; the last two have the ``image`` to restore. A row whose image is the same needs
+    nothing. ``undone`` counts the changes that are not known to be earlier.
+
+    The state at ``since`` is decided as in ``snapshots.state_as_of``, which ``basis`` names:
+    ``applied`` from an earlier change, or ``undone`` from the first later one. It is ``unrecorded``
+    for a delete of a row of which the log shows neither an earlier image nor a creation.
     """
-    old_image = F.when(F.expr("op != 'c' AND before IS NOT NULL"), image_json(F.lit("before")))
-    rows = (
-        row_changes(checked.withColumn("image", old_image))
-        .where((F.col("commit_ms") >= epoch_ms(since)) & (F.col("op") != "r"))
+    is_earlier = F.col("commit_ms") < epoch_ms(since)
+    shows_before = ~is_earlier & F.expr("op IN ('u', 'd') AND before IS NOT NULL")
+    steps = checked.withColumns(
+        {
+            "leaves": F.when(F.col("op") != "d", image_json(F.col("image_side"))),
+            "finds": F.when(shows_before, image_json(F.lit("before"))),
+        }
+    )
+    applied = F.expr("struct(leaves AS image, 'applied' AS basis)")
+    undone = F.expr(
+        "struct(finds AS image, if(op = 'c' OR finds IS NOT NULL, 'undone', 'unrecorded') AS basis)"
+    )
+    past = F.coalesce(
+        F.max_by(applied, F.when(is_earlier, source_order())),
+        F.min_by(undone, F.when(~is_earlier, source_order())),
+    )
+    return (
+        row_changes(steps)
         .groupBy("row_id", "table_name")
         .agg(
-            (F.min_by("op", source_order()) != "c").alias("existed"),
-            (F.max_by("op", source_order()) != "d").alias("is_live"),
-            F.min_by("image", source_order()).alias("image"),
-            F.count("*").alias("undone"),
+            past.alias("past"),
+            F.max_by("leaves", source_order()).alias("now"),
+            F.count_if(~is_earlier.eqNullSafe(True)).alias("undone"),
+        )
+        .where("past.image IS DISTINCT FROM now")
+        .selectExpr(
+            *ROW,
+            "CASE WHEN past.image IS NULL THEN 'd' WHEN now IS NULL THEN 'c' ELSE 'u' END undo_op",
+            "undone",
+            "past.image",
+            "coalesce(past.basis, 'unrecorded') AS basis",
         )
     )
-    undo_op = "CASE WHEN NOT existed THEN 'd' WHEN is_live THEN 'u' ELSE 'c' END AS undo_op"
-    return rows.where("existed OR is_live").selectExpr(*ROW, undo_op, "undone", "image")
 
 
 def differing_members(old: Column, new: Column) -> Column:

@@ -7,11 +7,11 @@ with the highest precedence holds, so states can be merged in any order and any
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.expressions import comma_list
-from rowtide.functions.times import epoch_ms
+from rowtide.functions.times import day_of_millis, epoch_ms
 from rowtide.operators.changes import POSITION, source_order
 from rowtide.operators.graphs import follow_pointers
 from rowtide.operators.ordering import latest_before, scan
@@ -86,6 +86,53 @@ def state_as_of(changes: DataFrame, instant: datetime) -> DataFrame:
     )
 
 
+def daily_balances(snapshot: DataFrame, changes: DataFrame, group: Column) -> DataFrame:
+    """How many rows stood in each ``group`` at the start and end of each commit day.
+
+    ``group`` is computed from ``image`` and must not be null. Returns ``day``, ``group``,
+    ``opening``, ``entered``, ``exited`` and ``closing`` where either balance is above 0. Changes
+    without a commit time are ignored, and moves within a day do not show.
+
+    Changes are reduced to one per row and day first, so the calendar bounds every window.
+    """
+    state = F.struct(source_order(), F.when(F.col("op") != "d", group).alias("group"))
+    daily = materialize(
+        changes.where("commit_ms IS NOT NULL")
+        .groupBy("row_id", day_of_millis(F.col("commit_ms")).alias("day"))
+        .agg(F.max(state).alias("state"))
+    )
+    # The export is a move into its group on a null day, which sorts before all others.
+    exported = latest_images(snapshot, "read_no").select("row_id", group.alias("exported"))
+    by_day = Window.partitionBy("row_id").orderBy("day")
+    moves = (
+        daily.unionByName(exported, allowMissingColumns=True)
+        .withColumn("newest", F.max("state").over(by_day))
+        .withColumn("now", F.expr("nvl2(newest, newest.group, exported)"))
+        .withColumn("was", F.lag("now").over(by_day))
+        .where("now IS DISTINCT FROM was")
+        .selectExpr("day", "stack(2, now, 1, 0, was, 0, 1) AS (`group`, entered, exited)")
+        .where("`group` IS NOT NULL")
+    )
+    sums = [F.sum(name).alias(name) for name in ("entered", "exited")]
+    flows = materialize(moves.groupBy("group", "day").agg(*sums))
+    quiet_days = (
+        flows.select("group")
+        .distinct()
+        .withColumn("days", daily.agg(F.collect_set("day")).scalar())
+        .selectExpr("`group`", "explode_outer(days) AS day", "0L AS entered", "0L AS exited")
+    )
+    net = F.col("entered") - F.col("exited")
+    return (
+        flows.unionByName(quiet_days)
+        .groupBy("group", "day")
+        .agg(*sums)
+        .withColumn("closing", F.sum(net).over(Window.partitionBy("group").orderBy("day")))
+        .withColumn("opening", F.col("closing") - net)
+        .where("day IS NOT NULL AND (opening > 0 OR closing > 0)")
+        .select("day", "group", "opening", "entered", "exited", "closing")
+    )
+
+
 def with_parent_as_of(
     children: DataFrame,
     foreign_key: str,

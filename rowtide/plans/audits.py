@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import epoch_ms
 from rowtide.operators import damage, deliveries, entities, integrity, load, schemas, snapshots
+from rowtide.operators.capture import captured
 from rowtide.operators.changes import row_changes
 from rowtide.plans.inputs import DATABASE, LEGACY_PROFILE, Inputs, output_folder
 from rowtide.storage import save
@@ -24,7 +25,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of transaction numbers that never arrived."""
-    return integrity.transaction_gaps(Inputs(spark, data_dir).opened_log())
+    return integrity.transaction_gaps(Inputs(spark, data_dir).sources_of_log())
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str, out: str | None = N
     """Find what the best-effort feed lost, repeated or wrongly sent, and prepare a resend."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
     compared = deliveries.reconcile_deliveries(
-        inputs.opened_log(), inputs.table("delivery_receipts"), inputs.profile(LEGACY_PROFILE)
+        inputs.sources_of_log(), inputs.table("delivery_receipts"), inputs.profile(LEGACY_PROFILE)
     )
     findings = save(compared, f"{out}/findings")
     lost = deliveries.records_to_resend(inputs.table("change_log"), findings)
@@ -70,6 +71,13 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str, out: str | None = N
     return findings
 
 
+def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show minute by minute how many records await the broker's acknowledgement, and since when."""
+    inputs = Inputs(spark, data_dir)
+    sent = captured(inputs.sources_of_log(), inputs.profile(LEGACY_PROFILE))
+    return deliveries.delivery_backlog(sent, inputs.table("delivery_receipts"))
+
+
 def delivery_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the promise of one partition and unbroken order per key against the receipts."""
     inputs = Inputs(spark, data_dir)
@@ -78,7 +86,7 @@ def delivery_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how long changes take from commit to capture, per table and day."""
-    return load.lag_quantiles(Inputs(spark, data_dir).opened_log(), DATABASE)
+    return load.lag_quantiles(Inputs(spark, data_dir).sources_of_log(), DATABASE)
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str, tolerance: float = 5.0) -> DataFrame:

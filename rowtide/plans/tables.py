@@ -1,16 +1,17 @@
 """Jobs that clean the log and rebuild tables, histories and entities from it."""
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.expressions import folder_name
 from rowtide.functions.times import day_of, monday_of
-from rowtide.operators import changes, entities, history, snapshots
+from rowtide.operators import changes, entities, erasure, history, snapshots
 from rowtide.plans.inputs import DATABASE, TYPED_FEEDS, Inputs, output_folder
+from rowtide.plans.reports import report
 from rowtide.sinks.typed_tables import conversion_report, write_typed_tables
-from rowtide.storage import save
+from rowtide.storage import list_names, save, scratch_folder
 from rowtide.streaming.replicas import LoadedReplica
 
 _LOG_COLUMNS = ("log_offset", "captured_at", "channel", "record_key", "payload")
@@ -128,14 +129,48 @@ def merge_into_snapshot(spark: SparkSession, data_dir: str, out: str | None = No
     inputs = Inputs(spark, data_dir)
     students = LoadedReplica(output_folder(spark, out), DATABASE, TYPED_FEEDS["student_changes"])
     students.start_from(inputs.table("student_snapshot"))
-    records, captured_at = inputs.table("student_changes"), F.col("captured_at")
-    for (monday,) in sorted(records.select(monday_of(day_of(captured_at))).distinct().collect()):
-        start = datetime.combine(monday, time(), UTC)
-        end = start + timedelta(weeks=1)
-        students.merge(records.where((captured_at >= start) & (captured_at < end)))
+    loads, monday = f"{scratch_folder(spark, 'loads')}/weeks", monday_of(day_of("captured_at"))
+    save(inputs.table("student_changes").withColumn("week", monday), loads, "week")
+    for name in list_names(spark, loads):
+        if name.startswith("week="):
+            students.merge(spark.read.parquet(f"{loads}/{name}"))
     return students.read(spark).where("NOT is_deleted").select("image.*", "last_offset")
 
 
+def daily_stage_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the students in each stage at each day's end, and how many came and went."""
+    inputs = Inputs(spark, data_dir)
+    return snapshots.daily_balances(
+        inputs.table("student_snapshot"),
+        changes.row_changes(inputs.checked("student_changes", "stage")),
+        F.expr("coalesce(image.stage, 'unknown')"),
+    ).withColumnRenamed("group", "stage")
+
+
+def erase_deleted_students(
+    spark: SparkSession, data_dir: str, out: str | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """Write the log without the data of deleted students, or of each ``entity_key`` in ``keys``.
+
+    Beside the ``log``, ``hits`` counts the records per erased key, and ``totals.json`` says how
+    many unreadable payloads could not be checked.
+    """
+    inputs, out, totals = Inputs(spark, data_dir), output_folder(spark, out), Observation()
+    if keys is None:
+        students = TYPED_FEEDS["student_changes"]
+        keys = erasure.deleted_entities(inputs.checked_log(), students, inputs.key_rules)
+    erased = erasure.erase_entities(inputs.opened_log(), keys, inputs.key_rules).observe(
+        totals,
+        F.expr("count_if(sides != 'none') AS records_hit"),
+        F.expr("count_if(payload IS NOT NULL AND NOT is_envelope) AS unreadable"),
+    )
+    stored = save(erased.select(*_LOG_COLUMNS, "sides", "removed", "erased_keys"), f"{out}/log")
+    by_key = stored.selectExpr("explode(erased_keys) AS entity_key").groupBy("entity_key")
+    save(by_key.agg(F.count("*").alias("records")), f"{out}/hits")
+    report(spark, f"{out}/totals.json", totals.get)
+    return stored.select("log_offset", "sides", "removed", "payload")
+
+
 def orders_with_student_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich each order change with its student as that student stood at that point of the log."""
     inputs, fields = Inputs(spark, data_dir), ["stage", "admin_id"]

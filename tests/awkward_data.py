@@ -343,6 +343,8 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         (number, dice.mostly(dice.choice(log_offsets), 10**9, None), dice.mostly(0, 1), None)
         for number in range(1200)
     ]
+    clock = Dice(seed + 1)
+    receipts = [(*receipt[:3], clock.mostly(clock.captured_at(), None)) for receipt in receipts]
     write(
         "delivery_receipts",
         struct(receipt_no=LONG, log_offset=LONG, partition_no=INT, acked_at=INSTANT),

@@ -2,19 +2,21 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from rowtide.operators.envelopes import open_envelopes
+from rowtide.operators.erasure import erase_entities
 from rowtide.operators.render import as_mixed_log, with_business_envelope
 from rowtide.operators.rewrite import rewrite_envelopes
-from rowtide.plans import envelopes, keys, publishing
+from rowtide.plans import envelopes, keys, publishing, tables
 from rowtide.plans.inputs import TYPED_FEEDS, Inputs
 from rowtide.plans.sql import statements, with_terms
 from rowtide.rules import DeclaredColumn
 from tests import brute_force
 from tests.brute_force import image_of, key_of, parse, text
-from tests.helpers import column, read_rows, read_table, run_sql
+from tests.helpers import column, frame, read_rows, read_table, run_sql
 
 
 def by_offset(rows: DataFrame) -> dict[int, dict]:
@@ -91,7 +93,7 @@ def test_publish_business_feed(spark, data_dir):
     assert not rows
 
 
-def test_publish_typed_feed(spark, data_dir):
+def typed_feed(data_dir: str) -> dict[int, dict]:
     rules, expected = key_rules(data_dir), {}
     for feed in TYPED_FEEDS:
         statement = f"""
@@ -107,7 +109,94 @@ def test_publish_typed_feed(spark, data_dir):
                 key, kind = key_of(parse(value), value, rules)
                 message = {"feed": feed, "msg_key": key, "key_kind": kind, "value": value}
                 expected[record["log_offset"]] = message
-    assert_rows(publishing.publish_typed_feed(spark, data_dir), expected)
+    return expected
+
+
+def test_publish_typed_feed(spark, data_dir):
+    assert_rows(publishing.publish_typed_feed(spark, data_dir), typed_feed(data_dir))
+
+
+def test_monitor_live_feed(spark, awkward_dir, tmp_path):
+    rows = by_offset(publishing.monitor_live_feed(spark, awkward_dir, str(tmp_path)))
+    (totals,) = spark.read.parquet(f"{tmp_path}/audit/totals").collect()
+    for name in ("size_bytes", "missing_source", "missing_image"):
+        assert totals[name] == sum(row[name] for row in rows.values()) > 0
+    for offset, message in typed_feed(awkward_dir).items():
+        row, value = rows.pop(offset), message.pop("value")
+        assert parse(row.pop("line")) == {"key": message["msg_key"], "value": parse(value)}
+        assert row == message | {
+            "table_name": text(parse(value), "source", "table"),
+            "size_bytes": len(value.encode()),
+            "missing_source": "source" not in parse(value),
+            "missing_image": image_of(parse(value)) is None,
+            "tapped": value,
+        }
+    assert not rows
+
+
+def changes_by_row(data_dir: str) -> dict[tuple, list[dict]]:
+    statement = "SELECT table_name, row_id, op, commit_ms, payload, source_order FROM row_changes"
+    rows = defaultdict(list)
+    for row in run_sql(data_dir, f"{with_terms(statement)} ORDER BY source_order").to_pylist():
+        rows[row["table_name"], row["row_id"]].append(parse(row["payload"]) | row)
+    return rows
+
+
+def test_undoing_the_final_state_gives_the_state_at_the_instant(spark, data_dir):
+    def replayed(changes: list[dict]) -> dict | None:
+        image = None
+        for change in changes:
+            image = None if change["op"] == "d" else image_of(change)
+        return image
+
+    instant = datetime(2025, 3, 12, tzinfo=UTC)
+    undo = {row[:2]: row for row in tables.undo_changes(spark, data_dir, instant).collect()}
+    assert {row.undo_op for row in undo.values()} == {"c", "u", "d"}
+    for row, changes in changes_by_row(data_dir).items():
+        dated = [change for change in changes if change["commit_ms"]]
+        earlier = [change for change in dated if change["commit_ms"] < instant.timestamp() * 1000]
+        past = replayed(earlier)
+        if dated and not earlier and dated[0]["op"] in "ud":
+            past = dated[0].get("before") if isinstance(dated[0].get("before"), dict) else None
+        state = replayed(changes)
+        if step := undo.pop(row, None):
+            assert (state is None, step.image is None) == (step.undo_op == "c", step.undo_op == "d")
+            state = parse(step.image)
+        assert state == past
+    assert not undo
+
+
+def test_erase_deleted_students(spark, data_dir, tmp_path):
+    rules, hits = key_rules(data_dir), Counter()
+    erased = {
+        key_of(changes[-1], None, rules)[0]
+        for (table, _), changes in changes_by_row(data_dir).items()
+        if table == "crm_student" and changes[-1]["op"] == "d"
+    }
+    rows = by_offset(tables.erase_deleted_students(spark, data_dir, f"{tmp_path}/once"))
+    for offset, payload in payloads(data_dir).items():
+        envelope, hit, removed = parse(payload), {}, 0
+        table = text(envelope, "source", "table")
+        for side in ("before", "after") if table else ():
+            image, kept = envelope.get(side), ("id", rules.get(table, ("", "id"))[1])
+            key = key_of({"source": envelope["source"], "after": image}, None, rules)[0]
+            if isinstance(image, dict) and key in erased:
+                hit[side], envelope[side] = key, {name: image[name] for name in kept if name in image}
+                removed += sum(name not in kept and image[name] is not None for name in image)
+        hits.update(set(hit.values()))
+        row = rows.pop(offset)
+        sides = "both" if len(hit) == 2 else next(iter(hit), "none")
+        assert (row["sides"], row["removed"]) == (sides, removed)
+        assert parse(row["payload"]) == envelope if hit else row["payload"] == payload
+    assert hits and not rows
+    assert dict(spark.read.parquet(f"{tmp_path}/once/hits").collect()) == hits
+    unreadable = sum(p is not None and parse(p) is None for p in payloads(data_dir).values())
+    assert json.loads((tmp_path / "once/totals.json").read_text())["unreadable"] == unreadable
+
+    keys_given = frame(spark, entity_key=sorted(erased))
+    once = open_envelopes(spark.read.parquet(f"{tmp_path}/once/log"))
+    twice = erase_entities(once, keys_given, Inputs(spark, data_dir).key_rules)
+    assert twice.where("removed > 0").isEmpty()
 
 
 def test_business_envelope(spark, data_dir):

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from rowtide.operators import entities
+from rowtide.operators import envelopes as parsing
 from rowtide.operators.changes import change_records, check_log, row_changes
 from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import with_business_key
-from rowtide.plans import tables
+from rowtide.plans import audits, consumers, envelopes, tables
 from rowtide.plans.inputs import Inputs
 from rowtide.sources.files import parse_tasks
 from rowtide.streaming.feeds import business_messages
@@ -34,6 +35,36 @@ def test_the_main_feed_parses_once_without_python_or_shuffle(inputs):
     assert not re.search("Exchange|Python|Join ", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        envelopes.capture_filter,
+        consumers.stream_table_throughput,
+        audits.transaction_gaps,
+        audits.approx_lag_quantiles,
+        audits.reconcile_deliveries,
+        audits.delivery_backlog,
+    ],
+)
+def test_jobs_that_need_only_the_source_build_no_images(spark, awkward_dir, monkeypatch, job):
+    parsed, parse_fields = [], parsing.parse_fields
+    monkeypatch.setattr(
+        parsing, "parse_fields", lambda *given: parsed.append(given[1]) or parse_fields(*given)
+    )
+    assert "StructField(before" not in physical_plan(job(spark, awkward_dir))
+    assert parsed and not any("MAP" in fields for fields in parsed)
+
+
+def test_the_latest_rows_take_one_scan_and_shuffle_their_images_once(inputs, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    checked = check_log(open_envelopes(inputs.table("change_log")), "crm")
+    plan = physical_plan(entities.latest_rows(checked, inputs.key_rules))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1)
+    on_the_winners_side = plan.partition("FileScan")[0]
+    assert on_the_winners_side.count("Exchange") == 1
+
+
 def test_filters_on_parsed_fields_do_not_repeat_the_parse(inputs):
     checked = check_log(open_envelopes(inputs.table("change_log")), "crm")
     assert main_parses(physical_plan(change_records(checked).where("op = 'u' AND pos > 4"))) == 1
