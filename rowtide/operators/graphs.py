@@ -7,7 +7,7 @@ leaves joins between plain tables, in which adaptive execution splits a node wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.storage import materialize, materialize_measuring
+from rowtide.storage import Steps, materialize_measuring
 
 # Up to this many 8-byte hashes are broadcast.
 _FEW_WALKS = 1_000_000
@@ -71,16 +71,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014), which never adds links.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    unsettled, previous = F.expr("count_if(lowest < node AND neighbours > 1)"), None
     while True:
-        edges = materialize(edges.distinct())
+        steps = Steps(links.sparkSession)
+        edges = steps.materialize(edges.distinct())
+        if previous:
+            previous.free()
         # Stars remain when no node has two lower neighbours, or both a lower and a higher one.
-        nodes, counts = _materialize_counting(
-            _neighbourhoods(edges), unsettled="lowest < node AND neighbours > 1"
+        nodes, counts = materialize_measuring(
+            _neighbourhoods(edges), steps.materialize, unsettled=unsettled
         )
         if not counts["unsettled"]:
             return nodes.select("node", "lowest")
         raised = edges.join(nodes, F.expr("low = node")).selectExpr("high", "lowest AS low")
-        edges = _join_lower_neighbours(materialize(raised))
+        edges, previous = _join_lower_neighbours(steps.materialize(raised), steps), steps
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -90,9 +94,9 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
     )
 
 
-def _join_lower_neighbours(edges: DataFrame) -> DataFrame:
+def _join_lower_neighbours(edges: DataFrame, steps: Steps) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of those."""
     lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return edges.join(materialize(lowest), F.expr("high = node")).selectExpr(
+    return edges.join(steps.materialize(lowest), F.expr("high = node")).selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low"
     )

@@ -151,11 +151,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
-def materialize_measuring(table: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+class Steps:
+    """The intermediate tables of one pass of a loop, which can be freed before the job ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_folder(spark, "pass")
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return save(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def free(self) -> None:
+        """Remove the scratch folder that this object made."""
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+
+def materialize_measuring(
+    table: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and work out the named aggregates during the same write."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(table.observe(observation, *named)), observation.get
+    return store(table.observe(observation, *named)), observation.get
 
 
 @contextmanager

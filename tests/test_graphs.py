@@ -3,6 +3,7 @@ from itertools import pairwise
 
 import pytest
 
+from rowtide import storage
 from rowtide.operators import graphs
 
 
@@ -44,11 +45,12 @@ def test_groups_are_complete_after_few_passes(spark, monkeypatch):
     links += pairwise(range(2000, 2300))
     links += [(3999, leaf) for leaf in range(3000, 3300)] + [(4000, 4000), (3000, 3999)]
 
-    writes, materialize = [], graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda rows: writes.append(1) or materialize(rows))
+    writes, save = [], storage.save
+    monkeypatch.setattr(storage, "save", lambda rows, path: writes.append(path) or save(rows, path))
     groups = graphs.connected_groups(spark.createDataFrame(links, "a BIGINT, b BIGINT"))
     assert sorted(map(tuple, groups.collect())) == sorted(lowest_connected(links).items())
     assert len(writes) < 50
+    assert [path for path in writes if storage.exists(spark, path)] == writes[-2:]
 
 
 @pytest.mark.parametrize(
