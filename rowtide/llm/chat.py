@@ -9,8 +9,8 @@ message. With the default template:
     answer<|im_end|>
 
 Inside roles and texts, ``&`` and the first character of every control string become numeric
-character references such as ``&#60;``. No text can therefore forge a turn, and ``read_turns``
-restores every original turn.
+entities such as ``&#60;``. No text can therefore forge a turn, and ``read_turns`` restores every
+original turn.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,13 @@ from rowtide.storage import materialize, materialize_measuring
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
+_TURN_ORDER = {
+    "unnumbered": "int(turn IS NULL)",
+    "number": "coalesce(turn, 0)",
+    "role_start": "left(role, 32)",
+    "text_start": "left(text, 32)",
+    "tie": "xxhash64(role, text)",
+}
 
 
 @dataclass(frozen=True)
@@ -51,16 +58,16 @@ class ChatTemplate:
 
     def escape(self, text: Column, *more: str) -> Column:
         for control in ("&", *self.controls, *more):
-            text = F.replace(text, F.lit(control), F.lit(_reference(control[0]) + control[1:]))
+            text = F.replace(text, F.lit(control), F.lit(_entity(control[0]) + control[1:]))
         return text
 
     def unescape(self, text: Column) -> Column:
         for character in dict.fromkeys([*(control[0] for control in self.controls), "\n", "&"]):
-            text = F.replace(text, F.lit(_reference(character)), F.lit(character))
+            text = F.replace(text, F.lit(_entity(character)), F.lit(character))
         return text
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 
@@ -73,22 +80,21 @@ def format_chats(
     ``end`` of each trained turn's text in code points from 0, end excluded.
 
     A conversation is one row, with part 0. One of more than ``turns_per_part`` rows is written
-    whole as consecutive parts, each well formed by itself, so that no task has to hold it. Rows
-    with the same turn number stay in one part.
+    whole as consecutive parts, each well formed by itself, so that no task has to hold it.
 
-    Null roles and texts are empty. Null turns come last, ties are ordered by role and text, and
-    repeated rows all stay. Rows without a ``conv_id`` form one conversation. An empty table gives
-    no rows.
+    Null roles and texts are empty, and null turns come last. Ties are ordered by the beginnings of
+    role and text and then by a hash, and repeated rows all stay. Rows without a ``conv_id`` form
+    one conversation. An empty table gives no rows.
     """
     rows = turns.select(
-        "conv_id",
-        F.col("turn").isNull().cast("int").alias("unnumbered"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
+        F.struct("conv_id").alias("conversation"),
+        F.col("turn").cast("long"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
-    parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part")
+    order = (F.expr(key).alias(name) for name, key in _TURN_ORDER.items())
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "role", "text")))
+    parts = _with_parts(rows, turns_per_part).groupBy("conversation.conv_id", "part")
     rendered = let(
         _pieces(_merge_roles(F.col("turns"), template), template),
         lambda pieces: F.array(
@@ -136,20 +142,29 @@ def _split_at(text: Column, marker: str) -> Column:
     return F.split(text, "".join(f"\\x{{{ord(character):x}}}" for character in marker))
 
 
-def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the parts of long conversations from their turn numbers alone, without the texts."""
-    keyed = rows.withColumn("conversation", F.struct("conv_id"))
-    sizes = keyed.groupBy("conversation").count()
-    long, measured = materialize_measuring(
-        sizes.where(F.col("count") > turns_per_part), conversations=F.count("*")
+def _with_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of long conversations are ranked for it."""
+    lengths = rows.groupBy("conversation").count()
+    long, measured = materialize_measuring(lengths.where(F.col("count") > size), rows=F.count("*"))
+    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    if not measured["rows"]:
+        return whole
+    distinct = rows.join(long, "conversation", "left_semi").groupBy(*rows.columns).count()
+    ranked = scan(
+        materialize(distinct.withColumns({name: F.expr(key) for name, key in _TURN_ORDER.items()})),
+        ["conversation"],
+        list(_TURN_ORDER),
+        earlier=total_before(F.col("count")),
     )
-    if not measured["conversations"]:
-        return rows.withColumn("part", F.lit(0).cast("long"))
-    place = ["conversation", "unnumbered", "turn"]
-    counted = materialize(keyed.join(long, "conversation", "left_semi").groupBy(*place).count())
-    numbered = scan(counted, place[:1], place[1:], earlier=total_before(F.col("count")))
-    parts = materialize(numbered.selectExpr(*place, f"earlier DIV {turns_per_part} AS part"))
-    return keyed.join(parts, place, "left").withColumn("part", F.coalesce("part", F.lit(0)))
+    # The copies of a repeated row may reach over several parts.
+    parts = f"sequence(earlier DIV {size}, (earlier + count - 1) DIV {size})"
+    copies = f"least(earlier + count, (part + 1) * {size}) - greatest(earlier, part * {size})"
+    cut = (
+        ranked.selectExpr("*", f"explode({parts}) AS part")
+        .repartition("conversation", "part")
+        .selectExpr(*whole.columns, f"explode(sequence(1, {copies})) AS copy")
+    )
+    return whole.join(long, "conversation", "left_anti").unionByName(cut.drop("copy"))
 
 
 def _merge_roles(turns: Column, template: ChatTemplate) -> Column:

@@ -67,7 +67,8 @@ def test_odd_rows_and_forged_markers_read_back(spark):
     rows = [(1, n, ("user", "assistant", "assistant")[n % 3], text) for n, text in enumerate(texts)]
     rows += [(2, n, role, "x") for n, role in enumerate([*FORGERIES, None, "", "two\nlines"])]
     rows += [(3, None, "user", "last"), (3, 5, "user", "b"), (3, 5, "user", "a"), (3, -1, "x", "")]
-    rows += [(None, 0, "assistant", "twice")] * 2 + [(4, n, "assistant", str(n)) for n in range(1100)]
+    rows += [(None, 0, "assistant", "twice")] * 2
+    rows += [(4, n, "assistant", str(n)) for n in range(1100)]
     assert_digests(spark, rows)
     assert format_chats(turn_table(spark, [])).isEmpty()
 
@@ -76,6 +77,7 @@ def test_a_long_conversation_is_cut_into_bounded_parts(spark):
     template = ChatTemplate("[turn ", "[more]", "[done]", (), ("bot",))
     rows = [(1, n * 1000, ("bot", "me")[n // 3 % 2], f"[done] {n}") for n in range(95)]
     rows += [(2, n * 1000, "me", "short") for n in range(10)]
+    rows += [(3, 0, "me", "first")] * 3 + [(3, None, "bot", "the same again")] * 24
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     parts = (
         format_chats(turn_table(spark, rows), template, turns_per_part=10)
@@ -83,7 +85,7 @@ def test_a_long_conversation_is_cut_into_bounded_parts(spark):
         .select(read_turns(formatted, template), masked_text(formatted, spans, template))
         .collect()
     )
-    assert [len(turns) for turns, _ in parts] == [10] * 9 + [5, 10]
+    assert [len(turns) for turns, _ in parts] == [10] * 9 + [5, 10, 10, 10, 7]
     assert [tuple(turn) for turns, _ in parts for turn in turns] == [row[2:] for row in rows]
     assert "".join(loss for _, loss in parts) == "".join(r[3] for r in rows if r[2] == "bot")
 
