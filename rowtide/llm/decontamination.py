@@ -96,10 +96,11 @@ def find_overlaps(
         F.col("item.tokens").alias("item_tokens"),
         F.inline(let(_agreement(), lambda agreement: _verified_windows(agreement, rule))),
     )
+    covered = F.expr("max(in_item + shift + size) - min(in_item + shift)")
     return overlaps.groupBy("doc_id", "item_id").agg(
         F.expr("min(in_doc + shift) AS first_token"),
         F.expr("max(in_doc + shift + size) AS end_token"),
-        F.expr("(max(in_item + shift + size) - min(in_item + shift)) / max(item_tokens) item_share"),
+        (covered / F.max("item_tokens")).alias("item_share"),
         F.min("substitutions").alias("substitutions"),
     )
 

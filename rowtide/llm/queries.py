@@ -137,6 +137,11 @@ QUALIFY rank <= {NEIGHBOURS}
 """
 
 
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as training text, with the spans that the loss covers."""
+    return format_chats(table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Write conversations as training text, and digest the turns and the mask as read back.
 

@@ -21,7 +21,7 @@ from rowtide.llm.trigram_queries import trigram_query
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "secret_start": pa.int64()}
 )
-_RESULT = "doc_id long, findings array<struct<kind string, start long, end long, secret_start long>>"
+_FINDINGS = "array<struct<kind string, start long, end long, secret_start long>>"
 
 
 @dataclass(frozen=True)
@@ -100,4 +100,4 @@ def search_index(index: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         return {"doc_id": chunk["doc_id"], "findings": pa.array(findings, pa.list_(_FINDING))}
 
     queries = [trigram_query(rule.compiled) for rule in rules]
-    return map_texts(candidates(index, queries), verify, _RESULT)
+    return map_texts(candidates(index, queries), verify, f"doc_id long, findings {_FINDINGS}")

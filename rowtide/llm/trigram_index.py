@@ -25,7 +25,7 @@ _SEGMENT = (
 
 
 def trigram_index(docs: DataFrame) -> DataFrame:
-    """Index every whole text. ``postings[i]`` lists the places of the texts with ``trigrams[i]``."""
+    """Index every whole text. ``postings[i]`` has the places of the texts with ``trigrams[i]``."""
     return map_texts(ids_and_texts(docs), _segment, _SEGMENT)
 
 

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two  WORDS\n",
-    "ÉCOLE école Straße K   non breaking \U0001f600 日本語のテキスト",
+    "ÉCOLE école Straße \u212a \u00a0 non\u2003breaking \U0001f600 日本語のテキスト",
     "nul\x00byte and \x1c\x1d separators\x85too",
     "same text, twice over and over again",
     "same text, twice over and over again",

@@ -90,7 +90,7 @@ def test_odd_rows_and_disguised_leaks(spark):
     item, unspaced = "Große " + " ".join(PASSAGE[:8]), "これは試験のために作られた文章です"
     leaks = [
         f"{prose(1, 300_000)} {item}",
-        "“" + item.upper().replace(" ", "!! —\n") + "”",
+        "“" + item.upper().replace(" ", "!!\u00a0—\n") + "”",
         f"前置き、{unspaced}。",
         item,
         item,

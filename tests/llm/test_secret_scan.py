@@ -16,7 +16,9 @@ from tests.helpers import physical_plan, read_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 RULES = (*BASE_RULES, *FORMAT_RULES)
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN_RULES = [
     ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
@@ -24,7 +26,7 @@ PLAIN_RULES = [
 ]
 PLANTED = [
     "\U0001f600é PassWord' : \"not-a-real-one\" and passwd=short and APIKEY=12345678",
-    "token=secret=abcdefgh toKen=abcdefghij",
+    "token=secret=abcdefgh to\u212aen=abcdefghij",
     f"AKIA{'X' * 12} AKIA{'X' * 11} akia{'X' * 12}",
     f"{'a' * 31} x{'0f' * 16}x api_key = {'ab' * 20}",
     "-----BEGIN TEST PRIVATE KEY----- db://someone:made-up@example.com",

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rowtide.llm import addressable_codes, queries
+from rowtide.llm import addressable_codes
+from rowtide.llm.__main__ import main
 from rowtide.llm.addressable_codes import WORD, Code
 from rowtide.llm.token_files import read_token_files, segment_code, tokens_at, write_token_files
 from rowtide.llm.tokenizing import PieceEncoder, tokenizer_file
@@ -18,7 +19,7 @@ from tests.helpers import frame, read_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 AWKWARD_PIECES = [
-    *" \n\t\r\x1c\x85\xa0  　.,:;!?\"')(-aZ7é日\U0001f600",
+    *" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000.,:;!?\"')(-aZ7é日\U0001f600",
     *["  ", "'s", "'ll", "word", "<|endoftext|>", "\r\n"],
 ]
 
@@ -66,14 +67,16 @@ def test_one_value_costs_a_few_words_and_skewed_values_little_room():
     assert sum(fetched) <= 12 * words[0]
 
 
-def test_the_stored_corpus_reads_back_as_the_tokenizer_wrote_it(spark, sample_dir, encode):
+def test_the_command_stores_the_ids_of_the_whole_corpus(spark, sample_dir, encode, tmp_path):
+    main(["stored_token_ids", "--data", sample_dir, "--out", str(tmp_path)])
     expected, start = [], 0
     for doc in sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         ids = [*encode(doc["text"]), 2]
         checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         expected.append((doc["doc_id"], start, len(ids), checksum))
         start += len(ids)
-    assert sorted(map(tuple, queries.stored_token_ids(spark, sample_dir).collect())) == expected
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/result").collect())) == expected
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("store/*.dac")) < 2 * start
 
 
 def test_odd_rows_in_several_files_with_random_access(
