@@ -22,7 +22,7 @@ NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 
 # Code points that Unicode reserves for use inside programs. Where a text holds the first itself,
 # the last is put after it, so that no string can pass for a sealed number.
-_MARK, _SEAL, _ESCAPE = "﷐", "﷐﷑", "﷒"
+_MARK, _SEAL, _ESCAPE = "\ufdd0", "\ufdd0\ufdd1", "\ufdd2"
 _SPELLED_MARK = "u[fF][dD][dD]0"
 _NEXT_MARK = rf"\G((?:[^\\{_MARK}]+|\\(?!{_SPELLED_MARK}).)*+(?:{_MARK}|\\{_SPELLED_MARK}))"
 

@@ -26,7 +26,7 @@ def ingest_text_dumps(
     Spark drops a byte-order mark from a file's first line only. Such marks are therefore dropped
     from the start of every line, so that it does not matter where in a dump a line stands.
     """
-    line = F.ltrim("value", F.lit("﻿")).alias("payload")
+    line = F.ltrim("value", F.lit("\ufeff")).alias("payload")
     distinct = spark.read.text(folder).groupBy(line).count()
     placed = with_position(with_business_key(open_envelopes(distinct), rules))
     lines = materialize(

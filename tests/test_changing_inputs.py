@@ -35,7 +35,8 @@ def in_one_order(messages: dict[int, dict]) -> dict[int, dict]:
 
 
 def test_a_fast_stream_waits_for_the_slow_ones_across_restarts(spark, awkward_dir, tmp_path):
-    data, expected = with_rules(awkward_dir, tmp_path / "data"), in_one_order(typed_feed(awkward_dir))
+    data = with_rules(awkward_dir, tmp_path / "data")
+    expected = in_one_order(typed_feed(awkward_dir))
     waiting = {name: in_parts(read_table(awkward_dir, name), 3) for name in TYPED_FEEDS}
     reached = {}
 

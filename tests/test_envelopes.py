@@ -134,7 +134,8 @@ def test_rare_literals_keep_their_values_and_the_key_is_that_of_the_value(spark)
     payloads = [f'{{"after":{{"id":{text}{more}}}}}' for text in ids for more in ("", ',"n":1.0')]
     messages = with_business_key(rewrite_envelopes(opened(spark, payloads), {}), {})
     line = debug_line(F.lit("k"), F.col("payload"), F.col("is_envelope"))
-    for payload, value, key, shown in messages.select("payload", "value", "msg_key", line).collect():
+    rows = messages.select("payload", "value", "msg_key", line).collect()
+    for payload, value, key, shown in rows:
         expected, _ = brute_force.rewrite(brute_force.parse(payload), {})
         assert brute_force.parse(value) == expected
         assert key == brute_force.key_of(expected, payload, {})[0]

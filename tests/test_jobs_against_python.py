@@ -181,7 +181,8 @@ def test_erase_deleted_students(spark, data_dir, tmp_path):
             image, kept = envelope.get(side), ("id", rules.get(table, ("", "id"))[1])
             key = key_of({"source": envelope["source"], "after": image}, None, rules)[0]
             if isinstance(image, dict) and key in erased:
-                hit[side], envelope[side] = key, {name: image[name] for name in kept if name in image}
+                hit[side] = key
+                envelope[side] = {name: image[name] for name in kept if name in image}
                 removed += sum(name not in kept and image[name] is not None for name in image)
         hits.update(set(hit.values()))
         row = rows.pop(offset)

@@ -109,7 +109,7 @@ def test_records_whose_table_name_is_erased_get_their_key_back(spark, sample_dir
     assert np.mean([keys[offset] == key for offset, key in true_keys.items()]) >= 0.99
 
 
-def test_a_table_without_a_rule_gets_its_default_key_and_a_stranger_none(spark, sample_dir, tmp_path):
+def test_a_table_without_a_rule_gets_its_key_and_a_stranger_none(spark, sample_dir, tmp_path):
     images = {"audit_log": {"id": 3, "action": "x"}, "crm_student": {"id": 4, "stage": "lead"}}
     payloads = [change("", "c", 1, None, image) for image in (*images.values(), {"id": 5, "z": 1})]
     payloads += [change(table, "c", 1, None, image) for table, image in images.items()] * 5

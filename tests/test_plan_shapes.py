@@ -9,10 +9,11 @@ from rowtide.operators import envelopes as parsing
 from rowtide.operators.changes import change_records, check_log, row_changes
 from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import with_business_key
-from rowtide.plans import audits, consumers, envelopes, tables
+from rowtide.plans import audits, consumers, envelopes, publishing, tables
 from rowtide.plans.inputs import Inputs
 from rowtide.sources.files import parse_tasks
-from rowtide.streaming.feeds import business_messages
+from rowtide.streaming import feeds
+from rowtide.streaming.replicas import LoadedReplica
 from tests.helpers import physical_plan
 
 
@@ -27,7 +28,7 @@ def main_parses(plan: str) -> int:
 
 
 def test_the_main_feed_parses_once_without_python_or_shuffle(inputs):
-    messages = business_messages(
+    messages = feeds.business_messages(
         inputs.table("change_log"), inputs.profile("main"), inputs.catalog, inputs.key_rules
     )
     plan = physical_plan(messages)
@@ -65,6 +66,19 @@ def test_the_latest_rows_take_one_scan_and_shuffle_their_images_once(inputs, set
     assert on_the_winners_side.count("Exchange") == 1
 
 
+def test_the_main_feed_caches_nothing_and_never_parses_its_output(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr(feeds, "cached")
+    assert "from_json" not in physical_plan(publishing.publish_business_feed(spark, awkward_dir))
+
+
+def test_each_weekly_load_reads_only_its_own_changes(spark, awkward_dir, monkeypatch):
+    loads = []
+    monkeypatch.setattr(LoadedReplica, "merge", lambda _, load: loads.append(load.inputFiles()))
+    tables.merge_into_snapshot(spark, awkward_dir)
+    files = sum(loads, [])
+    assert len(loads) > 1 and len(files) == len(set(files))
+
+
 def test_filters_on_parsed_fields_do_not_repeat_the_parse(inputs):
     checked = check_log(open_envelopes(inputs.table("change_log")), "crm")
     assert main_parses(physical_plan(change_records(checked).where("op = 'u' AND pos > 4"))) == 1
