@@ -7,10 +7,9 @@ pieces repeat so often that few of them have to be encoded. Other tokenizers get
 
 import json
 import os
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -19,14 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rowtide.llm.texts import as_texts, bounds_of, ranges, text_bytes
+from rowtide.llm.texts import as_lists, as_texts, bounds_of, ranges, text_bytes
 
 # The ids of all texts of a chunk, and the bounds of each text's ids among them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_KEPT_PIECES = 600_000
-_KEPT_PIECE_BYTES = 40
-_PIECES_AT_ONCE = 4096
+_KEPT_BYTES = 16 * 2**20
+_PIECES_AT_ONCE = 512
 # Bytes that may begin a white space character in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # A run of letters always ends before one of these.
@@ -55,40 +53,52 @@ def _encoder(definition: str) -> "PieceEncoder":
 
 
 class PieceEncoder:
-    """Gives the same ids as the tokenizer itself, and remembers a bounded number of pieces."""
+    """Gives the tokenizer's own ids, and remembers about ``_KEPT_BYTES`` of pieces."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, bounds = text_bytes(texts)
         is_cut = _word_edges(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pc.dictionary_encode(as_texts(data, cuts).cast(pa.large_binary()))
-        ids, id_bounds = self._encode_distinct(pieces.dictionary.to_numpy(False).tolist())
-        piece_no = pieces.indices.to_numpy()
-        lengths = np.diff(id_bounds)[piece_no]
-        in_order = ids[ranges(id_bounds[piece_no], lengths)]
+        pieces = pc.dictionary_encode(as_texts(data, cuts))
+        id_lists, entry = self._encode_distinct(pieces.dictionary)
+        id_bounds, entries = id_lists.offsets.to_numpy(), entry[pieces.indices.to_numpy()]
+        lengths = np.diff(id_bounds)[entries]
+        in_order = id_lists.values.to_numpy()[ranges(id_bounds[entries], lengths)]
         return in_order, bounds_of(lengths)[np.searchsorted(cuts, bounds)]
 
-    def _encode_distinct(self, pieces: list[bytes]) -> Encoded:
-        packed = list(map(self._known.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for places in batched(unknown, _PIECES_AT_ONCE):
-            texts = [pieces[place].decode() for place in places]
+    def _encode_distinct(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Lists of ids, and which of them belongs to each piece."""
+        piece_no = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(piece_no >= 0)
+        entry = np.full(len(pieces), -1)
+        entry[piece_no[recalled]] = np.arange(len(recalled))
+        unknown = np.flatnonzero(entry < 0)
+        entry[unknown] = len(recalled) + np.arange(len(unknown))
+        new_pieces = pieces.take(unknown)
+        new_ids = self._encode_each(new_pieces)
+        # Frequent pieces turn up early, so keeping the first ones keeps the useful ones.
+        if self._known.nbytes + new_pieces.nbytes <= _KEPT_BYTES:
+            self._known = pa.concat_arrays([self._known, new_pieces])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pa.concat_arrays([self._known_ids.take(recalled), new_ids]), entry
+
+    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+        ids, lengths = [np.empty(0, np.uint32)], []
+        for texts in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_AT_ONCE):
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-                # Frequent pieces turn up early, so keeping the first ones keeps the useful ones.
-                if len(self._known) < _KEPT_PIECES and len(pieces[place]) <= _KEPT_PIECE_BYTES:
-                    self._known[pieces[place]] = packed[place]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return np.frombuffer(b"".join(packed), np.uint32), bounds_of(sizes // 4)
+            id_lists = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(id_lists), np.uint32))
+            lengths += map(len, id_lists)
+        return as_lists(np.concatenate(ids), bounds_of(np.array(lengths, np.int64)))
 
 
 def _splits_at_words(definition: dict) -> bool:
