@@ -9,6 +9,10 @@ uses several grids instead, each of which resolves only some groups of coordinat
 distance ``r`` differ in at most ``r`` groups, so they share a cell in at least one grid. Inside a
 cell, pairs pass the Manhattan bound and then the exact check, and only a spanning forest of the
 links leaves the task. No link is lost and no list of all pairs is ever written.
+
+A huge group of near copies crowds some cells. These are cut into blocks, and searching each block
+alone already joins most of the group. A second pass then shows every block only the points that
+are not yet in its cell's largest component, so the group is never compared with itself in full.
 """
 
 import math
@@ -90,13 +94,12 @@ def group_fingerprints(
 ) -> DataFrame:
     """Add ``component_id``: the lowest ``doc_id`` reachable in steps of ``max_distance`` bits.
 
-    Equal fingerprints are merged before the search, so exact copies cost one point. Rows that
-    share an id are one document. A row without an id links nothing; it gets the component of an
-    equal fingerprint, or null. An empty table gives an empty result.
+    Equal fingerprints are merged before the search, so exact copies and repeated rows cost one
+    point. Two points whose lowest ids are the same count as linked. A row without an id links
+    nothing; it gets the component of an equal fingerprint, or null. An empty table gives no rows.
 
     ``segment_bits`` and ``block_size`` affect the cost only. Short segments tell fingerprints
-    apart best. A cell with more than ``block_size`` points is cut into blocks, and each pair of
-    blocks is searched by itself.
+    apart best, and no task holds much more than two blocks of a cell.
     """
     if segment_bits not in (2, 4, 8) or not 0 <= max_distance < 64 // segment_bits:
         raise ValueError("segment_bits must be 2, 4 or 8, with more segments than max_distance")
@@ -105,16 +108,23 @@ def group_fingerprints(
         rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")), count=F.count("*")
     )
     grids = _grids(measured["count"], max_distance, segment_bits)
-    links = map_batches(
-        _tiles(points, grids, segment_bits, block_size),
-        lambda batches: (_spanning_links(tiles, max_distance) for tiles in _whole_tiles(batches)),
-        "a long, b long",
-    )
-    components = points.join(connected_groups(links), "node", "left").select(
-        "fingerprint", F.coalesce("lowest", "node").alias("component_id")
+    sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(_CROWD_SAMPLING)) == 0)
+    blocks = F.ceil(F.count("*") * _CROWD_SAMPLING / block_size).alias("blocks")
+    crowded, measured = materialize_measuring(
+        _in_cells(sample, grids, segment_bits).groupBy("cell").agg(blocks).where("blocks > 1"),
+        count=F.count("*"),
     )
-    return rows.join(components, "fingerprint", "left").select(
-        "doc_id", "fingerprint", "component_id"
+    block = F.expr("pmod(xxhash64(cell, fingerprint), coalesce(blocks, 1))")
+    cells = _in_cells(points, grids, segment_bits).join(crowded, "cell", "left")
+    tiles = cells.withColumn("tile", F.xxhash64("cell", block))
+    points = _merge_linked(points, tiles, max_distance)
+    if measured["count"]:
+        points = materialize(points)
+        crowds = _in_cells(points, grids, segment_bits).join(crowded, "cell")
+        tiles = _against_outsiders(materialize(crowds.withColumn("block", block)), block_size)
+        points = _merge_linked(points, tiles, max_distance)
+    return rows.join(points, "fingerprint", "left").selectExpr(
+        "doc_id", "fingerprint", "node AS component_id"
     )
 
 
@@ -179,33 +189,42 @@ def _grids(points: int, max_distance: int, segment_bits: int) -> list[int]:
     return np.array(grids, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(points: DataFrame, grids: list[int], segment_bits: int, block_size: int) -> DataFrame:
-    """The points of each tile together: a whole cell, or two blocks of a crowded one."""
+def _in_cells(points: DataFrame, grids: list[int], segment_bits: int) -> DataFrame:
+    """Each point with its segment ``counts``, once for its ``cell`` in every grid."""
+    return (
+        points.withColumn("counts", segment_counts(F.col("fingerprint"), segment_bits))
+        .withColumn("grid", F.explode(F.lit(grids)))
+        .selectExpr("fingerprint", "node", "counts", "xxhash64(grid, counts & grid) AS cell")
+    )
 
-    def in_cells(some: DataFrame) -> DataFrame:
-        embedded = some.withColumn("counts", segment_counts(F.col("fingerprint"), segment_bits))
-        return embedded.withColumn("grid", F.explode(F.lit(grids))).withColumn(
-            "cell", F.xxhash64("grid", F.col("counts").bitwiseAND(F.col("grid")))
-        )
 
-    sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(_CROWD_SAMPLING)) == 0)
-    blocks = F.ceil(F.count("*") * _CROWD_SAMPLING / block_size).alias("blocks")
-    crowded = materialize(in_cells(sample).groupBy("cell").agg(blocks).where("blocks > 2"))
-    return (
-        in_cells(points)
-        .join(crowded, "cell", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(2)))
-        .withColumn("block", F.pmod(F.xxhash64("cell", "fingerprint"), "blocks"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
-        .withColumn("partner", F.expr("(block + step) % blocks"))
-        .selectExpr(
-            "xxhash64(cell, least(block, partner), greatest(block, partner)) AS tile",
-            "counts",
-            "fingerprint",
-            "node",
-        )
-        .repartition("tile")
-        .sortWithinPartitions("tile")
+def _against_outsiders(crowds: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which each block of a cell meets each part of those outside its main component."""
+    outsiders = F.sum("count") - F.max("count")
+    mains = (
+        crowds.groupBy("cell", "node")
+        .count()
+        .groupBy("cell")
+        .agg(F.max_by("node", "count").alias("main"), F.ceil(outsiders / block_size).alias("parts"))
+        .where("parts > 0")
+    )
+    as_member = "transform(sequence(0, parts - 1), part -> xxhash64(cell, block, part))"
+    own_part = "pmod(xxhash64(fingerprint), parts)"
+    as_outsider = f"transform(sequence(0, blocks - 1), other -> xxhash64(cell, other, {own_part}))"
+    tiles = F.expr(f"array_union({as_member}, if(node = main, array(), {as_outsider}))")
+    return crowds.join(materialize(mains), "cell").withColumn("tile", F.explode(tiles))
+
+
+def _merge_linked(points: DataFrame, tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Replace each point's ``node`` by the lowest one that links within ``tiles`` lead to."""
+    together = tiles.select("tile", "counts", "fingerprint", "node").repartition("tile")
+    links = map_batches(
+        together.sortWithinPartitions("tile"),
+        lambda batches: (_spanning_links(whole, max_distance) for whole in _whole_tiles(batches)),
+        "a long, b long",
+    )
+    return points.join(connected_groups(links), "node", "left").select(
+        "fingerprint", F.coalesce("lowest", "node").alias("node")
     )
 
 
