@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.expressions import comma_list
-from rowtide.operators.changes import POSITION, ROW, SOURCE_ORDER, row_changes
+from rowtide.operators.changes import IDENTITY, POSITION, ROW, SOURCE_ORDER, row_changes
 from rowtide.operators.history import differing_members
 from rowtide.operators.keys import entity_key
-from rowtide.operators.ordering import highest_before, latest_before, scan
+from rowtide.operators.ordering import highest_before, latest_before, scan, total_before
 from rowtide.rules import KeyRules
 from rowtide.storage import materialize
 
@@ -108,3 +108,34 @@ def transaction_summary(checked: DataFrame, rules: KeyRules) -> DataFrame:
             F.max("log_offset").alias("last_offset"),
         )
     )
+
+
+def replay_runs(records: DataFrame) -> DataFrame:
+    """The runs of replays among change records that no new change interrupts.
+
+    Each run is the trace of a connector restart. ``rewound_to`` is the lowest offset that it
+    repeats, which shows how much progress had not been saved.
+    """
+    arrivals = materialize(records.select(*IDENTITY, "log_offset", "captured_at"))
+    repeated = (
+        arrivals.groupBy(*IDENTITY)
+        .agg(F.min("log_offset").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    marked = arrivals.join(materialize(repeated), list(IDENTITY), "left").selectExpr(
+        "0 AS log", "log_offset", "captured_at", "nullif(original, log_offset) AS original"
+    )
+    new_before = total_before(F.expr("int(original IS NULL)"))
+    return (
+        scan(materialize(marked), ["log"], ["log_offset"], run=new_before)
+        .where("original IS NOT NULL")
+        .groupBy("run")
+        .agg(
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+            F.min("captured_at").alias("started_at"),
+            F.count("*").alias("replays"),
+            F.min("original").alias("rewound_to"),
+        )
+        .drop("run")
+    )

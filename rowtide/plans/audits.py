@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import epoch_ms
 from rowtide.operators import damage, deliveries, entities, integrity, load, schemas, snapshots
 from rowtide.operators.capture import captured
-from rowtide.operators.changes import row_changes
+from rowtide.operators.changes import change_records, row_changes
 from rowtide.plans.inputs import DATABASE, LEGACY_PROFILE, Inputs, output_folder
 from rowtide.storage import save
 
@@ -23,6 +23,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.late_arrivals(row_changes(Inputs(spark, data_dir).checked_log()))
 
 
+def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the connector's restarts from their runs of replays, and how far each one went back."""
+    return integrity.replay_runs(change_records(Inputs(spark, data_dir).checked_log()))
+
+
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of transaction numbers that never arrived."""
     return integrity.transaction_gaps(Inputs(spark, data_dir).sources_of_log())

@@ -24,6 +24,7 @@ from rowtide.sinks.buckets import (
     AtLeastOnceFiles,
     ExactlyOnceFiles,
     log_in_bucket_order,
+    verify_feed,
     with_stored_sequence,
 )
 from rowtide.sources.files import DEFAULT_BATCH_BYTES, FileSource
@@ -80,6 +81,14 @@ def publish_raw_feed(spark: SparkSession, data_dir: str, out: str | None = None)
     return published.select("log_offset", "topic", "bucket", "msg_key", "value").distinct()
 
 
+def verify_published_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bring the raw feed in ``out`` up to date, then check its files against the log."""
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out)
+    publish_raw_feed(spark, data_dir, out)
+    expected = feeds.raw_messages(inputs.log(), inputs.profile(LEGACY_PROFILE), inputs.key_rules)
+    return verify_feed(feeds.read_messages(spark, f"{out}/feed"), expected, DEFAULT_BUCKETS)
+
+
 def publish_typed_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn the typed streams of students, follows and orders into one keyed feed."""
     published = _publish_once(_typed_messages(Inputs(spark, data_dir)), out)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.hashing import hash_bucket
 from rowtide.operators.envelopes import open_envelopes
 from rowtide.operators.keys import with_business_key
-from rowtide.operators.ordering import row_number, scan
+from rowtide.operators.ordering import highest_before, row_number, scan
 from rowtide.rules import KeyRules
 from rowtide.sinks.batches import batch_folder, commit_batch
 
@@ -72,6 +72,35 @@ def with_stored_sequence(stored: DataFrame, keys: Sequence[str] = ("msg_key",))
     return scan(placed, keys, order, key_seq=row_number()).drop(*_PLACE[1:])
 
 
+def verify_feed(stored: DataFrame, expected: DataFrame, buckets: int) -> DataFrame:
+    """Hold what a feed has ``stored``, with its places, against the messages that it should have.
+
+    Counts per bucket the messages that are ``expected``, ``missing``, ``repeated`` or
+    ``unexpected``, and those whose first copy was ``overtaken`` by a later one of its key. A
+    message with a wrong key, bucket or value is both missing and unexpected.
+    """
+    digest = F.xxhash64("value").alias("digest")
+    message = ["log_offset", "msg_key", "bucket", "digest"]
+    places = stored.select(*message[:-1], digest, *_PLACE)
+    held = (
+        scan(places, ["msg_key"], _PLACE, furthest=highest_before(F.col("log_offset")))
+        .groupBy(*message)
+        .agg(F.count("*").alias("copies"), F.expr("every((furthest > log_offset) IS TRUE) AS late"))
+    )
+    due = _with_bucket(expected, buckets).select(*message[:-1], digest, F.lit(True).alias("due"))
+    return (
+        due.join(held, message, "full")
+        .groupBy("bucket")
+        .agg(
+            F.count("due").alias("expected"),
+            F.expr("count_if(copies IS NULL) AS missing"),
+            F.expr("count_if(copies > 1) AS repeated"),
+            F.expr("count_if(due IS NULL) AS unexpected"),
+            F.expr("count_if(late) AS overtaken"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class ExactlyOnceFiles:
     """Publishes each batch once and as a whole, as ``path/batch_id=<n>/bucket=<b>``."""

@@ -44,8 +44,9 @@ def spread(records: DataFrame, tasks: int | None) -> DataFrame:
 class FileSource:
     """Records with an ``offset`` column, in one file or anywhere under a folder.
 
-    Without a ``schema`` each file is read by its own. Records up to ``start_after`` are skipped.
-    ``streaming.ordered`` reads sources in the order of their offsets; ``stream`` does not.
+    Without a ``schema`` each file is read by its own; streams take no columns from folder names.
+    Records up to ``start_after`` are skipped. ``streaming.ordered`` reads sources in the order of
+    their offsets; ``stream`` does not.
     """
 
     path: str

@@ -18,13 +18,27 @@ from rowtide.plans.registry import JOBS
 from rowtide.plans.sql import statements
 from rowtide.rules import KeyRule
 from rowtide.sinks.batches import batch_folder
-from rowtide.sinks.buckets import AtLeastOnceFiles, ExactlyOnceFiles, with_stored_sequence
+from rowtide.sinks.buckets import (
+    AtLeastOnceFiles,
+    ExactlyOnceFiles,
+    verify_feed,
+    with_stored_sequence,
+)
 from rowtide.sources.files import FileSource
 from rowtide.streaming import feeds
 from rowtide.streaming.ordered import OrderedStream, in_offset_order
 from rowtide.streaming.runner import CATCH_UP, Schedule
 from tests import brute_force
-from tests.helpers import assert_same_rows, change, in_parts, land, log_of, read_table, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    change,
+    frame,
+    in_parts,
+    land,
+    log_of,
+    read_table,
+    run_sql,
+)
 
 ODD_FOLDER = "landing é+1"
 
@@ -170,6 +184,17 @@ def test_one_dominant_key_is_written_by_many_tasks(spark, tmp_path, setting):
     assert [row.key_seq for row in stored.collect()] == list(range(1, 8001))
 
 
+def test_verification_tells_each_kind_of_damage(spark, tmp_path):
+    def messages(*offsets: int):
+        return frame(spark, log_offset=offsets).selectExpr("*", "'k' AS msg_key", "'v' AS value")
+
+    sink = ExactlyOnceFiles(str(tmp_path), buckets=1)
+    sink.write(messages(1, 2, 4), 0)
+    sink.write(messages(1, 2, 3, 9).union(messages(5).withColumn("value", F.lit("altered"))), 1)
+    found = verify_feed(feeds.read_messages(spark, sink.path), messages(*range(1, 8)), sink.buckets)
+    assert found.collect() == [(0, 7, 3, 2, 2, 1)]
+
+
 def test_a_failed_batch_is_invisible_and_a_repeated_one_untouched(spark, log, landing, tmp_path):
     sink = Faulty(ExactlyOnceFiles(f"{tmp_path}/feed"), after={0}, during={1})
     messages = landing.transform(feeds.unfiltered_messages, {})
