@@ -4,9 +4,10 @@
 2. A minimum-cost flow routes the patterns' tokens to the sources' quotas, repeating as evenly and
    as little as it can.
 3. A pattern's documents lie on a ring in the order of a seeded draw, and its sources take
-   consecutive arcs of the ring, round and round. A copy goes to the arc that holds its middle.
+   consecutive arcs of the ring, lap after lap. A copy goes to the arc that holds its middle.
 
-An arc is fixed by the draws at its two ends, so a plan is applied without shuffling any text.
+An arc is fixed by the draws at its two ends. These are found from sums, without sorting the
+documents, and a plan is applied without any shuffle.
 """
 
 from collections import Counter
@@ -15,12 +16,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.expressions import named
 from rowtide.llm.flow import Pattern, Source, capped_targets, cheapest_flow
-from rowtide.operators.ordering import scan, total_before
 from rowtide.storage import materialize
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -29,6 +29,9 @@ _PATTERN = pa.list_(pa.string())
 _ARC = pa.struct(
     {"source": pa.string(), "laps": pa.int32(), "from_draw": pa.int64(), "to_draw": pa.int64()}
 )
+_SEARCH = pa.struct(
+    {"pattern": _PATTERN, "place": pa.int64(), "before": pa.int64(), "prefix": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,6 @@ def plan_mix(
             _draw(seed).alias("draw"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         )
-        .groupBy("pattern", "draw")
-        .agg(F.sum("size").alias("size"))
     )
     sizes = _pattern_sizes(drawn, max_patterns)
     source_sizes = Counter()
@@ -165,7 +166,7 @@ def _arcs(drawn: DataFrame, sizes: dict[Pattern, int], flow: dict[Pattern, Count
             start, position = position, position + given[source]
             ends = divmod(start, sizes[pattern]), divmod(position, sizes[pattern])
             laid.setdefault(pattern, []).append((source, *ends))
-    places = {pattern: [end for _, _, (_, end) in arcs] for pattern, arcs in laid.items()}
+    places = {(pattern, end) for pattern, arcs in laid.items() for _, _, (_, end) in arcs}
     draw_at = _draws_at(drawn, places)
     arcs = [
         [
@@ -179,17 +180,32 @@ def _arcs(drawn: DataFrame, sizes: dict[Pattern, int], flow: dict[Pattern, Count
     )
 
 
-def _draws_at(drawn: DataFrame, places: dict[Pattern, list[int]]) -> dict[tuple, int]:
-    """For places on the rings, the draw below which documents have their middle before them."""
-    wanted = {
-        "pattern": pa.array(list(places), _PATTERN),
-        "places": pa.array(list(places.values()), pa.list_(pa.int64())),
-    }
-    on_ring = scan(drawn, ["pattern"], ["draw"], before=total_before(F.col("size")))
-    found = (
-        on_ring.join(_small_table(drawn, wanted), "pattern")
-        .selectExpr("*", "explode(filter(places, p -> p > before AND p <= before + size)) AS place")
-        .selectExpr("pattern", "place", "draw + int(2 * before + size < 2 * place)")
-    )
-    origins = {(pattern, 0): 0 for pattern in places}
-    return origins | {(tuple(pattern), place): draw for pattern, place, draw in found.collect()}
+def _draws_at(drawn: DataFrame, places: set[tuple[Pattern, int]]) -> dict[tuple, int]:
+    """For places on the rings, the draw below which documents have their middle before them.
+
+    Each pass finds one more byte of the draw that covers a place, from the sizes summed by the 256
+    values of that byte. So even the largest pattern needs only a few scans and no large group.
+    """
+    found = {(pattern, 0): 0 for pattern, _ in places}
+    searches = [(pattern, place, 0, 0) for pattern, place in places - found.keys()]
+    so_far = F.sum("size").over(Window.partitionBy("pattern", "place").orderBy("longer"))
+    for shift in range(56, -1, -8):
+        if not searches:
+            break
+        wanted = dict(zip(_SEARCH.names, pa.array(searches, _SEARCH).flatten()))
+        covering = (
+            drawn.withColumn("longer", F.shiftright("draw", shift))
+            .withColumn("prefix", F.shiftright("longer", 8))
+            .join(_small_table(drawn, wanted), ["pattern", "prefix"])
+            .groupBy("pattern", "place", "before", "longer")
+            .agg(F.sum("size").alias("size"), F.min("draw"), F.max("draw"))
+            .withColumn("before", F.col("before") + so_far - F.col("size"))
+            .where("place > before AND place <= before + size")
+        )
+        searches = []
+        for pattern, place, before, prefix, size, low, high in covering.collect():
+            if low == high:
+                found[tuple(pattern), place] = low + (2 * before + size < 2 * place)
+            else:
+                searches.append((pattern, place, before, prefix))
+    return found
