@@ -48,7 +48,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: _then_release(work(batches)), schema)
+
+
+def _then_release(results: Iterable) -> Iterator:
+    """Spark keeps idle workers alive, so each hands its working memory back when its task ends."""
+    yield from results
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -69,9 +75,12 @@ def text_column(spark: SparkSession, work: Callable[[pa.Array], Iterable], kind:
     """A column of type ``kind`` with the value that ``work`` gives to each text of a chunk."""
     ship_package(spark)
 
-    @F.arrow_udf(kind)
-    def of_text(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(work(texts[rows])) for rows in chunks(texts)])
 
+    @F.arrow_udf(kind)
+    def of_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(map(of_batch, batches))
+
     # Spark would evaluate a deterministic function once more for each filter on its result.
     return of_text.asNondeterministic()(whole_text())
