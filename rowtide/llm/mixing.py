@@ -5,6 +5,7 @@
    as little as it can.
 3. A pattern's documents lie on a ring in the order of a seeded draw, and its sources take
    consecutive arcs of the ring, lap after lap. A copy goes to the arc that holds its middle.
+   The gap at the very end is filled by whichever of the next documents fits it best.
 
 An arc is fixed by the draws at its two ends. These are found from sums, without sorting the
 documents, and a plan is applied without any shuffle.
@@ -14,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,13 +27,29 @@ from rowtide.storage import materialize
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
-_PATTERN = pa.list_(pa.string())
-_ARC = pa.struct(
-    {"source": pa.string(), "laps": pa.int32(), "from_draw": pa.int64(), "to_draw": pa.int64()}
-)
-_SEARCH = pa.struct(
-    {"pattern": _PATTERN, "place": pa.int64(), "before": pa.int64(), "prefix": pa.int64()}
-)
+_TEXT, _LONG, _PATTERN = pa.string(), pa.int64(), pa.list_(pa.string())
+_SOURCE = pa.struct(dict(source=_TEXT, source_size=_LONG, target=pa.float64(), routed=_LONG))
+_ARC = pa.struct(dict(source=_TEXT, laps=pa.int32(), from_draw=_LONG, to_draw=_LONG, filler=_LONG))
+_ARCS = pa.struct(dict(pattern=_PATTERN, arcs=pa.list_(_ARC)))
+_SEARCH = pa.struct(dict(pattern=_PATTERN, place=_LONG, before=_LONG, prefix=_LONG))
+_GAP = pa.struct(dict(pattern=_PATTERN, gap=_LONG, low=_LONG, high=_LONG))
+
+_DRAW_BITS = 62
+# A filler is sought along this many times the size of the document that did not fit.
+_FILLER_REACH = 64
+
+
+class _Cover(NamedTuple):
+    """The document at a place on a ring, and how much of its size lies before that place."""
+
+    draw: int = 0
+    size: int = 0
+    inside: int = 0
+
+    @property
+    def cut(self) -> int:
+        """The draw below which documents have their middle before the place."""
+        return self.draw + (self.size < 2 * self.inside)
 
 
 @dataclass(frozen=True)
@@ -94,13 +112,8 @@ def plan_mix(
     routed = Counter()
     for given in flow.values():
         routed.update(given)
-    summary = {
-        "source": pa.array(names, pa.string()),
-        "source_size": pa.array([source_sizes[name] for name in names], pa.int64()),
-        "target": pa.array([float(targets[name]) for name in names], pa.float64()),
-        "routed": pa.array([routed[name] for name in names], pa.int64()),
-    }
-    return MixPlan(_small_table(drawn, summary), _arcs(drawn, sizes, flow), seed)
+    summary = [(name, source_sizes[name], float(targets[name]), routed[name]) for name in names]
+    return MixPlan(_small_table(drawn, summary, _SOURCE), _arcs(drawn, sizes, flow), seed)
 
 
 def with_mix(docs: DataFrame, sources: Column, plan: MixPlan, name: str = "taken_for") -> DataFrame:
@@ -120,7 +133,8 @@ def mix(docs: DataFrame, sources: Column, plan: MixPlan) -> DataFrame:
 def _apply(docs: DataFrame, sources: Column, plan: MixPlan) -> DataFrame:
     def copies(arc: Column) -> Column:
         draw = F.col("draw")
-        count = arc.laps + (draw < arc.to_draw).cast("int") - (draw < arc.from_draw).cast("int")
+        in_last_lap = (draw < arc.to_draw) | draw.eqNullSafe(arc.filler)
+        count = arc.laps + in_last_lap.cast("int") - (draw < arc.from_draw).cast("int")
         return F.array_repeat(arc.source, count)
 
     rows = docs.select(
@@ -137,16 +151,17 @@ def _pattern(sources: Column) -> Column:
 
 
 def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 2)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS)
 
 
 def _name_order(name: Source) -> tuple[bool, str]:
     return name is None, name or ""
 
 
-def _small_table(beside: DataFrame, columns: dict[str, pa.Array]) -> DataFrame:
-    """A table of at most one row per pattern or source, marked for broadcast."""
-    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(columns)))
+def _small_table(beside: DataFrame, rows: list[tuple], row_type: pa.StructType) -> DataFrame:
+    """A table of at most one row per pattern and source, marked for broadcast."""
+    table = pa.Table.from_struct_array(pa.array(rows, row_type))
+    return F.broadcast(beside.sparkSession.createDataFrame(table))
 
 
 def _pattern_sizes(drawn: DataFrame, max_patterns: int) -> dict[Pattern, int]:
@@ -167,36 +182,39 @@ def _arcs(drawn: DataFrame, sizes: dict[Pattern, int], flow: dict[Pattern, Count
             ends = divmod(start, sizes[pattern]), divmod(position, sizes[pattern])
             laid.setdefault(pattern, []).append((source, *ends))
     places = {(pattern, end) for pattern, arcs in laid.items() for _, _, (_, end) in arcs}
-    draw_at = _draws_at(drawn, places)
-    arcs = [
-        [
-            (source, last_lap - first_lap, draw_at[pattern, start], draw_at[pattern, end])
-            for source, (first_lap, start), (last_lap, end) in laid[pattern]
+    covers = _covers(drawn, places)
+    last = {}
+    for pattern, (*_, (source, _, (_, end))) in laid.items():
+        cover = covers[pattern, end]
+        last[pattern] = cover._replace(inside=min(cover.inside, flow[pattern][source]))
+    fillers = _fillers(drawn, sizes, last)
+    rows = []
+    for pattern in laid:
+        arcs = [
+            (source, to_lap - from_lap, covers[pattern, start].cut, covers[pattern, end].cut, None)
+            for source, (from_lap, start), (to_lap, end) in laid[pattern]
         ]
-        for pattern in laid
-    ]
-    return _small_table(
-        drawn, {"pattern": pa.array(list(laid), _PATTERN), "arcs": pa.array(arcs, pa.list_(_ARC))}
-    )
+        arcs[-1] = (*arcs[-1][:3], last[pattern].draw, fillers.get(pattern))
+        rows.append((pattern, arcs))
+    return _small_table(drawn, rows, _ARCS)
 
 
-def _draws_at(drawn: DataFrame, places: set[tuple[Pattern, int]]) -> dict[tuple, int]:
-    """For places on the rings, the draw below which documents have their middle before them.
+def _covers(drawn: DataFrame, places: set[tuple[Pattern, int]]) -> dict[tuple, _Cover]:
+    """The document at each of these places on the rings.
 
-    Each pass finds one more byte of the draw that covers a place, from the sizes summed by the 256
-    values of that byte. So even the largest pattern needs only a few scans and no large group.
+    Each pass finds one more byte of its draw, from the sizes summed by the 256 values of that
+    byte. So even the largest pattern needs only a few scans and no large group.
     """
-    found = {(pattern, 0): 0 for pattern, _ in places}
+    found = {(pattern, 0): _Cover() for pattern, _ in places}
     searches = [(pattern, place, 0, 0) for pattern, place in places - found.keys()]
     so_far = F.sum("size").over(Window.partitionBy("pattern", "place").orderBy("longer"))
     for shift in range(56, -1, -8):
         if not searches:
             break
-        wanted = dict(zip(_SEARCH.names, pa.array(searches, _SEARCH).flatten()))
         covering = (
             drawn.withColumn("longer", F.shiftright("draw", shift))
             .withColumn("prefix", F.shiftright("longer", 8))
-            .join(_small_table(drawn, wanted), ["pattern", "prefix"])
+            .join(_small_table(drawn, searches, _SEARCH), ["pattern", "prefix"])
             .groupBy("pattern", "place", "before", "longer")
             .agg(F.sum("size").alias("size"), F.min("draw"), F.max("draw"))
             .withColumn("before", F.col("before") + so_far - F.col("size"))
@@ -205,7 +223,29 @@ def _draws_at(drawn: DataFrame, places: set[tuple[Pattern, int]]) -> dict[tuple,
         searches = []
         for pattern, place, before, prefix, size, low, high in covering.collect():
             if low == high:
-                found[tuple(pattern), place] = low + (2 * before + size < 2 * place)
+                found[tuple(pattern), place] = _Cover(low, size, place - before)
             else:
                 searches.append((pattern, place, before, prefix))
     return found
+
+
+def _fillers(
+    drawn: DataFrame, sizes: dict[Pattern, int], last: dict[Pattern, _Cover]
+) -> dict[Pattern, int]:
+    """The draw, from each ring's last document on, whose size best closes the remaining gap."""
+
+    def reach(pattern: Pattern) -> int:
+        along = min(_FILLER_REACH * last[pattern].size, sizes[pattern])
+        return (along << _DRAW_BITS) // sizes[pattern]
+
+    gaps = [(pattern, at.inside, at.draw, at.draw + reach(pattern)) for pattern, at in last.items()]
+    best = (
+        drawn.join(_small_table(drawn, gaps, _GAP), "pattern")
+        .where("draw BETWEEN low AND high")
+        .groupBy("pattern", "gap", "draw")
+        .agg(F.expr("abs(sum(size) - gap) AS miss"))
+        .where("miss < gap")
+        .groupBy("pattern")
+        .agg(F.expr("min(struct(miss, draw)).draw"))
+    )
+    return {tuple(pattern): draw for pattern, draw in best.collect()}

@@ -5,11 +5,13 @@ splits. Cutting a text at places where that pattern always splits therefore chan
 pieces repeat so often that few of them have to be encoded. Other tokenizers get whole texts.
 """
 
+import codecs
 import json
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +25,13 @@ from rowtide.llm.texts import as_lists, as_texts, bounds_of, ranges, text_bytes
 # The ids of all texts of a chunk, and the bounds of each text's ids among them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_KEPT_BYTES = 16 * 2**20
-_PIECES_AT_ONCE = 512
+_KEPT_BYTES = 12 * 2**20
 # Bytes that may begin a white space character in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # A run of letters always ends before one of these.
-_AFTER_WORD = b'\n!"),.:;?'
+_AFTER_WORD = b"\n!\"#$%&'()*+,-./:;=?"
+# Latin, Greek and Cyrillic lie below this. All recent versions of Unicode agree on their letters.
+_END_OF_ALPHABETS = chr(0x530)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,12 +63,18 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_at_words(json.loads(definition))
+        # White space before an added token is split as at the end of a text, not as before a word.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._no_word_leads = _SPACE_LEADS + bytes(token.content.encode()[0] for token in added)
+        self._model, self._alphabet = self._tokenizer.model, _byte_alphabet()
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, bounds = text_bytes(texts)
-        is_cut = _word_edges(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._may_cut:
+            is_cut = _word_edges(data, bounds, self._no_word_leads)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pc.dictionary_encode(as_texts(data, cuts))
@@ -92,17 +101,28 @@ class PieceEncoder:
         return pa.concat_arrays([self._known_ids.take(recalled), new_ids]), entry
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for texts in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            id_lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(id_lists), np.uint32))
-            lengths += map(len, id_lists)
-        return as_lists(np.concatenate(ids), bounds_of(np.array(lengths, np.int64)))
+        ids, bounds = array("I"), [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids.extend(self._encode_piece(piece))
+            bounds.append(len(ids))
+        return as_lists(np.frombuffer(ids, np.uint32), np.array(bounds))
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        if self._may_cut and piece.removeprefix(" ").isalpha() and max(piece) < _END_OF_ALPHABETS:
+            # The pattern leaves a plain word whole, and applying it costs more than the merges.
+            word, _ = codecs.charmap_decode(piece.encode(), "strict", self._alphabet)
+            return [token.id for token in self._model.tokenize(word)]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
+
+def _byte_alphabet() -> str:
+    """How byte-level BPE spells bytes: visible ones as in Latin-1, the others from 256 up."""
+    spare = map(chr, count(256))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256)))
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, with no added token that spans a word edge."""
+    """Whether a tokenizer is plain byte-level BPE, with no added token in or across words."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
@@ -114,21 +134,26 @@ def _splits_at_words(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
+            or token["content"].isalpha()
             or set(token["content"].encode()) & set(b" " + _AFTER_WORD)
             for token in definition.get("added_tokens", ())
         )
     )
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
-    """Mark the space before a word, and the punctuation right after an ASCII letter."""
+def _word_edges(data: np.ndarray, bounds: np.ndarray, no_word_leads: bytes) -> np.ndarray:
+    """Mark cuts before a word's space, around the line break before a word, and after a word."""
 
     def among(members: bytes) -> np.ndarray:
         table = bytes(value in members for value in range(256))
         return np.frombuffer(data.tobytes().translate(table), bool)
 
+    continues_with_word = np.append(~among(no_word_leads), False)
+    continues_with_word[bounds] = False
+    precedes_word = continues_with_word[1:-1]
+    last_break = (data[:-1] == ord("\n")) & precedes_word
     is_letter = (data | 0x20) - ord("a") < 26
     edges = np.zeros(len(data) + 1, bool)
-    edges[:-2] = (data[:-1] == ord(" ")) & ~among(_SPACE_LEADS)[1:]
-    edges[1:-1] |= is_letter[:-1] & among(_AFTER_WORD)[1:]
+    edges[:-2] = (data[:-1] == ord(" ")) & precedes_word | last_break
+    edges[1:-1] |= is_letter[:-1] & among(_AFTER_WORD)[1:] | last_break
     return edges

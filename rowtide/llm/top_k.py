@@ -74,16 +74,21 @@ def top_inner_products(
 
     width = max(query_shape["width"], item_shape["width"], 1)
     most_rows = max(block_values // width, k + 1)
-    per_core = math.ceil(item_shape["rows"] / spark.sparkContext.defaultParallelism)
-    items = _in_blocks_by_length(items, min(most_rows, max(per_core, _ITEM_TILE)))
+
+    def rows_per_block(rows: int, tile: int) -> int:
+        return min(most_rows, max(math.ceil(rows / spark.sparkContext.defaultParallelism), tile))
+
+    items = _in_blocks_by_length(items, rows_per_block(item_shape["rows"], _ITEM_TILE))
     search = _block_search(_leading_basis(items, width), width, k, skip_own_id)
-    query_blocks = math.ceil(query_shape["rows"] / most_rows)
+    # Against the one first block, only smaller blocks of queries can occupy all cores.
+    small_blocks = math.ceil(query_shape["rows"] / rows_per_block(query_shape["rows"], _QUERY_TILE))
+    large_blocks = math.ceil(query_shape["rows"] / most_rows)
 
     opening = queries.withColumns({"floor": F.lit(-math.inf), "item_block": F.lit(0).cast("long")})
-    first = materialize(search(opening, items.where("item_block = 0"), query_blocks))
+    first = materialize(search(opening, items.where("item_block = 0"), small_blocks))
     travelling, shortest = _with_reachable_blocks(queries, first, items, k)
     reachable = items.where((F.col("item_block") > 0) & (F.col("length") >= shortest))
-    return _ranked(first.union(search(travelling, reachable, query_blocks)), k)
+    return _ranked(first.union(search(travelling, reachable, large_blocks)), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ def test_the_corpus_is_mixed_to_its_targets(spark, sample_dir):
     for row in mixed.values():
         assert (row.source_size, row.target) == (sizes[row.source], targets[row.source])
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2 + 1
+    assert sum(abs(taken[source] - targets[source]) for source in sizes) < 0.01 * sizes.total()
 
 
 def test_overlapping_sources_share_documents_before_they_repeat_any(spark):

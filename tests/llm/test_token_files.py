@@ -1,6 +1,7 @@
 import struct
 import zlib
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 AWKWARD_PIECES = [
     *" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000.,:;!?\"')(-aZ7é日\U0001f600",
-    *["  ", "'s", "'ll", "word", "<|endoftext|>", "\r\n"],
+    *["  ", "'s", "'ll", "word", "<|endoftext|>", "\r\n", "\n\n", "ßж", "\xad", "$"],
 ]
 
 
@@ -40,6 +41,15 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_every_short_mix_of_awkward_pieces_is_cut_safely():
+    by_pieces, tokenizer = encoders("byte_bpe_50k.json")
+    parts = [" ", "\n", "\xa0", "a", "é", "'", "s", ".", "7", "<|endoftext|>"]
+    texts = ["".join(mix) for mix in product(parts, repeat=4)]
+    ids, bounds = by_pieces.encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, bounds[1:-1])):
+        assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.parametrize("count", [0, 1, 511, 512, 513, 20_000])
 @pytest.mark.parametrize("highest", [0, 50_256, 2**32 - 1])
 def test_codes_give_back_every_value(count, highest):
