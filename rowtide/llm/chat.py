@@ -80,7 +80,8 @@ def format_chats(
     ``end`` of each trained turn's text in code points from 0, end excluded.
 
     A conversation is one row, with part 0. One of more than ``turns_per_part`` rows is written
-    whole as consecutive parts, each well formed by itself, so that no task has to hold it.
+    whole as consecutive parts, each well formed by itself, so that no task has to hold it. Those
+    parts are marked ``is_split``.
 
     Null roles and texts are empty, and null turns come last. Ties are ordered by the beginnings of
     role and text and then by a hash, and repeated rows all stay. Rows without a ``conv_id`` form
@@ -94,7 +95,7 @@ def format_chats(
     )
     order = (F.expr(key).alias(name) for name, key in _TURN_ORDER.items())
     in_order = F.sort_array(F.collect_list(F.struct(*order, "role", "text")))
-    parts = _with_parts(rows, turns_per_part).groupBy("conversation.conv_id", "part")
+    parts = _with_parts(rows, turns_per_part).groupBy("conversation.conv_id", "part", "is_split")
     rendered = let(
         _pieces(_merge_roles(F.col("turns"), template), template),
         lambda pieces: F.array(
@@ -104,7 +105,8 @@ def format_chats(
             )
         ),
     )
-    return parts.agg(in_order.alias("turns")).select("conv_id", "part", F.inline(rendered))
+    collected = parts.agg(in_order.alias("turns"))
+    return collected.select("conv_id", "part", F.inline(rendered), "is_split")
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -143,10 +145,10 @@ def _split_at(text: Column, marker: str) -> Column:
 
 
 def _with_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations are ranked for it."""
+    """Add each turn's ``part`` and ``is_split``. Only long conversations are ranked for it."""
     lengths = rows.groupBy("conversation").count()
     long, measured = materialize_measuring(lengths.where(F.col("count") > size), rows=F.count("*"))
-    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    whole = rows.withColumns({"part": F.lit(0).cast("long"), "is_split": F.lit(False)})
     if not measured["rows"]:
         return whole
     distinct = rows.join(long, "conversation", "left_semi").groupBy(*rows.columns).count()
@@ -160,7 +162,7 @@ def _with_parts(rows: DataFrame, size: int) -> DataFrame:
     parts = f"sequence(earlier DIV {size}, (earlier + count - 1) DIV {size})"
     copies = f"least(earlier + count, (part + 1) * {size}) - greatest(earlier, part * {size})"
     cut = (
-        ranked.selectExpr("*", f"explode({parts}) AS part")
+        ranked.selectExpr("*", f"explode({parts}) AS part", "true AS is_split")
         .repartition("conversation", "part")
         .selectExpr(*whole.columns, f"explode(sequence(1, {copies})) AS copy")
     )

@@ -146,34 +146,38 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Write conversations as training text, and digest the turns and the mask as read back.
 
     SHA-256 cannot be computed in pieces, so this check, unlike the formatting, holds all parts of
-    a conversation in one row.
+    a split conversation in one row. All others are digested in the task that formats them.
     """
     formatted, spans = F.col("formatted"), F.col("loss_spans")
-    parts = materialize(format_chats(turns)).select(
-        "conv_id",
-        "part",
-        read_turns(formatted).alias("turns"),
-        masked_text(formatted, spans).alias("loss"),
-        F.length(formatted).alias("chars"),
+    read = F.struct(
+        read_turns(formatted).alias("turns"), masked_text(formatted, spans).alias("loss")
     )
     lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
-    return (
-        parts.groupBy("conv_id")
+    parts = (
+        format_chats(turns)
+        .select("*", F.inline(F.array(read)))
+        .withColumn("n_turns", F.size("turns").cast("long"))
+        .withColumn("lines", F.expr(lines))
+        .withColumn("formatted_chars", F.length(formatted).cast("long"))
+    )
+    rejoined = (
+        parts.where("is_split")
+        .groupBy("conv_id")
         .agg(
-            F.expr("sum(cardinality(turns)) AS n_turns"),
-            F.expr(f"sort_array(collect_list(struct(part, {lines} AS lines, loss))) AS parts"),
-            F.expr("sum(length(loss)) AS loss_chars"),
-            F.expr("sum(chars) AS formatted_chars"),
-        )
-        .selectExpr(
-            "conv_id",
-            "n_turns",
-            "sha2(array_join(parts.lines, ''), 256) AS turns_sha256",
-            "loss_chars",
-            "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
-            "formatted_chars",
+            F.expr("sum(n_turns) AS n_turns"),
+            F.expr("array_join(sort_array(collect_list(struct(part, lines))).lines, '') AS lines"),
+            F.expr("array_join(sort_array(collect_list(struct(part, loss))).loss, '') AS loss"),
+            F.expr("sum(formatted_chars) AS formatted_chars"),
         )
     )
+    return rejoined.union(parts.where("NOT is_split").select(rejoined.columns)).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(lines, 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

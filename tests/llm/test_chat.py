@@ -94,3 +94,21 @@ def test_a_long_conversation_is_cut_into_bounded_parts(spark):
 def test_a_template_that_could_not_be_read_back_is_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)
+
+
+def test_only_split_conversations_are_regrouped_for_their_digests(spark):
+    # Made-up turns: conversation 0 is long enough to be split, and conversation 1 is not.
+    rows = spark.range(603).selectExpr(
+        "id DIV 600 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"
+    )
+    expected = set()
+    for conv_id, numbers in enumerate([range(600), range(600, 603)]):
+        lines = "".join(f"assistant\n{number}\n" for number in numbers)
+        loss = "".join(map(str, numbers))
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        expected.add((conv_id, len(numbers), of_lines, len(loss), of_loss))
+    assert {row[:5] for row in queries.chat_digests(rows).collect()} == expected
+    plan = physical_plan(queries.chat_digests(rows.where("conv_id = 1")))
+    regrouping, direct = plan.split("LocalTableScan <empty>")
+    assert "Range (" not in regrouping
+    assert direct.count("Exchange") == direct.count("Range (") == 1
