@@ -5,7 +5,8 @@ does not change it (Ma, Tromp and Li, "PatternHunter", 2002). Seeds of documents
 those of the benchmark, and the tokens around each hit are compared to verify an overlap.
 
 A bit filter of fixed size drops almost all seeds without a partner before they leave their task.
-It has no false negatives, and the benchmark itself is joined, so it may be of any size.
+It has no false negatives, and the benchmark itself is joined, so it may be of any size. The hits
+of a passage that very many documents share stay spread over many tasks.
 """
 
 import string
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.expressions import let
+from rowtide.llm.joins import join_evenly
 from rowtide.llm.selection import stored_ids, without_ids
 from rowtide.llm.tasks import map_texts, whole_text
 from rowtide.llm.texts import (
@@ -86,21 +88,11 @@ def find_overlaps(
     punctuation and spacing do not matter. Null and empty texts overlap nothing. Rows with one id
     count as one, and an empty table on either side gives no rows.
     """
-    items = materialize(_seeds(benchmark, "item_id", rule, lambda seeds: np.arange(len(seeds))))
-    hits = _seeds(docs, "doc_id", rule, _seed_filter(items)).alias("doc")
-    overlaps = hits.join(items.alias("item"), "seed").select(
-        F.col("doc.id").alias("doc_id"),
-        F.col("item.id").alias("item_id"),
-        F.col("doc.place").alias("in_doc"),
-        F.col("item.place").alias("in_item"),
-        F.col("item.tokens").alias("item_tokens"),
-        F.inline(let(_agreement(), lambda agreement: _verified_windows(agreement, rule))),
-    )
-    covered = F.expr("max(in_item + shift + size) - min(in_item + shift)")
+    overlaps = _overlaps(docs, _item_seeds(benchmark, rule), rule)
     return overlaps.groupBy("doc_id", "item_id").agg(
         F.expr("min(in_doc + shift) AS first_token"),
         F.expr("max(in_doc + shift + size) AS end_token"),
-        (covered / F.max("item_tokens")).alias("item_share"),
+        _item_share(),
         F.min("substitutions").alias("substitutions"),
     )
 
@@ -110,13 +102,18 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``contaminated`` and the ``n_items`` it overlaps.
 
-    ``item_id`` and ``item_share`` describe the item of which most was found; null if clean.
+    ``item_id`` and ``item_share`` describe the item of which most was found; null if clean. Items
+    with equal texts all count, but only the one with the lowest id is searched for. Odd rows are
+    treated as in ``find_overlaps``.
     """
+    originals = _item_seeds(benchmark, rule).join(_originals(benchmark), F.expr("id <=> original"))
     by_document = (
-        find_overlaps(docs, benchmark, rule)
+        _overlaps(docs, originals.drop("original"), rule, "item.copies")
+        .groupBy("doc_id", "item_id", "copies")
+        .agg(_item_share())
         .groupBy(F.col("doc_id").alias("found_id"))
         .agg(
-            F.count("*").alias("items"),
+            F.sum("copies").alias("items"),
             F.expr("min_by(item_id, struct(-item_share, item_id)) AS item_id"),
             F.max("item_share").alias("item_share"),
         )
@@ -137,8 +134,62 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows whose id overlaps no item, with their columns unchanged. Rows without id stay."""
-    return without_ids(docs, stored_ids(find_overlaps(docs, benchmark, rule)))
+    """The rows whose id overlaps no item, with their columns unchanged. Rows without id stay.
+
+    A passage that many items share is searched for once. Odd rows are treated as in
+    ``find_overlaps``.
+    """
+    # Beyond one window, the distance from a seed to its item's ends makes no difference.
+    before = f"least(place, {rule.window})"
+    passages = _item_seeds(benchmark, rule).selectExpr(
+        "seed",
+        "0L AS id",
+        f"{before} AS place",
+        f"{before} + least(tokens - place, {rule.window}) AS tokens",
+        "around",
+    )
+    leaked = _overlaps(docs, passages.distinct(), rule).select("doc_id").distinct()
+    return without_ids(docs, stored_ids(leaked))
+
+
+def _overlaps(docs: DataFrame, seeds: DataFrame, rule: OverlapRule, *carried: str) -> DataFrame:
+    """One row per verified window around each hit of the documents on these benchmark seeds."""
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("seed", F.struct(*rows.drop("seed").columns).alias(side))
+
+    items = materialize(packed(seeds, "item"))
+    hits = packed(_seeds(docs, "doc_id", rule, _seed_filter(items)), "doc")
+    return join_evenly(hits, items, "seed", row_values=len(seeds.columns) + 2 * rule.window).select(
+        F.col("doc.id").alias("doc_id"),
+        F.col("item.id").alias("item_id"),
+        F.col("doc.place").alias("in_doc"),
+        F.col("item.place").alias("in_item"),
+        F.col("item.tokens").alias("item_tokens"),
+        *carried,
+        F.inline(let(_agreement(), lambda agreement: _verified_windows(agreement, rule))),
+    )
+
+
+def _item_share() -> Column:
+    covered = F.expr("max(in_item + shift + size) - min(in_item + shift)")
+    return (covered / F.max("item_tokens")).alias("item_share")
+
+
+def _originals(benchmark: DataFrame) -> DataFrame:
+    """Of each set of ids with the same texts, the lowest as ``original``, and their ``copies``."""
+    return (
+        benchmark.select(F.col("item_id").cast("long"), F.xxhash64(whole_text()).alias("text"))
+        .groupBy("item_id")
+        .agg(F.expr("bit_xor(DISTINCT text) AS texts"))
+        .groupBy("texts")
+        .agg(F.min("item_id").alias("original"), F.count("*").alias("copies"))
+        .drop("texts")
+    )
+
+
+def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    return _seeds(benchmark, "item_id", rule, lambda seeds: np.arange(len(seeds)))
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

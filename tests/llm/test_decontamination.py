@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from rowtide.llm import queries
+from rowtide.llm import joins, queries
 from rowtide.llm.decontamination import (
     OverlapRule,
     drop_contaminated,
@@ -66,6 +66,29 @@ def test_any_two_replaced_words_are_tolerated_and_no_three(spark):
     }
 
 
+@pytest.mark.parametrize("broadcast_values", [0, joins.BROADCAST_VALUES])
+def test_copied_items_and_shared_passages_lose_no_overlap(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(joins, "BROADCAST_VALUES", broadcast_values)
+    choose = random.Random(1)
+    texts = [" ".join(choose.choices("ab", k=choose.randint(5, 30))) for _ in range(66)]
+    shared = " ".join(f"shared{n}" for n in range(40))
+    docs = [*texts[:60], *[shared] * 30]
+    items = [*texts[60:] * 3, *(f"{text} {shared}" for text in texts[60:63])]
+    shares = [
+        {n: overlap[2] for n, item in enumerate(items) if (overlap := every_alignment(doc, item))}
+        for doc in docs
+    ]
+    assert 10 < sum(not found for found in shares) < 50
+    tables = documents(spark, docs), benchmark_of(spark, items)
+    assert by_id(drop_contaminated(*tables)).keys() == {
+        doc_id for doc_id, found in enumerate(shares) if not found
+    }
+    assert {doc_id: row[2:] for doc_id, row in by_id(flag_contaminated(*tables)).items()} == {
+        doc_id: (len(found), best := max(found, key=found.get, default=None), found.get(best))
+        for doc_id, found in enumerate(shares)
+    }
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         OverlapRule(masks=("1111111",))
