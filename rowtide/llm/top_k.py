@@ -9,7 +9,8 @@ al., "FEXIPRO: Fast and Exact Inner Product Retrieval in Recommender Systems", 2
 
 Items are cut into blocks by length, and queries into blocks by hash. A task holds one block of
 each, so neither side is broadcast. The block of the longest items is searched first, and a query
-then travels only to the blocks that can still beat its k-th score.
+then travels only to the blocks that can still beat its k-th score. Equal vectors tie for every
+query, so all but their lowest ids are beaten before the search starts.
 """
 
 import math
@@ -31,9 +32,10 @@ _MAX_LENGTH = 2.0**31
 # Coordinates beyond these stay in the residual, which bounds the size of the rotation.
 _ROTATED_COORDINATES = 1024
 # The partial sum covers the leading coordinates that hold this share of the singular values.
-_LEADING_SHARE = 0.75
-# Bounds are widened by this share of the product of the lengths, far more than rounding can cost.
-_SLACK = 1e-6
+_LEADING_SHARE = 0.9
+# Bounds are widened by this share of the product of the lengths. They are summed in single
+# precision, which over all rotated coordinates errs by less than a tenth of this.
+_SLACK = 1e-3
 _QUERY_TILE, _ITEM_TILE = 256, 2048
 _VALUES_AT_ONCE = 1 << 20
 
@@ -68,7 +70,7 @@ def top_inner_products(
     spark = items.sparkSession
     shape = {"rows": F.count("*"), "width": F.max(F.size("vector"))}
     queries, query_shape = materialize_measuring(_usable(queries), **shape)
-    items, item_shape = materialize_measuring(_usable(items), **shape)
+    items, item_shape = materialize_measuring(_contenders(_usable(items), k), **shape)
     if not (query_shape["rows"] and item_shape["rows"] and k > 0):
         return _ranked(spark.createDataFrame([], _MATCHES), k)
 
@@ -103,6 +105,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(items: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors the lowest ids: ``k``, and one to stand in for a query's own.
+
+    Spark applies such a limit in each task before the shuffle, so many copies never meet.
+    """
+    copy = F.row_number().over(Window.partitionBy("length", "vector").orderBy("vec_id"))
+    return items.withColumn("copy", copy).where(F.col("copy") <= max(k, 0) + 1).drop("copy")
+
+
 def _in_blocks_by_length(items: DataFrame, block_rows: int) -> DataFrame:
     keyed = items.withColumns({"all": F.lit(0), "shortness": F.expr("-bigint(length * length)")})
     ranked = scan(keyed, ["all"], ["shortness", "vec_id"], longer=total_before(F.lit(1)))
@@ -197,13 +208,17 @@ def _block_search(
 
 
 class _Vectors:
-    """Exact vectors beside their leading rotated coordinates and the length of the rest."""
+    """Exact vectors beside their leading rotated coordinates and the length of the rest.
+
+    The inner product of two rows of ``bounding`` is the partial sum plus the residual bound.
+    """
 
     def __init__(self, rows: pa.Table, basis: np.ndarray, width: int):
         self.ids, self.length = rows["vec_id"].to_numpy(), rows["length"].to_numpy()
         self.exact = _matrix(rows["vector"].combine_chunks(), width)
-        self.leading = self.exact[:, : len(basis)].astype(float) @ basis
-        self.residual = np.sqrt(np.maximum(self.length**2 - (self.leading**2).sum(axis=1), 0))
+        leading = self.exact[:, : len(basis)].astype(float) @ basis
+        residual = np.sqrt(np.maximum(self.length**2 - (leading**2).sum(axis=1), 0))
+        self.bounding = np.column_stack([leading, residual]).astype(np.float32)
 
 
 def _best(
@@ -218,9 +233,9 @@ def _best(
         if not len(open_queries):
             break
         tile = slice(start, start + size)
-        bounds = queries.leading[open_queries] @ items.leading[tile].T
-        bounds += np.outer(queries.residual[open_queries], items.residual[tile])
-        rows, columns = np.nonzero(bounds >= (floors - _SLACK * reach)[open_queries, None])
+        bounds = queries.bounding[open_queries] @ items.bounding[tile].T
+        needed = (floors - _SLACK * reach)[open_queries, None].astype(np.float32)
+        rows, columns = np.divmod(np.flatnonzero(bounds >= needed), bounds.shape[1])
         query_no, item_no = open_queries[rows], start + columns
         scores = _exact_scores(queries.exact, query_no, items.exact, item_no)
         wanted = scores >= floors[query_no]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import queries, top_k
 from rowtide.llm.top_k import quantize, top_inner_products
-from tests.helpers import assert_same_rows, frame, run_sql
+from tests.helpers import assert_same_rows, frame, physical_plan, run_sql
 from tests.llm.corpora import with_clashes
 
 
@@ -41,6 +41,29 @@ def test_many_blocks_with_skewed_lengths_copies_and_ties(spark):
     assert sorted(map(tuple, found.collect())) == all_pairs(items[::7], items, 5)
 
 
+def test_copies_that_cannot_win_leave_before_the_shuffle(spark):
+    items = [(n, [3, 4] if n < 90 else [4, 3]) for n in range(92)]
+    rows = vector_table(spark, items)
+    contenders = top_k._contenders(top_k._usable(rows), 3)
+    assert "WindowGroupLimit" in physical_plan(contenders)
+    assert sorted(row.vec_id for row in contenders.collect()) == [0, 1, 2, 3, 90, 91]
+    found = top_inner_products(rows, rows, 3)
+    assert sorted(map(tuple, found.collect())) == all_pairs(items, items, 3)
+
+
+def test_scores_too_close_for_single_precision_are_told_apart():
+    draws = np.random.default_rng(2)
+    vectors = draws.integers(-(2**24), 2**24, 1024) + draws.integers(-1, 2, (300, 1024))
+    lengths = np.linalg.norm(vectors, axis=1)
+    rows = pa.table({"vec_id": range(300), "vector": vectors.tolist(), "length": lengths})
+    basis = np.eye(1024)
+    items = top_k._Vectors(rows.sort_by([("length", "descending")]), basis, 1024)
+    wanted = top_k._Vectors(rows[:20], basis, 1024)
+    wanted.exact, wanted.bounding = -wanted.exact, -wanted.bounding
+    best = top_k._best(wanted, np.full(20, -np.inf), items, 1, False)
+    assert best[2].tolist() == (-vectors[:20] @ vectors.T).max(axis=1).tolist()
+
+
 def test_odd_vectors(spark):
     big = 2**30 + 1
     items = [(0, [1, 2]), (1, []), (2, [3]), (3, [-1, -1, 5]), (4, [big, 1]), (5, [big, 2])]
