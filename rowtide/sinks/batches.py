@@ -10,7 +10,9 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id:010d}"
 
 
-def commit_batch(rows: DataFrame, path: str, batch_id: int, *folders: str) -> None:
+def commit_batch(
+    rows: DataFrame, path: str, batch_id: int, *folders: str, compression: str | None = None
+) -> None:
     """Publish ``rows`` as ``path/batch_id=<n>``, in folders by the named columns.
 
     The batch appears whole or not at all. After a failure Spark repeats a batch under the same id;
@@ -20,4 +22,4 @@ def commit_batch(rows: DataFrame, path: str, batch_id: int, *folders: str) -> No
     spark, target = rows.sparkSession, batch_folder(path, batch_id)
     if not exists(spark, target):
         with published(spark, target) as attempt:
-            rows.write.partitionBy(*folders).parquet(attempt)
+            rows.write.partitionBy(*folders).parquet(attempt, compression=compression)

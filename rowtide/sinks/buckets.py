@@ -8,7 +8,7 @@ still written by many tasks.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.hashing import hash_bucket
@@ -26,6 +26,11 @@ FILE_NAME = r"part-(\d+)-[^/]*[.-]c(\d+)\.[^/]*"
 _PLACE = ("batch_id", "_task", "_file", "_row")
 
 
+def feed_compression(spark: SparkSession) -> str:
+    """The session's Parquet codec if it names one; else zstd, which packs JSON tightly."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def _with_bucket(messages: DataFrame, buckets: int) -> DataFrame:
     return messages.withColumn("bucket", hash_bucket(F.col("msg_key"), buckets))
 
@@ -72,6 +77,19 @@ def with_stored_sequence(stored: DataFrame, keys: Sequence[str] = ("msg_key",))
     return scan(placed, keys, order, key_seq=row_number()).drop(*_PLACE[1:])
 
 
+def count_copies(messages: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct stored message, with the number of its ``copies``.
+
+    Copies may differ in the columns ``lowest``, which get their least value. The offsets are
+    counted first, and whole messages are shuffled to be compared only if a ``log_offset`` repeats.
+    """
+    message = [name for name in messages.columns if name not in lowest]
+    if messages.groupBy("log_offset").count().where("count > 1").isEmpty():
+        return messages.select(*message, *lowest, F.lit(1).cast("bigint").alias("copies"))
+    least = (F.min(name).alias(name) for name in lowest)
+    return messages.groupBy(*message).agg(*least, F.count("*").alias("copies"))
+
+
 def verify_feed(stored: DataFrame, expected: DataFrame, buckets: int) -> DataFrame:
     """Hold what a feed has ``stored``, with its places, against the messages that it should have.
 
@@ -114,7 +132,8 @@ class ExactlyOnceFiles:
 
     def write(self, messages: DataFrame, batch_id: int, in_ranges: bool = False) -> None:
         ordered = _in_arrival_order(messages, self.buckets, in_ranges)
-        commit_batch(ordered, self.path, batch_id, "bucket")
+        compression = feed_compression(messages.sparkSession)
+        commit_batch(ordered, self.path, batch_id, "bucket", compression=compression)
 
 
 @dataclass(frozen=True)

@@ -7,15 +7,20 @@ stay too, so the feed still knows which batches it has published.
 
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain, groupby
+from operator import call
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide import storage
-from rowtide.sinks.buckets import FILE_NAME
+from rowtide.sinks.buckets import FILE_NAME, feed_compression, with_stored_place
 from rowtide.sinks.swaps import Swap, finish_swap, swapping
 
 DEFAULT_TARGET_BYTES = 256 * 2**20
@@ -77,31 +82,46 @@ def _small_runs(files: list[_File], target_bytes: int) -> Iterator[list[_File]]:
 
 
 def _merge(spark: SparkSession, feed: str, runs: list[list[_File]], swap: Swap) -> None:
-    members = [
-        {"_path": file.path, "run": number, "_turn": turn}
-        for number, run in enumerate(runs)
-        for turn, file in enumerate(run)
+    """Write the runs side by side, each in a job of its own, so that no message is shuffled."""
+    schema = _read(spark.read.option("mergeSchema", True), feed, chain(*runs)).schema
+    folders = [f"{swap.new}/_merged/run={number}" for number in range(len(runs))]
+    # Wrapped one by one, because jobs that run at once must not share their local properties.
+    jobs = [
+        inheritable_thread_target(spark)(partial(_write_run, spark, feed, run, schema, folder))
+        for run, folder in zip(runs, folders)
     ]
-    files = (storage.as_pattern(f"{feed}/{member['_path']}") for member in members)
-    rows = spark.read.parquet(*files, mergeSchema=True, recursiveFileLookup=True).selectExpr(
-        "*", "substring_index(_metadata.file_path, '/', -3) AS _path", "_metadata.row_index AS _row"
-    )
-    places = spark.createDataFrame(pa.Table.from_pylist(members))
-    (
-        rows.join(places, "_path")
-        .repartitionById(len(runs), places["run"].cast("int"))
-        .sortWithinPartitions("run", "_turn", "_row")
-        .drop("_path", "_turn", "_row")
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(f"{swap.new}/_merged", partitionBy="run")
-    )
-    for number, run in enumerate(runs):
-        folder, target = f"{swap.new}/_merged/run={number}", _in_place_of(run[0])
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        list(pool.map(call, jobs))
+    for run, folder in zip(runs, folders):
+        target = _in_place_of(run[0])
         (written,) = (name for name in storage.list_names(spark, folder) if name.startswith("part"))
         storage.move(spark, f"{folder}/{written}", f"{swap.new}/{target}")
         swap.replace([file.path for file in run], target)
 
 
+def _write_run(
+    spark: SparkSession, feed: str, run: list[_File], schema: StructType, folder: str
+) -> None:
+    """Write a run as one file. Spark scans files by size, so the task restores their order."""
+    batch_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))
+    batch = F.substring_index(batch_folder, "=", -1).cast("bigint")
+    rows = _read(spark.read.schema(schema), feed, run).withColumn("_batch", batch)
+    place = ("_batch", "_task", "_file", "_row")
+    (
+        with_stored_place(rows)
+        .coalesce(1)
+        .sortWithinPartitions(*place)
+        .drop(*place)
+        .write.option("maxRecordsPerFile", 0)
+        .parquet(folder, compression=feed_compression(spark))
+    )
+
+
+def _read(reader: DataFrameReader, feed: str, files: Iterable[_File]) -> DataFrame:
+    patterns = (storage.as_pattern(f"{feed}/{file.path}") for file in files)
+    return reader.parquet(*patterns, recursiveFileLookup=True)
+
+
 def _in_place_of(first: _File) -> str:
     """A path that sorts like ``first`` but has a new name, which no running scan can mistake."""
     folder, (_, task, counter) = first.path.rpartition("/")[0], first.place

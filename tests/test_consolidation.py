@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from rowtide.sinks.buckets import ExactlyOnceFiles, with_stored_sequence
+from rowtide.sinks.buckets import ExactlyOnceFiles, count_copies, with_stored_sequence
 from rowtide.sinks.consolidation import consolidate_feed
 from rowtide.streaming.feeds import read_messages
-from tests.helpers import failing_move
+from tests.helpers import failing_move, physical_plan
 from tests.test_feeds import assert_buckets_in_order
 
 
@@ -61,3 +63,63 @@ def test_a_failed_run_shows_each_message_once_and_is_finished_by_the_next(spark,
     assert consolidate_feed(spark, sink.path)["files_after"] == len(files(sink)) == 2
     assert_buckets_in_order(sink)
     assert spark.read.parquet(sink.path).count() == 20
+
+
+def test_merging_shuffles_no_message(spark, sink, monkeypatch):
+    publish(spark, sink, 0, 0, 10)
+    publish(spark, sink, 1, 10, 200)
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    assert consolidate_feed(spark, sink.path)["files_after"] == 2
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert_buckets_in_order(sink)
+
+
+def test_merging_keeps_the_order_and_columns_of_unlike_files(spark, sink, setting):
+    setting("spark.sql.files.maxRecordsPerFile", "40")
+    setting("spark.sql.files.maxPartitionBytes", "2k")
+    publish(spark, sink, -1, 0, 10)
+    wider = spark.range(10, 400, numPartitions=3).selectExpr(
+        "id AS log_offset", "'student_' || id % 5 AS msg_key", "string(id) AS value", "'x' AS op"
+    )
+    sink.write(wider, 9, in_ranges=True)
+    publish(spark, sink, 10, 400, 500)
+    assert consolidate_feed(spark, sink.path)["files_after"] == 2
+    assert_buckets_in_order(sink)
+    stored = read_messages(spark, sink.path).select("log_offset", "op")
+    assert sorted(stored.collect()) == [(n, "x" if 10 <= n < 400 else None) for n in range(500)]
+
+
+@pytest.mark.parametrize("chosen, codec", [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_files_are_packed_with_zstd_unless_the_session_names_a_codec(spark, sink, chosen, codec):
+    def codecs() -> set[str]:
+        return {pq.read_metadata(file).row_group(0).column(0).compression for file in files(sink)}
+
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    publish(session, sink, 0, 0, 10)
+    publish(session, sink, 1, 10, 20)
+    assert codecs() == {codec}
+    assert consolidate_feed(session, sink.path)["files_after"] == 2
+    assert codecs() == {codec}
+
+
+def test_copies_are_counted_without_a_shuffle_of_messages_until_an_offset_repeats(spark, sink):
+    publish(spark, sink, 0, 0, 10)
+    once = count_copies(read_messages(spark, sink.path).select("log_offset", "value"))
+    assert "Exchange" not in physical_plan(once)
+    assert sorted(once.drop("value").collect()) == [(offset, 1) for offset in range(10)]
+
+    publish(spark, sink, 1, 8, 10)
+    altered = spark.sql("SELECT 0L AS log_offset, 'student_0' AS msg_key, 'altered' AS value")
+    sink.write(altered, 2, in_ranges=True)
+    stored = with_stored_sequence(read_messages(spark, sink.path))
+    counted = count_copies(stored.select("log_offset", "key_seq", "value"), lowest=["key_seq"])
+    expected = [(offset, offset // 5 + 1, 1 if offset < 8 else 2) for offset in range(10)]
+    assert sorted(counted.drop("value").collect()) == sorted([*expected, (0, 3, 1)])
